@@ -1 +1 @@
-"""Operators that work on any table and know nothing about case counts."""
+"""Operators that work on any table. Only their ready-made queries know about case reports."""

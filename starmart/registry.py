@@ -13,7 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = ("feed", "plans", "changes", "quality", "analytics", "models", "streaming")
+_PACKAGES = (
+    "plans",
+    "feed",
+    "sources",
+    "operators",
+    "changes",
+    "quality",
+    "analytics",
+    "models",
+    "streaming",
+)
 
 
 def all_queries() -> dict[str, Query]:
