@@ -68,7 +68,7 @@ def count_quantiles(reports: DataFrame) -> DataFrame:
         for measure in MEASURES
     ]
     months = reports.groupBy(month_of("tanggal").alias("month")).agg(*summaries)
-    cases = unpivot_by_catalog(months, ["month"], summary=lambda measure: F.col(measure.column))
+    cases = unpivot_by_catalog(months, ["month"], summary="{column}")
     quantiles = [
         F.kll_sketch_get_quantile_bigint("summary.sketch", F.lit(rank / 100)).alias(f"p{rank}")
         for rank in (50, 90, 99)

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.catalog import Measure
 from starmart.functions.dates import iso_week, period_label, week_start
 from starmart.functions.numbers import at_least_zero, per_100k, ratio
 from starmart.operators.reshape import sum_measures, unpivot_by_catalog
@@ -49,11 +48,7 @@ def province_running_totals(reports: DataFrame) -> DataFrame:
         {"this_year": so_far("province_id", "year"), "ever": so_far("province_id")}
     )
     return unpivot_by_catalog(
-        days,
-        keys,
-        total=lambda measure: F.col(measure.column),
-        year_to_date=lambda measure: F.col("this_year")[measure.column],
-        cumulative=lambda measure: F.col("ever")[measure.column],
+        days, keys, total="{column}", year_to_date="this_year.{column}", cumulative="ever.{column}"
     )
 
 
@@ -96,19 +91,12 @@ def monthly_changes(reports: DataFrame) -> DataFrame:
             "year_ago": F.first("now").over(in_order.rangeBetween(-12, -12)),
         }
     )
-
-    def total_of(period: str):
-        def total(measure: Measure) -> Column:
-            return F.col(period)[measure.column]
-
-        return total
-
     cases = unpivot_by_catalog(
         months,
         ["district_id", "month"],
-        total=total_of("now"),
-        previous_month=total_of("month_ago"),
-        previous_year=total_of("year_ago"),
+        total="now.{column}",
+        previous_month="month_ago.{column}",
+        previous_year="year_ago.{column}",
     )
 
     def change_since(earlier: str) -> Column:

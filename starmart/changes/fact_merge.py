@@ -9,6 +9,7 @@ from starmart.functions.dates import month_of
 from starmart.operators.joins import join_nulls_equal
 from starmart.operators.numbering import number_rows
 from starmart.operators.reshape import sum_measures, unpivot_by_catalog
+from starmart.operators.star import FACT_TOTAL
 from starmart.plans.model import DISTRICT_MONTHLY
 from starmart.schema import MEASURES, REPORT_KEY
 from starmart.sources.folder import FolderStore, in_partitions, partition_values
@@ -70,7 +71,7 @@ def _differences(reports: DataFrame, revisions: DataFrame, fact: DataFrame) -> D
     fresh = unpivot_by_catalog(
         totals.where(F.col("touches") > 0),
         [*_GROUP, "reports"],
-        total=lambda measure: F.col(measure.column).cast("double"),
+        total=FACT_TOTAL,
     )
 
     stored = fact.where(in_revised_months).withColumnRenamed("total", "stored_total")

@@ -28,4 +28,4 @@ def append_night(records: DataFrame, night: date, store: FolderStore) -> None:
     again, also after a stop, replaces it instead of doubling it. Columns match by name.
     """
     tonight = records.where(F.col("run_date") == night)
-    store.replace_partitions(RECORD_HISTORY_TABLE, tonight, "run_date")
+    store.replace_partition(RECORD_HISTORY_TABLE, tonight, "run_date", night)

@@ -107,8 +107,8 @@ def snapshot_changes(responses: DataFrame) -> DataFrame:
     cases = unpivot_by_catalog(
         both.where(~F.col("old").eqNullSafe(F.col("new"))),
         [*keys, change.alias("change")],
-        old_total=lambda measure: F.col("old")[measure.column],
-        new_total=lambda measure: F.col("new")[measure.column],
+        old_total="old.{column}",
+        new_total="new.{column}",
     )
     differs = (F.col("change") != "restated") | ~F.col("old_total").eqNullSafe(F.col("new_total"))
     return cases.where(differs).select(*keys, "case_id", "change", "old_total", "new_total")

@@ -30,18 +30,17 @@ def _offending_values(responses: DataFrame) -> DataFrame:
     # A variant tells an absent key, which is SQL null, from a JSON null.
     as_written = responses.withColumn("body", quote_fractions(F.col("body"), _CHECKED))
     records = extract_records(as_written, StructType(fields(VariantType(), *_CHECKED)))
-    values = records.select("response_id", "position", "record.*").unpivot(
-        ["response_id", "position"], list(_CHECKED), "field", "value"
+    checks = ", ".join(
+        f"struct('{name}' AS field, record.{name} IS NULL AS is_absent,"
+        f" string(record.{name}) AS raw_value)"
+        for name in _CHECKED
     )
-    raw_value, is_date = F.col("raw_value"), F.col("field") == "tanggal"
+    values = records.selectExpr("response_id", "position", f"inline(array({checks}))")
     reason = (
-        F.when(F.isnull("value"), "missing")
-        .when(raw_value.isNull(), None)
-        .when(is_date, F.when(leading_date(raw_value).isNull(), "bad_date"))
-        .when(whole_number(raw_value).isNull(), "not_whole_number")
-    )
-    return (
-        values.withColumn("raw_value", F.try_variant_get("value", "$", "string"))
-        .select("response_id", "position", "field", reason.alias("reason"), raw_value)
-        .where(F.isnotnull("reason"))
+        F.when(F.col("is_absent"), "missing")
+        .when(F.isnull("raw_value"), None)
+        .when(F.col("field") == "tanggal", F.when(leading_date("raw_value").isNull(), "bad_date"))
+        .when(whole_number("raw_value").isNull(), "not_whole_number")
     )
+    judged = values.select("response_id", "position", "field", reason.alias("reason"), "raw_value")
+    return judged.where(F.isnotnull("reason"))

@@ -1,6 +1,6 @@
 """Selecting, casting, totalling and unpivoting the columns of a wide table."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StructType
 
 from starmart.catalog import STATUS_CATALOG, Measure
 from starmart.errors import SchemaError
-from starmart.functions.columns import named
+from starmart.functions.columns import quoted
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
@@ -21,7 +21,7 @@ def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
 def project(rows: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Keep the columns that are keys of ``mapping`` and give them the names that are its values."""
     require_columns(rows, mapping)
-    return rows.select(*(named(source).alias(target) for source, target in mapping.items()))
+    return rows.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for old, new in mapping.items()))
 
 
 def distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -32,7 +32,12 @@ def distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give the rows the column order and types of ``schema``, matching columns by name."""
     require_columns(rows, schema.names)
-    return rows.select(*(named(f.name).cast(f.dataType).alias(f.name) for f in schema))
+    casts = {
+        field.name: F.col(quoted(field.name)).cast(field.dataType)
+        for field in schema
+        if field.dataType != rows.schema[field.name].dataType
+    }
+    return rows.select(*map(quoted, schema.names)).withColumns(casts)
 
 
 def measure_sums(rows: DataFrame, columns: Iterable[str]) -> list[Column]:
@@ -45,12 +50,12 @@ def measure_sums(rows: DataFrame, columns: Iterable[str]) -> list[Column]:
     require_columns(rows, columns)
     sums = []
     for column in columns:
-        value, data_type = named(column), rows.schema[column].dataType
+        value, data_type = quoted(column), rows.schema[column].dataType
         if not isinstance(data_type, NumericType):
             raise SchemaError(f"{column} holds {data_type.simpleString()}, which has no sum")
         if isinstance(data_type, (FloatType, DoubleType)):
-            value = F.when(~F.isnan(value), value)
-        sums.append(F.sum(value).alias(column))
+            value = f"nanvl({value}, NULL)"
+        sums.append(F.expr(f"sum({value}) AS {quoted(column)}"))
     return sums
 
 
@@ -63,19 +68,20 @@ def unpivot_by_catalog(
     rows: DataFrame,
     keys: Sequence[Column | str],
     catalog: Sequence[Measure] = STATUS_CATALOG,
-    **values: Callable[[Measure], Column],
+    **values: str,
 ) -> DataFrame:
     """Turn each wide row into one row per catalog entry: the keys, ``case_id`` and the values.
 
-    Each keyword names an output column and derives it from a catalog entry. Without keywords
-    there is one, ``total``, which holds the entry's own column. Null values keep their rows.
+    Each keyword names an output column and gives its SQL, in which ``{column}`` stands for an
+    entry's quoted column and ``{place}`` for its place in the catalog, from 0. Without keywords
+    there is one, ``total="{column}"``. Null values keep their rows.
     """
-    values = values or {"total": lambda measure: named(measure.column)}
-    cases = [
-        F.struct(
-            F.lit(measure.case_id).alias("case_id"),
-            *(value(measure).alias(name) for name, value in values.items()),
-        )
-        for measure in catalog
-    ]
-    return rows.select(*keys, F.inline(F.array(*cases)))
+    values = values or {"total": "{column}"}
+
+    def case(place: int, measure: Measure) -> str:
+        entry = {"column": quoted(measure.column), "place": place}
+        fields = (f"{sql.format(**entry)} AS {name}" for name, sql in values.items())
+        return f"struct({measure.case_id:d} AS case_id, {', '.join(fields)})"
+
+    cases = ", ".join(case(place, measure) for place, measure in enumerate(catalog))
+    return rows.select(*keys, F.expr(f"inline(array({cases}))"))

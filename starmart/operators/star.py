@@ -21,6 +21,9 @@ from starmart.operators.reshape import (
 # The keys of the wide totals that a fact is made from. A measure may be called anything else.
 AREA, PERIOD = "_area", "_period"
 
+# Totals become doubles only after they have been summed exactly.
+FACT_TOTAL = "CAST({column} AS DOUBLE)"
+
 
 def fact_schema(area_id: str = "area_id", period: str = "period") -> StructType:
     """The declared schema of a fact, given what it calls its area and its period."""
@@ -81,12 +84,11 @@ def fact_from_totals(totals: DataFrame, catalog: Sequence[Measure]) -> DataFrame
     catalog = sorted(catalog)
     areas_as_text = totals.withColumn(AREA, F.col(AREA).cast("string"))
     numbered, groups = number_rows(areas_as_text, [AREA, PERIOD], "_place")
-    ids_before = {measure: place * groups for place, measure in enumerate(catalog)}
     fact = unpivot_by_catalog(
         numbered,
         [F.col(AREA).alias("area_id"), F.col(PERIOD).alias("period")],
         catalog,
-        id=lambda measure: F.col("_place") + ids_before[measure],
-        total=lambda measure: named(measure.column).cast("double"),
+        id=f"{{place}} * {groups}L + _place",
+        total=FACT_TOTAL,
     )
     return conform(fact, fact_schema())

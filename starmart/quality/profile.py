@@ -16,9 +16,8 @@ def profile_measures(reports: DataFrame) -> DataFrame:
     Counts take few different values, so everything is derived from how often each value occurs.
     No task ever holds or sorts all the values of a province.
     """
-    values = unpivot_by_catalog(
-        reports, [F.col("kode_prov").alias("province_id")], value=lambda m: F.col(m.column)
-    )
+    province = F.col("kode_prov").alias("province_id")
+    values = unpivot_by_catalog(reports, [province], value="{column}")
     value, times = F.col("value"), F.col("count")
     histogram = values.groupBy(*_GROUP, value).count().withColumn("is_null", value.isNull())
     ranked = with_running_weight(histogram, [*_GROUP, "is_null"], value, times)

@@ -48,6 +48,11 @@ def fields(data_type: DataType, *names: str) -> list[StructField]:
     return [StructField(name, data_type) for name in names]
 
 
+def only(schema: StructType, *names: str) -> StructType:
+    """Some of a schema's fields."""
+    return StructType([schema[name] for name in names])
+
+
 STAGING = StructType(fields(StringType(), *TEXT_COLUMNS) + fields(LongType(), *MEASURES))
 
 CASE_REPORTS = StructType(

@@ -33,7 +33,7 @@ class DatabaseStore(Store):
     def __init__(self, spark: SparkSession, options: Mapping[str, str], connections: int = 8):
         super().__init__(spark)
         self.connections = connections
-        self._options = {"batchsize": "10000", "fetchsize": "10000", **options}
+        self._options = {"fetchsize": "10000", **options}
         self._product = options["url"].split(":")[1]
 
     @classmethod
@@ -48,7 +48,7 @@ class DatabaseStore(Store):
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", log_file)
         url = f"jdbc:derby:{files.child(folder, 'tables')};create=true"
         # Writers to one Derby table only wait for each other.
-        return cls(spark, {"url": url}, connections=2)
+        return cls(spark, {"url": url}, connections=1)
 
     def exists(self, table: str) -> bool:
         try:

@@ -1,6 +1,7 @@
 """Parquet tables in a shared folder, with merges that rewrite only the partitions they touch."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from starmart.errors import SchemaError
 from starmart.operators.joins import join_nulls_equal
+from starmart.session import settings
 from starmart.sources import files
 from starmart.sources.store import Store, fit_definition
 from starmart.workspace import checkpoint, scratch_folder
@@ -41,10 +43,13 @@ class FolderStore(Store):
         return files.exists(self.spark, files.child(self.path(table), "_SUCCESS"))
 
     def read(self, table: str) -> DataFrame:
-        reader = self.spark.read
+        return self.spark.read.schema(self.schema(table)).parquet(self.path(table))
+
+    def schema(self, table: str) -> StructType:
+        """The table's noted schema or, for a table that another tool wrote, that of its files."""
         if definition := self.note(table, "definition"):
-            reader = reader.schema(StructType.fromJson(definition["schema"]))
-        return reader.parquet(self.path(table))
+            return StructType.fromJson(definition["schema"])
+        return self.spark.read.parquet(self.path(table)).schema
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Replace the table, optionally with one subfolder per value of ``partition_by``."""
@@ -55,24 +60,22 @@ class FolderStore(Store):
         """Replace the table, sending each row to the subfolder for its value of ``by``.
 
         This is for a handful of outputs, such as passed and quarantined rows: they are written
-        in one pass without a shuffle, so together they hold every row exactly once.
+        in one pass without a shuffle or a sort, and together they hold every row exactly once.
         """
         self._define(table, rows, by)
-        _writer(rows, by).save(self.path(table))
+        with settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
+            _writer(rows, by).save(self.path(table))
 
     def reload(self, table: str, rows: DataFrame) -> None:
-        if self.note(table, "definition"):
-            schema = StructType.fromJson(self.note(table, "definition")["schema"])
-            rows = fit_definition(rows, schema)
-        elif self.exists(table):
-            rows = fit_definition(rows, self.read(table).schema)
+        if self.note(table, "definition") or self.exists(table):
+            rows = fit_definition(rows, self.schema(table))
         self.replace(table, rows, self._partition_column(table))
 
     def append(self, table: str, rows: DataFrame) -> None:
         if not files.exists(self.spark, self.path(table)):
             self._define(table, rows, None)
         else:
-            rows = fit_definition(rows, self.read(table).schema)
+            rows = fit_definition(rows, self.schema(table))
         column = self._partition_column(table)
         _writer(_gathered(rows, column), column).mode("append").save(self.path(table))
 
@@ -81,14 +84,16 @@ class FolderStore(Store):
         self._define(table, stream, None)
         return stream.writeStream.format("parquet").option("path", self.path(table))
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> None:
-        """Replace the partitions that ``rows`` fall in, and leave the others' files alone."""
-        if self._holds_partitions(table, partition_by):
-            rows = _gathered(fit_definition(rows, self.read(table).schema), partition_by)
-            writer = _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
-            writer.save(self.path(table))
-        else:
-            self.replace(table, rows, partition_by)
+    def replace_partition(self, table: str, rows: DataFrame, by: str, value: date | int) -> None:
+        """Make ``rows`` the partition with that value of ``by``, creating the table if absent.
+
+        Other partitions' files are not touched, so this is an append that is safe to repeat.
+        """
+        rows = rows.withColumn(by, F.lit(value))
+        if not self._holds_partitions(table, by):
+            self.split(table, rows.limit(0), by)
+        fitted = fit_definition(rows, self.schema(table)).drop(by)
+        _writer(fitted, None).save(self._partition_path(table, by, str(value)))
 
     def merge(
         self,
@@ -112,14 +117,15 @@ class FolderStore(Store):
             return
         changes = checkpoint(changes)
         self.recover(table)
-        touched = partition_values(changes, partition_by)
+        partition = F.col(partition_by).cast("string")
+        touched = dict(changes.groupBy(partition).agg(F.max(_is_addition(delete_flag))).collect())
         if not touched:
             return
-        stored = self.read(table).where(in_partitions(partition_by, touched))
+        stored = self.read(table).where(in_partitions(partition_by, list(touched)))
         kept = join_nulls_equal(stored, changes.select(*keys).distinct(), keys, "anti")
         merged = kept.unionByName(fit_definition(_additions(changes, delete_flag), stored.schema))
         _writer(merged, None).save(self._merge_path(table))
-        may_be_empty = touched if delete_flag else []
+        may_be_empty = [value for value, gains_rows in touched.items() if not gains_rows]
         self.save_note(table, "merge", {"pending": True, "may_be_empty": may_be_empty})
         self.recover(table)
 
@@ -129,13 +135,14 @@ class FolderStore(Store):
         if not merge.get("pending"):
             return
         column = self._partition_column(table)
-        merged = self.spark.read.schema(self.read(table).schema).parquet(self._merge_path(table))
-        self.replace_partitions(table, merged, column)
+        merged = self.spark.read.schema(self.schema(table)).parquet(self._merge_path(table))
+        writer = _writer(_gathered(merged, column), column)
+        writer.option("partitionOverwriteMode", "dynamic").save(self.path(table))
         if merge["may_be_empty"]:
             # Spark replaces only partitions that receive rows, so emptied ones get an empty file.
             for value in set(merge["may_be_empty"]) - set(partition_values(merged, column)):
-                partition = files.child(self.path(table), f"{column}={value or _NULL_PARTITION}")
-                _writer(merged.drop(column).limit(0), None).save(partition)
+                nothing = merged.drop(column).limit(0)
+                _writer(nothing, None).save(self._partition_path(table, column, value))
         self.save_note(table, "merge", {})
 
     def note(self, table: str, topic: str) -> dict:
@@ -161,6 +168,9 @@ class FolderStore(Store):
             raise SchemaError(f"the table {table} is not partitioned by {column}")
         return exists
 
+    def _partition_path(self, table: str, column: str, value: str | None) -> str:
+        return files.child(self.path(table), f"{column}={value or _NULL_PARTITION}")
+
     def _note_path(self, table: str, topic: str) -> str:
         return files.child(files.child(self.root, "_notes"), f"{table}.{topic}.json")
 
@@ -184,10 +194,12 @@ def in_partitions(column: str, values: Sequence[str | None]) -> Column:
     return listed | F.isnull(column) if None in values else listed
 
 
+def _is_addition(delete_flag: str | None) -> Column:
+    return ~F.col(delete_flag).eqNullSafe(True) if delete_flag else F.lit(True)
+
+
 def _additions(changes: DataFrame, delete_flag: str | None) -> DataFrame:
-    if delete_flag is None:
-        return changes
-    return changes.where(~F.col(delete_flag).eqNullSafe(True)).drop(delete_flag)
+    return changes.where(_is_addition(delete_flag)).drop(delete_flag) if delete_flag else changes
 
 
 def _gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:

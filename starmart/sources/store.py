@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.errors import SchemaError
-from starmart.functions.columns import named
 from starmart.operators.reshape import conform
 
 
@@ -52,12 +51,9 @@ class Store(ABC):
 
 def fit_definition(rows: DataFrame, definition: StructType) -> DataFrame:
     """Arrange rows for an existing table, matching names without regard to case as SQL does."""
-    unplaced = {column.lower(): column for column in rows.columns}
-    columns = []
-    for field in definition:
-        source = unplaced.pop(field.name.lower(), None)
-        value = F.lit(None) if source is None else named(source)
-        columns.append(value.cast(field.dataType).alias(field.name))
-    if unplaced:
-        raise SchemaError(f"the stored table has no column {', '.join(unplaced.values())}")
-    return rows.select(*columns)
+    stored_names = {name.lower(): name for name in definition.names}
+    if unknown := [column for column in rows.columns if column.lower() not in stored_names]:
+        raise SchemaError(f"the stored table has no column {', '.join(unknown)}")
+    given = [stored_names[column.lower()] for column in rows.columns]
+    empty = {name: F.lit(None) for name in definition.names if name not in given}
+    return conform(rows.toDF(*given).withColumns(empty), definition)

@@ -5,7 +5,7 @@ the groups that a batch changed. Merging those into a table twice does no harm,
 a restart safe.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,8 +13,9 @@ from starmart.changes import revisions
 from starmart.functions.dates import month_of, period_label
 from starmart.functions.numbers import per_100k
 from starmart.operators.reshape import sum_measures, unpivot_by_catalog
+from starmart.operators.star import FACT_TOTAL
 from starmart.plans.model import DIM_DISTRICT, PROVINCE_DAILY
-from starmart.schema import CASE_REPORTS, CASES, MEASURES, REPORT_REVISIONS
+from starmart.schema import CASE_REPORTS, CASES, MEASURES, REPORT_REVISIONS, only
 from starmart.series import HIGH_INCIDENCE, is_high_incidence, weekly_totals, with_population
 from starmart.sources.folder import FolderStore, hash_bucket
 from starmart.streaming.runner import StreamJob, on_each_batch
@@ -35,13 +36,13 @@ def province_daily_job() -> StreamJob:
             rows = unpivot_by_catalog(
                 totals.withColumn("month", month_of("date")),
                 ["province_id", "date", "month"],
-                total=lambda measure: F.col(measure.column).cast("double"),
+                total=FACT_TOTAL,
             )
             mart.merge(PROVINCE_DAILY.table, rows, ["province_id", "date"], "month")
 
         return {PROVINCE_DAILY.table: on_each_batch(sum_measures(reports, group, MEASURES), upsert)}
 
-    return StreamJob(CASE_REPORTS, outputs)
+    return StreamJob(only(CASE_REPORTS, "tanggal", "kode_prov", *MEASURES), outputs)
 
 
 def district_dimension_job(buckets: int = 8) -> StreamJob:
@@ -68,24 +69,47 @@ def district_dimension_job(buckets: int = 8) -> StreamJob:
 
         return {DIM_DISTRICT.table: on_each_batch(versions, upsert)}
 
-    return StreamJob(CASE_REPORTS, outputs)
+    return StreamJob(only(CASE_REPORTS, *DIM_DISTRICT.mapping, "received_at"), outputs)
 
 
 def distinct_reports_job() -> StreamJob:
     """Append each report once, however far apart its repeated deliveries arrive.
 
-    Only rows that are equal in all columns are repeats. The state keeps a 32-byte fingerprint per
-    stored row instead of the row itself, whose note can be long.
+    Only rows that are equal in all columns are repeats. A state store would have to keep every row
+    for ever, so the stored table itself is what a batch is checked against.
     """
 
     def outputs(reports: DataFrame, store: FolderStore) -> Outputs:
-        marked = reports.withColumn("fingerprint", _fingerprint(reports))
-        new = marked.dropDuplicates(["fingerprint"]).drop("fingerprint")
-        return {DISTINCT_REPORTS_TABLE: store.stream_into(DISTINCT_REPORTS_TABLE, new)}
+        def append(batch: DataFrame, batch_id: int) -> None:
+            append_unseen(batch, batch_id, store)
+
+        return {DISTINCT_REPORTS_TABLE: reports.writeStream.foreachBatch(append)}
 
     return StreamJob(CASE_REPORTS, outputs)
 
 
+def append_unseen(batch: DataFrame, batch_id: int, store: FolderStore) -> None:
+    """Store the batch's rows that no earlier batch had, as a partition that a repeat replaces."""
+
+    def whole_rows(rows: DataFrame) -> DataFrame:
+        # Sorting by the hash first is quick; the struct then makes the comparison exact.
+        row = F.struct(*batch.columns)
+        return rows.select(F.xxhash64(row).alias("hash"), row.alias("row"))
+
+    unseen = whole_rows(batch).distinct()
+    if store.exists(DISTINCT_REPORTS_TABLE):
+        # A repeat has the same arrival time, so Parquet statistics rule out most stored files.
+        arrival = F.col("received_at")
+        first, last, has_untimed = batch.agg(
+            F.min(arrival).cast("string"), F.max(arrival).cast("string"), F.max(arrival.isNull())
+        ).first()
+        in_span = arrival.between(*(F.lit(end).cast("timestamp_ntz") for end in (first, last)))
+        earlier = store.read(DISTINCT_REPORTS_TABLE).where(F.col("batch_id") < batch_id)
+        earlier = earlier.where(in_span | arrival.isNull() if has_untimed else in_span)
+        unseen = unseen.join(whole_rows(earlier), ["hash", "row"], "anti")
+    store.replace_partition(DISTINCT_REPORTS_TABLE, unseen.select("row.*"), "batch_id", batch_id)
+
+
 def incidence_alerts_job(register: DataFrame, threshold: int = HIGH_INCIDENCE) -> StreamJob:
     """Keep an alert for each district week with ``threshold`` cases per 100,000 residents or more.
 
@@ -106,7 +130,7 @@ def incidence_alerts_job(register: DataFrame, threshold: int = HIGH_INCIDENCE) -
 
         return {ALERTS_TABLE: on_each_batch(weekly_totals(reports, cases=CASES), update)}
 
-    return StreamJob(CASE_REPORTS, outputs)
+    return StreamJob(only(CASE_REPORTS, "tanggal", "kode_kab", CASES), outputs)
 
 
 def revisions_job() -> StreamJob:
@@ -127,10 +151,3 @@ def revisions_job() -> StreamJob:
         }
 
     return StreamJob(REPORT_REVISIONS, outputs)
-
-
-def _fingerprint(rows: DataFrame) -> Column:
-    # JSON keeps null apart from empty text and one column from the next. Casting first keeps the
-    # microseconds that JSON timestamps would lose.
-    values = F.array(*(F.col(column).cast("string") for column in rows.columns))
-    return F.unhex(F.sha2(F.to_json(values), 256))

@@ -10,8 +10,9 @@ from starmart.feed.staging import REJECTED_TABLE, STAGING_TABLE
 from starmart.functions.dates import month_of
 from starmart.functions.text import url_host
 from starmart.operators.reshape import sum_measures, unpivot_by_catalog
+from starmart.operators.star import FACT_TOTAL
 from starmart.plans.model import DISTRICT_MONTHLY
-from starmart.schema import API_RESPONSES, MEASURES
+from starmart.schema import API_RESPONSES, MEASURES, only
 from starmart.session import concurrently
 from starmart.sources.folder import FolderStore, hash_bucket
 from starmart.streaming.runner import StreamJob, on_each_batch
@@ -29,7 +30,7 @@ def fetch_health_job(length: str = "15 minutes", slide: str = "5 minutes") -> St
 
     def outputs(responses: DataFrame, store: FolderStore) -> dict[str, DataStreamWriter]:
         windows = (
-            responses.select(url_host("url").alias("host"), "fetched_at", "status_code", "attempt")
+            responses.withColumn("host", url_host("url"))
             .groupBy("host", F.window("fetched_at", length, slide))
             .agg(
                 F.count("*").alias("fetches"),
@@ -52,7 +53,7 @@ def fetch_health_job(length: str = "15 minutes", slide: str = "5 minutes") -> St
 
         return {FETCH_HEALTH_TABLE: on_each_batch(windows, upsert)}
 
-    return StreamJob(API_RESPONSES, outputs)
+    return StreamJob(only(API_RESPONSES, "url", "attempt", "fetched_at", "status_code"), outputs)
 
 
 def mart_refresh_job(buckets: int = 8) -> StreamJob:
@@ -88,10 +89,9 @@ def apply_responses(batch: DataFrame, batch_id: int, store: FolderStore, buckets
     group = [F.col("kode_kab").alias("district_id"), month_of("tanggal").alias("month")]
     arriving = sum_measures(records, [*source, *group], MEASURES)
     fact_changes = _fact_changes(arriving.limit(0) if standing is None else standing, arriving)
-    rejected = rejected.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     concurrently(
         store.spark,
-        lambda: store.replace_partitions(REJECTED_TABLE, rejected, "batch_id"),
+        lambda: store.replace_partition(REJECTED_TABLE, rejected, "batch_id", batch_id),
         lambda: store.merge(STAGING_TABLE, records, ["url"], "bucket"),
         lambda: store.merge(DISTRICT_MONTHLY.table, fact_changes, _GROUP, "month", "is_emptied"),
     )
@@ -120,5 +120,5 @@ def _fact_changes(standing: DataFrame, arriving: DataFrame) -> DataFrame:
     return unpivot_by_catalog(
         totals.where(F.col("touches") > 0),
         [*_GROUP, (F.col("parts") == 0).alias("is_emptied")],
-        total=lambda measure: F.col(measure.column).cast("double"),
+        total=FACT_TOTAL,
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from starmart.operators.reshape import conform
 from starmart.session import settings
 from starmart.sources import files
 from starmart.sources.folder import FolderStore
-from starmart.workspace import scratch_folder
 
 # Reports come months late and must still count, so no job has a watermark and state never expires.
 # RocksDB keeps that state on disk instead of on the heap, and saves only each batch's changes.
@@ -21,12 +21,13 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A job's declared input schema, and the function that declares its named outputs."""
+    """The declared schema of the columns that a job reads, and what declares its named outputs."""
 
     schema: StructType
     outputs: Callable[[DataFrame, FolderStore], Mapping[str, DataStreamWriter]]
@@ -66,24 +67,26 @@ class StreamJob:
         The rows are dealt evenly into deliveries, and ``runs`` tells how many each run of the job
         takes. Between runs the job stops, and it starts again from its saved progress.
         """
-        spark = store.spark
-        folder = scratch_folder(spark, "backfill")
-        waiting, landing = files.child(folder, "waiting"), files.child(folder, "landing")
-        delivery = F.pmod(F.monotonically_increasing_id(), F.lit(sum(runs)))
-        dealt = conform(rows, self.schema).withColumn("delivery", delivery)
-        dealt.write.partitionBy("delivery").parquet(waiting)
-
-        names = iter(f"delivery={number}" for number in range(sum(runs)))
+        spark, scratch = store.spark, FolderStore.scratch(store.spark, "backfill")
+        rows = conform(rows, self.schema)
+        dealt = F.pmod(F.monotonically_increasing_id(), F.lit(sum(runs)))
+        scratch.split("waiting", rows.withColumn("delivery", dealt), by="delivery")
+
+        def deliver(number: int) -> int:
+            source, target = (
+                files.child(scratch.path(place), f"delivery={number}")
+                for place in ("waiting", "landing")
+            )
+            if files.exists(spark, source):
+                files.move(spark, source, target)
+            else:
+                rows.limit(0).write.parquet(target)
+            return files.count(spark, target)
+
+        numbers = iter(range(sum(runs)))
         for deliveries in runs:
-            sizes = []
-            for name in (next(names) for _ in range(deliveries)):
-                source, target = files.child(waiting, name), files.child(landing, name)
-                if files.exists(spark, source):
-                    files.move(spark, source, target)
-                else:
-                    dealt.drop("delivery").limit(0).write.parquet(target)
-                sizes.append(files.count(spark, target))
-            self.catch_up(landing, store, files_per_batch=max(sizes))
+            sizes = [deliver(number) for number in islice(numbers, deliveries)]
+            self.catch_up(scratch.path("landing"), store, files_per_batch=max(sizes))
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
