@@ -1,11 +1,14 @@
 """Finding outbreaks: single days, runs of weeks and areas of neighbouring districts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.analytics.geography import border_pairs
 from starmart.functions.numbers import WIDE_INTEGER
 from starmart.operators.graph import connected_components
+from starmart.operators.numbering import number_rows
 from starmart.operators.picks import most_frequent
 from starmart.schema import CASES
 from starmart.series import (
@@ -16,7 +19,6 @@ from starmart.series import (
     weekly_totals,
     with_population,
 )
-from starmart.workspace import spill
 
 # A day is compared with the days from nine to three days earlier, of which five must be present.
 # The two days in between keep the start of an outbreak out of its own baseline.
@@ -39,7 +41,7 @@ def spikes(reports: DataFrame, min_cases: int = 10) -> DataFrame:
         & (cases > F.array_max(baseline))
     )
 
-    def sum_of(term) -> Column:
+    def sum_of(term: Callable[[Column], Column]) -> Column:
         zero = F.lit(0).cast(WIDE_INTEGER)
         return F.aggregate(
             baseline, zero, lambda so_far, day: so_far + term(cases.cast(WIDE_INTEGER) - day)
@@ -87,23 +89,22 @@ def outbreak_areas(high: DataFrame, borders: DataFrame) -> DataFrame:
 
     A cluster is named by its smallest district code; a lone district is a cluster of one.
     """
-    high = spill(high)
-
-    def high_as(side: str) -> DataFrame:
-        return high.select("week_start", F.col("district_id").alias(side))
+    # All weeks form one graph. Its nodes are numbered in order, so a root is a smallest district.
+    nodes, _ = number_rows(high, ["week_start", "district_id"], "node")
 
-    def node(district: str) -> Column:
-        return F.struct("week_start", F.col(district).alias("district_id")).alias(district)
+    def nodes_as(district: str, node: str) -> DataFrame:
+        return nodes.drop("cases").withColumnsRenamed({"district_id": district, "node": node})
 
-    links = border_pairs(borders).join(high_as("a"), "a").join(high_as("b"), ["week_start", "b"])
-    members = connected_components(links.select(node("a"), node("b"))).select(
-        "node.*", F.col("root.district_id").alias("cluster_id")
+    links = (
+        border_pairs(borders)
+        .join(nodes_as("a", "node_a"), "a")
+        .join(nodes_as("b", "node_b"), ["week_start", "b"])
     )
-    cluster = ["week_start", "cluster_id"]
-    others = members.groupBy(*cluster).agg(F.count("*").alias("others"))
+    members = connected_components(links.select("node_a", "node_b").toDF("a", "b"))
+    clusters = nodes_as("cluster_id", "root").join(members.groupBy("root").count(), "root", "left")
     return (
-        high.join(members, ["week_start", "district_id"], "left")
-        .withColumn("cluster_id", F.coalesce("cluster_id", "district_id"))
-        .join(others, cluster, "left")
-        .select(*high.columns, "cluster_id", (F.zeroifnull("others") + 1).alias("cluster_size"))
+        nodes.join(members, "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+        .join(clusters.drop("week_start"), "root")
+        .select(*high.columns, "cluster_id", (F.zeroifnull("count") + 1).alias("cluster_size"))
     )

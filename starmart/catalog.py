@@ -60,14 +60,13 @@ def check_catalog(catalog: DataFrame, table: StructType) -> DataFrame:
     Adds ``column``, the table's own spelling of the name, and ``problem``, which is null for a
     valid row. A name is only ever looked up, ignoring case; it is never run as an expression.
     """
-    names = F.lit(table.names)
-    is_integer = F.lit([isinstance(field.dataType, IntegralType) for field in table])
-    lower_names = F.lit([name.lower() for name in table.names])
-    place = F.nullifzero(F.array_position(lower_names, F.lower("status_detail")).cast("int"))
+    integers = [field.name for field in table if isinstance(field.dataType, IntegralType)]
+    wanted = F.lower("status_detail")
+    matches = F.filter(F.lit(integers).cast("array<string>"), lambda name: F.lower(name) == wanted)
     problem = (
         F.when(F.isnull("id"), "no_id")
-        .when(F.isnull("status_detail"), "no_column")
-        .when(place.isNull(), "unknown_column")
-        .when(~F.element_at(is_integer, place), "not_an_integer_column")
+        .when(wanted.isNull(), "no_column")
+        .when(~wanted.isin([name.lower() for name in table.names]), "unknown_column")
+        .when(F.isnull("column"), "not_an_integer_column")
     )
-    return catalog.withColumns({"column": F.element_at(names, place), "problem": problem})
+    return catalog.withColumn("column", F.array_min(matches)).withColumn("problem", problem)

@@ -5,13 +5,11 @@ most are kept: the moving-sum method of Eichinger and Kirch (2018). Sums over th
 differences of running sums, so the cost per day does not depend on their length.
 """
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import ratio
-from starmart.models.daily import fill_calendar, without_weekday_effect
+from starmart.models.daily import fill_calendar, mean_log_level, numbered_days
 from starmart.schema import CASES
 from starmart.series import dated
 
@@ -21,136 +19,146 @@ MIN_GROWTH_CHANGE, MIN_LEVEL_CHANGE, MIN_SHARE_CHANGE = 0.03, 0.4, 0.3
 # Keeps a score finite when a series has no noise at all.
 _MIN_VARIANCE = 1e-4
 
-
-class _Line(NamedTuple):
-    """A least-squares line through one side's log cases, as seen from the day in question."""
-
-    days: Column
-    level: Column
-    slope: Column
-    level_spread: Column
-    slope_spread: Column
-    squared_error: Column
-
-
-def change_points(reports: DataFrame, days: int = 28, min_score: float = 4.5) -> DataFrame:
+# What is summed over each side of a day. x is the day's number and y its log cases.
+_TERMS = {
+    "reported": "is_reported",
+    "timed": "on_time IS NOT NULL",
+    "punctual": "on_time",
+    "n": "y IS NOT NULL",
+    "x": "x",
+    "y": "y",
+    "xx": "x * x",
+    "xy": "x * y",
+    "yy": "y * y",
+}
+
+
+def change_points(reports: DataFrame, weeks: int = 4, min_score: float = 4.5) -> DataFrame:
     """One row per lasting change: its ``change_date``, ``kind``, ``before``, ``after``, ``score``.
 
-    A change has to hold for ``days`` days and stand out by ``min_score`` standard errors. Kinds:
+    A change has to hold for ``weeks`` weeks and stand out by ``min_score`` standard errors. Whole
+    weeks keep a weekly rhythm from passing for a change. The kinds are:
 
     - ``growth``: the daily factor by which cases grow changed.
     - ``level``: cases per report jumped or dropped and stayed there.
     - ``regularity``: the share of days with a report changed.
     - ``punctuality``: the share of reports that arrive on their own day changed.
     """
-    in_order = Window.partitionBy("district_id", "stretch").orderBy("report_date")
-    sides = _sums_on_both_sides(reports, in_order, days)
-    tests = {
-        "cases": _case_change(days),
-        "regularity": _share_change("regularity", "reported", "days"),
-        "punctuality": _share_change("punctuality", "on_time", "timed"),
-    }
-    scored = sides.select("district_id", "stretch", "report_date", *(t.alias(n) for n, t in tests.items()))
-
-    def if_clearest(test: str) -> Column:
-        score = F.col(test)["score"]
-        earlier = F.zeroifnull(F.max(score).over(in_order.rowsBetween(-days, -1)))
-        later = F.zeroifnull(F.max(score).over(in_order.rowsBetween(1, days)))
-        return F.when((score >= min_score) & (score > earlier) & (score >= later), F.col(test))
-
-    found = scored.withColumn("found", F.array(*(if_clearest(test) for test in tests)))
-    return found.select(
-        "district_id", F.col("report_date").alias("change_date"), F.inline(F.array_compact("found"))
+    days = 7 * weeks
+    sides = _with_line(_with_line(_sums_on_both_sides(reports, days), "past"), "future")
+    tests = [
+        _case_change(days),
+        _share_change("regularity", "reported", F.lit(days), F.lit(days)),
+        _share_change("punctuality", "punctual", F.col("past_timed"), F.col("future_timed")),
+    ]
+    candidates = (
+        _with_case_scores(sides)
+        .select("district_id", "day", F.posexplode(F.array(*tests)).alias("test", "finding"))
+        .select("district_id", "day", "test", "finding.*")
+        .where(F.col("score") >= min_score)
     )
 
+    # The days around a change all score high, and the best of them is the change itself.
+    nearby = Window.partitionBy("district_id", "test").orderBy("day").rangeBetween(-days, days)
+    best_day = F.max_by("day", F.struct("score", -F.col("day"))).over(nearby)
+    changes = candidates.withColumn("best_day", best_day).where(F.col("day") == F.col("best_day"))
+    change_date = F.date_from_unix_date("day").alias("change_date")
+    return changes.select("district_id", change_date, "kind", "before", "after", "score")
+
 
-def _sums_on_both_sides(reports: DataFrame, in_order: WindowSpec, days: int) -> DataFrame:
-    """Add ``past`` and ``future``: sums over the days before a day, and from that day on."""
+def _sums_on_both_sides(reports: DataFrame, days: int) -> DataFrame:
+    """Per day, each term's sum over the days before it, ``past_*``, and from it on, ``future_*``."""
+    is_on_time = F.col("received_at").cast("date") <= F.col("report_date")
     daily = (
         dated(reports)
         .groupBy("district_id", "report_date")
-        .agg(
-            F.log1p(F.avg(F.when(F.col(CASES) >= 0, F.col(CASES)))).alias("level"),
-            F.avg((F.col("received_at").cast("date") <= F.col("report_date")).cast("int")).alias(
-                "on_time"
-            ),
-        )
+        .agg(mean_log_level(CASES).alias("level"), F.avg(is_on_time.cast("int")).alias("on_time"))
+    )
+    calendar = fill_calendar(numbered_days(daily), max_gap=days // 4).selectExpr(
+        "district_id",
+        "stretch",
+        "day",
+        "is_reported",
+        "CASE WHEN is_reported THEN on_time END AS on_time",
+        "CASE WHEN is_reported THEN level END AS y",
+        "CASE WHEN is_reported AND level IS NOT NULL THEN double(day) END AS x",
     )
-    calendar = fill_calendar(without_weekday_effect(daily).drop("weekday"), max_gap=days // 4)
-    y, on_time = (F.when(F.col("is_reported"), F.col("before")[n]) for n in ("level", "on_time"))
-    x = F.when(y.isNotNull(), F.unix_date("report_date").cast("double"))
-    terms = {
-        "days": F.lit(1),
-        "reported": F.col("is_reported"),
-        "timed": on_time.isNotNull(),
-        "on_time": on_time,
-        "n": y.isNotNull(),
-        "x": x,
-        "y": y,
-        "xx": x * x,
-        "xy": x * y,
-        "yy": y * y,
-    }
+    in_order = Window.partitionBy("district_id", "stretch").orderBy("day")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    running = F.struct(
-        *(F.sum(F.zeroifnull(t.cast("double"))).over(so_far).alias(n) for n, t in terms.items())
+    running = [
+        F.expr(f"sum(ifnull(double({term}), 0))").over(so_far).alias(name)
+        for name, term in _TERMS.items()
+    ]
+    marked = calendar.withColumn("running", F.struct(*running)).select(
+        "district_id",
+        "day",
+        F.lag("running", days + 1).over(in_order).alias("opening"),
+        F.lag("running").over(in_order).alias("eve"),
+        F.lead("running", days - 1).over(in_order).alias("closing"),
     )
-    marks = {
-        "start": F.lag("running", days + 1).over(in_order),
-        "eve": F.lag("running").over(in_order),
-        "end": F.lead("running", days - 1).over(in_order),
-    }
-    marked = calendar.withColumn("running", running).withColumns(marks).dropna(subset=list(marks))
-
-    def between(first: str, last: str) -> Column:
-        return F.struct(*((F.col(last)[n] - F.col(first)[n]).alias(n) for n in terms))
-
-    return marked.withColumns({"past": between("start", "eve"), "future": between("eve", "end")})
-
-
-def _fit(side: str) -> _Line:
-    n, x, y, xx, xy, yy = (F.col(side)[name] for name in ("n", "x", "y", "xx", "xy", "yy"))
-    mean_x, mean_y = ratio(x, n), ratio(y, n)
-    scatter_x, scatter_xy = xx - x * mean_x, xy - x * mean_y
-    slope, reach = ratio(scatter_xy, scatter_x), F.unix_date("report_date") - 0.5 - mean_x
-    return _Line(
-        days=n,
-        level=mean_y + slope * reach,
-        slope=slope,
-        level_spread=ratio(F.lit(1), n) + ratio(reach * reach, scatter_x),
-        slope_spread=ratio(F.lit(1), scatter_x),
-        squared_error=yy - y * mean_y - slope * scatter_xy,
+    return marked.dropna().selectExpr(
+        "district_id",
+        "day",
+        *(f"eve.{name} - opening.{name} AS past_{name}" for name in _TERMS),
+        *(f"closing.{name} - eve.{name} AS future_{name}" for name in _TERMS),
     )
 
 
-def _case_change(days: int) -> Column:
-    past, future = _fit("past"), _fit("future")
-    variance = F.greatest(
-        ratio(past.squared_error + future.squared_error, past.days + future.days - 4),
-        F.lit(_MIN_VARIANCE),
+def _with_line(sums: DataFrame, side: str) -> DataFrame:
+    """Fit a line to one side's log cases, and extend it to the boundary between the sides."""
+    steps = (
+        {"mean_x": "try_divide({0}_x, {0}_n)", "mean_y": "try_divide({0}_y, {0}_n)"},
+        {
+            "scatter_x": "nullif({0}_xx - {0}_x * {0}_mean_x, 0)",
+            "scatter_xy": "{0}_xy - {0}_x * {0}_mean_y",
+            "reach": "day - 0.5D - {0}_mean_x",
+        },
+        {"slope": "{0}_scatter_xy / {0}_scatter_x"},
+        {
+            "level": "{0}_mean_y + {0}_slope * {0}_reach",
+            "level_spread": "try_divide(1, {0}_n) + {0}_reach * {0}_reach / {0}_scatter_x",
+            "squared_error": "{0}_yy - {0}_y * {0}_mean_y - {0}_slope * {0}_scatter_xy",
+        },
+    )
+    for step in steps:
+        sums = sums.selectExpr("*", *(f"{sql.format(side)} AS {side}_{n}" for n, sql in step.items()))
+    return sums
+
+
+def _with_case_scores(lines: DataFrame) -> DataFrame:
+    """By how much the two lines ``bend`` and ``jump``, also in standard errors."""
+    variance = "try_divide(past_squared_error + future_squared_error, past_n + future_n - 4)"
+    return lines.selectExpr(
+        "*",
+        f"greatest({variance}, {_MIN_VARIANCE}) AS variance",
+        "abs(future_slope - past_slope) AS bend",
+        "abs(future_level - past_level) AS jump",
+    ).selectExpr(
+        "*",
+        "bend / sqrt(variance * (1 / past_scatter_x + 1 / future_scatter_x)) AS bend_score",
+        "jump / sqrt(variance * (past_level_spread + future_level_spread)) AS jump_score",
     )
-    bend, jump = F.abs(future.slope - past.slope), F.abs(future.level - past.level)
-    bend_score = bend / F.sqrt(variance * (past.slope_spread + future.slope_spread))
-    jump_score = jump / F.sqrt(variance * (past.level_spread + future.level_spread))
-    growth = _finding("growth", F.exp(past.slope), F.exp(future.slope), bend_score)
-    level = _finding("level", F.expm1(past.level), F.expm1(future.level), jump_score)
+
+
+def _case_change(days: int) -> Column:
+    growth = _finding("growth", F.exp("past_slope"), F.exp("future_slope"), F.col("bend_score"))
+    level = _finding("level", F.expm1("past_level"), F.expm1("future_level"), F.col("jump_score"))
     return (
-        F.when(F.least(past.days, future.days) < max(days / 2, 3), None)
-        .when(jump_score > bend_score, F.when(jump >= MIN_LEVEL_CHANGE, level))
-        .when(bend >= MIN_GROWTH_CHANGE, growth)
+        F.when(F.least("past_n", "future_n") < days / 2, None)
+        .when(F.expr("jump_score > bend_score"), F.when(F.col("jump") >= MIN_LEVEL_CHANGE, level))
+        .when(F.col("bend") >= MIN_GROWTH_CHANGE, growth)
     )
 
 
-def _share_change(kind: str, part: str, whole: str) -> Column:
-    past, future = F.col("past"), F.col("future")
-    before, after = ratio(past[part], past[whole]), ratio(future[part], future[whole])
-    pooled = ratio(past[part] + future[part], past[whole] + future[whole])
-    spread = ratio(past[whole] + future[whole], past[whole] * future[whole])
-    score = ratio(F.abs(after - before), F.sqrt(pooled * (1 - pooled) * spread))
+def _share_change(kind: str, part: str, past_whole: Column, future_whole: Column) -> Column:
+    past_part, future_part = F.col(f"past_{part}"), F.col(f"future_{part}")
+    before, after = ratio(past_part, past_whole), ratio(future_part, future_whole)
+    pooled = ratio(past_part + future_part, past_whole + future_whole)
+    spread = ratio(past_whole + future_whole, past_whole * future_whole)
+    score = F.try_divide(F.abs(after - before), F.sqrt(pooled * (1 - pooled) * spread))
     return F.when(F.abs(after - before) >= MIN_SHARE_CHANGE, _finding(kind, before, after, score))
 
 
 def _finding(kind: str, before: Column, after: Column, score: Column) -> Column:
-    return F.struct(
-        F.lit(kind).alias("kind"), before.alias("before"), after.alias("after"), score.alias("score")
-    )
+    figures = [before.alias("before"), after.alias("after"), score.alias("score")]
+    return F.struct(F.lit(kind).alias("kind"), *figures)

@@ -2,67 +2,81 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import ratio
-from starmart.series import in_day_order
 
 # A weekday's effect is shrunk toward none as if this many more days had shown none.
 _WEEKDAY_PRIOR_DAYS = 3
 
 
-def log_level(count: Column | str) -> Column:
-    """``ln(1 + count)``. A negative count is a correction, not a level, and gives null."""
-    count = F.col(count) if isinstance(count, str) else count
-    return F.when(count >= 0, F.log1p(count))
+def mean_log_level(count: str) -> Column:
+    """An aggregate: ``ln(1 + the mean count)``. Negative counts are corrections and left out."""
+    return F.log1p(F.avg(F.when(F.col(count) >= 0, F.col(count))))
 
 
-def without_weekday_effect(days: DataFrame) -> DataFrame:
-    """Take each district's weekly rhythm out of the log ``level``, and keep it as ``weekday``.
+def by_day_number() -> WindowSpec:
+    """A district's days in the order of their ``day`` number. All steps share this one sort."""
+    return Window.partitionBy("district_id").orderBy("day")
 
-    Each day is compared with the week around it, so that waves do not pass for a rhythm.
+
+def numbered_days(days: DataFrame) -> DataFrame:
+    """Add ``day``: the number of ``report_date`` on the calendar."""
+    return days.withColumn("day", F.unix_date("report_date"))
+
+
+def without_weekly_rhythm(days: DataFrame) -> DataFrame:
+    """Take each district's weekday effects out of the log ``level``, and keep them as ``rhythm``.
+
+    ``rhythm`` is an array from Monday to Sunday. Each day is compared with the week around it, so
+    that waves do not pass for a rhythm.
     """
-    around = F.avg("level").over(in_day_order().rangeBetween(-3, 3))
-    same_weekday = Window.partitionBy("district_id", F.weekday("report_date"))
-    effect = F.zeroifnull(F.sum("_excess").over(same_weekday)) / (
-        F.count("_excess").over(same_weekday) + _WEEKDAY_PRIOR_DAYS
-    )
+    in_order = by_day_number()
+    all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def effect(weekday: int) -> Column:
+        excess = F.expr(f"CASE WHEN _weekday = {weekday} THEN _excess END")
+        seen = F.count(excess).over(all_days) + _WEEKDAY_PRIOR_DAYS
+        return F.zeroifnull(F.sum(excess).over(all_days) / seen)
+
+    around = F.avg("level").over(in_order.rangeBetween(-3, 3))
     return (
-        days.withColumn("_excess", F.col("level") - around)
-        .withColumn("weekday", effect)
-        .withColumn("level", F.col("level") - F.col("weekday"))
-        .drop("_excess")
+        days.withColumns({"_excess": F.col("level") - around, "_weekday": F.weekday("report_date")})
+        .withColumn("rhythm", F.array(*map(effect, range(7))))
+        .withColumn("level", F.expr("level - rhythm[_weekday]"))
+        .drop("_excess", "_weekday")
     )
 
 
 def fill_calendar(days: DataFrame, max_gap: int) -> DataFrame:
     """Give each day of a gap of at most ``max_gap`` days a row, so that rows count days.
 
-    Returns ``district_id``, ``report_date``, ``stretch`` (which changes at each longer gap), and
-    the nearest given rows as structs: ``before`` is the one on or before the day, and ``after``
-    the one after that. ``is_reported`` tells whether the day itself was given.
+    On such a row ``is_reported`` is false, ``level`` is interpolated, and other columns repeat the
+    last reported day. ``stretch`` changes at each longer gap.
     """
-    in_order = in_day_order()
-    gap_before = F.datediff("report_date", F.lag("report_date").over(in_order)) - 1
-    marked = days.select(
-        "district_id",
-        "report_date",
-        F.struct(*(column for column in days.columns if column != "district_id")).alias("before"),
-    ).withColumns({"after": F.lead("before").over(in_order), "is_start": gap_before > max_gap})
-    gap_after = F.datediff("after.report_date", "report_date") - 1
-    offsets = F.sequence(F.lit(0), F.when(gap_after <= max_gap, gap_after).otherwise(0))
+    in_order = by_day_number()
+    step = F.lead("day").over(in_order) - F.col("day")
+    marked = days.withColumns(
+        {
+            "_step": F.when(step <= max_gap + 1, step),
+            "_rise": F.lead("level").over(in_order) - F.col("level"),
+        }
+    )
+    breaks = F.count_if(F.isnull("_step")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    offset = F.col("_offset")
     return (
-        marked.withColumn("stretch", F.count_if("is_start").over(in_order))
-        .withColumn("offset", F.explode(offsets))
-        .select(
-            "district_id",
-            "stretch",
-            F.date_add("report_date", "offset").alias("report_date"),
-            (F.col("offset") == 0).alias("is_reported"),
-            "before",
-            "after",
+        marked.withColumn("stretch", breaks)
+        .withColumn("_offset", F.expr("explode(sequence(0, ifnull(_step, 1) - 1))"))
+        .withColumns(
+            {
+                "day": F.col("day") + offset,
+                "report_date": F.date_add("report_date", offset),
+                "is_reported": offset == 0,
+                "level": F.expr("level + ifnull(_rise * _offset / _step, 0)"),
+            }
         )
+        .drop("_step", "_rise", "_offset")
     )
 
 

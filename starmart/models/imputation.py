@@ -1,15 +1,20 @@
 """Estimating the recoveries of days that fall in short reporting gaps."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import at_least_zero
-from starmart.models.daily import level_from_neighbours, log_level, without_weekday_effect
+from starmart.models.daily import (
+    by_day_number,
+    level_from_neighbours,
+    numbered_days,
+    without_weekly_rhythm,
+)
 from starmart.schema import RECOVERED
-from starmart.series import daily_totals, in_day_order
+from starmart.series import daily_totals
 
 # How many usable days on either side of a day inform its estimate.
-_NEIGHBOURS = 5
+_NEIGHBOURS = 4
 
 
 def impute_recoveries(reports: DataFrame, max_gap: int = 14, hidden_day: int = 15) -> DataFrame:
@@ -22,29 +27,20 @@ def impute_recoveries(reports: DataFrame, max_gap: int = 14, hidden_day: int = 1
     and estimated as well. Only those rows have a ``recovered`` count to compare with.
     """
     is_hidden = F.dayofmonth("report_date") == hidden_day
-    days = without_weekday_effect(
-        daily_totals(reports.where(F.isnotnull(RECOVERED)), recovered=RECOVERED).withColumn(
-            "level", F.when(~is_hidden, log_level("recovered"))
-        )
-    )
-    in_order = in_day_order()
+    totals = daily_totals(reports.where(F.isnotnull(RECOVERED)), recovered=RECOVERED)
+    own_level = F.when(~is_hidden & (F.col("recovered") >= 0), F.log1p("recovered"))
+    days = without_weekly_rhythm(numbered_days(totals).withColumn("level", own_level))
+
+    in_order = by_day_number()
     usable = F.when(F.isnotnull("level"), F.struct("report_date", "level"))
-    everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rhythm = [
-        F.max(F.when(F.weekday("report_date") == weekday, F.col("weekday"))).over(everywhere)
-        for weekday in range(7)
-    ]
     nearby = [
         F.expr(f"{direction}(usable, {steps}) IGNORE NULLS").over(in_order)
         for direction in ("lag", "lead")
         for steps in range(1, _NEIGHBOURS + 1)
     ]
+    gap = F.lead("day").over(in_order) - F.col("day") - 1
     anchors = days.withColumn("usable", usable).withColumns(
-        {
-            "gap": F.datediff(F.lead("report_date").over(in_order), "report_date") - 1,
-            "neighbours": F.array("usable", *nearby),
-            "rhythm": F.array(*rhythm),
-        }
+        {"gap": gap, "neighbours": F.array("usable", *nearby)}
     )
 
     # A present day answers for itself if it is hidden, and for the short gap that follows it.
@@ -52,10 +48,10 @@ def impute_recoveries(reports: DataFrame, max_gap: int = 14, hidden_day: int = 1
     last = F.when(F.col("gap") <= max_gap, F.col("gap")).otherwise(0)
     targets = anchors.where(first <= last).withColumn("offset", F.explode(F.sequence(first, last)))
     day = F.date_add("report_date", "offset")
-    level = level_from_neighbours(F.col("neighbours"), day)
+    level = level_from_neighbours(F.col("neighbours"), day) + F.col("rhythm")[F.weekday(day)]
     return targets.select(
         "district_id",
         day.alias("report_date"),
         F.when(F.col("offset") == 0, F.col("recovered")).alias("recovered"),
-        at_least_zero(F.expm1(level + F.zeroifnull(F.col("rhythm")[F.weekday(day)]))).alias("estimate"),
+        at_least_zero(F.expm1(level)).alias("estimate"),
     )

@@ -7,9 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import at_least_zero
-from starmart.models.daily import level_from_neighbours, without_weekday_effect
+from starmart.models.daily import (
+    by_day_number,
+    level_from_neighbours,
+    mean_log_level,
+    numbered_days,
+    without_weekly_rhythm,
+)
 from starmart.schema import CASES
-from starmart.series import daily_totals, dated, in_day_order
+from starmart.series import daily_totals, dated
 from starmart.workspace import checkpoint
 
 # The days to estimate, the days within which a district must have reported to be estimated at
@@ -62,10 +68,9 @@ def nowcast_cases(reports: DataFrame, as_of: date) -> DataFrame:
 
 def backtest_nowcast(reports: DataFrame, as_of: date) -> DataFrame:
     """The nowcast as it would have been on an earlier date, beside the ``final_cases``."""
-    arrived = reports.where(F.isnotnull("received_at"))
-    final = daily_totals(arrived, final_cases=CASES).where(
-        F.col("report_date").between(as_of - timedelta(days=HORIZON_DAYS), as_of)
-    )
+    # ISO dates sort as text, so this filter reaches the Parquet reader.
+    week = F.col("tanggal").between(str(as_of - timedelta(days=HORIZON_DAYS)), str(as_of))
+    final = daily_totals(reports.where(week & F.isnotnull("received_at")), final_cases=CASES)
     compared = nowcast_cases(reports, as_of).join(final, ["district_id", "report_date"], "left")
     return compared.fillna({"final_cases": 0}).select(
         "district_id", "report_date", "known_cases", "final_cases", "estimate"
@@ -82,18 +87,19 @@ def _district_records(reports: DataFrame, as_of: date) -> DataFrame:
         .agg(
             F.count("*").alias("reports"),
             F.sum(CASES).alias("cases"),
-            F.log1p(F.avg(F.when(F.col(CASES) >= 0, F.col(CASES)))).alias("level"),
+            mean_log_level(CASES).alias("level"),
             F.min(F.datediff(arrival, "report_date")).alias("delay"),
         )
         .withColumn("age", F.datediff(F.lit(as_of), "report_date") - 1)
-        .withColumn("gap", age - F.lead(age, default=-1).over(in_day_order()) - 1)
+        .transform(numbered_days)
+        .withColumn("gap", age - F.lead(age, default=-1).over(by_day_number()) - 1)
     )
     is_recent, is_settled = age < ACTIVE_DAYS, age >= SETTLED_DAYS
-    rhythm = [F.max(F.when(F.weekday("report_date") == n, F.col("weekday"))) for n in range(7)]
+    rhythm = [F.max(F.col("rhythm")[weekday]) for weekday in range(7)]
     late = [F.count_if(is_settled & (F.col("delay") > n)) for n in range(SETTLED_DAYS)]
     known_day = F.struct("age", "report_date", "reports", "cases", "level")
     return (
-        without_weekday_effect(days)
+        without_weekly_rhythm(days)
         .groupBy("district_id")
         .agg(
             F.sort_array(F.collect_list(F.when(is_recent, known_day))).alias("recent"),

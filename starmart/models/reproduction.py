@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import at_least_zero, ratio
-from starmart.models.daily import fill_calendar, without_weekday_effect
+from starmart.models.daily import by_day_number, fill_calendar, numbered_days, without_weekly_rhythm
 from starmart.quality.counters import absorb_negatives
 from starmart.schema import CASES
-from starmart.series import dated, in_day_order
+from starmart.series import dated
 
 # The estimate pools this many days, and gaps up to the second number of days are bridged.
 POOLED_DAYS, MAX_GAP_DAYS = 7, 14
@@ -46,21 +46,16 @@ def repaired_cases(reports: DataFrame) -> DataFrame:
         .groupBy("district_id", "report_date")
         .agg(F.sum(CASES).alias("cases"), F.count("*").alias("reports"))
     )
-    usual_reports = F.round(F.avg("reports").over(in_day_order().rangeBetween(-14, 0)))
+    usual_reports = F.rint(F.avg("reports").over(by_day_number().rangeBetween(-14, 0)))
     # A day that only corrects earlier ones says nothing about its own cases.
     levels = (
-        absorb_negatives(days)
+        numbered_days(absorb_negatives(days))
         .where(F.col("cases") >= 0)
         .withColumn("level", F.log1p(F.col("adjusted") * usual_reports / F.col("reports")))
-        .select("district_id", "report_date", "level")
+        .select("district_id", "report_date", "day", "level")
     )
-    calendar = fill_calendar(without_weekday_effect(levels).drop("weekday"), MAX_GAP_DAYS)
-    progress = F.datediff("report_date", "before.report_date") / F.datediff(
-        "after.report_date", "before.report_date"
-    )
-    rise = F.zeroifnull(progress * (F.col("after.level") - F.col("before.level")))
-    cases = at_least_zero(F.expm1(F.col("before.level") + rise))
-    return calendar.withColumn("cases", cases).drop("before", "after")
+    calendar = fill_calendar(without_weekly_rhythm(levels).drop("rhythm"), MAX_GAP_DAYS)
+    return calendar.withColumn("cases", at_least_zero(F.expm1("level"))).drop("day", "level")
 
 
 def reproduction_numbers(reports: DataFrame, interval: list[float] | None = None) -> DataFrame:
@@ -86,15 +81,19 @@ def reproduction_numbers(reports: DataFrame, interval: list[float] | None = None
         return F.sum(observed).over(in_order.rowsBetween(1 - POOLED_DAYS, 0))
 
     noise = F.avg("jumpiness").over(in_order.rowsBetween(1 - 3 * POOLED_DAYS, 0))
-    dispersion = F.greatest(noise, F.lit(1.0))
-    posteriors = days.withColumns(
+    evidence = {
+        "days_observed": pooled(F.lit(1)).cast("int"),
+        "infections": pooled(cases),
+        "exposure": pooled(F.col("infectious")),
+        "dispersion": F.greatest(noise, F.lit(1.0)),
+    }
+    posteriors = days.withColumns(evidence).withColumns(
         {
-            "days_observed": pooled(F.lit(1)).cast("int"),
-            "shape": _PRIOR_SHAPE + pooled(cases) / dispersion,
-            "rate": _PRIOR_RATE + pooled(F.col("infectious")) / dispersion,
+            "shape": _PRIOR_SHAPE + F.col("infections") / F.col("dispersion"),
+            "rate": _PRIOR_RATE + F.col("exposure") / F.col("dispersion"),
         }
     )
-    return posteriors.where(F.col("rate") > _PRIOR_RATE).select(
+    return posteriors.where(F.col("exposure") > 0).select(
         "district_id",
         "report_date",
         "cases",

@@ -13,7 +13,7 @@ from starmart.workspace import spill
 def connected_components(links: DataFrame) -> DataFrame:
     """For undirected links ``(a, b)``, each linked ``node`` and its component's smallest, ``root``.
 
-    Roots themselves are not listed. Nodes can be of any ordered type, such as a struct. This is
+    Roots themselves are not listed. Nodes can be of any ordered type; numbers are fastest. This is
     the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014): it rewires each component until all of its nodes point at the smallest.
     """
@@ -79,5 +79,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that points down points at one node, and none points at it."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
-    nodes = ends.groupBy("node").agg(F.max("points_down").alias("points_down"), F.count("*").alias("n"))
-    return nodes.where((F.col("points_down") == 1) & (F.col("n") > 1)).isEmpty()
+    nodes = ends.groupBy("node").agg((F.max("points_down") * F.count("*") > 1).alias("is_between"))
+    return nodes.where("is_between").isEmpty()

@@ -23,4 +23,4 @@ def most_frequent(weight: Column, *columns: str) -> Column:
     Ties go to the smaller values by code point, column by column, with nulls last.
     """
     ties = [part for column in columns for part in (F.isnull(column), F.col(column))]
-    return F.min_by(F.struct(*columns), F.struct(-weight, *ties))
+    return F.min_by(F.struct(*columns), F.struct(-F.zeroifnull(weight), *ties))

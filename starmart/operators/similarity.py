@@ -5,12 +5,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.workspace import spill
+from starmart.session import task_count
 
 MAX_DISTANCE = 2
 
 # More pieces mean more signatures per text but fewer chance matches.
-_PIECES = 10
+_PIECES = 8
 
 
 def near_matches(wanted: DataFrame, offered: DataFrame) -> DataFrame:
@@ -19,8 +19,8 @@ def near_matches(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     Both sides have distinct rows of ``group`` and ``text``, and ``wanted`` should be the smaller.
     Returns ``group``, ``wanted``, ``offered`` and their Levenshtein ``distance`` in code points.
 
-    An offered text is cut into ten pieces. Two edits spoil at most two of them, so a match has the
-    other eight intact: those before the spoilt ones in place, those behind them in place counting
+    An offered text is cut into eight pieces. Two edits spoil at most two of them, so a match has the
+    other six intact: those before the spoilt ones in place, those behind them in place counting
     from the end, and those between them shifted by a character or two. Each choice of two pieces
     gives one signature, a hash of all the rest, and only texts that share one are compared.
     """
@@ -29,9 +29,10 @@ def near_matches(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     reach = range(-MAX_DISTANCE, MAX_DISTANCE + 1)
     growths = [(a, b) for a in reach for b in reach if abs(a) + abs(b) <= MAX_DISTANCE]
 
-    probes = spill(_signatures(wanted, spoilt, growths).withColumnRenamed("text", "wanted"))
-    index = _signatures(offered, spoilt, [(0, 0)]).select("signature", F.col("text").alias("offered"), "group")
-    pairs = probes.join(index, ["group", "signature"]).drop("signature").distinct()
+    probes = _signatures(wanted, spoilt, growths).withColumnRenamed("text", "wanted")
+    index = _signatures(offered, spoilt, [(0, 0)]).withColumnRenamed("text", "offered")
+    # Spark sizes both sides by their texts, not their many signatures, and must not broadcast them.
+    pairs = probes.hint("merge").join(index, ["signature", "group"]).drop("signature").distinct()
     distance = F.levenshtein("wanted", "offered", MAX_DISTANCE)
     return pairs.withColumn("distance", distance).where(F.col("distance") >= 0)
 
@@ -39,8 +40,10 @@ def near_matches(wanted: DataFrame, offered: DataFrame) -> DataFrame:
 def _signatures(
     texts: DataFrame, spoilt: list[tuple[int, int]], growths: list[tuple[int, int]]
 ) -> DataFrame:
-    variants = texts.select("*", _each(growths).alias("first_growth", "second_growth")).select(
-        "*", _each(spoilt).alias("first", "second")
+    variants = (
+        texts.repartition(task_count(texts.sparkSession))
+        .select("*", _each(growths).alias("first_growth", "second_growth"))
+        .select("*", _each(spoilt).alias("first", "second"))
     )
     shift, growth = F.col("first_growth"), F.col("first_growth") + F.col("second_growth")
     length = F.length("text") - growth
@@ -64,4 +67,4 @@ def _signatures(
 
 
 def _each(pairs: list[tuple[int, int]]) -> Column:
-    return F.inline(F.arrays_zip(*(F.lit(list(side)) for side in zip(*pairs))))
+    return F.expr(f"inline(array({', '.join(f'struct{pair}' for pair in pairs)}))")

@@ -1,14 +1,24 @@
 """Smoothing rates over a graph, by solving one sparse linear system across the cluster."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.errors import ConvergenceError
 from starmart.workspace import checkpoint, spill
 
+_FIXED = ("node", "events", "exposure", "neighbours")
+
+# ``step`` is the residual divided by exposure + 1: the move that plain averaging would make next.
+# These sums over all nodes are taken while an iteration is being checkpointed.
+_SUMS = (
+    "sum(neighbours * (exposure + 1) * step * step) AS size",
+    "sum(neighbours * (exposure + 1) * step * step_effect) AS curvature",
+    "max(abs(step) * (exposure + 1) / exposure) AS error",
+)
+
 
 def smooth_rates(
-    nodes: DataFrame, links: DataFrame, tolerance: float = 1e-10, max_iterations: int = 10_000
+    nodes: DataFrame, links: DataFrame, tolerance: float = 1e-8, max_iterations: int = 10_000
 ) -> DataFrame:
     """Pull each node's rate toward its neighbours' rates, the more so the smaller its exposure.
 
@@ -23,58 +33,53 @@ def smooth_rates(
     Multiplied by each node's number of neighbours, the system is symmetric and positive definite,
     so conjugate gradients solve it, quickly even where tiny exposures would stall plain repeated
     averaging. The form of Chronopoulos and Gear (1989) needs one pass over the links for each
-    iteration. No rate is further off than the largest ``residual / exposure``, and iterating ends
-    when that is within ``tolerance`` of the node's rate (or of 1, for lower rates) at every node.
+    iteration. No rate is further off than the largest ``residual / exposure``, so iterating ends
+    when that is within ``tolerance``.
     """
     links = spill(links)
     degrees = links.groupBy("node").agg(F.count("*").alias("neighbours"))
-    state = nodes.join(degrees, "node", "left").select(
-        "node",
-        "events",
-        "exposure",
-        F.zeroifnull("neighbours").alias("neighbours"),
-        (F.col("events") / F.col("exposure")).alias("rate"),
+    start = checkpoint(
+        nodes.join(degrees, "node", "left")
+        .fillna({"neighbours": 0})
+        .selectExpr(*_FIXED, "events / exposure AS rate")
     )
-    exposure, degree, rate = F.col("exposure"), F.col("neighbours"), F.col("rate")
-    # The residual is kept divided by exposure + 1: it is the step that plain averaging would take.
-    step, direction, effect = F.col("step"), F.col("direction"), F.col("effect")
-    first_step = F.zeroifnull((F.col("around") - rate) / (exposure + 1))
-    state = _with_neighbour_mean(checkpoint(state), links, rate).withColumns(
-        {"step": first_step, "direction": F.lit(0.0), "effect": F.lit(0.0)}
+    state = checkpoint(
+        _with_neighbour_mean(start, links, "rate").selectExpr(
+            *_FIXED,
+            "rate",
+            "ifnull((around - rate) / (exposure + 1), 0) AS step",
+            "0D AS direction",
+            "0D AS effect",
+        )
     )
-    state = checkpoint(state.drop("around"))
-
-    step_effect = step - F.zeroifnull("around") / (exposure + 1)
-    weight = degree * (exposure + 1)
-    error = F.abs(step) * (exposure + 1) / exposure / F.greatest(F.abs(rate), F.lit(1.0))
     alpha = size = None
     for _ in range(max_iterations):
         sums = Observation()
-        state = checkpoint(
-            _with_neighbour_mean(state, links, step).observe(
-                sums,
-                F.sum(weight * step * step).alias("size"),
-                F.sum(weight * step * step_effect).alias("curvature"),
-                F.max(error).alias("error"),
-            )
+        pulled = _with_neighbour_mean(state, links, "step").selectExpr(
+            "*", "step - ifnull(around, 0) / (exposure + 1) AS step_effect"
         )
+        state = checkpoint(pulled.observe(sums, *map(F.expr, _SUMS)))
         measured = sums.get
         if (measured.get("error") or 0.0) <= tolerance:
-            return state.select("node", "events", "exposure", "neighbours", "rate")
+            return state.select(*_FIXED, "rate")
+
         beta = 0.0 if size is None else measured["size"] / size
         size = measured["size"]
         alpha = size / (measured["curvature"] - (beta * size / alpha if beta else 0.0))
-        state = state.withColumns(
-            {"direction": step + beta * direction, "effect": step_effect + beta * effect}
+        direction, effect = f"step + {beta}D * direction", f"step_effect + {beta}D * effect"
+        state = state.selectExpr(
+            *_FIXED,
+            f"rate + {alpha}D * ({direction}) AS rate",
+            f"step - {alpha}D * ({effect}) AS step",
+            f"{direction} AS direction",
+            f"{effect} AS effect",
         )
-        state = state.withColumns({"rate": rate + alpha * direction, "step": step - alpha * effect})
-        state = state.drop("around")
     raise ConvergenceError(f"the rates did not settle within {max_iterations} iterations")
 
 
-def _with_neighbour_mean(state: DataFrame, links: DataFrame, value: Column) -> DataFrame:
-    """Add ``around``: the mean of ``value`` over a node's neighbours, null if it has none."""
-    sent = links.join(state.select(F.col("node").alias("neighbour"), value.alias("sent")), "neighbour")
-    own = [F.max(column).alias(column) for column in state.columns if column != "node"]
+def _with_neighbour_mean(state: DataFrame, links: DataFrame, column: str) -> DataFrame:
+    """Add ``around``: the mean of a column over a node's neighbours, null if it has none."""
+    sent = links.join(state.selectExpr("node AS neighbour", f"{column} AS sent"), "neighbour")
     together = state.unionByName(sent.drop("neighbour"), allowMissingColumns=True)
+    own = [F.expr(f"max({name}) AS {name}") for name in state.columns if name != "node"]
     return together.groupBy("node").agg(*own, F.avg("sent").alias("around"))

@@ -19,7 +19,7 @@ from starmart.operators.reshape import (
 )
 
 # The keys of the wide totals that a fact is made from. A measure may be called anything else.
-AREA, PERIOD = "_area", "_period"
+_AREA, _PERIOD = "_area", "_period"
 
 # Totals become doubles only after they have been summed exactly.
 FACT_TOTAL = "CAST({column} AS DOUBLE)"
@@ -50,13 +50,14 @@ def build_fact(
     ``grain`` is ``day``, ``month`` or ``year``. The table is scanned once, however many entries
     the catalog has. The columns are those of :func:`fact_schema`.
     """
-    return fact_from_totals(period_totals(rows, catalog, area, date, grain), catalog)
+    require_unique_ids(catalog)
+    return _numbered_cases(_period_totals(rows, catalog, area, date, grain), catalog)
 
 
-def period_totals(
+def _period_totals(
     rows: DataFrame, catalog: Sequence[Measure], area: str, date: str, grain: str
 ) -> DataFrame:
-    """The catalog's columns totalled per ``AREA`` and ``PERIOD``, still in wide form.
+    """The catalog's columns totalled per area and period, still in wide form.
 
     ``date`` may hold dates, timestamps or text. Text stays unparsed at the grain ``day``; at the
     other grains, text that does not begin with a real ISO date falls in the null period.
@@ -67,26 +68,25 @@ def period_totals(
     columns = [measure.column for measure in catalog]
     is_text = isinstance(rows.schema[date].dataType, StringType)
     if is_text and grain == "day":
-        return sum_measures(rows, [named(area).alias(AREA), named(date).alias(PERIOD)], columns)
+        return sum_measures(rows, [named(area).alias(_AREA), named(date).alias(_PERIOD)], columns)
     day = leading_date(date) if is_text else named(date).cast("date")
     first_day = day if grain == "day" else F.trunc(day, grain)
-    totals = sum_measures(rows, [named(area).alias(AREA), first_day.alias(PERIOD)], columns)
-    return totals.withColumn(PERIOD, period_label(PERIOD, grain))
+    totals = sum_measures(rows, [named(area).alias(_AREA), first_day.alias(_PERIOD)], columns)
+    return totals.withColumn(_PERIOD, period_label(_PERIOD, grain))
 
 
-def fact_from_totals(totals: DataFrame, catalog: Sequence[Measure]) -> DataFrame:
+def _numbered_cases(totals: DataFrame, catalog: Sequence[Measure]) -> DataFrame:
     """Unpivot wide totals and number the rows by case id, area and period, with nulls last.
 
     Only the wide rows are sorted. Every case has the same groups, so a fact row's id follows
     from the place of its case and the place of its group.
     """
-    require_unique_ids(catalog)
     catalog = sorted(catalog)
-    areas_as_text = totals.withColumn(AREA, F.col(AREA).cast("string"))
-    numbered, groups = number_rows(areas_as_text, [AREA, PERIOD], "_place")
+    areas_as_text = totals.withColumn(_AREA, F.col(_AREA).cast("string"))
+    numbered, groups = number_rows(areas_as_text, [_AREA, _PERIOD], "_place")
     fact = unpivot_by_catalog(
         numbered,
-        [F.col(AREA).alias("area_id"), F.col(PERIOD).alias("period")],
+        [F.col(_AREA).alias("area_id"), F.col(_PERIOD).alias("period")],
         catalog,
         id=f"{{place}} * {groups}L + _place",
         total=FACT_TOTAL,

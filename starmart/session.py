@@ -47,6 +47,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give a step whose work is far greater than its input's size suggests."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side, so that small ones share the cluster.
 

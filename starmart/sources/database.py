@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 from starmart.errors import LoadError
 from starmart.functions.columns import named
 from starmart.sources import files
-from starmart.sources.store import Store
+from starmart.sources.store import Store, require_defined
 from starmart.workspace import scratch_folder
 
 # How a database must be asked for a text column so that it groups without folding case or accents.
@@ -82,6 +82,9 @@ class DatabaseStore(Store):
         self._check_count(table, rows.count())
 
     def reload(self, table: str, rows: DataFrame) -> None:
+        if self.exists(table):
+            # Spark would notice an unknown column only after it has emptied the table.
+            require_defined(rows, self.read(table).schema)
         self._write(table, rows, "overwrite", truncate=True)
         self._check_count(table, rows.count())
 

@@ -49,11 +49,17 @@ class Store(ABC):
         self.replace(table, conform(rows, schema))
 
 
+def require_defined(rows: DataFrame, definition: StructType) -> None:
+    """Fail, naming them, if the rows have columns that an existing table lacks."""
+    defined = {name.lower() for name in definition.names}
+    if unknown := [column for column in rows.columns if column.lower() not in defined]:
+        raise SchemaError(f"the stored table has no column {', '.join(unknown)}")
+
+
 def fit_definition(rows: DataFrame, definition: StructType) -> DataFrame:
     """Arrange rows for an existing table, matching names without regard to case as SQL does."""
+    require_defined(rows, definition)
     stored_names = {name.lower(): name for name in definition.names}
-    if unknown := [column for column in rows.columns if column.lower() not in stored_names]:
-        raise SchemaError(f"the stored table has no column {', '.join(unknown)}")
     given = [stored_names[column.lower()] for column in rows.columns]
     empty = {name: F.lit(None) for name in definition.names if name not in given}
     return conform(rows.toDF(*given).withColumns(empty), definition)
