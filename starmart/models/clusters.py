@@ -43,8 +43,9 @@ def cluster_curves(curves: DataFrame, store: Store, clusters: int = 8, seed: int
     if curves.isEmpty():
         assigned = curves.withColumn("cluster", F.lit(0))
     else:
-        learner = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")
-        assigned = learner.fit(vectors).transform(vectors)
+        # The default block solver fails when there are fewer distinct curves than clusters.
+        learner = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, solver="row")
+        assigned = learner.setPredictionCol("cluster").fit(vectors).transform(vectors)
 
     mean_curve = F.array(*(F.avg(F.col("curve")[month]) for month in _MONTHS))
     means = assigned.groupBy("cluster").agg(
