@@ -11,7 +11,7 @@ from starmart.functions.columns import as_column, named, quoted
 # Spark's cast alone would also accept "2021", "2021-03" and " 2021-3-5". Fixing the two dashes and
 # the first and last digit rules those out, at half the cost of a regular expression.
 _LEADING_DATE = """
-    CASE WHEN {text} >= '0001' AND substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-'
+    CASE WHEN {text} >= '0001' AND locate('-', {text}) = 5 AND locate('-', {text}, 6) = 8
               AND substr({text}, 10, 1) BETWEEN '0' AND '9'
          THEN try_cast(substr({text}, 1, 10) AS DATE) END
 """
@@ -53,7 +53,8 @@ def week_start(day: Column | str) -> Column:
 def iso_week(day: Column | str) -> Column:
     """The ISO 8601 week of a date with its week-based year: ``2020-W53`` for 2021-01-01."""
     day = as_column(day)
-    return F.format_string("%04d-W%02d", F.extract(F.lit("YEAROFWEEK"), day), F.weekofyear(day))
+    year, week = F.extract(F.lit("YEAROFWEEK"), day), F.weekofyear(day)
+    return F.concat(F.lpad(year, 4, "0"), F.lit("-W"), F.lpad(week, 2, "0"))
 
 
 def parse_date(text: Column | str, formats: Sequence[str]) -> Column:

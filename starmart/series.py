@@ -20,10 +20,10 @@ _CODE_COLUMNS = {"district_id": "kode_kab", "province_id": "kode_prov", "site_co
 
 def dated(reports: DataFrame, area: str = "district_id") -> DataFrame:
     """The reports that have a day and an area, with ``report_date`` and ``area`` as columns."""
-    placed = reports.withColumns(
-        {area: F.col(_CODE_COLUMNS[area]), "report_date": leading_date("tanggal")}
-    )
-    return placed.where(F.isnotnull(area) & F.isnotnull("report_date"))
+    placed = reports.withColumn(area, F.col(_CODE_COLUMNS[area])).where(F.isnotnull(area))
+    # As a plain column, the date would be parsed once for the filter and again for its value.
+    day = F.explode(F.array(leading_date("tanggal")))
+    return placed.withColumn("report_date", day).where(F.isnotnull("report_date"))
 
 
 def daily_totals(reports: DataFrame, area: str = "district_id", **columns: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import json
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,18 +24,45 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_plain(spark: SparkSession, path: str) -> bool:
+    """Whether the path is in the operating system's own file tree, local or mounted."""
+    system, _ = _locate(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def count(spark: SparkSession, folder: str) -> int:
     """The number of files below a folder."""
     system, location = _locate(spark, folder)
     return system.getContentSummary(location).getFileCount()
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Make a folder that did not exist and have it removed when the application ends."""
+def mean_size(spark: SparkSession, folder: str) -> float:
+    """The mean size in bytes of the files below a folder."""
+    system, location = _locate(spark, folder)
+    summary = system.getContentSummary(location)
+    return summary.getLength() / max(summary.getFileCount(), 1)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a new folder inside ``parent``, to be removed when the application ends."""
+    folder = child(parent, f"starmart-{label}-{uuid.uuid4().hex}")
     system, location = _locate(spark, folder)
     if system.exists(location) or not system.mkdirs(location):
         raise FileExistsError(f"could not make a new folder at {folder}")
     system.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside ``parent`` for a ``with`` block, and remove it after the block."""
+    folder = make_temporary_folder(spark, parent, "step")
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -18,6 +18,9 @@ from starmart.workspace import checkpoint, scratch_folder
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Merged rows whose files average less than this are regrouped, so that small files do not multiply.
+_SMALL_FILE_BYTES = 2 << 20
+
 
 class FolderStore(Store):
     """One subfolder of ``root`` per table, readable by any Parquet tool.
@@ -52,9 +55,12 @@ class FolderStore(Store):
         return self.spark.read.parquet(self.path(table)).schema
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Replace the table, optionally with one subfolder per value of ``partition_by``."""
+        """Replace the table, optionally with one subfolder per value of ``partition_by``.
+
+        Rows are written by the task that holds them, so one huge partition slows nothing down.
+        """
         self._define(table, rows, partition_by)
-        _writer(_gathered(rows, partition_by), partition_by).save(self.path(table))
+        _writer(rows, partition_by).save(self.path(table))
 
     def split(self, table: str, rows: DataFrame, by: str) -> None:
         """Replace the table, sending each row to the subfolder for its value of ``by``.
@@ -62,9 +68,8 @@ class FolderStore(Store):
         This is for a handful of outputs, such as passed and quarantined rows: they are written
         in one pass without a shuffle or a sort, and together they hold every row exactly once.
         """
-        self._define(table, rows, by)
         with settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
-            _writer(rows, by).save(self.path(table))
+            self.replace(table, rows, by)
 
     def reload(self, table: str, rows: DataFrame) -> None:
         if self.note(table, "definition") or self.exists(table):
@@ -76,8 +81,7 @@ class FolderStore(Store):
             self._define(table, rows, None)
         else:
             rows = fit_definition(rows, self.schema(table))
-        column = self._partition_column(table)
-        _writer(_gathered(rows, column), column).mode("append").save(self.path(table))
+        _writer(rows, self._partition_column(table)).mode("append").save(self.path(table))
 
     def stream_into(self, table: str, stream: DataFrame) -> DataStreamWriter:
         """An output that appends a stream's rows to the table, each batch exactly once."""
@@ -91,7 +95,7 @@ class FolderStore(Store):
         """
         rows = rows.withColumn(by, F.lit(value))
         if not self._holds_partitions(table, by):
-            self.split(table, rows.limit(0), by)
+            self.replace(table, rows.limit(0), by)
         fitted = fit_definition(rows, self.schema(table)).drop(by)
         _writer(fitted, None).save(self._partition_path(table, by, str(value)))
 
@@ -113,12 +117,17 @@ class FolderStore(Store):
         is lost. Merging the same changes again gives the same table.
         """
         if not self._holds_partitions(table, partition_by):
-            self.replace(table, _additions(changes, delete_flag), partition_by)
+            first_rows = _additions(changes, delete_flag).hint("rebalance", partition_by)
+            self.replace(table, first_rows, partition_by)
             return
         changes = checkpoint(changes)
         self.recover(table)
-        partition = F.col(partition_by).cast("string")
-        touched = dict(changes.groupBy(partition).agg(F.max(_is_addition(delete_flag))).collect())
+        partitions = changes.groupBy(F.col(partition_by).cast("string"))
+        touched = {
+            value: gains_rows
+            for value, gains_rows in partitions.agg(F.max(_is_addition(delete_flag))).collect()
+            if gains_rows or self._has_folder(table, partition_by, value)
+        }
         if not touched:
             return
         stored = self.read(table).where(in_partitions(partition_by, list(touched)))
@@ -136,7 +145,8 @@ class FolderStore(Store):
             return
         column = self._partition_column(table)
         merged = self.spark.read.schema(self.schema(table)).parquet(self._merge_path(table))
-        writer = _writer(_gathered(merged, column), column)
+        is_scattered = files.mean_size(self.spark, self._merge_path(table)) < _SMALL_FILE_BYTES
+        writer = _writer(merged.hint("rebalance", column) if is_scattered else merged, column)
         writer.option("partitionOverwriteMode", "dynamic").save(self.path(table))
         if merge["may_be_empty"]:
             # Spark replaces only partitions that receive rows, so emptied ones get an empty file.
@@ -168,6 +178,9 @@ class FolderStore(Store):
             raise SchemaError(f"the table {table} is not partitioned by {column}")
         return exists
 
+    def _has_folder(self, table: str, column: str, value: str | None) -> bool:
+        return files.exists(self.spark, self._partition_path(table, column, value))
+
     def _partition_path(self, table: str, column: str, value: str | None) -> str:
         return files.child(self.path(table), f"{column}={value or _NULL_PARTITION}")
 
@@ -202,11 +215,6 @@ def _additions(changes: DataFrame, delete_flag: str | None) -> DataFrame:
     return changes.where(_is_addition(delete_flag)).drop(delete_flag) if delete_flag else changes
 
 
-def _gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:
-    # Rebalancing gives each partition few files, yet spreads a huge one over many tasks.
-    return rows.hint("rebalance", partition_by) if partition_by else rows
-
-
 def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
     writer = (
         rows.write.format("parquet")

@@ -16,7 +16,7 @@ from starmart.schema import API_RESPONSES, MEASURES, only
 from starmart.session import concurrently
 from starmart.sources.folder import FolderStore, hash_bucket
 from starmart.streaming.runner import StreamJob, on_each_batch
-from starmart.workspace import spill
+from starmart.workspace import spilled
 
 FETCH_HEALTH_TABLE = "fetch_health"
 # What each url's standing snapshot adds to each district month, and which response that is.
@@ -85,17 +85,18 @@ def apply_responses(batch: DataFrame, batch_id: int, store: FolderStore, buckets
         snapshots = _newer_than(standing, snapshots)
 
     source = ["url", *RESPONSE_ORDER, "bucket"]
-    records = spill(standard_records(snapshots.withColumn("bucket", hash_bucket("url", buckets)), source))
     group = [F.col("kode_kab").alias("district_id"), month_of("tanggal").alias("month")]
-    arriving = sum_measures(records, [*source, *group], MEASURES)
-    fact_changes = _fact_changes(arriving.limit(0) if standing is None else standing, arriving)
-    concurrently(
-        store.spark,
-        lambda: store.replace_partition(REJECTED_TABLE, rejected, "batch_id", batch_id),
-        lambda: store.merge(STAGING_TABLE, records, ["url"], "bucket"),
-        lambda: store.merge(DISTRICT_MONTHLY.table, fact_changes, _GROUP, "month", "is_emptied"),
-    )
-    store.merge(SNAPSHOT_TOTALS_TABLE, arriving, ["url"], "bucket")
+    bucketed = snapshots.withColumn("bucket", hash_bucket("url", buckets))
+    with spilled(standard_records(bucketed, source)) as records:
+        arriving = sum_measures(records, [*source, *group], MEASURES)
+        changes = _fact_changes(arriving.limit(0) if standing is None else standing, arriving)
+        concurrently(
+            store.spark,
+            lambda: store.replace_partition(REJECTED_TABLE, rejected, "batch_id", batch_id),
+            lambda: store.merge(STAGING_TABLE, records, ["url"], "bucket"),
+            lambda: store.merge(DISTRICT_MONTHLY.table, changes, _GROUP, "month", "is_emptied"),
+        )
+        store.merge(SNAPSHOT_TOTALS_TABLE, arriving, ["url"], "bucket")
 
 
 def _newer_than(standing: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -24,6 +24,16 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# In a plain folder, renames are atomic and Hadoop already keeps checksums. Spark's own safeguards
+# for both start several processes per file there, which about doubles a batch's file operations.
+_PLAIN_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -51,13 +61,16 @@ class StreamJob:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         progress = files.child(store.root, "_progress")
-        with settings(spark, _STATE_SETTINGS):
+        for_folder = _PLAIN_FOLDER_SETTINGS if files.is_plain(spark, progress) else {}
+        with settings(spark, _STATE_SETTINGS | for_folder):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=files.child(progress, name))
                 for name, writer in self.outputs(reader.parquet(landing), store).items()
             ]
 
-    def catch_up(self, landing: str, store: FolderStore, files_per_batch: int | None = None) -> None:
+    def catch_up(
+        self, landing: str, store: FolderStore, files_per_batch: int | None = None
+    ) -> None:
         """Process whatever has been delivered since the last run, then stop."""
         wait_for(self.start(landing, store, files_per_batch=files_per_batch))
 
@@ -66,6 +79,9 @@ class StreamJob:
 
         The rows are dealt evenly into deliveries, and ``runs`` tells how many each run of the job
         takes. Between runs the job stops, and it starts again from its saved progress.
+
+        Dealing copies the columns that the job reads. A table that already lies in many files
+        needs no copy: hand its folder to :meth:`catch_up`, with a number of files per batch.
         """
         spark, scratch = store.spark, FolderStore.scratch(store.spark, "backfill")
         rows = conform(rows, self.schema)

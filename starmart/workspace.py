@@ -5,7 +5,8 @@ Whatever is kept here can be read by every executor and outlives the loss of any
 
 import re
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty shared folder that lasts until the Spark application ends."""
-    folder = files.child(shared_folder(spark), f"starmart-{label}-{uuid.uuid4().hex}")
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return files.make_temporary_folder(spark, shared_folder(spark), label)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -45,7 +44,18 @@ def spill(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table can be read column by column and has a measured size, which
     Spark checks before it broadcasts the side of a join.
     """
+    return _written(rows, scratch_folder(rows.sparkSession, "spill"))
+
+
+@contextmanager
+def spilled(rows: DataFrame) -> Iterator[DataFrame]:
+    """A :func:`spill` that lasts for one ``with`` block, so that a stream does not pile them up."""
     spark = rows.sparkSession
-    path = files.child(scratch_folder(spark, "spill"), "rows")
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        yield _written(rows, folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    path = files.child(folder, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -4,7 +4,8 @@ import pytest
 
 from starmart.errors import StarmartError
 from starmart.session import concurrently, settings
-from starmart.workspace import scratch_folder, shared_folder, spill
+from starmart.sources import files
+from starmart.workspace import scratch_folder, shared_folder, spill, spilled
 
 
 def test_settings_are_restored_even_after_an_error(spark):
@@ -39,6 +40,15 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark, tmp_pat
     assert all(path.startswith(tmp_path.as_uri()) for path in spilled.inputFiles())
 
 
+def test_a_spill_for_one_block_is_gone_after_it_and_spares_its_neighbours(spark):
+    lasting = spill(spark.range(2))
+    with spilled(spark.range(3)) as passing:
+        assert passing.count() == 3
+        written = passing.inputFiles()
+    assert not any(files.exists(spark, path) for path in written)
+    assert lasting.count() == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

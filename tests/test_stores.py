@@ -125,7 +125,9 @@ def test_merge_rewrites_only_touched_partitions_and_can_empty_them(spark, store)
     stored = [("a", 1, "01"), ("a", 2, "01"), ("b", 3, "01"), ("c", 4, "02"), ("d", 5, "03")]
     store.replace("t", table(spark, KEYED, [*stored, (None, 6, None)]), partition_by="month")
     before = data_files(store.path("t"))
-    changes = [("a", 9, "01", False), ("e", 7, "04", None), ("d", 0, "03", True), (None, 0, None, True)]
+    changes = [
+        ("a", 9, "01", False), ("e", 7, "04", None), ("d", 0, "03", True), (None, 0, None, True)
+    ]
     for _ in range(2):
         store.merge("t", table(spark, FLAGGED, changes), ["k"], "month", delete_flag="gone")
         assert bag(store.read("t")) == bag(
@@ -134,6 +136,13 @@ def test_merge_rewrites_only_touched_partitions_and_can_empty_them(spark, store)
     assert data_files(store.path("t"))["month=02"] == before["month=02"]
 
 
+def test_deleting_from_a_partition_that_never_existed_writes_nothing(spark, store):
+    store.replace("t", table(spark, KEYED, [("a", 1, "01")]), partition_by="month")
+    before = data_files(store.path("t"))
+    store.merge("t", table(spark, FLAGGED, [("b", 0, "02", True)]), ["k"], "month", "gone")
+    assert data_files(store.path("t")) == before
+
+
 def test_a_merge_that_stops_while_replacing_a_partition_loses_nothing(spark, store, monkeypatch):
     store.replace("t", table(spark, KEYED, [("a", 1, "01"), ("b", 2, "01")]), partition_by="month")
 
@@ -162,8 +171,12 @@ def test_merge_refuses_a_table_with_another_layout(spark, store):
 
 def test_csv_files_give_back_exactly_what_was_written(spark, tmp_path):
     pieces = ["", " ", "a", '"', ",", "\\", "\\N", "\n", "\r", "\t", "#", "007", "\ufeff", "\u6570"]
-    texts = [None, "null", "x" * 100_000, *(a + b + c for a in pieces for b in pieces for c in pieces)]
+    texts = [
+        None, "null", "x" * 100_000, *(a + b + c for a in pieces for b in pieces for c in pieces)
+    ]
     schema = StructType.fromDDL("first string, n bigint, last string")
     rows = [(text, None if not text else -(2**62), text) for text in texts]
-    write_csv(table(spark, schema, rows).withColumn("part", F.lit(1)), str(tmp_path / "csv"), "part")
+    write_csv(
+        table(spark, schema, rows).withColumn("part", F.lit(1)), str(tmp_path / "csv"), "part"
+    )
     assert bag(read_csv(spark, str(tmp_path / "csv"), schema)) == bag(rows)
