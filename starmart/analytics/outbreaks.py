@@ -62,7 +62,9 @@ def spikes(reports: DataFrame, min_cases: int = 10) -> DataFrame:
     )
 
 
-def high_weeks(reports: DataFrame, register: DataFrame, threshold: int = HIGH_INCIDENCE) -> DataFrame:
+def high_weeks(
+    reports: DataFrame, register: DataFrame, threshold: int = HIGH_INCIDENCE
+) -> DataFrame:
     """The district weeks with at least ``threshold`` cases per 100,000 registered residents."""
     weeks = with_population(weekly_totals(reports, cases=CASES), register)
     return weeks.where(is_high_incidence(threshold)).select("week_start", "district_id", "cases")

@@ -15,6 +15,9 @@ SITE_SKETCHES_TABLE = "site_sketches"
 _HLL_BITS = 14
 # A KLL sketch of this size puts a quantile within about 0.04% of its true rank.
 _KLL_SIZE = 8192
+# Such sketches are large and every task makes some for each month, so they are merged in two steps,
+# first in this many lanes per month.
+_MERGE_LANES = 256
 # percentile_approx puts a quantile within 1 / accuracy of its true rank.
 _DELAY_ACCURACY = 1000
 
@@ -67,15 +70,26 @@ def count_quantiles(reports: DataFrame) -> DataFrame:
         ).alias(measure)
         for measure in MEASURES
     ]
-    months = reports.groupBy(month_of("tanggal").alias("month")).agg(*summaries)
-    cases = unpivot_by_catalog(months, ["month"], summary="{column}")
-    quantiles = [
-        F.kll_sketch_get_quantile_bigint("summary.sketch", F.lit(rank / 100)).alias(f"p{rank}")
-        for rank in (50, 90, 99)
-    ]
-    return cases.where(F.col("summary.value_count") > 0).select(
-        "month", "case_id", "summary.value_count", "summary.maximum", *quantiles
+    lanes = (
+        reports.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy(month_of("tanggal").alias("month"), "lane")
+        .agg(*summaries)
+    )
+    cases = (
+        unpivot_by_catalog(lanes, ["month"], summary="{column}")
+        .where(F.col("summary.value_count") > 0)
+        .groupBy("month", "case_id")
+        .agg(
+            F.sum("summary.value_count").alias("value_count"),
+            F.max("summary.maximum").alias("maximum"),
+            F.kll_merge_agg_bigint("summary.sketch", _KLL_SIZE).alias("sketch"),
+        )
     )
+    quantiles = {
+        f"p{rank}": F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank / 100))
+        for rank in (50, 90, 99)
+    }
+    return cases.withColumns(quantiles).drop("sketch")
 
 
 def delay_quantiles(reports: DataFrame) -> DataFrame:

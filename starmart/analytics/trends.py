@@ -103,7 +103,10 @@ def monthly_changes(reports: DataFrame) -> DataFrame:
         return ratio(F.col("total") - F.col(earlier), earlier)
 
     return cases.withColumns(
-        {"month_change": change_since("previous_month"), "year_change": change_since("previous_year")}
+        {
+            "month_change": change_since("previous_month"),
+            "year_change": change_since("previous_year"),
+        }
     )
 
 
@@ -122,7 +125,9 @@ def monthly_growth(reports: DataFrame, min_days: int = 7) -> DataFrame:
     return fits.where(F.col("days") >= min_days).withColumn("month", period_label("month", "month"))
 
 
-def lagged_death_correlation(reports: DataFrame, max_lag: int = 28, min_pairs: int = 30) -> DataFrame:
+def lagged_death_correlation(
+    reports: DataFrame, max_lag: int = 28, min_pairs: int = 30
+) -> DataFrame:
     """Per province and lag, the correlation of daily cases with deaths that many days later.
 
     The lag with the highest correlation tells by how long deaths trail cases. The correlation is

@@ -59,7 +59,9 @@ def measure_sums(rows: DataFrame, columns: Iterable[str]) -> list[Column]:
     return sums
 
 
-def sum_measures(rows: DataFrame, keys: Sequence[Column | str], columns: Iterable[str]) -> DataFrame:
+def sum_measures(
+    rows: DataFrame, keys: Sequence[Column | str], columns: Iterable[str]
+) -> DataFrame:
     """Total all the columns per key in one scan. Each task pre-aggregates before the shuffle."""
     return rows.groupBy(*keys).agg(*measure_sums(rows, columns))
 

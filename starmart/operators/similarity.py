@@ -1,70 +1,106 @@
 """An exact join on edit distance that never compares all pairs."""
 
-from itertools import combinations
+from collections.abc import Sequence
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.session import task_count
+from starmart.workspace import spill
 
 MAX_DISTANCE = 2
 
 # More pieces mean more signatures per text but fewer chance matches.
 _PIECES = 8
+_SPOILT = tuple(combinations(range(_PIECES), 2))
 
+# How many characters longer a wanted text can be in its first and its second spoilt piece.
+_GROWTHS = tuple(
+    (first, second)
+    for first, second in product(range(-MAX_DISTANCE, MAX_DISTANCE + 1), repeat=2)
+    if abs(first) + abs(second) <= MAX_DISTANCE
+)
 
-def near_matches(wanted: DataFrame, offered: DataFrame) -> DataFrame:
+
+def near_matches(wanted: DataFrame, offered: DataFrame, crowd: int = 256) -> DataFrame:
     """All pairs of texts of one group that are at most two edits apart.
 
     Both sides have distinct rows of ``group`` and ``text``, and ``wanted`` should be the smaller.
     Returns ``group``, ``wanted``, ``offered`` and their Levenshtein ``distance`` in code points.
 
-    An offered text is cut into eight pieces. Two edits spoil at most two of them, so a match has the
-    other six intact: those before the spoilt ones in place, those behind them in place counting
+    An offered text is cut into eight pieces. Two edits spoil at most two of them, so a match has
+    the other six intact: those before the spoilt ones in place, those behind them in place counting
     from the end, and those between them shifted by a character or two. Each choice of two pieces
     gives one signature, a hash of all the rest, and only texts that share one are compared.
+
+    Texts with a long common part can all share a signature. Where more than ``crowd`` offered ones
+    do, the two spoilt pieces are cut up in turn, until the crowd thins out or differs in only two
+    characters. So ``crowd`` changes the amount of work but never the result.
     """
-    spoilt = list(combinations(range(_PIECES), 2))
-    # How many characters longer a wanted text can be in its first and its second spoilt piece.
-    reach = range(-MAX_DISTANCE, MAX_DISTANCE + 1)
-    growths = [(a, b) for a in reach for b in reach if abs(a) + abs(b) <= MAX_DISTANCE]
-
-    probes = _signatures(wanted, spoilt, growths).withColumnRenamed("text", "wanted")
-    index = _signatures(offered, spoilt, [(0, 0)]).withColumnRenamed("text", "offered")
-    # Spark sizes both sides by their texts, not their many signatures, and must not broadcast them.
-    pairs = probes.hint("merge").join(index, ["signature", "group"]).drop("signature").distinct()
+
+    def uncut(texts: DataFrame) -> DataFrame:
+        return texts.withColumns({"signature": F.xxhash64("group"), "rest": F.col("text")})
+
+    pairs = _candidates(uncut(wanted), uncut(offered), crowd).distinct()
     distance = F.levenshtein("wanted", "offered", MAX_DISTANCE)
     return pairs.withColumn("distance", distance).where(F.col("distance") >= 0)
 
 
-def _signatures(
-    texts: DataFrame, spoilt: list[tuple[int, int]], growths: list[tuple[int, int]]
-) -> DataFrame:
+def _candidates(wanted: DataFrame, offered: DataFrame, crowd: int) -> DataFrame:
+    probes = spill(_cut(wanted, _GROWTHS))
+    index = spill(_cut(offered, [(0, 0)]).join(probes, "signature", "semi"))
+    is_crowded = (F.count("*") > crowd) & (F.max(F.length("rest")) > MAX_DISTANCE)
+    sizes = index.groupBy("signature").agg(is_crowded.alias("is_crowded"))
+    crowded = sizes.where("is_crowded").select("signature")
+
+    def pairs_with(entries: DataFrame) -> DataFrame:
+        asked = probes.selectExpr("signature", "group", "text AS wanted")
+        found = entries.selectExpr("signature", "group", "text AS offered")
+        # The repeated texts take far more room in memory than on disk, so neither is broadcast.
+        return asked.hint("merge").join(found, ["signature", "group"]).drop("signature")
+
+    if crowded.isEmpty():
+        return pairs_with(index)
+    in_crowds = (side.join(crowded, "signature", "semi").distinct() for side in (probes, index))
+    in_the_open = pairs_with(index.join(crowded, "signature", "anti"))
+    return in_the_open.unionByName(_candidates(*in_crowds, crowd))
+
+
+def _cut(texts: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFrame:
+    """Add six pieces of ``rest`` to the ``signature``, and keep the other two as the new rest."""
     variants = (
         texts.repartition(task_count(texts.sparkSession))
         .select("*", _each(growths).alias("first_growth", "second_growth"))
-        .select("*", _each(spoilt).alias("first", "second"))
+        .select("*", _each(_SPOILT).alias("first", "second"))
     )
     shift, growth = F.col("first_growth"), F.col("first_growth") + F.col("second_growth")
-    length = F.length("text") - growth
+    length = F.length("rest") - growth
 
     def start_of(piece: Column) -> Column:
         return F.floor(length.cast("bigint") * piece / _PIECES).cast("int")
 
-    def pieces(first: Column, end: Column, moved_by: Column) -> Column:
-        return F.substr("text", start_of(first) + moved_by + 1, start_of(end) - start_of(first))
-
     first, second = F.col("first"), F.col("second")
-    signature = F.xxhash64(
-        length,
-        first,
-        second,
-        pieces(F.lit(0), first, F.lit(0)),
-        pieces(first + 1, second, shift),
-        pieces(second + 1, F.lit(_PIECES), growth),
+    cuts = [
+        F.lit(0),
+        start_of(first),
+        start_of(first + 1) + shift,
+        start_of(second) + shift,
+        start_of(second + 1) + growth,
+        F.length("rest"),
+    ]
+    before, one, between, other, behind = (
+        F.substr("rest", start + 1, end - start) for start, end in zip(cuts, cuts[1:])
+    )
+    # A piece cannot lose more characters than it has.
+    possible = variants.where((length >= 0) & (cuts[1] <= cuts[2]) & (cuts[3] <= cuts[4]))
+    return possible.select(
+        "group",
+        "text",
+        F.xxhash64("signature", length, first, second, before, between, behind).alias("signature"),
+        F.concat(one, other).alias("rest"),
     )
-    return variants.where(length >= 0).select("group", "text", signature.alias("signature"))
 
 
-def _each(pairs: list[tuple[int, int]]) -> Column:
+def _each(pairs: Sequence[tuple[int, int]]) -> Column:
     return F.expr(f"inline(array({', '.join(f'struct{pair}' for pair in pairs)}))")

@@ -9,11 +9,13 @@ from starmart.workspace import checkpoint, spill
 _FIXED = ("node", "events", "exposure", "neighbours")
 
 # ``step`` is the residual divided by exposure + 1: the move that plain averaging would make next.
-# These sums over all nodes are taken while an iteration is being checkpointed.
+# These figures over all nodes are taken while an iteration is being checkpointed.
 _SUMS = (
     "sum(neighbours * (exposure + 1) * step * step) AS size",
     "sum(neighbours * (exposure + 1) * step * step_effect) AS curvature",
     "max(abs(step) * (exposure + 1) / exposure) AS error",
+    "min(events / exposure) AS lowest",
+    "max(events / exposure) AS highest",
 )
 
 
@@ -61,7 +63,9 @@ def smooth_rates(
         state = checkpoint(pulled.observe(sums, *map(F.expr, _SUMS)))
         measured = sums.get
         if (measured.get("error") or 0.0) <= tolerance:
-            return state.select(*_FIXED, "rate")
+            # The true rates lie among the raw ones, so the last bit of error must not lead outside.
+            lowest, highest = (F.lit(measured.get(end)) for end in ("lowest", "highest"))
+            return state.select(*_FIXED, F.greatest(F.least("rate", highest), lowest).alias("rate"))
 
         beta = 0.0 if size is None else measured["size"] / size
         size = measured["size"]

@@ -36,7 +36,9 @@ def test_a_day_exactly_three_deviations_above_its_baseline_is_no_spike(spark, of
         return series(name, "2021-03-01", [*baseline, None, None, offset + last_day])
 
     found = outbreaks.spikes(reports(spark, *district("on", 13), *district("above", 14)))
-    assert bag(found, "district_id", "baseline_mean", "baseline_sd") == bag([("above", offset + 10, 1)])
+    assert bag(found, "district_id", "baseline_mean", "baseline_sd") == bag(
+        [("above", offset + 10, 1)]
+    )
 
 
 def test_a_constant_series_has_no_correlation(spark):
@@ -48,12 +50,20 @@ def test_a_constant_series_has_no_correlation(spark):
 
 def test_outbreak_areas_connect_only_through_districts_that_are_high_that_week(spark):
     weeks = {"A": [100, 100], "B": [100, 99], "C": [100, 100], "D": [100, 100]}
-    rows = [row for name, cases in weeks.items() for row in series(name, "2021-03-01", cases, step=7)]
+    rows = [
+        row for name, cases in weeks.items() for row in series(name, "2021-03-01", cases, step=7)
+    ]
     register = table(spark, REGISTER, [(name, "32", 100_000) for name in weeks])
     borders = table(spark, BORDERS, [("B", "A"), ("B", "C"), ("D", "C"), ("A", "A"), ("A", None)])
     areas = outbreaks.outbreak_areas(outbreaks.high_weeks(reports(spark, *rows), register), borders)
-    assert bag(areas.select(F.day("week_start"), "district_id", "cluster_id", "cluster_size")) == bag(
-        [*((1, name, "A", 4) for name in weeks), (8, "A", "A", 1), (8, "C", "C", 2), (8, "D", "C", 2)]
+    members = areas.select(F.day("week_start"), "district_id", "cluster_id", "cluster_size")
+    assert bag(members) == bag(
+        [
+            *((1, name, "A", 4) for name in weeks),
+            (8, "A", "A", 1),
+            (8, "C", "C", 2),
+            (8, "D", "C", 2),
+        ]
     )
 
 
@@ -92,7 +102,9 @@ def test_site_estimates_are_close_to_the_true_numbers(spark, data_dir):
     estimated = queries.approx_reporting_sites(spark, data_dir).collect()
     assert bag(row[:3] for row in estimated) == bag(row[:3] for row in exact)
     sites = {row[:2]: row[3] for row in exact}
-    assert all(abs(row.sites - sites[row[:2]]) <= max(2, 0.05 * sites[row[:2]]) for row in estimated)
+    assert all(
+        abs(row.sites - sites[row[:2]]) <= max(2, 0.05 * sites[row[:2]]) for row in estimated
+    )
 
 
 def test_a_site_sketch_stays_small_and_accurate_for_very_many_sites(spark, store):
@@ -136,7 +148,8 @@ def test_delay_quantiles_are_real_delays_near_their_true_rank(spark, data_dir):
     delays = {row[:2]: row[2] for row in exact}
     estimated = queries.approx_reporting_delay(spark, data_dir).collect()
     assert bag(row[:4] for row in estimated) == bag(
-        (*key, len(minutes), sum(delay >= 1440 for delay in minutes)) for key, minutes in delays.items()
+        (*key, len(minutes), sum(delay >= 1440 for delay in minutes))
+        for key, minutes in delays.items()
     )
     for row in estimated:
         assert_is_quantile(row.p50_minutes, delays[row[:2]], 0.5, 0.01)

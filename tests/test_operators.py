@@ -19,6 +19,8 @@ from starmart.operators.star import build_fact
 from starmart.session import settings
 from tests.support import bag, table
 
+TEXTS = "group string, text string"
+
 
 @pytest.fixture
 def many_partitions(spark):
@@ -39,18 +41,26 @@ def test_conform_orders_and_casts_by_name(spark):
 def test_a_column_name_is_never_run_as_an_expression(spark):
     name = "a`) + sum(`b {place}"
     schema = StructType().add("k", "string").add(name, "long").add("a", "long").add("b", "long")
-    fact = build_fact(table(spark, schema, [("x", 1, 20, 300)]), [Measure(1, name)], "k", "k", "day")
+    fact = build_fact(
+        table(spark, schema, [("x", 1, 20, 300)]), [Measure(1, name)], "k", "k", "day"
+    )
     assert bag(fact, "total") == bag([(1.0,)])
 
 
 @pytest.mark.parametrize(
-    "date_type, when", [("date", date(2021, 3, 31)), ("timestamp_ntz", datetime(2021, 3, 31, 23, 59))]
+    "date_type, when",
+    [("date", date(2021, 3, 31)), ("timestamp_ntz", datetime(2021, 3, 31, 23, 59))],
 )
 def test_a_fact_can_be_built_on_dates_and_timestamps(spark, date_type, when):
     rows = table(
         spark,
         f"shop int, sold {date_type}, id double, total bigint",
-        [(10, when, float("nan"), 2**53), (10, when, 1.5, 1), (10, when, 1.0, 1), (9, None, None, 0)],
+        [
+            (10, when, float("nan"), 2**53),
+            (10, when, 1.5, 1),
+            (10, when, 1.0, 1),
+            (9, None, None, 0),
+        ],
     )
     catalog = [Measure(10, "id"), Measure(2, "total")]
     for grain, period in {"day": "2021-03-31", "month": "2021-03", "year": "2021"}.items():
@@ -95,7 +105,9 @@ def test_picks_take_whole_rows_and_break_ties_with_nulls_last(spark):
 
 
 @pytest.mark.parametrize("partitions", [1, 13])
-def test_row_numbers_follow_code_points_however_the_input_is_split(spark, many_partitions, partitions):
+def test_row_numbers_follow_code_points_however_the_input_is_split(
+    spark, many_partitions, partitions
+):
     keys = sorted([str(number) for number in range(500)] + ["", "Z", "a", "\uffff", "\U0001f33a"])
     rows = table(spark, "k string", [(key,) for key in [None, *reversed(keys)]])
     numbered, count = number_rows(rows.repartition(partitions), ["k"])
@@ -106,7 +118,9 @@ def test_row_numbers_follow_code_points_however_the_input_is_split(spark, many_p
 
 def test_running_weights_carry_over_between_ranges(spark, many_partitions):
     chance = random.Random(1)
-    rows = [(chance.choice(["big"] * 8 + ["small", None]), n, chance.randrange(5)) for n in range(400)]
+    rows = [
+        (chance.choice(["big"] * 8 + ["small", None]), n, chance.randrange(5)) for n in range(400)
+    ]
     running = with_running_weight(
         table(spark, "g string, n int, w int", rows), ["g"], F.desc("n"), F.col("w")
     )
@@ -128,7 +142,9 @@ def test_components_of_a_long_shuffled_path_a_hub_and_a_random_graph(spark):
     while any(roots[a] != roots[b] for a, b in links):
         for a, b in links:
             roots[a] = roots[b] = min(roots[a], roots[b])
-    found = connected_components(table(spark, "a bigint, b bigint", [*links, *links[:9], (1, None)]))
+    found = connected_components(
+        table(spark, "a bigint, b bigint", [*links, *links[:9], (1, None)])
+    )
     assert bag(found) == bag((node, root) for node, root in roots.items() if node != root)
 
 
@@ -144,31 +160,53 @@ def edit_distance(one: str, other: str) -> int:
     for row, a in enumerate(one, start=1):
         current = [row]
         for column, b in enumerate(other):
-            current.append(min(previous[column] + (a != b), previous[column + 1] + 1, current[-1] + 1))
+            current.append(
+                min(previous[column] + (a != b), previous[column + 1] + 1, current[-1] + 1)
+            )
         previous = current
     return previous[-1]
 
 
-def test_near_matches_are_those_of_comparing_all_pairs(spark):
+@pytest.mark.parametrize("crowd", [256, 0])
+def test_near_matches_are_those_of_comparing_all_pairs(spark, crowd):
     chance, letters = random.Random(3), "ab \u00e9\U0001f33a"
 
     def edited(word: str) -> str:
         for _ in range(chance.randrange(4)):
             place = chance.randrange(len(word) + 1)
-            word = word[:place] + chance.choice(["", *letters]) + word[place + chance.randrange(2) :]
+            inserted, removed = chance.choice(["", *letters]), chance.randrange(2)
+            word = word[:place] + inserted + word[place + removed :]
         return word
 
     lengths = [*range(20), *range(20), 40, 41, 120]
     offered = {(chance.choice("xy"), "".join(chance.choices(letters, k=n))) for n in lengths}
     wanted = {(chance.choice([g, g, "x"]), edited(word)) for g, word in sorted(offered) * 12}
-    found = near_matches(*(table(spark, "group string, text string", s) for s in (wanted, offered)))
+    found = near_matches(table(spark, TEXTS, wanted), table(spark, TEXTS, offered), crowd)
     distances = [(g, a, b, edit_distance(a, b)) for g, a in wanted for h, b in offered if g == h]
     assert bag(found) == bag(pair for pair in distances if pair[-1] <= 2)
 
 
+def test_texts_with_a_long_common_part_are_not_all_compared(spark, monkeypatch):
+    chance, common = random.Random(9), ", a long official title that every district carries" * 3
+    names = {"".join(chance.choices("abcdefghij", k=10)) + common for _ in range(300)}
+    wanted = {("x", name[1:]) for name in sorted(names)[::10]}
+    levenshtein = F.levenshtein
+
+    def every_candidate(one, other, limit):
+        return F.least(levenshtein(one, other), F.lit(limit + 1))
+
+    monkeypatch.setattr(F, "levenshtein", every_candidate)
+    offered = table(spark, TEXTS, [("x", name) for name in names])
+    compared = near_matches(table(spark, TEXTS, wanted), offered, crowd=16).collect()
+    assert {row.wanted for row in compared if row.distance == 1} == {text for _, text in wanted}
+    assert len(compared) < len(wanted) * len(names) / 20
+
+
 def smoothing_input(spark):
     chance = random.Random(4)
-    nodes = [(n, chance.randrange(50), chance.choice([1e-5, 1e-4, 0.3, 2.0, 30.0])) for n in range(14)]
+    nodes = [
+        (n, chance.randrange(50), chance.choice([1e-5, 1e-4, 0.3, 2.0, 30.0])) for n in range(14)
+    ]
     pairs = {(n, n + 1) for n in range(11)} | {(0, n) for n in range(2, 8)}
     links = [*pairs, *((b, a) for a, b in pairs)]
     frames = (
