@@ -43,8 +43,9 @@ def merge_into_fact(reports: DataFrame, revisions: DataFrame, mart: FolderStore)
     mart.save_note(_TABLE, "ids", {"last_id": last_id})
 
     is_new = F.col("change") == "inserted"
-    inserted, _ = number_rows(differences.where(is_new), ["case_id", *_GROUP])
-    changes = differences.where(~is_new).unionByName(inserted.withColumn("id", F.col("id") + last_id))
+    numbered, _ = number_rows(differences.where(is_new), ["case_id", *_GROUP])
+    inserted = numbered.withColumn("id", F.col("id") + last_id)
+    changes = differences.where(~is_new).unionByName(inserted)
     flagged = changes.withColumn("gone", F.col("change") == "deleted").drop("change")
     mart.merge(_TABLE, flagged, _ROW_KEY, "month", delete_flag="gone")
     return changes

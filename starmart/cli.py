@@ -11,12 +11,16 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from starmart.errors import StarmartError
+from starmart.changes.revisions import REPORTS_TABLE, merge_revisions, store_reports
+from starmart.errors import AuditError, StarmartError
 from starmart.feed.responses import fetch_responses
 from starmart.feed.staging import CATALOG_TABLE, STAGING_TABLE
+from starmart.plans.audit import audit_mart
+from starmart.plans.export import export_district_months
 from starmart.plans.mart import resume_mart
 from starmart.plans.publish import publish_mart
 from starmart.plans.refresh import refresh_mart
+from starmart.quality.validation import validate_reports
 from starmart.registry import all_queries
 from starmart.session import create_session
 from starmart.sources.database import DatabaseStore
@@ -27,6 +31,7 @@ from starmart.streaming import reports, responses
 from starmart.streaming.runner import wait_for
 
 _STORE_HELP = "a folder, namespace:NAME, or database:FILE with JDBC options as JSON"
+_TABLE_HELP = "a Parquet table"
 
 _STREAM_JOBS = {
     "mart_refresh": responses.mart_refresh_job,
@@ -73,7 +78,10 @@ def _refresh(options: argparse.Namespace) -> None:
     """Stage each url's latest usable response and rebuild the mart."""
     spark = create_session()
     staging, mart = open_store(spark, options.staging), open_store(spark, options.mart)
-    refresh_mart(spark.read.parquet(options.responses), staging, mart)
+    saved = spark.read.parquet(options.responses)
+    if options.since:
+        saved = saved.where(F.col("run_date") >= options.since)
+    refresh_mart(saved, staging, mart)
 
 
 def _rebuild(options: argparse.Namespace) -> None:
@@ -85,12 +93,44 @@ def _rebuild(options: argparse.Namespace) -> None:
     print(f"built {', '.join(built) or 'nothing'}")
 
 
+def _audit(options: argparse.Namespace) -> None:
+    """Check the mart against its dimensions and staging, and fail if a rule is broken."""
+    spark = create_session()
+    staging, mart = open_store(spark, options.staging), open_store(spark, options.mart)
+    findings = audit_mart(staging.read(STAGING_TABLE), staging.read(CATALOG_TABLE), mart)
+    # There is one finding per fact and rule, however large the mart is.
+    if broken := sorted(findings.where(F.col("failed") > 0).collect()):
+        raise AuditError("; ".join(f"{f.fact} breaks {f.rule} {f.failed} times" for f in broken))
+
+
 def _publish(options: argparse.Namespace) -> None:
     """Copy the mart's eight tables to another store, such as a database."""
     spark = create_session()
     publish_mart(open_store(spark, options.mart), open_store(spark, options.to))
 
 
+def _validate(options: argparse.Namespace) -> None:
+    """Sort reports into those that meet every rule and those to quarantine."""
+    spark = create_session()
+    staged, register = spark.read.parquet(options.reports), spark.read.parquet(options.register)
+    validate_reports(staged, register, FolderStore(spark, options.store))
+
+
+def _revise(options: argparse.Namespace) -> None:
+    """Merge a log of revisions into the store's reports, storing those first if it has none."""
+    spark = create_session()
+    store = FolderStore(spark, options.store)
+    if not store.exists(REPORTS_TABLE):
+        store_reports(spark.read.parquet(options.reports), store)
+    merge_revisions(spark.read.parquet(options.revisions), store)
+
+
+def _export(options: argparse.Namespace) -> None:
+    """Write the district monthly totals of staging as CSV files."""
+    staged = open_store(create_session(), options.staging).read(STAGING_TABLE)
+    export_district_months(staged, options.to)
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Run a stream job on the Parquet files that arrive in a landing folder."""
     spark = create_session()
@@ -132,7 +172,8 @@ def _parser() -> argparse.ArgumentParser:
 
     fetch = command(_fetch, addresses="a text file with one URL per line", store="a folder")
     fetch.add_argument("--run-date", type=date.fromisoformat, default=date.today())
-    command(_refresh, responses="a Parquet table", staging=_STORE_HELP, mart=_STORE_HELP)
+    refresh = command(_refresh, responses=_TABLE_HELP, staging=_STORE_HELP, mart=_STORE_HELP)
+    refresh.add_argument("--since", type=date.fromisoformat, help="skip runs before this date")
     command(
         _rebuild,
         staging=_STORE_HELP,
@@ -140,9 +181,13 @@ def _parser() -> argparse.ArgumentParser:
         progress="a folder for the record of finished tables",
         run_id="the same id resumes a run, a new one starts over",
     )
+    command(_audit, staging=_STORE_HELP, mart=_STORE_HELP)
     command(_publish, mart=_STORE_HELP, to=_STORE_HELP)
+    command(_validate, reports=_TABLE_HELP, register=_TABLE_HELP, store="a folder")
+    command(_revise, reports=_TABLE_HELP, revisions=_TABLE_HELP, store="a folder")
+    command(_export, staging=_STORE_HELP, to="a folder")
 
-    stream = command(_stream, landing="where files arrive", store="a folder for tables and progress")
+    stream = command(_stream, landing="where files arrive", store="a folder, also for progress")
     stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("--interval", help='such as "1 minute"; without it, catch up and stop')
     stream.add_argument("--files-per-batch", type=int, help="bounds the size of a batch")

@@ -23,5 +23,9 @@ class LoadError(StarmartError):
     """A table does not hold the rows that were written to it. Running again may help."""
 
 
+class AuditError(StarmartError):
+    """A stored mart disagrees with its dimensions or with staging. Rebuilding it will help."""
+
+
 class ConvergenceError(StarmartError):
     """An iterative job ran out of iterations before it reached the requested accuracy."""

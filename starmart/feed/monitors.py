@@ -22,6 +22,7 @@ def freshness(responses: DataFrame) -> DataFrame:
         .groupBy("url")
         .agg(F.count("*").alias("successes"), F.max(order).alias("last_good"))
     )
+    came_later = F.isnull("last_good") | (order > F.col("last_good"))
     # This second pass reads no bodies. It groups by more than the join key, as one value, which
     # leaves Spark free to split the join of a url that was fetched very often.
     counts = (
@@ -30,7 +31,7 @@ def freshness(responses: DataFrame) -> DataFrame:
         .groupBy(F.struct("url", "successes", "last_good").alias("feed"))
         .agg(
             F.count("*").alias("fetches"),
-            F.count_if(F.isnull("last_good") | (order > F.col("last_good"))).alias("failures_since"),
+            F.count_if(came_later).alias("failures_since"),
         )
     )
     latest_run = responses.select(F.max("run_date")).scalar()

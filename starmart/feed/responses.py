@@ -95,7 +95,8 @@ def split_responses(responses: DataFrame, store: FolderStore) -> DataFrame:
     Both outputs keep the body and the verdict. Returns the two of them together.
     """
     outcome = F.when(is_usable(), "accepted").otherwise("rejected")
-    store.split(SORTED_TABLE, classify_responses(responses).withColumn("outcome", outcome), "outcome")
+    judged = classify_responses(responses).withColumn("outcome", outcome)
+    store.split(SORTED_TABLE, judged, by="outcome")
     return store.read(SORTED_TABLE)
 
 

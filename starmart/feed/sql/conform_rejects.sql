@@ -1,7 +1,8 @@
 WITH checked AS (
     SELECT response_id, position, field,
            json_exists(record, '$.' || field) AS is_present, record ->> field AS raw_value
-    FROM (SELECT *, unnest((SELECT ['tanggal'] || list(status_detail) FROM catalog_entries)) AS field
+    FROM (SELECT *,
+                 unnest((SELECT ['tanggal'] || list(status_detail) FROM catalog_entries)) AS field
           FROM feed_records)
 )
 SELECT response_id, position, field,

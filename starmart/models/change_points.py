@@ -67,7 +67,7 @@ def change_points(reports: DataFrame, weeks: int = 4, min_score: float = 4.5) ->
 
 
 def _sums_on_both_sides(reports: DataFrame, days: int) -> DataFrame:
-    """Per day, each term's sum over the days before it, ``past_*``, and from it on, ``future_*``."""
+    """Per day, each term summed over the days before, ``past_*``, and from it, ``future_*``."""
     is_on_time = F.col("received_at").cast("date") <= F.col("report_date")
     daily = (
         dated(reports)
@@ -121,7 +121,8 @@ def _with_line(sums: DataFrame, side: str) -> DataFrame:
         },
     )
     for step in steps:
-        sums = sums.selectExpr("*", *(f"{sql.format(side)} AS {side}_{n}" for n, sql in step.items()))
+        added = (f"{sql.format(side)} AS {side}_{name}" for name, sql in step.items())
+        sums = sums.selectExpr("*", *added)
     return sums
 
 

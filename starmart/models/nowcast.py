@@ -131,8 +131,8 @@ def _chance_of_arrival(habits: Habits) -> Column:
         return own_share * F.lit(habits.pending)[age] / habits.pending[0]
 
     age, reported = F.col("age"), F.col("recent.age")
-    newer = F.coalesce(F.array_max(F.filter(reported, lambda other: other <= age)), F.lit(-1))
-    older = F.coalesce(F.array_min(F.filter(reported, lambda other: other >= age)), F.lit(ACTIVE_DAYS))
+    newer = F.array_max(F.array_append(F.filter(reported, lambda day: day <= age), -1))
+    older = F.array_min(F.array_append(F.filter(reported, lambda day: day >= age), ACTIVE_DAYS))
     silence = F.filter(F.lit(list(range(SETTLED_DAYS))), lambda day: (newer < day) & (day < older))
     # How likely it is that every day of the silence is late or skipped on its own.
     by_chance = F.aggregate(

@@ -39,6 +39,11 @@ class Fact:
         """The fact's area column."""
         return f"{self.level}_id"
 
+    @property
+    def area_code(self) -> str:
+        """The staging column that the area comes from."""
+        return _AREA_COLUMNS[self.level]
+
     @property
     def period(self) -> str:
         """The fact's period column."""
@@ -51,7 +56,7 @@ class Fact:
 
     def build(self, staged: DataFrame, catalog: Sequence[Measure]) -> DataFrame:
         """The fact's rows. Fails, naming the column, if ``staged`` lacks a measure."""
-        fact = build_fact(staged, catalog, _AREA_COLUMNS[self.level], "tanggal", self.grain)
+        fact = build_fact(staged, catalog, self.area_code, "tanggal", self.grain)
         return fact.toDF(*self.schema.names)
 
     def load(self, staged: DataFrame, catalog: Sequence[Measure], mart: Store) -> None:

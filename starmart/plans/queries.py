@@ -11,7 +11,8 @@ from starmart.feed.staging import CATALOG_TABLE, stage_catalog
 from starmart.functions.dates import month_of
 from starmart.operators.reshape import require_columns
 from starmart.operators.star import build_fact
-from starmart.plans import export, model, publish, totals, views
+from starmart.plans import calendar, export, model, publish, totals, views
+from starmart.plans.audit import audit_mart
 from starmart.plans.mart import build_mart, resume_mart
 from starmart.plans.refresh import refresh_mart, refresh_night_by_night
 from starmart.schema import MEASURES
@@ -50,6 +51,13 @@ def mart_rebuild_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.mart_summary(mart)
 
 
+def mart_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the mart, then check its ids, keys and totals against the dimensions and staging."""
+    reports, mart = read_reports(spark, data_dir), FolderStore.scratch(spark, "mart")
+    build_mart(reports, status_catalog(spark), mart)
+    return audit_mart(reports, status_catalog(spark), mart)
+
+
 def dim_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the province dimension: every code with every name that it was reported under."""
     return _loaded_dimension(spark, data_dir, model.DIM_PROVINCE)
@@ -61,7 +69,7 @@ def dim_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_case(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the reports have all measures, stage the status catalog and copy it to the mart."""
+    """Check that the reports have all measures, then stage the status catalog and load it."""
     require_columns(read_reports(spark, data_dir), MEASURES)
     staging, mart = FolderStore.scratch(spark, "staging"), FolderStore.scratch(spark, "mart")
     stage_catalog(staging)
@@ -69,6 +77,13 @@ def dim_case(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.read(model.DIM_CASE_TABLE)
 
 
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the date dimension: every spelling of a date with its place on the calendar."""
+    mart = FolderStore.scratch(spark, "mart")
+    calendar.load_date_dimension(read_reports(spark, data_dir), mart)
+    return mart.read(calendar.DIM_DATE_TABLE)
+
+
 def province_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the totals per province, unparsed report date and case."""
     return _loaded_fact(spark, data_dir, model.PROVINCE_DAILY)

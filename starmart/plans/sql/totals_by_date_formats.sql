@@ -1,20 +1,6 @@
-WITH parsed AS (
-    SELECT kode_prov, case_id, value,
-           list_filter([CASE WHEN regexp_full_match(spelled, '\d{4}-\d\d-\d\d')
-                             THEN try_strptime(spelled, '%Y-%m-%d') END,
-                        CASE WHEN regexp_full_match(spelled, '\d{4}/\d\d/\d\d')
-                             THEN try_strptime(spelled, '%Y/%m/%d') END,
-                        CASE WHEN regexp_full_match(spelled, '\d{8}')
-                             THEN try_strptime(spelled, '%Y%m%d') END,
-                        CASE WHEN regexp_full_match(spelled, '\d\d/\d\d/\d{4}')
-                             THEN try_strptime(spelled, '%d/%m/%Y') END,
-                        CASE WHEN regexp_full_match(spelled, '\d\d-\d\d-\d{4}')
-                             THEN try_strptime(spelled, '%d-%m-%Y') END],
-                       lambda reading: reading IS NOT NULL)[1] AS reading
-    FROM (SELECT *, regexp_extract(tanggal, '^[^ T]*') AS spelled FROM report_counts)
-)
-SELECT kode_prov AS province_id, CAST(reading AS DATE) AS report_date,
-       strftime(reading, '%Y-%m') AS month, strftime(reading, '%Y') AS year,
+SELECT kode_prov AS province_id, report_date,
+       strftime(report_date, '%Y-%m') AS month, strftime(report_date, '%Y') AS year,
        case_id, CAST(sum(value) AS BIGINT) AS total
-FROM parsed
+FROM report_counts AS r
+JOIN date_spellings AS d ON r.tanggal IS NOT DISTINCT FROM d.tanggal
 GROUP BY ALL

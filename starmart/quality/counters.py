@@ -1,4 +1,4 @@
-"""Repairing case series: running counters into increments, and negative days into none."""
+"""Repairing case series with the sites' running counters, and removing negative days."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from starmart.sources.store import Store
 
 ADJUSTED_TABLE = "adjusted_cases"
 
+_COUNTER = "confirmation_cumulative"
+
 
 def counter_increments(reports: DataFrame) -> DataFrame:
     """Per site and day: the step of its cumulative counter, beside the cases that it reported.
@@ -18,16 +20,8 @@ def counter_increments(reports: DataFrame) -> DataFrame:
     The day's last report counts. A counter that falls below half of its previous value has
     ``restarted`` from zero; a smaller fall is a correction and gives a negative ``increment``.
     """
-    counter = F.col("confirmation_cumulative")
-    latest = (
-        dated(reports, "site_code")
-        .where(counter.isNotNull())
-        .groupBy("site_code", "report_date")
-        .agg(F.max(F.struct("received_at", counter, CASES)).alias("latest"))
-        .select("site_code", "report_date", "latest.*")
-        .withColumn("previous", F.lag(counter).over(in_day_order("site_code")))
-    )
-    previous = F.col("previous")
+    counter, previous = F.col(_COUNTER), F.col("previous")
+    latest = _site_days(reports.where(counter.isNotNull()))
     restarted = F.coalesce(counter < previous - F.shiftright(previous, 1), F.lit(False))
     increment = F.when(restarted, counter).otherwise(F.zeroifnull(counter - previous))
     return latest.select(
@@ -54,6 +48,33 @@ def counters_against_daily_counts(reports: DataFrame) -> DataFrame:
     return months.withColumn("month", period_label("month", "month"))
 
 
+def cases_of_skipped_days(reports: DataFrame, max_gap: int = 14) -> DataFrame:
+    """Per site and day that it skipped, that day's part of the cases that its counter reveals.
+
+    A counter also covers unreported days. Whatever it gained across a gap of at most ``max_gap``
+    days, beyond the cases of the day after the gap, is spread evenly over the gap in whole cases,
+    the odd ones first. A gap across which the counter gained too little gives no rows.
+    """
+    gap, missed = F.col("gap"), F.col("missed")
+    since = F.lag("report_date").over(in_day_order("site_code"))
+    gaps = _site_days(reports).withColumns(
+        {
+            "since": since,
+            "gap": F.datediff("report_date", since) - 1,
+            "missed": F.col(_COUNTER) - F.col("previous") - F.col(CASES),
+        }
+    )
+    return (
+        gaps.where(gap.between(1, max_gap) & (missed >= 0))
+        .withColumn("offset", F.explode(F.sequence(F.lit(1), gap)))
+        .select(
+            "site_code",
+            F.date_add("since", "offset").alias("report_date"),
+            F.expr("(missed + gap - offset) DIV gap AS cases"),
+        )
+    )
+
+
 def absorb_negatives(days: DataFrame) -> DataFrame:
     """Add ``adjusted``: a district's daily ``cases`` with negative days taken off earlier ones.
 
@@ -74,3 +95,14 @@ def store_adjusted_cases(reports: DataFrame, store: Store) -> None:
     """Replace the table of every district's daily cases, before and after absorbing negatives."""
     days = daily_totals(reports, cases=CASES).fillna({"cases": 0})
     store.replace(ADJUSTED_TABLE, absorb_negatives(days))
+
+
+def _site_days(reports: DataFrame) -> DataFrame:
+    """Each site's last report of each day, with the counter of its ``previous`` reported day."""
+    return (
+        dated(reports, "site_code")
+        .groupBy("site_code", "report_date")
+        .agg(F.max(F.struct("received_at", _COUNTER, CASES)).alias("latest"))
+        .select("site_code", "report_date", "latest.*")
+        .withColumn("previous", F.lag(_COUNTER).over(in_day_order("site_code")))
+    )

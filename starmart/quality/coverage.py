@@ -1,9 +1,12 @@
-"""Which districts failed to report, and so where totals are too low."""
+"""Which districts and sites failed to report, and so where totals are too low."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.changes.revisions import applicable
+from starmart.functions.dates import period_label
 from starmart.series import dated, in_day_order
+from starmart.session import task_count
 
 
 def gaps(reports: DataFrame) -> DataFrame:
@@ -45,11 +48,14 @@ def completeness(reports: DataFrame, register: DataFrame) -> DataFrame:
         )
     )
     span = reports.select(F.struct(F.min(arrival).alias("first"), F.max(arrival).alias("last")))
+    days = F.sequence(F.unix_date("span.first"), F.unix_date("span.last"))
+    # Each province's one row becomes a whole calendar, so Spark must not size those tasks by bytes.
     calendar = (
         expected.groupBy("province_id")
         .agg(F.count("*").alias("expected"))
+        .repartition(task_count(register.sparkSession))
         .withColumn("span", span.scalar())
-        .withColumn("day", F.explode(F.sequence(F.unix_date("span.first"), F.unix_date("span.last"))))
+        .withColumn("day", F.explode(days))
         .select("province_id", F.date_from_unix_date("day").alias("report_date"), "expected")
     )
     return (
@@ -57,3 +63,31 @@ def completeness(reports: DataFrame, register: DataFrame) -> DataFrame:
         .fillna(0, ["reported", "on_time"])
         .withColumn("completeness", F.col("reported") / F.col("expected"))
     )
+
+
+def site_records(reports: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per site and month: the days that it reported, reported on time, resent and later revised.
+
+    This tells whom to call when a district's figures are late or keep changing. A day that only a
+    revision mentions counts as revised but not as reported.
+    """
+    day = ["site_code", "report_date"]
+    filed = dated(reports, "site_code").select(*day, "received_at", F.lit(1).alias("reports"))
+    revised = dated(applicable(revisions), "site_code").select(*day, F.lit(True).alias("revised"))
+    days = (
+        filed.unionByName(revised, allowMissingColumns=True)
+        .groupBy(*day)
+        .agg(
+            F.count("reports").alias("reports"),
+            F.datediff(F.min("received_at").cast("date"), "report_date").alias("days_late"),
+            F.max("revised").alias("revised"),
+        )
+    )
+    months = days.groupBy("site_code", F.trunc("report_date", "month").alias("month")).agg(
+        F.count_if(F.col("reports") > 0).alias("days_reported"),
+        F.count_if(F.col("days_late") <= 0).alias("days_on_time"),
+        F.count_if(F.col("reports") > 1).alias("days_resent"),
+        F.count_if("revised").alias("days_revised"),
+        F.max("days_late").alias("longest_delay_days"),
+    )
+    return months.withColumn("month", period_label("month", "month"))

@@ -8,13 +8,14 @@ from starmart.quality.profile import profile_measures
 from starmart.quality.repeats import deduplicate
 from starmart.schema import MEASURES, REPORT_KEY
 from starmart.sources.folder import FolderStore
-from starmart.sources.inputs import read_register, read_reports
+from starmart.sources.inputs import read_register, read_reports, read_revisions
 
 
 def report_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the reports into passed and quarantined, and list the latter with their reasons."""
     store = FolderStore.scratch(spark, "validation")
-    validation.validate_reports(read_reports(spark, data_dir), read_register(spark, data_dir), store)
+    reports, register = read_reports(spark, data_dir), read_register(spark, data_dir)
+    validation.validate_reports(reports, register, store)
     return validation.quarantined_reports(store).select(
         "tanggal", "kode_prov", "kode_kab", "site_code", "received_at", "reasons"
     )
@@ -62,11 +63,21 @@ def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.completeness(read_reports(spark, data_dir), read_register(spark, data_dir))
 
 
+def site_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per site and month how regularly, punctually and finally it reported."""
+    return coverage.site_records(read_reports(spark, data_dir), read_revisions(spark, data_dir))
+
+
 def cumulative_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each site's running counter with its daily counts, month by month."""
     return counters.counters_against_daily_counts(read_reports(spark, data_dir))
 
 
+def skipped_day_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the cases of days that a site skipped from the step of its running counter."""
+    return counters.cases_of_skipped_days(read_reports(spark, data_dir))
+
+
 def negative_count_absorb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the case series without negative days, and list the days that this changed."""
     store = FolderStore.scratch(spark, "series")

@@ -91,6 +91,22 @@ reports AS NOT MATERIALIZED (SELECT * FROM all_rows WHERE origin = 'report'),
 report_counts AS NOT MATERIALIZED (SELECT * FROM all_counts WHERE origin = 'report'),
 feed_counts AS NOT MATERIALIZED (SELECT * FROM all_counts WHERE origin = 'feed'),
 
+-- Each way in which the reports spell a date, and the day that it means in the known formats.
+date_spellings AS (
+    SELECT tanggal,
+           CAST(CASE WHEN regexp_full_match(spelled, '\d{4}-\d\d-\d\d')
+                     THEN try_strptime(spelled, '%Y-%m-%d')
+                     WHEN regexp_full_match(spelled, '\d{4}/\d\d/\d\d')
+                     THEN try_strptime(spelled, '%Y/%m/%d')
+                     WHEN regexp_full_match(spelled, '\d{8}')
+                     THEN try_strptime(spelled, '%Y%m%d')
+                     WHEN regexp_full_match(spelled, '\d\d/\d\d/\d{4}')
+                     THEN try_strptime(spelled, '%d/%m/%Y')
+                     WHEN regexp_full_match(spelled, '\d\d-\d\d-\d{4}')
+                     THEN try_strptime(spelled, '%d-%m-%Y') END AS DATE) AS report_date
+    FROM (SELECT DISTINCT tanggal, regexp_extract(tanggal, '^[^ T]*') AS spelled FROM case_reports)
+),
+
 district_days AS (
     SELECT kode_kab AS district_id, day AS report_date,
            CAST(sum(confirmation_new) AS BIGINT) AS cases,

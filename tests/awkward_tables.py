@@ -9,7 +9,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from starmart.schema import API_RESPONSES, CASE_REPORTS, MEASURES, REPORT_REVISIONS, STANDARD_COLUMNS
+from starmart.schema import (
+    API_RESPONSES,
+    CASE_REPORTS,
+    MEASURES,
+    REPORT_REVISIONS,
+    STANDARD_COLUMNS,
+)
 
 PROVINCES = ["32", "32", "32", "33", "32 ", "32.0", "", None]
 DISTRICTS = ["3201", "3202", "3203", "03201", "3301", "3302", "é1", "3201 ", "", "9999", None]
@@ -74,10 +80,17 @@ SCHEMAS = {
     "api_responses": to_arrow_schema(API_RESPONSES),
     "report_revisions": to_arrow_schema(REPORT_REVISIONS),
     "district_register": pa.schema(
-        {"kode_kab": "string", "kode_prov": "string", "population": "int64", "merged_into": "string"}
+        {
+            "kode_kab": "string",
+            "kode_prov": "string",
+            "population": "int64",
+            "merged_into": "string",
+        }
     ),
     "district_borders": pa.schema({"kode_kab": "string", "neighbour_kab": "string"}),
-    "measure_catalog": pa.schema({"id": "int64", "status_name": "string", "status_detail": "string"}),
+    "measure_catalog": pa.schema(
+        {"id": "int64", "status_name": "string", "status_detail": "string"}
+    ),
     "lineitem": pa.schema(
         {
             "l_suppkey": "int64",
@@ -91,7 +104,9 @@ SCHEMAS = {
 def write_tables(folder: Path, **tables: list[dict | tuple]) -> None:
     """Write every input table; those that are not given have no rows."""
     for name, schema in SCHEMAS.items():
-        rows = [r if isinstance(r, dict) else dict(zip(schema.names, r)) for r in tables.get(name, [])]
+        rows = [
+            r if isinstance(r, dict) else dict(zip(schema.names, r)) for r in tables.get(name, [])
+        ]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
 
 
@@ -99,7 +114,9 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
     chance = random.Random(seed)
     reports = [_report(chance) for _ in range(1500)]
     amounts = [1.5, -2.25, 0.0, 1e6, float("nan"), None]
-    ship_dates = [datetime(2021, 3, 31, 23, 30), datetime(2021, 4, 1), datetime(2021, 3, 14, 2), None]
+    ship_dates = [
+        datetime(2021, 3, 31, 23, 30), datetime(2021, 4, 1), datetime(2021, 3, 14, 2), None
+    ]
     write_tables(
         folder,
         case_reports=reports + chance.choices(reports, k=150),
@@ -176,11 +193,19 @@ def _response(chance: random.Random, response_id: int) -> dict:
     )
     records = [_record(chance, run_date) for _ in range(chance.randrange(1, 9))]
     document = {"data": {"content": records + records[:1]}, "message": "ok"}
-    good_body = json.dumps(document, indent=chance.choice([None, 1]), ensure_ascii=chance.random() < 0.5)
+    good_body = json.dumps(
+        document, indent=chance.choice([None, 1]), ensure_ascii=chance.random() < 0.5
+    )
     return {
         "response_id": response_id,
         "url": chance.choice(
-            ["https://A.example/1", "https://a.example?x=/", "http://b.example", "no-scheme", "x://"]
+            [
+                "https://A.example/1",
+                "https://a.example?x=/",
+                "http://b.example",
+                "no-scheme",
+                "x://",
+            ]
         ),
         "run_date": run_date,
         "attempt": chance.randrange(1, 4),
@@ -195,7 +220,9 @@ def _record(chance: random.Random, run_date: date) -> dict:
     record = {name: report[name] for name in STANDARD_COLUMNS if chance.random() < 0.95}
     record["tanggal"] = chance.choice(["2021-01-05", "2020-12-31", report["tanggal"]])
     record["kode_kab"] = chance.choice(["3201", 3201, 3201.5, report["kode_kab"]])
-    record[chance.choice(MEASURES)] = chance.choice(["5", 5.0, "-5", 1.5, "", " 5", True, [1], 1 << 63])
+    record[chance.choice(MEASURES)] = chance.choice(
+        ["5", 5.0, "-5", 1.5, "", " 5", True, [1], 1 << 63]
+    )
     extras = {
         "meta": chance.choice([{"src": {"id": 1}, "share": 0.5}, {"share": 1}, {}, None]),
         "form": {"version": 2 if run_date.day < 20 else "2b"},
@@ -218,7 +245,9 @@ def _revisions(chance: random.Random, reports: list[dict]) -> list[dict]:
                 "tanggal": about["tanggal"],
                 "revision_id": revision_id,
                 "issued_at": datetime(2021, 3, 1) + timedelta(days=chance.randrange(3)),
-                "change_type": chance.choice(["upsert", "upsert", "delete", "delete", "Upsert", None]),
+                "change_type": chance.choice(
+                    ["upsert", "upsert", "delete", "delete", "Upsert", None]
+                ),
             }
         )
     return rows + chance.choices(rows, k=30)

@@ -50,7 +50,9 @@ def body_of(*records: dict) -> str:
     return json.dumps({"message": "ok", "data": {"content": list(records)}})
 
 
-def response(response_id: int, body: str | None, url="https://a.example/1", night=0, **other) -> dict:
+def response(
+    response_id: int, body: str | None, url="https://a.example/1", night=0, **other
+) -> dict:
     """A made-up response. Within a night, a greater id is fetched later."""
     run_date = FIRST_NIGHT + timedelta(days=night)
     fetched_at = datetime(*run_date.timetuple()[:3], 23) + timedelta(seconds=response_id)

@@ -33,7 +33,8 @@ def test_merging_a_log_twice_changes_only_the_revised_reports_and_months(spark,
     january = data_files(store.path(REPORTS_TABLE))["month=2021-01"]
     for _ in range(2):
         merge_revisions(revisions(spark, *reversed(LOG), LOG[1]), store)
-        assert bag(store.read(REPORTS_TABLE), "closecontact_dikarantina", "revision_id", "note") == bag(
+        stored = store.read(REPORTS_TABLE)
+        assert bag(stored, "closecontact_dikarantina", "revision_id", "note") == bag(
             [(1, None, "untouched"), (32, 2, None), (8, None, None)]
         )
         assert bag(store.read(IGNORED_TABLE), "revision_id", "problem") == bag(
@@ -78,13 +79,17 @@ def test_the_feed_replaces_the_district_days_it_covers_and_no_other_month(spark,
     feed_merge.store_history(reports(spark, *STAGED, report("2021-02-02", "A", 64)), store)
     before = data_files(store.path(feed_merge.HISTORY_TABLE))
     restated = report("2021-02-01", "A", 100)
-    feed = responses(spark, response(1, body_of(restated, restated, report("2021-01-01", None, 200))))
+    feed = responses(
+        spark, response(1, body_of(restated, restated, report("2021-01-01", None, 200)))
+    )
     for _ in range(2):
         feed_merge.merge_feed(feed, store)
         history = store.read(feed_merge.HISTORY_TABLE)
         assert bag(history, "closecontact_dikarantina", "from_feed") == bag(
             [(1, False), (16, False), (64, False), (100, True), (100, True)]
         )
-        assert bag(store.read(feed_merge.SKIPPED_TABLE), "closecontact_dikarantina") == bag([(200,)])
+        assert bag(store.read(feed_merge.SKIPPED_TABLE), "closecontact_dikarantina") == bag(
+            [(200,)]
+        )
     after = data_files(store.path(feed_merge.HISTORY_TABLE))
     assert [month for month in after if after[month] != before[month]] == ["month=2021-02"]

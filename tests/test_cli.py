@@ -3,9 +3,23 @@ import json
 import pytest
 
 from starmart import cli
+from starmart.plans.export import read_district_months
+from starmart.quality.validation import quarantined_reports
 from starmart.registry import all_queries
 from starmart.sources.database import DatabaseStore
-from tests.support import bag, body_of, report, reports, response, responses
+from starmart.sources.folder import FolderStore
+from tests.support import (
+    REGISTER,
+    bag,
+    body_of,
+    report,
+    reports,
+    response,
+    responses,
+    revision,
+    revisions,
+    table,
+)
 
 
 @pytest.fixture
@@ -25,14 +39,40 @@ def test_a_night_from_addresses_to_a_published_mart(spark, tmp_path, run, capsys
         assert run("rebuild --staging ~/staging --mart ~/mart --progress ~/runs --run-id one") == 0
     assert capsys.readouterr().out.endswith("district_yearly\nbuilt nothing\n")
     assert run("publish --mart ~/mart --to namespace:published") == 0
+    assert run("audit --staging ~/staging --mart namespace:published") == 0
+    assert run("export --staging ~/staging --to ~/out") == 0
+    assert read_district_months(spark, str(tmp_path / "out")).count() == 1
 
     published = spark.sql("SELECT year, total FROM published.province_yearly WHERE case_id = 2")
     assert bag(published) == bag([("2021", 6)])
 
+    spark.sql("TRUNCATE TABLE published.province_yearly")
+    assert run("audit --staging ~/staging --mart namespace:published") == 1
+    assert "province_yearly breaks staged_totals 11 times" in capsys.readouterr().err
+
+
+def test_reports_can_be_validated_and_revised_log_by_log(spark, tmp_path, run):
+    inputs = {
+        "reports": reports(spark, report(site_code="S1"), report("junk", site_code="S2")),
+        "register": table(spark, REGISTER, [("3201", "32")]),
+        "first": revisions(spark, revision(1, "delete", "S1")),
+        "second": revisions(spark, revision(2, "upsert", "S3")),
+    }
+    for name, rows in inputs.items():
+        rows.write.parquet(str(tmp_path / name))
+    store = FolderStore(spark, tmp_path / "store")
+
+    assert run("validate --reports ~/reports --register ~/register --store ~/store") == 0
+    assert bag(quarantined_reports(store), "site_code", "reasons") == bag([("S2", "bad_date")])
+    for log in ("first", "second"):
+        assert run(f"revise --reports ~/reports --revisions ~/{log} --store ~/store") == 0
+    assert bag(store.read("reports"), "site_code") == bag([("S2",), ("S3",)])
+
 
 def test_an_unusable_feed_ends_with_a_message_and_a_failure_status(spark, tmp_path, run, capsys):
-    responses(spark, response(1, "<html>")).write.parquet(str(tmp_path / "responses"))
-    assert run("refresh --responses ~/responses --staging ~/staging --mart ~/mart") == 1
+    too_old = response(1, body_of(report()), night=-1)
+    responses(spark, too_old, response(2, "<html>")).write.parquet(str(tmp_path / "raw"))
+    assert run("refresh --responses ~/raw --since 2022-01-03 --staging ~/stage --mart ~/mart") == 1
     assert "no response is usable: {'malformed': 1}" in capsys.readouterr().err
 
 

@@ -85,7 +85,8 @@ def test_numbers_keep_their_written_form_and_all_their_digits(spark):
         '{"kode_kab": " \\u00e9\\"kode_kab\\":1.50", "suspect_meninggal": 5.5}',
         '{"KODE_KAB": "1", "suspect_meninggal": 1, "suspect_meninggal": 2}',
     )
-    assert bag(standard_records(sent, ["position"]), "position", "kode_kab", "suspect_meninggal") == bag(
+    records = standard_records(sent, ["position"])
+    assert bag(records, "position", "kode_kab", "suspect_meninggal") == bag(
         [
             (1, "3201", 5),
             (2, "32.10", 5),
@@ -109,7 +110,8 @@ def test_rejected_values_are_shown_as_they_were_sent(spark, store):
 def test_flattening_infers_types_and_copes_with_any_key(spark, store):
     sent = with_records(
         spark,
-        '{"n":1,"x":1,"q":"1","note":"a","Note":true,"m":{"it\'s \\"?\\"":{"`":2}},"e":{},"z":null}',
+        '{"n":1,"x":1,"q":"1","note":"a","Note":true,'
+        '"m":{"it\'s \\"?\\"":{"`":2}},"e":{},"z":null}',
         '{"n":"old","n":-2,"x":1.0,"q":2,"m":"{\\"text\\":1}","tags":[1,{"a":null}],"a b":1}',
     )
     columns = flatten.infer_columns(sent)
@@ -156,9 +158,8 @@ def test_staging_holds_each_urls_latest_usable_snapshot_with_all_its_fields(spar
     )
     staged = store.read(STAGING_TABLE)
     assert staged.columns == [*STANDARD_COLUMNS, "Tanggal_", "meta.src.id", "nama_kab.short"]
-    assert bag(staged, "tanggal", "kode_kab", "Tanggal_", "`meta.src.id`", "`nama_kab.short`") == bag(
-        [("2021-03-01", "new", "x", 7, "A")] * 2
-    )
+    shown = ["tanggal", "kode_kab", "Tanggal_", "`meta.src.id`", "`nama_kab.short`"]
+    assert bag(staged, *shown) == bag([("2021-03-01", "new", "x", 7, "A")] * 2)
     assert store.read(CATALOG_TABLE).count() == 11
     assert bag(store.read(REJECTED_TABLE), "response_id", "verdict") == bag(
         [(4, "empty"), (5, "http_error")]
@@ -172,7 +173,9 @@ def test_a_feed_that_cannot_be_published_leaves_staging_untouched(spark, store):
 
     with pytest.raises(FeedError) as refusal:
         load_staging(responses(spark, response(2, body_of()), response(3, "<html>")), store)
-    assert bag(refusal.value.rejected, "response_id", "verdict") == bag([(2, "empty"), (3, "malformed")])
+    assert bag(refusal.value.rejected, "response_id", "verdict") == bag(
+        [(2, "empty"), (3, "malformed")]
+    )
 
     incomplete = {key: value for key, value in report().items() if key != "probable_discarded"}
     with pytest.raises(SchemaError, match="probable_discarded"):
@@ -182,7 +185,9 @@ def test_a_feed_that_cannot_be_published_leaves_staging_untouched(spark, store):
 
 def test_loading_a_night_again_doubles_nothing_and_spares_earlier_nights(spark, store):
     twice = body_of(report(), report())
-    records = history.history_records(responses(spark, response(1, twice), response(2, twice, night=1)))
+    records = history.history_records(
+        responses(spark, response(1, twice), response(2, twice, night=1))
+    )
     history.append_night(records, FIRST_NIGHT, store)
     first_night = data_files(store.path(history.RECORD_HISTORY_TABLE))
     for arranged in (records, records.select(*reversed(records.columns))):
@@ -192,7 +197,9 @@ def test_loading_a_night_again_doubles_nothing_and_spares_earlier_nights(spark,
 
 
 def test_drift_skips_failed_nights_but_not_nights_whose_records_are_blank(spark):
-    nights = [body_of({"v": 1}, {"v": 1.5}), "<html>", body_of({"v": "1"}), body_of({}), body_of({"v": 1})]
+    nights = [
+        body_of({"v": 1}, {"v": 1.5}), "<html>", body_of({"v": "1"}), body_of({}), body_of({"v": 1})
+    ]
     drift = monitors.schema_drift(
         responses(spark, *(response(n, body, night=n) for n, body in enumerate(nights)))
     )

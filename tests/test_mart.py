@@ -1,4 +1,4 @@
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -8,6 +8,8 @@ from starmart.catalog import STATUS_CATALOG, status_catalog
 from starmart.errors import FeedError, SchemaError
 from starmart.feed.staging import STAGING_TABLE
 from starmart.plans import export, model, totals
+from starmart.plans.audit import audit_mart
+from starmart.plans.calendar import date_dimension
 from starmart.plans.mart import build_mart, resume_mart
 from starmart.plans.publish import publish_mart
 from starmart.plans.refresh import STALE_URLS_TABLE, refresh_mart, refresh_night_by_night
@@ -124,7 +126,9 @@ def test_refreshing_twice_leaves_every_table_complete_and_single(spark, store, m
 
 def test_staging_and_mart_can_live_in_a_database_and_a_namespace(spark):
     staging, mart = DatabaseStore.embedded(spark), NamespaceStore(spark, "refreshed")
-    refresh_mart(responses(spark, response(1, body_of(*WORKED_EXAMPLE)), response(2, "")), staging, mart)
+    refresh_mart(
+        responses(spark, response(1, body_of(*WORKED_EXAMPLE)), response(2, "")), staging, mart
+    )
     assert_mart_is_right(mart)
 
 
@@ -193,6 +197,49 @@ def test_a_restart_builds_only_the_half_written_table_and_a_new_run_builds_all(s
     assert_mart_is_right(mart)
 
 
+def test_the_audit_names_each_kind_of_damage_and_nothing_else(spark, mart):
+    inputs = reports(spark, *WORKED_EXAMPLE), status_catalog(spark)
+    build_mart(*inputs, mart)
+    damages = {
+        "province_daily": lambda rows: rows.withColumn("id", F.col("id") + 2),
+        "province_monthly": lambda rows: rows.union(rows.where("id = 5")),
+        "province_yearly": lambda rows: rows.replace(48.0, 49.0, "total"),
+        "district_yearly": lambda rows: rows.where("case_id < 11"),
+        "dim_district": lambda rows: rows.where("district_id IS NOT NULL"),
+        "dim_case": lambda rows: rows.where("id < 11"),
+    }
+    for name, damage in damages.items():
+        stored = mart.read(name)
+        mart.replace(name, table(spark, stored.schema, damage(stored).collect()))
+
+    assert bag(audit_mart(*inputs, mart).where("failed > 0"), "fact", "rule", "failed") == bag(
+        [
+            ("province_daily", "dense_ids", 2),
+            ("province_monthly", "dense_ids", 1),
+            ("province_monthly", "unique_keys", 1),
+            ("province_yearly", "staged_totals", 1),
+            ("district_yearly", "staged_totals", 4),
+            ("district_yearly", "known_areas", 1),
+            ("district_monthly", "known_areas", 1),
+            *((fact.table, "known_cases", 1) for fact in model.FACTS[:-1]),
+        ]
+    )
+
+
+def test_the_date_dimension_has_one_row_for_each_spelling(spark):
+    spellings = ["2021-01-03", "2021-01-03", "03/01/2021", "2021-02-30", None]
+    sunday = (date(2021, 1, 3), 7, date(2020, 12, 28), "2020-W53", "2021-01", "2021-Q1", "2021")
+    unknown = (None,) * len(sunday)
+    assert bag(date_dimension(reports(spark, *map(report, spellings)))) == bag(
+        [
+            ("2021-01-03", *sunday),
+            ("03/01/2021", *sunday),
+            ("2021-02-30", *unknown),
+            (None, *unknown),
+        ]
+    )
+
+
 def test_a_hand_kept_catalog_decides_the_totals_and_its_faults_are_reported(spark, store):
     invalid = {
         "no_id": (None, "x", "suspect_meninggal"),

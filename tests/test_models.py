@@ -77,15 +77,19 @@ def test_a_weeks_prediction_ignores_that_week_and_all_later_ones(
 
     staged = read_reports(spark, str(data_root / "sf0.001"))
     real = first_held_out_week(staged, "real")
-    altered = first_held_out_week(scrambled(staged, f"tanggal >= '{queries.HOLDOUT_START}'"), "altered")
+    altered = first_held_out_week(
+        scrambled(staged, f"tanggal >= '{queries.HOLDOUT_START}'"), "altered"
+    )
     assert real and altered == pytest.approx(real, rel=1e-6)
 
 
 def test_clusters_are_tight_settled_and_described_by_their_stored_means(spark, sample_dir, store):
     curves = clusters.yearly_curves(read_reports(spark, sample_dir), 2021)
-    found = clusters.cluster_curves(curves, store).join(curves.drop("cases"), "district_id").toPandas()
+    found = clusters.cluster_curves(curves, store).toPandas().merge(curves.toPandas())
     points = np.stack(found.curve)
-    means = {row.cluster: row.mean_curve for row in store.read(clusters.MEAN_CURVES_TABLE).collect()}
+    means = {
+        row.cluster: row.mean_curve for row in store.read(clusters.MEAN_CURVES_TABLE).collect()
+    }
     assert set(means) == set(range(8))
     for cluster, mean in means.items():
         assert mean == pytest.approx(points[found.cluster == cluster].mean(axis=0))
@@ -119,8 +123,8 @@ def test_imputation_covers_short_gaps_and_hidden_days_without_seeing_them(spark,
     for district, days in present.sort_values("report_date").groupby("district_id").report_date:
         expected |= {(district, day) for day in days if day.day == 15}
         for earlier, later in zip(days, days[1:]):
-            missing = pd.date_range(earlier, later).date[1:-1] if (later - earlier).days <= 15 else []
-            expected |= {(district, day) for day in missing}
+            if (later - earlier).days <= 15:
+                expected |= {(district, day) for day in pd.date_range(earlier, later).date[1:-1]}
 
     estimates = by_key(impute_recoveries(staged), "estimate")
     assert set(estimates) == expected
@@ -190,7 +194,9 @@ def test_lasting_changes_are_found_and_passing_ones_are_not(spark):
                 rows.append({**row, "received_at": datetime.fromisoformat(row["tanggal"]) + delay})
 
     found = change_points(reports(spark, *rows)).collect()
-    assert sorted(row.district_id for row in found) == ["growth", "level", "punctuality", "regularity"]
+    assert sorted(row.district_id for row in found) == [
+        "growth", "level", "punctuality", "regularity"
+    ]
     for row in found:
         assert row.kind == row.district_id
         assert abs((row.change_date - start).days - 70) <= 4

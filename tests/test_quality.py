@@ -1,12 +1,12 @@
 import random
 from datetime import datetime
 
-from starmart.quality import counters, validation
+from starmart.quality import counters, coverage, validation
 from starmart.quality.names import recover_district_codes
 from starmart.quality.profile import profile_measures
 from starmart.quality.repeats import DEDUPLICATED_TABLE, deduplicate
 from starmart.sources.inputs import read_register, read_reports
-from tests.support import bag, report, reports, series
+from tests.support import bag, report, reports, revision, revisions, series
 
 
 def test_passed_and_quarantined_reports_together_are_the_input(spark, store, awkward_dir):
@@ -43,7 +43,9 @@ def test_the_profile_stays_exact_for_counts_near_the_64_bit_limit(spark):
 
 def test_absorbing_negatives_equals_walking_backwards_through_the_days(spark, store):
     chance = random.Random(5)
-    districts = {str(n): [chance.choice([None, *range(-6, 9)]) for _ in range(12)] for n in range(40)}
+    districts = {
+        str(n): [chance.choice([None, *range(-6, 9)]) for _ in range(12)] for n in range(40)
+    }
     expected = []
     for district, cases in districts.items():
         deficit = 0
@@ -68,8 +70,34 @@ def test_a_counter_restarts_only_below_half_of_its_previous_value(spark):
     assert [step.restarted for step in steps] == [False, False, False, True, False]
 
 
+def test_a_counters_gain_is_spread_over_short_gaps_only_and_loses_no_case(spark):
+    counters_by_day = {1: 100, 5: 113, 7: 114, 9: None, 11: 200, 28: 900}
+    rows = [
+        report(f"2021-03-{day:02d}", site_code="S1", confirmation_new=2, confirmation_cumulative=n)
+        for day, n in counters_by_day.items()
+    ]
+    skipped = counters.cases_of_skipped_days(reports(spark, *rows))
+    assert bag(skipped.selectExpr("day(report_date)", "cases")) == bag([(2, 4), (3, 4), (4, 3)])
+
+
+def test_a_sites_record_counts_days_however_many_rows_they_have(spark):
+    staged = reports(
+        spark,
+        report("2021-03-01", site_code="S1", received_at=datetime(2021, 3, 1, 23, 59)),
+        report("2021-03-01T08:00", site_code="S1", received_at=datetime(2021, 4, 1)),
+        report("2021-03-02", site_code="S1", received_at=datetime(2021, 3, 5)),
+        report("2021-03-03", site_code="S1"),
+    )
+    log = [("upsert", "2021-03-09"), ("delete", "2021-03-09"), ("patch", "2021-03-01")]
+    revised = (revision(n, kind, "S1", tanggal=day) for n, (kind, day) in enumerate(log))
+    record = coverage.site_records(staged, revisions(spark, *revised))
+    assert bag(record) == bag([("S1", "2021-03", 3, 1, 1, 1, 3)])
+
+
 def test_a_code_is_recovered_from_the_nearest_names_of_the_same_province(spark):
-    coded = [("1", "Mawar"), ("2", "Mawat"), ("2", "MAWAT "), ("3", "Maxxr"), *[("4", "Melati")] * 9]
+    coded = [
+        ("1", "Mawar"), ("2", "Mawat"), ("2", "MAWAT "), ("3", "Maxxr"), *[("4", "Melati")] * 9
+    ]
     uncoded = [(None, " mawar"), ("", "Mawa"), (None, "Mawa"), (None, "Anggrek")]
     rows = [report(kode_kab=code, nama_kab=name) for code, name in coded + uncoded]
     rows.append(report(kode_kab="5", nama_kab="Anggrek", kode_prov="33"))

@@ -78,5 +78,7 @@ def test_the_join_of_a_district_with_half_of_all_reports_is_split(spark, sample_
     hot = F.when(F.xxhash64("site_code", "tanggal") > 0, "1001").otherwise(F.col("kode_kab"))
     staged = read_reports(spark, sample_dir).withColumn("kode_kab", hot).repartition(8)
     with settings(spark, AS_IF_HUGE):
-        plan = executed_plan(with_reasons(staged, read_register(spark, sample_dir)).select("reasons"))
+        plan = executed_plan(
+            with_reasons(staged, read_register(spark, sample_dir)).select("reasons")
+        )
     assert "skew=true" in plan and "Broadcast" not in plan
