@@ -18,8 +18,8 @@ from starmart.models.weekly_features import FEATURE_COUNT
 # A week is a surge if it has this many cases, and this many times the cases of the week before.
 SURGE_CASES, SURGE_GROWTH = 20, 1.5
 
-# The logarithm of the largest 64-bit count, which keeps a forecast finite on absurd input.
-_MAX_LOG_COUNT = 44.0
+# Deaths are never forecast to multiply by more than this, whatever a typing slip may suggest.
+MAX_WEEKLY_GROWTH = 20
 
 
 def train_death_model(weeks: DataFrame, until: date, path: str) -> None:
@@ -41,8 +41,8 @@ def train_death_model(weeks: DataFrame, until: date, path: str) -> None:
 def forecast_deaths(weeks: DataFrame, since: date, path: str) -> DataFrame:
     """The saved model's ``forecast`` for each week, beside its deaths and the previous week's."""
     rows = _death_rows(weeks).where(F.col("week_start") >= _monday(since))
-    log_deaths = F.least(_log_count("previous_deaths") + F.col("prediction"), F.lit(_MAX_LOG_COUNT))
-    forecast = at_least_zero(F.expm1(log_deaths)).alias("forecast")
+    change = F.least("prediction", F.log(F.lit(MAX_WEEKLY_GROWTH)))
+    forecast = at_least_zero(F.expm1(_log_count("previous_deaths") + change)).alias("forecast")
     predicted = LinearRegressionModel.load(path).transform(rows)
     return predicted.select("district_id", "week_start", "previous_deaths", "deaths", forecast)
 

@@ -64,7 +64,7 @@ def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per site and month how regularly, punctually and finally it reported."""
+    """Show per site and month how many days it reported, and how many late or twice."""
     return coverage.site_records(read_reports(spark, data_dir), read_revisions(spark, data_dir))
 
 

@@ -51,6 +51,15 @@ def test_death_forecasts_beat_repeating_the_previous_week(spark, sample_dir):
     assert errors.forecast < 0.8 * errors.previous_deaths
 
 
+def test_typing_slips_in_other_counts_do_not_blow_up_a_death_forecast(spark, sample_dir, tmp_path):
+    staged, split, path = read_reports(spark, sample_dir), queries.HOLDOUT_START, f"{tmp_path}/m"
+    slipped = F.expr(f"IF(tanggal = '2021-10-01', 7000000000, {CASES})")
+    weeks = district_weeks(staged.withColumn(CASES, slipped))
+    forecasts.train_death_model(weeks, split, path)
+    found = forecasts.forecast_deaths(weeks, split, path).toPandas()
+    assert found.forecast.max() < forecasts.MAX_WEEKLY_GROWTH * found.deaths.max()
+
+
 def test_surge_risk_ranks_surges_above_other_weeks(spark, sample_dir):
     weeks = queries.surge_risk(spark, sample_dir).toPandas()
     surges, others = weeks.surged.sum(), (~weeks.surged).sum()
