@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.analytics.geography import border_pairs
 from starmart.functions.numbers import WIDE_INTEGER
 from starmart.operators.graph import connected_components
+from starmart.operators.joins import join_hot_keys
 from starmart.operators.numbering import number_rows
 from starmart.operators.picks import most_frequent
 from starmart.schema import CASES
@@ -104,9 +105,7 @@ def outbreak_areas(high: DataFrame, borders: DataFrame) -> DataFrame:
     )
     members = connected_components(links.select("node_a", "node_b").toDF("a", "b"))
     clusters = nodes_as("cluster_id", "root").join(members.groupBy("root").count(), "root", "left")
-    return (
-        nodes.join(members, "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
-        .join(clusters.drop("week_start"), "root")
-        .select(*high.columns, "cluster_id", (F.zeroifnull("count") + 1).alias("cluster_size"))
+    rooted = nodes.join(members, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return join_hot_keys(rooted, clusters.drop("week_start"), ["root"]).select(
+        *high.columns, "cluster_id", (F.zeroifnull("count") + 1).alias("cluster_size")
     )

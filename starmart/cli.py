@@ -25,6 +25,7 @@ from starmart.registry import all_queries
 from starmart.session import create_session
 from starmart.sources.database import DatabaseStore
 from starmart.sources.folder import FolderStore
+from starmart.sources.http import FetchPolicy
 from starmart.sources.namespace import NamespaceStore
 from starmart.sources.store import Store
 from starmart.streaming import reports, responses
@@ -71,7 +72,8 @@ def _fetch(options: argparse.Namespace) -> None:
     spark = create_session()
     lines = spark.read.text(options.addresses).select(F.trim("value").alias("url"))
     addresses = lines.where(F.col("url") != "")
-    fetch_responses(addresses, FolderStore(spark, options.store), options.run_date)
+    store, policy = FolderStore(spark, options.store), FetchPolicy(tasks=options.tasks)
+    fetch_responses(addresses, store, options.run_date, policy)
 
 
 def _refresh(options: argparse.Namespace) -> None:
@@ -172,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
 
     fetch = command(_fetch, addresses="a text file with one URL per line", store="a folder")
     fetch.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    fetch.add_argument("--tasks", type=int, help="limits the load on the feed's hosts")
     refresh = command(_refresh, responses=_TABLE_HELP, staging=_STORE_HELP, mart=_STORE_HELP)
     refresh.add_argument("--since", type=date.fromisoformat, help="skip runs before this date")
     command(

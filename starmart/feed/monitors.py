@@ -7,7 +7,7 @@ from starmart.feed.flatten import count_fields
 from starmart.feed.history import nights_of
 from starmart.feed.records import standard_records
 from starmart.feed.responses import RESPONSE_ORDER, record_count
-from starmart.operators.joins import join_nulls_equal
+from starmart.operators.joins import join_hot_keys, join_nulls_equal
 from starmart.operators.numbering import number_rows
 from starmart.operators.reshape import sum_measures, unpivot_by_catalog
 from starmart.schema import MEASURES
@@ -23,25 +23,20 @@ def freshness(responses: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("successes"), F.max(order).alias("last_good"))
     )
     came_later = F.isnull("last_good") | (order > F.col("last_good"))
-    # This second pass reads no bodies. It groups by more than the join key, as one value, which
-    # leaves Spark free to split the join of a url that was fetched very often.
+    # This second pass reads no bodies.
     counts = (
-        responses.drop("body")
-        .join(good, "url", "left")
-        .groupBy(F.struct("url", "successes", "last_good").alias("feed"))
-        .agg(
-            F.count("*").alias("fetches"),
-            F.count_if(came_later).alias("failures_since"),
-        )
+        join_hot_keys(responses.drop("body"), good, ["url"], "left")
+        .groupBy("url", "successes", "last_good")
+        .agg(F.count("*").alias("fetches"), F.count_if(came_later).alias("failures_since"))
     )
     latest_run = responses.select(F.max("run_date")).scalar()
     return counts.select(
-        "feed.url",
+        "url",
         "fetches",
-        (F.col("fetches") - F.zeroifnull("feed.successes")).alias("failures"),
-        F.col("feed.last_good.response_id").alias("last_good_id"),
-        F.col("feed.last_good.run_date").alias("last_good_run"),
-        F.datediff(latest_run, "feed.last_good.run_date").alias("stale_days"),
+        (F.col("fetches") - F.zeroifnull("successes")).alias("failures"),
+        F.col("last_good.response_id").alias("last_good_id"),
+        F.col("last_good.run_date").alias("last_good_run"),
+        F.datediff(latest_run, "last_good.run_date").alias("stale_days"),
         "failures_since",
     )
 

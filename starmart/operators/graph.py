@@ -1,12 +1,13 @@
 """Connected components and chain ends, in a number of passes that is logarithmic in the graph.
 
-Every pass is an aggregation or an equi-join, so a node with very many links is no problem, and
+A pass is made of aggregations and joins that spread a node's very many links over many tasks, and
 every pass is written to the shared folder, so a lost executor costs at most that pass.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import join_hot_keys
 from starmart.workspace import spill
 
 
@@ -65,14 +66,14 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's higher neighbours to the lowest node that it knows."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    moved = edges.join(lowest, "low", "left")
+    moved = join_hot_keys(edges, lowest, ["low"], "left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
     node = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    moved = edges.join(_lowest_neighbours(edges), "high")
+    moved = join_hot_keys(edges, _lowest_neighbours(edges), ["high"])
     return moved.select(node.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

@@ -1,4 +1,4 @@
-"""Joins on keys that may be null."""
+"""Joins on keys that may be null, or may each hold a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -20,3 +20,15 @@ def join_nulls_equal(
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
     return joined.drop(*twins.values())
+
+
+def join_hot_keys(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``rows.join(per_key, keys, how)``, but a hot key of ``rows`` can span many tasks.
+
+    Spark splits a skewed partition only if both inputs come straight from the join's own shuffles.
+    A side that was just grouped by the same keys needs none, which silently rules the split out.
+    A null-safe join shuffles on other expressions than the bare keys, so it always has its own.
+    """
+    return join_nulls_equal(rows, per_key.dropna(subset=list(keys)), keys, how)

@@ -6,6 +6,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import join_hot_keys
 from starmart.session import task_count
 from starmart.workspace import spill
 
@@ -48,8 +49,11 @@ def near_matches(wanted: DataFrame, offered: DataFrame, crowd: int = 256) -> Dat
 
 
 def _candidates(wanted: DataFrame, offered: DataFrame, crowd: int) -> DataFrame:
+    def among(entries: DataFrame, signatures: DataFrame, how: str = "semi") -> DataFrame:
+        return join_hot_keys(entries, signatures, ["signature"], how)
+
     probes = spill(_cut(wanted, _GROWTHS))
-    index = spill(_cut(offered, [(0, 0)]).join(probes, "signature", "semi"))
+    index = spill(among(_cut(offered, [(0, 0)]), probes.select("signature").distinct()))
     is_crowded = (F.count("*") > crowd) & (F.max(F.length("rest")) > MAX_DISTANCE)
     sizes = index.groupBy("signature").agg(is_crowded.alias("is_crowded"))
     crowded = sizes.where("is_crowded").select("signature")
@@ -62,8 +66,8 @@ def _candidates(wanted: DataFrame, offered: DataFrame, crowd: int) -> DataFrame:
 
     if crowded.isEmpty():
         return pairs_with(index)
-    in_crowds = (side.join(crowded, "signature", "semi").distinct() for side in (probes, index))
-    in_the_open = pairs_with(index.join(crowded, "signature", "anti"))
+    in_crowds = (among(side, crowded).distinct() for side in (probes, index))
+    in_the_open = pairs_with(among(index, crowded, "anti"))
     return in_the_open.unionByName(_candidates(*in_crowds, crowd))
 
 

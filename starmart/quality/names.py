@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import folded_name, plain_name
+from starmart.operators.joins import join_hot_keys
 from starmart.operators.picks import most_frequent
 from starmart.operators.similarity import near_matches
 from starmart.plans.totals import outcome_sums
@@ -82,7 +83,7 @@ def recover_district_codes(reports: DataFrame) -> DataFrame:
     wanted, offered = uncoded.select(*name).distinct(), coded.select(*name).distinct()
 
     # Most names match as they are, and nothing can be nearer, so only the rest is searched for.
-    exact = coded.join(wanted, name, "semi").withColumn("distance", F.lit(0))
+    exact = join_hot_keys(coded, wanted, name, "semi").withColumn("distance", F.lit(0))
     near = (
         near_matches(wanted.join(offered, name, "anti"), offered)
         .join(coded.withColumnRenamed("text", "offered"), ["group", "offered"])
@@ -100,7 +101,7 @@ def recover_district_codes(reports: DataFrame) -> DataFrame:
     nearest = per_distance.groupBy(*name).agg(
         F.min(F.struct("distance", "district_id", "candidates")).alias("match")
     )
-    return uncoded.join(nearest, name, "left").select(
+    return join_hot_keys(uncoded, nearest, name, "left").select(
         F.col("group").alias("province_id"),
         F.col("nama_kab").alias("district_name"),
         F.col("rows").alias("row_count"),

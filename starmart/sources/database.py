@@ -4,7 +4,6 @@ import re
 from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
@@ -19,9 +18,17 @@ from starmart.workspace import scratch_folder
 _EXACT_TEXT = {
     "derby": "CAST({} AS VARCHAR(32672))",
     "mysql": "CONVERT({} USING utf8mb4) COLLATE utf8mb4_bin",
-    "mariadb": "CONVERT({} USING utf8mb4) COLLATE utf8mb4_bin",
 }
 
+# Without these, a batch is sent as single inserts, and MySQL holds a whole result in memory.
+_BULK_OPTIONS = {
+    "mysql": {"rewriteBatchedStatements": "true", "useCursorFetch": "true"},
+    "postgresql": {"reWriteBatchedInserts": "true"},
+}
+
+# The class of SQL states for a statement that names something unknown, such as a missing table.
+_UNKNOWN_NAME_STATES = "42"
+
 
 class DatabaseStore(Store):
     """The tables of one database.
@@ -33,8 +40,8 @@ class DatabaseStore(Store):
     def __init__(self, spark: SparkSession, options: Mapping[str, str], connections: int = 8):
         super().__init__(spark)
         self.connections = connections
-        self._options = {"fetchsize": "10000", **options}
         self._product = options["url"].split(":")[1]
+        self._options = {"fetchsize": "10000", **_BULK_OPTIONS.get(self._product, {}), **options}
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "DatabaseStore":
@@ -53,7 +60,10 @@ class DatabaseStore(Store):
     def exists(self, table: str) -> bool:
         try:
             self.read(table)
-        except (Py4JJavaError, PySparkException):
+        except Py4JJavaError as error:
+            # A database that cannot be reached must not pass for an empty one.
+            if not self._sql_state(error.java_exception).startswith(_UNKNOWN_NAME_STATES):
+                raise
             return False
         return True
 
@@ -95,7 +105,7 @@ class DatabaseStore(Store):
 
     def quoted(self, name: str) -> str:
         """A table or column name as this database's SQL must spell it."""
-        mark = "`" if self._product in ("mysql", "mariadb") else '"'
+        mark = "`" if self._product == "mysql" else '"'
         return mark + name.replace(mark, mark * 2) + mark
 
     def exact_text(self, column: str) -> str:
@@ -105,6 +115,12 @@ class DatabaseStore(Store):
         """
         return _EXACT_TEXT.get(self._product, "{}").format(self.quoted(column))
 
+    def _sql_state(self, failure) -> str:
+        from_database = self.spark._jvm.Class.forName("java.sql.SQLException")
+        while failure is not None and not from_database.isInstance(failure):
+            failure = failure.getCause()
+        return "" if failure is None else failure.getSQLState() or ""
+
     def _reader(self) -> DataFrameReader:
         reader = self.spark.read.format("jdbc").options(**self._options)
         # Derby keeps text as CLOB, which it cannot compare, so Spark has to filter.

@@ -89,7 +89,8 @@ def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:
 def executed_plan(rows: DataFrame) -> str:
     """Run a query and give the physical plan that Spark settled on."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    both_plans = rows._jdf.queryExecution().executedPlan().toString()
+    return both_plans.split("\n+- == Initial Plan ==")[0]
 
 
 def data_files(folder: str | Path) -> dict[str, set[str]]:

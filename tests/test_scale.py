@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from starmart.analytics import queries as analytics
 from starmart.catalog import STATUS_CATALOG
+from starmart.feed.monitors import freshness
 from starmart.feed.records import standard_records
 from starmart.feed.responses import classify_responses
+from starmart.operators.joins import join_hot_keys
 from starmart.plans.mart import condense
 from starmart.quality.validation import with_reasons
 from starmart.registry import all_queries
@@ -82,3 +84,18 @@ def test_the_join_of_a_district_with_half_of_all_reports_is_split(spark, sample_
             with_reasons(staged, read_register(spark, sample_dir)).select("reasons")
         )
     assert "skew=true" in plan and "Broadcast" not in plan
+
+
+def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
+    rows = spark.range(40_000, numPartitions=8).selectExpr("id", "IF(id % 4 > 0, 0, id) AS key")
+    sizes = rows.groupBy("key").count()
+    with settings(spark, AS_IF_HUGE):
+        assert "skew=true" not in executed_plan(rows.join(sizes, "key"))
+        assert "skew=true" in executed_plan(join_hot_keys(rows, sizes, ["key"]))
+
+
+def test_the_responses_of_a_url_that_is_fetched_all_the_time_are_split(spark, data_root):
+    saved = read_input(spark, str(data_root / "sf0.1"), "api_responses").repartition(8)
+    with settings(spark, AS_IF_HUGE):
+        plan = executed_plan(freshness(saved.withColumn("url", F.substring("url", 1, 4))))
+    assert "skew=true" in plan

@@ -2,6 +2,7 @@ import uuid
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -86,6 +87,12 @@ def test_a_split_database_read_gives_every_row_once(spark, database, name, monke
     assert bag(scanned) == bag(rows)
 
 
+def test_a_database_that_cannot_be_opened_is_not_taken_for_an_empty_one(spark, database, tmp_path):
+    assert not database.exists("absent")
+    with pytest.raises(Py4JJavaError):
+        DatabaseStore(spark, {"url": f"jdbc:derby:{tmp_path / 'nowhere'}"}).exists("absent")
+
+
 def test_rows_that_a_database_received_twice_are_noticed(spark, database, name, monkeypatch):
     write = database._write
 
