@@ -119,7 +119,10 @@ def _validate(options: argparse.Namespace) -> None:
 
 
 def _revise(options: argparse.Namespace) -> None:
-    """Merge a log of revisions into the store's reports, storing those first if it has none."""
+    """Merge a log of revisions into the store's reports, storing those first if it has none.
+
+    The log overrules what is stored. If revisions come out of order, pass all of them so far.
+    """
     spark = create_session()
     store = FolderStore(spark, options.store)
     if not store.exists(REPORTS_TABLE):
@@ -141,6 +144,8 @@ def _stream(options: argparse.Namespace) -> None:
         if not options.register:
             raise StarmartError("incidence_alerts needs --register")
         inputs.append(spark.read.parquet(options.register))
+    elif options.buckets and options.job in ("mart_refresh", "dim_district"):
+        inputs.append(options.buckets)
     job, store = _STREAM_JOBS[options.job](*inputs), FolderStore(spark, options.store)
     wait_for(job.start(options.landing, store, options.interval, options.files_per_batch))
 
@@ -166,7 +171,8 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(run: Callable[[argparse.Namespace], None], **required: str):
         name = run.__name__.lstrip("_")
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        summary = run.__doc__.splitlines()[0]
+        subparser = commands.add_parser(name, help=summary, description=run.__doc__)
         subparser.set_defaults(run=run)
         for option, meaning in required.items():
             subparser.add_argument(f"--{option.replace('_', '-')}", required=True, help=meaning)
@@ -194,7 +200,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("--interval", help='such as "1 minute"; without it, catch up and stop')
     stream.add_argument("--files-per-batch", type=int, help="bounds the size of a batch")
-    stream.add_argument("--register", help="the district register, a Parquet table")
+    stream.add_argument("--register", help="for incidence_alerts: the district register")
+    stream.add_argument("--buckets", type=int, help="for mart_refresh and dim_district: folders")
 
     query = command(_query, data="the folder of the input tables")
     query.add_argument("name", choices=all_queries(), metavar="NAME")

@@ -8,7 +8,7 @@ from starmart import catalog
 from starmart.functions.dates import month_of, year_of
 from starmart.operators import reshape
 from starmart.operators.numbering import number_rows
-from starmart.schema import CASES, DEATHS, MEASURES, RECOVERED, REPORT_KEY
+from starmart.schema import AREA_COLUMNS, CASES, DEATHS, MEASURES, RECOVERED, REPORT_KEY
 from starmart.sources.inputs import read_reports, read_revisions
 
 
@@ -50,8 +50,7 @@ def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every combination of area codes and names that occurs in the reports, once."""
-    areas = ["kode_prov", "nama_prov", "kode_kab", "nama_kab"]
-    return reshape.distinct_rows(read_reports(spark, data_dir), areas)
+    return reshape.distinct_rows(read_reports(spark, data_dir), AREA_COLUMNS)
 
 
 def grouped_sum(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from starmart.catalog import Measure
 from starmart.operators.star import build_dimension, build_fact, fact_schema
 from starmart.sources.store import Store
 
-_AREA_COLUMNS = {"province": "kode_prov", "district": "kode_kab"}
+_CODE_COLUMNS = {"province": "kode_prov", "district": "kode_kab"}
 _PERIOD_COLUMNS = {"day": "date", "month": "month", "year": "year"}
 
 
@@ -42,7 +42,7 @@ class Fact:
     @property
     def area_code(self) -> str:
         """The staging column that the area comes from."""
-        return _AREA_COLUMNS[self.level]
+        return _CODE_COLUMNS[self.level]
 
     @property
     def period(self) -> str:

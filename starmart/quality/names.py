@@ -8,6 +8,7 @@ from starmart.operators.joins import join_hot_keys
 from starmart.operators.picks import most_frequent
 from starmart.operators.similarity import near_matches
 from starmart.plans.totals import outcome_sums
+from starmart.schema import AREA_COLUMNS
 from starmart.workspace import spill
 
 
@@ -17,7 +18,7 @@ def conflicting_codes(reports: DataFrame) -> DataFrame:
     Joining a fact to such a code multiplies its rows. A province's version is its name; a
     district's is its name together with its province.
     """
-    areas = reports.groupBy("kode_prov", "nama_prov", "kode_kab", "nama_kab").count()
+    areas = reports.groupBy(*AREA_COLUMNS).count()
     as_province = [F.lit("province"), "kode_prov", "nama_prov", F.lit(None).cast("string")]
     as_district = [F.lit("district"), "kode_kab", "nama_kab", "kode_prov"]
     version = ["dimension", "code", "name", "province_id"]

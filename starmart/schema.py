@@ -16,7 +16,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-TEXT_COLUMNS = ("tanggal", "kode_prov", "nama_prov", "kode_kab", "nama_kab")
+AREA_COLUMNS = ("kode_prov", "nama_prov", "kode_kab", "nama_kab")
+TEXT_COLUMNS = ("tanggal", *AREA_COLUMNS)
 
 # The feed's count fields that the mart totals, in the order of their case ids 1 to 11.
 MEASURES = (

@@ -13,7 +13,7 @@ from starmart.operators.joins import join_nulls_equal
 from starmart.session import settings
 from starmart.sources import files
 from starmart.sources.store import Store, fit_definition
-from starmart.workspace import checkpoint, scratch_folder
+from starmart.workspace import scratch_folder, spilled
 
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -26,7 +26,7 @@ class FolderStore(Store):
     """One subfolder of ``root`` per table, readable by any Parquet tool.
 
     Beside the tables, ``_notes`` keeps small JSON documents such as each table's definition, and
-    ``_merges`` keeps the rows of each table's latest merge.
+    ``_merges`` keeps the rows of merges that are under way.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -120,23 +120,13 @@ class FolderStore(Store):
             first_rows = _additions(changes, delete_flag).hint("rebalance", partition_by)
             self.replace(table, first_rows, partition_by)
             return
-        changes = checkpoint(changes)
-        self.recover(table)
-        partitions = changes.groupBy(F.col(partition_by).cast("string"))
-        touched = {
-            value: gains_rows
-            for value, gains_rows in partitions.agg(F.max(_is_addition(delete_flag))).collect()
-            if gains_rows or self._has_folder(table, partition_by, value)
-        }
-        if not touched:
-            return
-        stored = self.read(table).where(in_partitions(partition_by, list(touched)))
-        kept = join_nulls_equal(stored, changes.select(*keys).distinct(), keys, "anti")
-        merged = kept.unionByName(fit_definition(_additions(changes, delete_flag), stored.schema))
-        _writer(merged, None).save(self._merge_path(table))
-        may_be_empty = [value for value, gains_rows in touched.items() if not gains_rows]
-        self.save_note(table, "merge", {"pending": True, "may_be_empty": may_be_empty})
         self.recover(table)
+        with spilled(changes) as pinned:
+            self._prepare_merge(table, pinned, keys, partition_by, delete_flag)
+        if self.note(table, "merge"):
+            self.recover(table)
+            # The rows that were written aside above have served their purpose.
+            _writer(changes.limit(0), None).save(self._merge_path(table))
 
     def recover(self, table: str) -> None:
         """Finish a pending merge. Call this before deriving a table's changes from the table."""
@@ -163,6 +153,24 @@ class FolderStore(Store):
         """Durably keep a small JSON document about a table."""
         files.write_note(self.spark, self._note_path(table, topic), note)
 
+    def _prepare_merge(
+        self, table: str, changes: DataFrame, keys: Sequence[str], column: str, flag: str | None
+    ) -> None:
+        partitions = changes.groupBy(F.col(column).cast("string")).agg(F.max(_is_addition(flag)))
+        touched = {
+            value: gains_rows
+            for value, gains_rows in partitions.collect()
+            if gains_rows or files.exists(self.spark, self._partition_path(table, column, value))
+        }
+        if not touched:
+            return
+        stored = self.read(table).where(in_partitions(column, list(touched)))
+        kept = join_nulls_equal(stored, changes.select(*keys).distinct(), keys, "anti")
+        merged = kept.unionByName(fit_definition(_additions(changes, flag), stored.schema))
+        _writer(merged, None).save(self._merge_path(table))
+        may_be_empty = [value for value, gains_rows in touched.items() if not gains_rows]
+        self.save_note(table, "merge", {"pending": True, "may_be_empty": may_be_empty})
+
     def _define(self, table: str, rows: DataFrame, partition_by: str | None) -> None:
         if self.note(table, "merge"):
             self.save_note(table, "merge", {})
@@ -178,9 +186,6 @@ class FolderStore(Store):
             raise SchemaError(f"the table {table} is not partitioned by {column}")
         return exists
 
-    def _has_folder(self, table: str, column: str, value: str | None) -> bool:
-        return files.exists(self.spark, self._partition_path(table, column, value))
-
     def _partition_path(self, table: str, column: str, value: str | None) -> str:
         return files.child(self.path(table), f"{column}={value or _NULL_PARTITION}")
 

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -14,6 +14,8 @@ from starmart.session import settings
 from starmart.sources import files
 from starmart.sources.folder import FolderStore
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Reports come months late and must still count, so no job has a watermark and state never expires.
 # RocksDB keeps that state on disk instead of on the heap, and saves only each batch's changes.
 _STATE_SETTINGS = {
@@ -101,8 +103,9 @@ class StreamJob:
 
         numbers = iter(range(sum(runs)))
         for deliveries in runs:
-            sizes = [deliver(number) for number in islice(numbers, deliveries)]
-            self.catch_up(scratch.path("landing"), store, files_per_batch=max(sizes))
+            batch_files = max(deliver(number) for number in islice(numbers, deliveries))
+            with settings(spark, {_PARTITIONS: str(_partitions_for(spark, batch_files))}):
+                self.catch_up(scratch.path("landing"), store, batch_files)
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
@@ -122,3 +125,9 @@ def on_each_batch(changes: DataFrame, apply: Callable[[DataFrame], None]) -> Dat
     Spark repeats a batch that was cut short, so applying the same rows twice must do no harm.
     """
     return changes.writeStream.outputMode("update").foreachBatch(lambda rows, _: apply(rows))
+
+
+def _partitions_for(spark: SparkSession, batch_files: int) -> int:
+    """Spark never merges small partitions of state, so a job gets no more than it can keep busy."""
+    useful = max(batch_files, spark.sparkContext.defaultParallelism)
+    return min(useful, int(spark.conf.get(_PARTITIONS)))

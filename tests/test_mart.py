@@ -188,7 +188,8 @@ def test_a_restart_builds_only_the_half_written_table_and_a_new_run_builds_all(s
         resume_mart(*inputs, broken, store, "monday")
     assert broken.attempts == 3
 
-    assert resume_mart(*inputs, mart, store, "monday") == ["district_monthly"]
+    staged_since = reports(spark, report(kode_kab="newer"))
+    assert resume_mart(staged_since, inputs[1], mart, store, "monday") == ["district_monthly"]
     assert_mart_is_right(mart)
     assert resume_mart(*inputs, mart, store, "monday") == []
 
@@ -196,6 +197,9 @@ def test_a_restart_builds_only_the_half_written_table_and_a_new_run_builds_all(s
     assert resume_mart(*inputs, shaky, store, "tuesday") == list(model.MART_TABLES)
     assert_mart_is_right(mart)
 
+    resume_mart(staged_since, inputs[1], mart, store, "wednesday", ["dim_district"])
+    assert bag(mart.read("dim_district"), "district_id") == bag([("newer",)])
+
 
 def test_the_audit_names_each_kind_of_damage_and_nothing_else(spark, mart):
     inputs = reports(spark, *WORKED_EXAMPLE), status_catalog(spark)
