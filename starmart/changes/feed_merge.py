@@ -10,7 +10,7 @@ from starmart.operators.reshape import conform
 from starmart.schema import STAGING
 from starmart.session import concurrently
 from starmart.sources.folder import FolderStore
-from starmart.workspace import spill
+from starmart.workspace import spilled
 
 HISTORY_TABLE = "staging_history"
 SKIPPED_TABLE = "skipped_records"
@@ -29,15 +29,14 @@ def merge_feed(responses: DataFrame, store: FolderStore) -> None:
     Only the months that the feed touches are rewritten. Records without a district code or a date
     are quarantined. Merging the same feed again, also after a stop, gives the same rows.
     """
-    snapshots, _ = triage(responses)
-    records = spill(standard_records(snapshots))
     is_placed = F.isnotnull("kode_kab") & F.isnotnull("tanggal")
-    placed = _as_history(records.where(is_placed), from_feed=True)
-    concurrently(
-        store.spark,
-        lambda: store.merge(HISTORY_TABLE, placed, _DISTRICT_DAY, "month"),
-        lambda: store.replace(SKIPPED_TABLE, records.where(~is_placed)),
-    )
+    with spilled(standard_records(triage(responses))) as records:
+        placed = _as_history(records.where(is_placed), from_feed=True)
+        concurrently(
+            store.spark,
+            lambda: store.merge(HISTORY_TABLE, placed, _DISTRICT_DAY, "month"),
+            lambda: store.replace(SKIPPED_TABLE, records.where(~is_placed)),
+        )
 
 
 def _as_history(rows: DataFrame, from_feed: bool) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +55,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except StarmartError as error:
         print(f"starmart: {error}", file=sys.stderr)
         return 1
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+            raise
+        print(f"starmart: {str(error).splitlines()[0]}", file=sys.stderr)
+        return 1
     return 0
 
 

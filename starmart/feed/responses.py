@@ -16,7 +16,6 @@ from starmart.operators.picks import latest_per_key
 from starmart.sources.folder import FolderStore
 from starmart.sources.http import FetchPolicy, read_api
 from starmart.sources.store import Store
-from starmart.workspace import checkpoint
 
 RESPONSES_TABLE = "api_responses"
 SORTED_TABLE = "sorted_responses"
@@ -100,10 +99,10 @@ def split_responses(responses: DataFrame, store: FolderStore) -> DataFrame:
     return store.read(SORTED_TABLE)
 
 
-def triage(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each url's latest usable response, and all unusable ones without their bodies.
+def triage(responses: DataFrame) -> DataFrame:
+    """Each url's latest usable response, and all unusable ones with their bodies removed.
 
-    Both come from one checkpointed pass, so each body is read and judged once.
+    Pin the result before taking it apart, and each body is read and judged only once.
     """
     keyed = classify_responses(responses).withColumns(
         {
@@ -111,8 +110,17 @@ def triage(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
             "_failure": F.when(~is_usable(), F.col("response_id")),
         }
     )
-    kept = checkpoint(latest_per_key(keyed, ["url", "_failure"], RESPONSE_ORDER).drop("_failure"))
-    return kept.where(is_usable()), kept.where(~is_usable()).drop("body")
+    return latest_per_key(keyed, ["url", "_failure"], RESPONSE_ORDER).drop("_failure")
+
+
+def usable(classified: DataFrame) -> DataFrame:
+    """The responses to ingest."""
+    return classified.where(is_usable())
+
+
+def unusable(classified: DataFrame) -> DataFrame:
+    """The responses to report, with their verdicts but without their bodies."""
+    return classified.where(~is_usable()).drop("body")
 
 
 def _parsed(body: Column, as_type: DataType, use: Callable[[Column, Column], Column]) -> Column:

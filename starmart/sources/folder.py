@@ -20,6 +20,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Merged rows whose files average less than this are regrouped, so that small files do not multiply.
 _SMALL_FILE_BYTES = 2 << 20
+# Files of at most this many rows let the tasks that copy a merge in share the work evenly.
+_ROWS_PER_MERGE_FILE = 500_000
 
 
 class FolderStore(Store):
@@ -167,7 +169,7 @@ class FolderStore(Store):
         stored = self.read(table).where(in_partitions(column, list(touched)))
         kept = join_nulls_equal(stored, changes.select(*keys).distinct(), keys, "anti")
         merged = kept.unionByName(fit_definition(_additions(changes, flag), stored.schema))
-        _writer(merged, None).save(self._merge_path(table))
+        _writer(merged, None).save(self._merge_path(table), maxRecordsPerFile=_ROWS_PER_MERGE_FILE)
         may_be_empty = [value for value, gains_rows in touched.items() if not gains_rows]
         self.save_note(table, "merge", {"pending": True, "may_be_empty": may_be_empty})
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.feed.records import standard_records
-from starmart.feed.responses import RESPONSE_ORDER, triage
+from starmart.feed.responses import RESPONSE_ORDER, triage, unusable, usable
 from starmart.feed.staging import REJECTED_TABLE, STAGING_TABLE
 from starmart.functions.dates import month_of
 from starmart.functions.text import url_host
@@ -73,12 +73,22 @@ def mart_refresh_job(buckets: int = 8) -> StreamJob:
 
 
 def apply_responses(batch: DataFrame, batch_id: int, store: FolderStore, buckets: int) -> None:
-    """Let a batch's usable responses replace the older snapshots of their urls.
+    """Apply a batch's usable responses, and quarantine the others in a partition of their own."""
+    with spilled(triage(batch)) as triaged:
+        rejected = unusable(triaged)
+        concurrently(
+            store.spark,
+            lambda: apply_snapshots(usable(triaged), store, buckets),
+            lambda: store.replace_partition(REJECTED_TABLE, rejected, "batch_id", batch_id),
+        )
+
+
+def apply_snapshots(snapshots: DataFrame, store: FolderStore, buckets: int) -> None:
+    """Let usable responses, at most one per url, replace the older snapshots of their urls.
 
     The snapshot totals decide what is newer, and they are written last. A batch that stopped
     before that is therefore redone in full, and one that stopped after it changes nothing.
     """
-    snapshots, rejected = triage(batch)
     store.recover(SNAPSHOT_TOTALS_TABLE)
     standing = store.read(SNAPSHOT_TOTALS_TABLE) if store.exists(SNAPSHOT_TOTALS_TABLE) else None
     if standing is not None:
@@ -92,7 +102,6 @@ def apply_responses(batch: DataFrame, batch_id: int, store: FolderStore, buckets
         changes = _fact_changes(arriving.limit(0) if standing is None else standing, arriving)
         concurrently(
             store.spark,
-            lambda: store.replace_partition(REJECTED_TABLE, rejected, "batch_id", batch_id),
             lambda: store.merge(STAGING_TABLE, records, ["url"], "bucket"),
             lambda: store.merge(DISTRICT_MONTHLY.table, changes, _GROUP, "month", "is_emptied"),
         )

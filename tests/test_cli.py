@@ -76,6 +76,12 @@ def test_an_unusable_feed_ends_with_a_message_and_a_failure_status(spark, tmp_pa
     assert "no response is usable: {'malformed': 1}" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("location", ["~/nowhere", "namespace:nowhere"])
+def test_a_mistyped_location_ends_with_a_message_and_a_failure_status(run, capsys, location):
+    assert run(f"audit --staging {location} --mart ~/mart") == 1
+    assert "nowhere" in capsys.readouterr().err
+
+
 def test_a_stream_job_catches_up_and_stops(spark, tmp_path, run):
     reports(spark, report()).write.parquet(str(tmp_path / "landing" / "first"))
     assert run("stream dim_district --landing ~/landing --store ~/live") == 0
