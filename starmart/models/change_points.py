@@ -5,15 +5,17 @@ most are kept: the moving-sum method of Eichinger and Kirch (2018). Sums over th
 differences of running sums, so the cost per day does not depend on their length.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import ratio
-from starmart.models.daily import fill_calendar, mean_log_level, numbered_days
+from starmart.models.daily import by_day_number, fill_calendar, mean_log_level, numbered_days
 from starmart.schema import CASES
 from starmart.series import dated
 
-# A change must also matter: in daily growth of log cases, in log cases, or in a share of days.
+# A change must also matter: in daily growth of log cases, in a log count, or in a share of days.
 MIN_GROWTH_CHANGE, MIN_LEVEL_CHANGE, MIN_SHARE_CHANGE = 0.03, 0.4, 0.3
 
 # Keeps a score finite when a series has no noise at all.
@@ -22,6 +24,8 @@ _MIN_VARIANCE = 1e-4
 # What is summed over each side of a day. x is the day's number and y its log cases.
 _TERMS = {
     "reported": "is_reported",
+    "reports": "reports",
+    "squared_reports": "reports * reports",
     "timed": "on_time IS NOT NULL",
     "punctual": "on_time",
     "n": "y IS NOT NULL",
@@ -33,7 +37,9 @@ _TERMS = {
 }
 
 
-def change_points(reports: DataFrame, weeks: int = 4, min_score: float = 4.5) -> DataFrame:
+def change_points(
+    reports: DataFrame, as_of: date | None = None, weeks: int = 4, min_score: float = 4.5
+) -> DataFrame:
     """One row per lasting change: its ``change_date``, ``kind``, ``before``, ``after``, ``score``.
 
     A change has to hold for ``weeks`` weeks and stand out by ``min_score`` standard errors. Whole
@@ -41,13 +47,19 @@ def change_points(reports: DataFrame, weeks: int = 4, min_score: float = 4.5) ->
 
     - ``growth``: the daily factor by which cases grow changed.
     - ``level``: cases per report jumped or dropped and stayed there.
+    - ``sites``: the number of reports per day changed, as it does when a site joins or leaves.
+    - ``silence``: a district that reported on most days stopped. If it has not reported since,
+      this is found only when ``as_of`` tells up to which day reports could have come.
     - ``regularity``: the share of days with a report changed.
     - ``punctuality``: the share of reports that arrive on their own day changed.
     """
     days = 7 * weeks
-    sides = _with_line(_with_line(_sums_on_both_sides(reports, days), "past"), "future")
+    sums = _sums_on_both_sides(_calendar(reports, as_of, max_gap=days // 4), days)
+    sides = _with_line(_with_line(sums, "past"), "future")
     tests = [
         _case_change(days),
+        _sites_change(days),
+        _silence(days),
         _share_change("regularity", "reported", F.lit(days), F.lit(days)),
         _share_change("punctuality", "punctual", F.col("past_timed"), F.col("future_timed")),
     ]
@@ -62,27 +74,43 @@ def change_points(reports: DataFrame, weeks: int = 4, min_score: float = 4.5) ->
     nearby = Window.partitionBy("district_id", "test").orderBy("day").rangeBetween(-days, days)
     best_day = F.max_by("day", F.struct("score", -F.col("day"))).over(nearby)
     changes = candidates.withColumn("best_day", best_day).where(F.col("day") == F.col("best_day"))
-    change_date = F.date_from_unix_date("day").alias("change_date")
+    # A silence is found on the last day before it.
+    change_date = F.expr("date_from_unix_date(day + int(kind = 'silence')) AS change_date")
     return changes.select("district_id", change_date, "kind", "before", "after", "score")
 
 
-def _sums_on_both_sides(reports: DataFrame, days: int) -> DataFrame:
-    """Per day, each term summed over the days before, ``past_*``, and from it, ``future_*``."""
+def _calendar(reports: DataFrame, as_of: date | None, max_gap: int) -> DataFrame:
+    """Each district's days, with the unreported ones of short gaps, and what was seen on each."""
     is_on_time = F.col("received_at").cast("date") <= F.col("report_date")
     daily = (
         dated(reports)
         .groupBy("district_id", "report_date")
-        .agg(mean_log_level(CASES).alias("level"), F.avg(is_on_time.cast("int")).alias("on_time"))
+        .agg(
+            mean_log_level(CASES).alias("level"),
+            F.avg(is_on_time.cast("int")).alias("on_time"),
+            F.count("*").cast("double").alias("reports"),
+        )
     )
-    calendar = fill_calendar(numbered_days(daily), max_gap=days // 4).selectExpr(
+    next_news = F.least(F.lead("report_date").over(by_day_number()), F.lit(as_of).cast("date"))
+    daily = numbered_days(daily).withColumn("silent_days", F.datediff(next_news, "report_date") - 1)
+    return fill_calendar(daily, max_gap).selectExpr(
         "district_id",
         "stretch",
         "day",
         "is_reported",
+        "silent_days",
+        "CASE WHEN is_reported THEN reports END AS reports",
         "CASE WHEN is_reported THEN on_time END AS on_time",
         "CASE WHEN is_reported THEN level END AS y",
         "CASE WHEN is_reported AND level IS NOT NULL THEN double(day) END AS x",
     )
+
+
+def _sums_on_both_sides(calendar: DataFrame, days: int) -> DataFrame:
+    """Per day, each term summed over the days before, ``past_*``, and from it, ``future_*``.
+
+    Days with too short a past are left out. With too short a future, its sums are null.
+    """
     in_order = Window.partitionBy("district_id", "stretch").orderBy("day")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     running = [
@@ -92,13 +120,15 @@ def _sums_on_both_sides(reports: DataFrame, days: int) -> DataFrame:
     marked = calendar.withColumn("running", F.struct(*running)).select(
         "district_id",
         "day",
+        "silent_days",
         F.lag("running", days + 1).over(in_order).alias("opening"),
         F.lag("running").over(in_order).alias("eve"),
         F.lead("running", days - 1).over(in_order).alias("closing"),
     )
-    return marked.dropna().selectExpr(
+    return marked.dropna(subset="opening").selectExpr(
         "district_id",
         "day",
+        "silent_days",
         *(f"eve.{name} - opening.{name} AS past_{name}" for name in _TERMS),
         *(f"closing.{name} - eve.{name} AS future_{name}" for name in _TERMS),
     )
@@ -151,6 +181,25 @@ def _case_change(days: int) -> Column:
     )
 
 
+def _sites_change(days: int) -> Column:
+    def mean_and_its_variance(side: str) -> tuple[Column, Column]:
+        count = F.col(f"{side}_reported")
+        mean = F.when(count >= days / 2, F.col(f"{side}_reports") / count)
+        return mean, ratio(ratio(f"{side}_squared_reports", count) - mean * mean, count)
+
+    (before, past_noise), (after, future_noise) = map(mean_and_its_variance, ("past", "future"))
+    noise = F.greatest(past_noise + future_noise, F.lit(_MIN_VARIANCE))
+    finding = _finding("sites", before, after, F.abs(after - before) / F.sqrt(noise))
+    return F.when(F.abs(F.log(after / before)) >= MIN_LEVEL_CHANGE, finding)
+
+
+def _silence(days: int) -> Column:
+    before = F.col("past_reported") / days
+    # The score of a change in shares, for a share that falls to nothing.
+    finding = _finding("silence", before, F.lit(0.0), F.sqrt(2 * days * before / (2 - before)))
+    return F.when(F.col("silent_days") >= days, finding)
+
+
 def _share_change(kind: str, part: str, past_whole: Column, future_whole: Column) -> Column:
     past_part, future_part = F.col(f"past_{part}"), F.col(f"future_{part}")
     before, after = ratio(past_part, past_whole), ratio(future_part, future_whole)

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.models import clusters, forecasts
 from starmart.models.change_points import change_points
@@ -60,4 +61,6 @@ def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which a district's case trend or reporting habit changed for good."""
-    return change_points(read_reports(spark, data_dir))
+    reports = read_reports(spark, data_dir)
+    last_arrival = reports.agg(F.max("received_at").cast("date")).first()[0]
+    return change_points(reports, as_of=last_arrival)

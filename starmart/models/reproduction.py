@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import at_least_zero, ratio
 from starmart.models.daily import by_day_number, fill_calendar, numbered_days, without_weekly_rhythm
-from starmart.quality.counters import absorb_negatives
 from starmart.schema import CASES
 from starmart.series import dated
 
 # The estimate pools this many days, and gaps up to the second number of days are bridged.
 POOLED_DAYS, MAX_GAP_DAYS = 7, 14
 
+# A day is a backlog if it has this many cases, and this many times those of any day close by.
+_BACKLOG_CASES, _BACKLOG_FACTOR = 10, 2.5
+
 # A weak gamma prior with a mean of one.
 _PRIOR_SHAPE = _PRIOR_RATE = 1.0
 # Half the width of a 95% interval, in standard deviations.
@@ -37,24 +39,23 @@ def serial_interval(mean: float = 4.7, deviation: float = 2.9, days: int = 14) -
 def repaired_cases(reports: DataFrame) -> DataFrame:
     """Each district's daily ``cases`` as they would be with complete and steady reporting.
 
-    Negative corrections are taken off earlier days. A day with fewer reports than usual, because
-    some are late or lost, is scaled up, and one with resent reports is scaled down. The weekly
-    rhythm is removed, and days without a count are interpolated and marked by ``is_reported``.
+    A day with fewer reports than usual, because some are late or lost, is scaled up, and one with
+    resent reports is scaled down. The weekly rhythm is removed.
+
+    A negative correction or a dumped backlog concerns earlier days, but nobody knows which. Putting
+    it on the nearest ones would fake a sudden turn of the epidemic, so it counts as no observation.
+    Days without an observation are interpolated, and their ``is_reported`` is false.
     """
     days = (
-        dated(reports.where(F.isnotnull(CASES)))
+        dated(reports.where(F.col(CASES) >= 0))
         .groupBy("district_id", "report_date")
-        .agg(F.sum(CASES).alias("cases"), F.count("*").alias("reports"))
+        .agg(F.avg(CASES).alias("per_report"), F.count("*").alias("reports"))
     )
     usual_reports = F.rint(F.avg("reports").over(by_day_number().rangeBetween(-14, 0)))
-    # A day that only corrects earlier ones says nothing about its own cases.
-    levels = (
-        numbered_days(absorb_negatives(days))
-        .where(F.col("cases") >= 0)
-        .withColumn("level", F.log1p(F.col("adjusted") * usual_reports / F.col("reports")))
-        .select("district_id", "report_date", "day", "level")
-    )
-    calendar = fill_calendar(without_weekly_rhythm(levels).drop("rhythm"), MAX_GAP_DAYS)
+    level = F.log1p(F.col("per_report") * usual_reports).alias("level")
+    levels = numbered_days(days).select("district_id", "report_date", "day", level)
+    observed = _without_backlogs(without_weekly_rhythm(levels).drop("rhythm"))
+    calendar = fill_calendar(observed, MAX_GAP_DAYS)
     return calendar.withColumn("cases", at_least_zero(F.expm1("level"))).drop("day", "level")
 
 
@@ -62,7 +63,7 @@ def reproduction_numbers(reports: DataFrame, interval: list[float] | None = None
     """Per district and day: ``r_mean`` over the week that ends on it, with a 95% interval.
 
     Interpolated days help to tell how many people were infectious, but only the ``days_observed``
-    count as evidence, and noisy series count for less than their size suggests. So gaps, backlogs
+    count as evidence, and noisy series count for less than their size suggests. So gaps, noise
     and small numbers all widen the interval. A series needs one full serial interval of days
     before its first estimate, and again after a long gap.
     """
@@ -104,6 +105,15 @@ def reproduction_numbers(reports: DataFrame, interval: list[float] | None = None
     )
 
 
+def _without_backlogs(days: DataFrame) -> DataFrame:
+    """Leave out lone peaks. An outbreak is not one, because the days after it are high as well."""
+    sides = (F.max("level").over(by_day_number().rangeBetween(*r)) for r in ((-3, -1), (1, 3)))
+    level = F.col("level")
+    stands_out = level > F.greatest(*sides) + math.log(_BACKLOG_FACTOR)
+    is_backlog = stands_out.eqNullSafe(True) & (level >= math.log1p(_BACKLOG_CASES))
+    return days.withColumn("is_backlog", is_backlog).where("NOT is_backlog").drop("is_backlog")
+
+
 def _gamma_quantile(z: float) -> Column:
     """The Wilson-Hilferty approximation: the cube root of a gamma variable is nearly normal."""
     variance = 1 / (9 * F.col("shape"))

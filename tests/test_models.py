@@ -19,7 +19,7 @@ from starmart.registry import all_queries
 from starmart.schema import CASES, MEASURES, RECOVERED
 from starmart.series import daily_totals
 from starmart.sources.inputs import read_reports
-from tests.support import reports, series
+from tests.support import bag, reports, series
 
 MODELS = [name for name, query in all_queries().items() if query.__module__ == queries.__name__]
 
@@ -184,6 +184,42 @@ def test_reproduction_numbers_recover_a_known_value_from_damaged_series(spark):
     assert widths[3] > 1.3 * widths[7] and widths[7] < 0.2
 
 
+def test_a_large_correction_or_backlog_is_no_turn_of_the_epidemic_but_an_outbreak_is(spark):
+    steady = [20] * 40
+    courses = {
+        "corrected": [*steady, -300, *steady],
+        "backlog": [*steady, 400, *steady],
+        "outbreak": [*steady, *[80] * 41],
+    }
+    rows = [row for name, cases in courses.items() for row in series(name, "2021-03-01", cases)]
+    found = reproduction_numbers(reports(spark, *rows)).toPandas().set_index("district_id")
+    assert found.loc[["corrected", "backlog"]].r_mean.between(0.9, 1.1).all()
+    assert found.loc["outbreak"].r_low.max() > 1.3
+    assert (found.loc["outbreak"].days_observed.iloc[6:] == 7).all()
+
+
+def test_sites_that_join_and_districts_that_fall_silent_are_found_but_outages_are_not(spark):
+    def days(name: str, first: int, end: int) -> list[dict]:
+        return series(name, "2021-03-01", [50] * 140)[first:end]
+
+    rows = [
+        *days("joined", 0, 140),
+        *days("joined", 70, 140),
+        *days("stopped", 0, 70),
+        *days("just stopped", 0, 130),
+        *days("outage", 0, 70),
+        *days("outage", 90, 140),
+        *days("site outage", 0, 140),
+        *days("site outage", 0, 70),
+        *days("site outage", 84, 140),
+    ]
+    found = change_points(reports(spark, *rows), as_of=date(2021, 7, 19)).drop("score")
+    tenth_of_may = date(2021, 5, 10)
+    assert bag(found) == bag(
+        [("joined", tenth_of_may, "sites", 1, 2), ("stopped", tenth_of_may, "silence", 1, 0)]
+    )
+
+
 def test_lasting_changes_are_found_and_passing_ones_are_not(spark):
     chance, days, start = np.random.default_rng(8), np.arange(140), date(2021, 3, 1)
     after = days >= 70
