@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.changes.revisions import REPORTS_TABLE, merge_revisions, store_reports
 from starmart.errors import AuditError, StarmartError
-from starmart.feed.responses import fetch_responses
+from starmart.feed.responses import RESPONSES_TABLE, fetch_responses
 from starmart.feed.staging import CATALOG_TABLE, STAGING_TABLE
 from starmart.plans.audit import audit_mart
 from starmart.plans.export import export_district_months
@@ -73,6 +73,14 @@ def open_store(spark: SparkSession, location: str) -> Store:
     return FolderStore(spark, location)
 
 
+def _nightly(options: argparse.Namespace) -> None:
+    """Do a whole night's work: fetch, refresh and audit."""
+    _fetch(options)
+    options.responses = FolderStore(create_session(), options.store).path(RESPONSES_TABLE)
+    _refresh(options)
+    _audit(options)
+
+
 def _fetch(options: argparse.Namespace) -> None:
     """Fetch feed addresses and add the answers to the store's api_responses table."""
     spark = create_session()
@@ -184,19 +192,21 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{option.replace('_', '-')}", required=True, help=meaning)
         return subparser
 
-    fetch = command(_fetch, addresses="a text file with one URL per line", store="a folder")
-    fetch.add_argument("--run-date", type=date.fromisoformat, default=date.today())
-    fetch.add_argument("--tasks", type=int, help="limits the load on the feed's hosts")
-    refresh = command(_refresh, responses=_TABLE_HELP, staging=_STORE_HELP, mart=_STORE_HELP)
-    refresh.add_argument("--since", type=date.fromisoformat, help="skip runs before this date")
+    feed = {"addresses": "a text file with one URL per line", "store": "a folder for the answers"}
+    stores = {"staging": _STORE_HELP, "mart": _STORE_HELP}
+    nightly = command(_nightly, **feed, **stores)
+    for fetching in (nightly, command(_fetch, **feed)):
+        fetching.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+        fetching.add_argument("--tasks", type=int, help="limits the load on the feed's hosts")
+    for refreshing in (nightly, command(_refresh, responses=_TABLE_HELP, **stores)):
+        refreshing.add_argument("--since", type=date.fromisoformat, help="skip earlier runs")
     command(
         _rebuild,
-        staging=_STORE_HELP,
-        mart=_STORE_HELP,
+        **stores,
         progress="a folder for the record of finished tables",
         run_id="the same id resumes a run, a new one starts over",
     )
-    command(_audit, staging=_STORE_HELP, mart=_STORE_HELP)
+    command(_audit, **stores)
     command(_publish, mart=_STORE_HELP, to=_STORE_HELP)
     command(_validate, reports=_TABLE_HELP, register=_TABLE_HELP, store="a folder")
     command(_revise, reports=_TABLE_HELP, revisions=_TABLE_HELP, store="a folder")

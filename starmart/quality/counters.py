@@ -75,14 +75,20 @@ def cases_of_skipped_days(reports: DataFrame, max_gap: int = 14) -> DataFrame:
     )
 
 
-def absorb_negatives(days: DataFrame) -> DataFrame:
+def absorb_negatives(days: DataFrame, keep_total: bool = True) -> DataFrame:
     """Add ``adjusted``: a district's daily ``cases`` with negative days taken off earlier ones.
 
-    No day stays below zero, and a district keeps its total unless that is negative. Summing from
-    the last day backwards, a day keeps just the part of that sum which exceeds all later sums.
+    No day stays below zero. What the earlier days cannot absorb comes off the following ones, so a
+    district keeps its total unless that is negative; without ``keep_total`` it is dropped instead.
+
+    Summing from the last day backwards, a day keeps just the part of that sum which exceeds all
+    later sums.
     """
     backwards = Window.partitionBy("district_id").orderBy(F.desc("report_date"))
     from_here_on = F.sum("cases").over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+    if keep_total:
+        all_days = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        from_here_on = F.least(from_here_on, F.sum("cases").over(all_days))
     kept_later = F.max("_rest").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
     return (
         days.withColumn("_rest", from_here_on)

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, IntegralType, MapType, StructType
 
 from starmart.errors import LoadError
 from starmart.functions.columns import named
@@ -59,7 +59,7 @@ class DatabaseStore(Store):
 
     def exists(self, table: str) -> bool:
         try:
-            self.read(table)
+            self._schema(table)
         except Py4JJavaError as error:
             # A database that cannot be reached must not pass for an empty one.
             if not self._sql_state(error.java_exception).startswith(_UNKNOWN_NAME_STATES):
@@ -68,8 +68,14 @@ class DatabaseStore(Store):
         return True
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """The whole table, read in parallel by ranges of the integer column ``split_by``."""
+        """The whole table, read in parallel by ranges of the integer column ``split_by``.
+
+        That is ``id`` unless another is named. A table without one is read over one connection.
+        """
         reader = self._reader().option("dbtable", self.quoted(table))
+        if split_by is None:
+            integers = [f.name for f in self._schema(table) if isinstance(f.dataType, IntegralType)]
+            split_by = "id" if "id" in integers else None
         if split_by is not None:
             column = self.quoted(split_by)
             bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.quoted(table)}"
@@ -94,7 +100,7 @@ class DatabaseStore(Store):
     def reload(self, table: str, rows: DataFrame) -> None:
         if self.exists(table):
             # Spark would notice an unknown column only after it has emptied the table.
-            require_defined(rows, self.read(table).schema)
+            require_defined(rows, self._schema(table))
         self._write(table, rows, "overwrite", truncate=True)
         self._check_count(table, rows.count())
 
@@ -115,6 +121,9 @@ class DatabaseStore(Store):
         """
         return _EXACT_TEXT.get(self._product, "{}").format(self.quoted(column))
 
+    def _schema(self, table: str) -> StructType:
+        return self._reader().option("dbtable", self.quoted(table)).load().schema
+
     def _sql_state(self, failure) -> str:
         from_database = self.spark._jvm.Class.forName("java.sql.SQLException")
         while failure is not None and not from_database.isInstance(failure):

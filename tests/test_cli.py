@@ -1,4 +1,6 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -51,6 +53,16 @@ def test_a_night_from_addresses_to_a_published_mart(spark, tmp_path, run, capsys
     assert "province_yearly breaks staged_totals 11 times" in capsys.readouterr().err
 
 
+def test_a_night_on_which_the_feed_is_broken_leaves_the_last_good_mart(spark, tmp_path, run):
+    feed = tmp_path / "feed.json"
+    (tmp_path / "urls").write_text(feed.as_uri())
+    for body in (body_of(report(base=3)), "<html>"):
+        feed.write_text(body)
+        assert run("nightly --addresses ~/urls --store ~/raw --staging ~/stage --mart ~/mart") == 0
+        yearly = FolderStore(spark, tmp_path / "mart").read("province_yearly")
+        assert bag(yearly.where("case_id = 1"), "total") == bag([(3,)])
+
+
 def test_reports_can_be_validated_and_revised_log_by_log(spark, tmp_path, run):
     inputs = {
         "reports": reports(spark, report(site_code="S1"), report("junk", site_code="S2")),
@@ -96,6 +108,11 @@ def test_queries_can_be_listed_and_run(spark, tmp_path, run, capsys, awkward_dir
     assert spark.read.parquet(str(tmp_path / "result")).count() == 11
 
 
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(all_queries())
+
+
 def test_database_options_come_from_a_file_and_stay_out_of_sight(spark, tmp_path):
     # These credentials are made up for the test.
     options = {"url": "jdbc:postgresql://db.example/mart", "user": "loader", "password": "made-up"}

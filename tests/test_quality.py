@@ -1,10 +1,14 @@
 import random
 from datetime import datetime
 
+import pytest
+
 from starmart.quality import counters, coverage, validation
 from starmart.quality.names import recover_district_codes
 from starmart.quality.profile import profile_measures
 from starmart.quality.repeats import DEDUPLICATED_TABLE, deduplicate
+from starmart.schema import CASES
+from starmart.series import daily_totals
 from starmart.sources.inputs import read_register, read_reports
 from tests.support import bag, report, reports, revision, revisions, series
 
@@ -41,23 +45,32 @@ def test_the_profile_stays_exact_for_counts_near_the_64_bit_limit(spark):
     assert (profile.maximum, profile.median, profile.mean) == (2**63 - 1, 2.0**63, 0.75 * 2**63)
 
 
-def test_absorbing_negatives_equals_walking_backwards_through_the_days(spark, store):
+def absorbed_in_order(cases: list[int], deficit: int = 0) -> tuple[list[int], int]:
+    adjusted = []
+    for count in cases:
+        adjusted.append(max(count - deficit, 0))
+        deficit = max(deficit - count, 0)
+    return adjusted, deficit
+
+
+@pytest.mark.parametrize("keep_total", [False, True])
+def test_absorbing_negatives_equals_walking_through_the_days(spark, keep_total):
     chance = random.Random(5)
     districts = {
         str(n): [chance.choice([None, *range(-6, 9)]) for _ in range(12)] for n in range(40)
     }
     expected = []
     for district, cases in districts.items():
-        deficit = 0
-        for day, count in reversed(list(enumerate(cases, start=1))):
-            left = (count or 0) - deficit
-            deficit = max(-left, 0)
-            expected.append((district, day, max(left, 0)))
+        counts = [count or 0 for count in cases]
+        backwards, left_over = absorbed_in_order(counts[::-1])
+        adjusted, _ = absorbed_in_order(backwards[::-1], left_over if keep_total else 0)
+        assert not keep_total or sum(adjusted) == max(sum(counts), 0)
+        expected += [(district, day, count) for day, count in enumerate(adjusted, start=1)]
 
     rows = [row for name, cases in districts.items() for row in series(name, "2021-03-01", cases)]
-    counters.store_adjusted_cases(reports(spark, *rows), store)
-    stored = store.read(counters.ADJUSTED_TABLE).collect()
-    assert bag((r.district_id, r.report_date.day, r.adjusted) for r in stored) == bag(expected)
+    days = daily_totals(reports(spark, *rows), cases=CASES).fillna(0)
+    found = counters.absorb_negatives(days, keep_total).collect()
+    assert bag((r.district_id, r.report_date.day, r.adjusted) for r in found) == bag(expected)
 
 
 def test_a_counter_restarts_only_below_half_of_its_previous_value(spark):

@@ -82,9 +82,9 @@ def test_a_split_database_read_gives_every_row_once(spark, database, name, monke
     rows = [(number,) for number in [None, *range(-3, 50)]]
     database.replace(name, table(spark, "id bigint", rows))
     monkeypatch.setattr(database, "connections", 4)
-    scanned = database.read(name, split_by="id")
-    assert scanned.rdd.getNumPartitions() == 4
-    assert bag(scanned) == bag(rows)
+    for scanned in (database.read(name, split_by="id"), database.read(name)):
+        assert scanned.rdd.getNumPartitions() == 4
+        assert bag(scanned) == bag(rows)
 
 
 def test_a_database_that_cannot_be_opened_is_not_taken_for_an_empty_one(spark, database, tmp_path):
