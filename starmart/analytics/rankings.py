@@ -24,18 +24,23 @@ def leading_districts(reports: DataFrame, places: int = 5) -> DataFrame:
     month = F.trunc("report_date", "month").alias("month")
     keys = [F.col("kode_prov").alias("province_id"), month, "district_id"]
     months = sum_measures(dated(reports).where(F.isnotnull("kode_prov")), keys, MEASURES)
-    totals = unpivot_by_catalog(months, ["province_id", "month", "district_id"])
-    competing = totals.where(F.col("total") > 0)
+    # A subtotal row carries the province's whole through the ranking, so no join is needed.
+    district = ["province_id", "month", "district_id"]
+    positive = [F.expr(f"sum({name}) FILTER (WHERE {name} > 0) AS {name}") for name in MEASURES]
+    with_wholes = months.groupingSets([district, district[:2]], *district).agg(*positive)
+    competing = unpivot_by_catalog(with_wholes, district).where(F.isnotnull("total"))
 
     contest = ["province_id", "month", "case_id"]
-    best_first = Window.partitionBy(*contest).orderBy(F.desc("total"), "district_id")
-    ranked = competing.withColumn("place", F.row_number().over(best_first))
-    wholes = competing.groupBy(*contest).agg(F.sum("total").alias("whole"))
+    whole_first = Window.partitionBy(*contest).orderBy(
+        F.desc("total"), F.asc_nulls_first("district_id")
+    )
     return (
-        ranked.where(F.col("place") <= places)
-        .join(wholes, contest)
-        .withColumn("month", period_label("month", "month"))
-        .select(*contest, "place", "district_id", "total", ratio("total", "whole").alias("share"))
+        competing.withColumn("row", F.row_number().over(whole_first))
+        .where(F.col("row") <= places + 1)
+        .withColumn("share", ratio("total", F.first("total").over(whole_first)))
+        .where(F.isnotnull("district_id"))
+        .withColumns({"month": period_label("month", "month"), "place": F.col("row") - 1})
+        .select(*contest, "place", "district_id", "total", "share")
     )
 
 

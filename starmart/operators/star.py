@@ -17,6 +17,7 @@ from starmart.operators.reshape import (
     sum_measures,
     unpivot_by_catalog,
 )
+from starmart.workspace import checkpoint
 
 # The keys of the wide totals that a fact is made from. A measure may be called anything else.
 _AREA, _PERIOD = "_area", "_period"
@@ -82,7 +83,8 @@ def _numbered_cases(totals: DataFrame, catalog: Sequence[Measure]) -> DataFrame:
     from the place of its case and the place of its group.
     """
     catalog = sorted(catalog)
-    areas_as_text = totals.withColumn(_AREA, F.col(_AREA).cast("string"))
+    # Sorting samples its input first. Unpinned, that would read the whole shuffle a second time.
+    areas_as_text = checkpoint(totals.withColumn(_AREA, F.col(_AREA).cast("string")))
     numbered, groups = number_rows(areas_as_text, [_AREA, _PERIOD], "_place")
     fact = unpivot_by_catalog(
         numbered,
