@@ -52,6 +52,9 @@ ODD_DATES = [
     "2020-01-05",
     "1970-01-01",
     "2201-12-14",
+    "0001-01-01",
+    "1582-10-10",
+    "9999-12-31",
     "0000-00-00",
     "n/a",
     "",

@@ -110,9 +110,9 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int:
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str | Path) -> int:
     """Check names, types and values, up to the last digits of fractions. Returns the row count."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    expected = run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected)):

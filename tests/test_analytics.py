@@ -140,7 +140,7 @@ def test_count_quantiles_are_reported_values_near_their_true_rank(spark, data_di
 def test_delay_quantiles_are_real_delays_near_their_true_rank(spark, data_dir):
     exact = sql_rows(
         f"""SELECT kode_prov, month, list_sort(list(
-                   floor((epoch_us(received_at) - epoch_us(day)) / 60000000)::BIGINT))
+                   (epoch_us(date_trunc('minute', received_at)) - epoch_us(day)) // 60000000))
             FROM {DATED} WHERE day IS NOT NULL AND kode_prov IS NOT NULL AND received_at IS NOT NULL
             GROUP BY ALL""",
         data_dir,

@@ -17,6 +17,10 @@ def test_settings_are_restored_even_after_an_error(spark):
     assert spark.conf.getAll == before
 
 
+def test_a_second_session_has_the_tests_unusual_time_zone(spark):
+    assert spark.newSession().conf.get("spark.sql.session.timeZone") == "America/Los_Angeles"
+
+
 def test_concurrent_steps_all_finish_and_keep_the_callers_job_group(spark):
     context, groups = spark.sparkContext, []
     context.setLocalProperty("spark.jobGroup.id", "nightly")
