@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from starmart.errors import SchemaError
+from starmart.errors import LoadError, SchemaError
 from starmart.operators.joins import join_nulls_equal
 from starmart.session import settings
 from starmart.sources import files
@@ -97,7 +97,7 @@ class FolderStore(Store):
         """
         rows = rows.withColumn(by, F.lit(value))
         if not self._holds_partitions(table, by):
-            self.replace(table, rows.limit(0), by)
+            self._create(table, rows.limit(0), by)
         fitted = fit_definition(rows, self.schema(table)).drop(by)
         _writer(fitted, None).save(self._partition_path(table, by, str(value)))
 
@@ -120,7 +120,7 @@ class FolderStore(Store):
         """
         if not self._holds_partitions(table, partition_by):
             first_rows = _additions(changes, delete_flag).hint("rebalance", partition_by)
-            self.replace(table, first_rows, partition_by)
+            self._create(table, first_rows, partition_by)
             return
         self.recover(table)
         with spilled(changes) as pinned:
@@ -173,6 +173,14 @@ class FolderStore(Store):
         may_be_empty = [value for value, gains_rows in touched.items() if not gains_rows]
         self.save_note(table, "merge", {"pending": True, "may_be_empty": may_be_empty})
 
+    def _create(self, table: str, rows: DataFrame, partition_by: str) -> None:
+        """Start an absent table. Only an earlier attempt at this very step may be overwritten."""
+        if files.exists(self.spark, self.path(table)) and not self.note(table, "creation"):
+            raise LoadError(f"the table {table} is not marked as complete; load it again in full")
+        self.save_note(table, "creation", {"pending": True})
+        self.replace(table, rows, partition_by)
+        self.save_note(table, "creation", {})
+
     def _define(self, table: str, rows: DataFrame, partition_by: str | None) -> None:
         if self.note(table, "merge"):
             self.save_note(table, "merge", {})

@@ -1,5 +1,6 @@
 import uuid
 from datetime import date
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -169,6 +170,28 @@ def test_a_merge_that_stops_while_replacing_a_partition_loses_nothing(spark, sto
     assert bag(restarted.read("t")) == bag([("a", 9, "01"), ("b", 2, "01"), ("c", 3, "02")])
 
 
+def test_changes_never_take_the_place_of_a_table_that_is_not_marked_as_complete(spark, store):
+    stored, change = (table(spark, KEYED, [row]) for row in [("a", 1, "01"), ("b", 2, "02")])
+    unmarked = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.partitionBy("month").parquet(store.path("t"))
+    before = data_files(store.path("t"))
+    with pytest.raises(LoadError):
+        store.merge("t", change, ["k"], "month")
+    with pytest.raises(LoadError):
+        store.replace_partition("t", change, "month", 2)
+    assert data_files(store.path("t")) == before
+
+
+def test_a_merge_that_stopped_while_creating_its_table_can_be_repeated(spark, store):
+    rows = table(spark, KEYED, [("a", 1, "01")])
+    failing = rows.repartition(1).where(F.assert_true(F.rand() > 2).isNull())
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        store.merge("t", failing, ["k"], "month")
+    Path(store.path("t")).mkdir(exist_ok=True)
+    store.merge("t", rows, ["k"], "month")
+    assert bag(store.read("t")) == bag(rows)
+
+
 def test_merge_refuses_a_table_with_another_layout(spark, store):
     rows = table(spark, KEYED, [("a", 1, "01")])
     store.replace("t", rows)
