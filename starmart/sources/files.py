@@ -30,6 +30,12 @@ def is_plain(spark: SparkSession, path: str) -> bool:
     return system.getUri().getScheme() == "file"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same place to a process without Hadoop's defaults."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def count(spark: SparkSession, folder: str) -> int:
     """The number of files below a folder."""
     system, location = _locate(spark, folder)
