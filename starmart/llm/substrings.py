@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from starmart.functions.columns import named
 from starmart.llm.arrays import begins_run, bounds_of, run_bounds
-from starmart.llm.words import as_bytes, corpus_bytes, split_words
+from starmart.llm.words import as_bytes, corpus_bytes, split_words, text_slices
 from starmart.session import task_count
 
 _ANCHORS = "bucket int, tag array<int>, n_blocks int, chunk int"
@@ -101,17 +101,17 @@ class _Chunk:
         self.number = rows["chunk"][0].as_py()
         order = [("doc_id", "ascending"), ("text", "ascending")]
         self.rows = rows.drop_columns("chunk").sort_by(order)
-        words = split_words(self.rows["text"].combine_chunks())
-        self.bounds, self.sizes = words.bounds, np.diff(words.bounds)
-        self._hashes = words.hashed(xxhash.xxh3_64_intdigest)
+        self._hashes, self.sizes = _hash_words(self.rows["text"].combine_chunks())
+        self.bounds = bounds_of(self.sizes)
         # Rows without an id sort last, so the ids line up with the rows that have one.
         self._ids = self.rows["doc_id"].drop_null().to_numpy()
         searched = (self.sizes >= min_words) & (np.arange(len(self.sizes)) < len(self._ids))
-        self._ends = np.repeat(np.where(searched, self.bounds[1:], 0), self.sizes)
+        ends = np.where(searched, self.bounds[1:], 0).astype(np.int32)
+        self._words_left = np.repeat(ends, self.sizes) - np.arange(self.bounds[-1], dtype=np.int32)
 
     def fits(self, length: int) -> np.ndarray:
         """For each position, whether ``length`` words of one searched text start there."""
-        return np.arange(len(self._ends)) + length <= self._ends
+        return self._words_left >= length
 
     def rolling_hash(self, length: int, base: np.uint64) -> np.ndarray:
         """For each position, a polynomial hash of the ``length`` words that start there."""
@@ -270,6 +270,16 @@ def _match_earliest(extensions: pa.Table) -> pa.Table:
     )
 
 
+def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every word's hash and each text's number of words. Few words exist as strings at a time."""
+    hashes, sizes = [], []
+    for part in text_slices(texts, max_bytes=1 << 20):
+        words = split_words(texts[part])
+        hashes.append(words.hashed(xxhash.xxh3_64_intdigest))
+        sizes.append(np.diff(words.bounds))
+    return np.concatenate(hashes), np.concatenate(sizes)
+
+
 def _keep_words(text: bytes, is_kept: np.ndarray) -> bytes:
     rest = b"".join(compress(_SPACE_AND_WORD.findall(text.rstrip()), is_kept.tolist()))
     return rest if is_kept[0] else rest.lstrip()

@@ -17,7 +17,6 @@ from starmart.llm.arrays import bounded_slices, bounds_of
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-_SLICE_BYTES = 8 << 20
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -47,9 +46,12 @@ def text_udf(function: Callable[[pa.Array], pa.Array], return_type: str) -> Call
     return F.arrow_udf(apply, return_type)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
+def text_slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[slice]:
     """Cut a batch between texts, so that what is derived from each slice stays small."""
-    return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), _SLICE_BYTES)
+    for part in bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes):
+        yield part
+        # Arrow would otherwise hold on to its peak for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def as_bytes(texts: pa.Array) -> Sequence[bytes]:
