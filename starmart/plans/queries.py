@@ -162,7 +162,8 @@ def database_staging_scan(
 ) -> DataFrame:
     """Stage the reports in a database, and total them once in Spark and once in the database.
 
-    ``connection`` holds Spark's JDBC options. Without it, an embedded database is used.
+    ``connection`` holds Spark's JDBC options. Without it, they come from the settings
+    ``spark.starmart.jdbc.*``, and without those an embedded database is used.
     """
     database = _database(spark, connection)
     publish.stage_in_database(read_reports(spark, data_dir), database)
@@ -182,7 +183,8 @@ def database_mart_publish(
 ) -> DataFrame:
     """Publish the mart to a database, publish it again over that, and read the district facts.
 
-    ``connection`` holds Spark's JDBC options. Without it, an embedded database is used.
+    ``connection`` holds Spark's JDBC options. Without it, they come from the settings
+    ``spark.starmart.jdbc.*``, and without those an embedded database is used.
     """
     mart, database = FolderStore.scratch(spark, "mart"), _database(spark, connection)
     build_mart(read_reports(spark, data_dir), status_catalog(spark), mart)
@@ -206,4 +208,4 @@ def _loaded_fact(spark: SparkSession, data_dir: str, fact: model.Fact) -> DataFr
 
 
 def _database(spark: SparkSession, connection: Mapping[str, str] | None) -> DatabaseStore:
-    return DatabaseStore(spark, connection) if connection else DatabaseStore.embedded(spark)
+    return DatabaseStore(spark, connection) if connection else DatabaseStore.configured(spark)

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping
+from contextlib import closing
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -12,7 +13,7 @@ from starmart.errors import LoadError
 from starmart.functions.columns import named
 from starmart.sources import files
 from starmart.sources.store import Store, require_defined
-from starmart.workspace import scratch_folder
+from starmart.workspace import scratch_folder, spilled
 
 # How a database must be asked for a text column so that it groups without folding case or accents.
 _EXACT_TEXT = {
@@ -26,8 +27,11 @@ _BULK_OPTIONS = {
     "postgresql": {"reWriteBatchedInserts": "true"},
 }
 
-# The class of SQL states for a statement that names something unknown, such as a missing table.
-_UNKNOWN_NAME_STATES = "42"
+# The SQL states for a missing table or schema: Derby's two, then MySQL, PostgreSQL, SQL Server, Db2.
+_MISSING_TABLE_STATES = ("42X05", "42Y07", "42S02", "42P01", "S0002", "42704")
+
+# Session settings below this name are JDBC options, apart from the number of ``connections``.
+SETTINGS_PREFIX = "spark.starmart.jdbc."
 
 
 class DatabaseStore(Store):
@@ -43,6 +47,17 @@ class DatabaseStore(Store):
         self._product = options["url"].split(":")[1]
         self._options = {"fetchsize": "10000", **_BULK_OPTIONS.get(self._product, {}), **options}
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> "DatabaseStore":
+        """The database that the ``spark.starmart.jdbc.*`` settings name, else an embedded one."""
+        options = {
+            key.removeprefix(SETTINGS_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTINGS_PREFIX)
+        }
+        connections = int(options.pop("connections", 8))
+        return cls(spark, options, connections) if options else cls.embedded(spark)
+
     @classmethod
     def embedded(cls, spark: SparkSession) -> "DatabaseStore":
         """A new, empty Derby database for trying jobs out on one machine.
@@ -61,8 +76,8 @@ class DatabaseStore(Store):
         try:
             self._schema(table)
         except Py4JJavaError as error:
-            # A database that cannot be reached must not pass for an empty one.
-            if not self._sql_state(error.java_exception).startswith(_UNKNOWN_NAME_STATES):
+            # A database that cannot be reached, or denies access, must not pass for an empty one.
+            if self._sql_state(error.java_exception) not in _MISSING_TABLE_STATES:
                 raise
             return False
         return True
@@ -94,20 +109,42 @@ class DatabaseStore(Store):
         return self._reader().option("query", sql).load()
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        self._write(table, rows, "overwrite", truncate=False)
-        self._check_count(table, rows.count())
+        self._load(table, rows, "overwrite")
 
     def reload(self, table: str, rows: DataFrame) -> None:
         if self.exists(table):
             # Spark would notice an unknown column only after it has emptied the table.
             require_defined(rows, self._schema(table))
-        self._write(table, rows, "overwrite", truncate=True)
-        self._check_count(table, rows.count())
+        self._load(table, rows, "overwrite", truncate=True)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        before = self._count(table) if self.exists(table) else 0
-        self._write(table, rows, "append", truncate=False)
-        self._check_count(table, before + rows.count())
+        self._load(table, rows, "append", kept=self._count(table) if self.exists(table) else 0)
+
+    def recreate(
+        self, table: str, rows: DataFrame, schema: StructType, primary_key: str | None = None
+    ) -> None:
+        super().recreate(table, rows, schema)
+        if primary_key:
+            # The key is built once after the load, which is far quicker than row by row.
+            alter, key = f"ALTER TABLE {self.quoted(table)}", self.quoted(primary_key)
+            if self._product == "derby":
+                # MySQL and PostgreSQL take this step by themselves.
+                self.execute(f"{alter} ALTER COLUMN {key} NOT NULL")
+            self.execute(f"{alter} ADD PRIMARY KEY ({key})")
+
+    def add_index(self, table: str, column: str) -> None:
+        """Index a column, so that parallel reads of its ranges do not each scan the whole table."""
+        index = self.quoted(f"{table}_{column}")
+        self.execute(f"CREATE INDEX {index} ON {self.quoted(table)} ({self.quoted(column)})")
+
+    def execute(self, statement: str) -> None:
+        """Run a statement that returns no rows, over a connection opened as Spark opens its own."""
+        sql = self.spark._jvm.org.apache.spark.sql
+        settings = self.spark._jvm.PythonUtils.toScalaMap({**self._options, "dbtable": "unused"})
+        options = sql.execution.datasources.jdbc.JDBCOptions(settings)
+        connect = sql.jdbc.JdbcDialects.get(options.url()).createConnectionFactory(options)
+        with closing(connect.apply(-1)) as connection:
+            connection.createStatement().executeUpdate(statement)
 
     def quoted(self, name: str) -> str:
         """A table or column name as this database's SQL must spell it."""
@@ -142,7 +179,13 @@ class DatabaseStore(Store):
     def _count(self, table: str) -> int:
         return self.query(f"SELECT COUNT(*) AS n FROM {self.quoted(table)}").first()[0]
 
-    def _check_count(self, table: str, expected: int) -> None:
+    def _load(
+        self, table: str, rows: DataFrame, mode: str, truncate: bool = False, kept: int = 0
+    ) -> None:
+        """Pinning the rows computes them once, and lets bad ones fail before the table is touched."""
+        with spilled(rows) as pinned:
+            self._write(table, pinned, mode, truncate)
+            expected = kept + pinned.count()
         # A task whose executor is lost just after its commit runs again and doubles its rows.
         if (stored := self._count(table)) != expected:
             raise LoadError(f"the table {table} holds {stored} rows instead of {expected}")

@@ -36,17 +36,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def count(spark: SparkSession, folder: str) -> int:
-    """The number of files below a folder."""
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names of the entries directly inside a folder that match a glob pattern."""
     system, location = _locate(spark, folder)
-    return system.getContentSummary(location).getFileCount()
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location, matching))
 
 
-def mean_size(spark: SparkSession, folder: str) -> float:
-    """The mean size in bytes of the files below a folder."""
-    system, location = _locate(spark, folder)
-    summary = system.getContentSummary(location)
-    return summary.getLength() / max(summary.getFileCount(), 1)
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:

@@ -1,5 +1,6 @@
 """Parquet tables in a shared folder, with merges that rewrite only the partitions they touch."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -18,17 +19,16 @@ from starmart.workspace import scratch_folder, spilled
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Merged rows whose files average less than this are regrouped, so that small files do not multiply.
-_SMALL_FILE_BYTES = 2 << 20
-# Files of at most this many rows let the tasks that copy a merge in share the work evenly.
-_ROWS_PER_MERGE_FILE = 500_000
+# Where Spark keeps new partitions inside a table until it has written all of them.
+_UNCOMMITTED = ".spark-staging-*"
 
 
 class FolderStore(Store):
     """One subfolder of ``root`` per table, readable by any Parquet tool.
 
     Beside the tables, ``_notes`` keeps small JSON documents such as each table's definition, and
-    ``_merges`` keeps the rows of merges that are under way.
+    ``_incoming`` keeps a table's new rows until all of them are written. Old rows leave a table
+    only when Spark overwrites them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -47,8 +47,21 @@ class FolderStore(Store):
     def exists(self, table: str) -> bool:
         return files.exists(self.spark, files.child(self.path(table), "_SUCCESS"))
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(self.schema(table)).parquet(self.path(table))
+    def read(self, table: str, partitions: Sequence[str | None] | None = None) -> DataFrame:
+        """The whole table, or only some partitions, in which case no others are even listed.
+
+        A table whose last load stopped halfway is refused, never served in part.
+        """
+        is_unfinished = self.note(table, "definition") and not self._is_complete(table)
+        if is_unfinished or self.note(table, "pending"):
+            raise LoadError(f"the last load of the table {table} did not finish; run it again")
+        reader = self.spark.read.schema(self.schema(table))
+        if partitions is None:
+            return reader.parquet(self.path(table))
+        column, present = self._partition_column(table), self._partition_names(table)
+        wanted = {_partition_name(column, value) for value in partitions}.intersection(present)
+        folders = (files.child(self.path(table), name) for name in sorted(wanted))
+        return reader.option("basePath", self.path(table)).parquet(*folders)
 
     def schema(self, table: str) -> StructType:
         """The table's noted schema or, for a table that another tool wrote, that of its files."""
@@ -59,10 +72,18 @@ class FolderStore(Store):
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Replace the table, optionally with one subfolder per value of ``partition_by``.
 
-        Rows are written by the task that holds them, so one huge partition slows nothing down.
+        Rows are written once, by the task that holds them, so one huge partition slows nothing
+        down. An existing table keeps its old rows until all of the new ones have been written.
         """
-        self._define(table, rows, partition_by)
-        _writer(rows, partition_by).save(self.path(table))
+        self._finish_replacing(table)
+        definition = _definition(rows, partition_by)
+        if not self.exists(table):
+            self.save_note(table, "definition", definition)
+            _writer(rows, partition_by).save(self.path(table))
+            return
+        _writer(rows, partition_by).save(self._incoming_path(table))
+        self.save_note(table, "pending", {"definition": definition, "load": uuid.uuid4().hex})
+        self._finish_replacing(table)
 
     def split(self, table: str, rows: DataFrame, by: str) -> None:
         """Replace the table, sending each row to the subfolder for its value of ``by``.
@@ -74,20 +95,31 @@ class FolderStore(Store):
             self.replace(table, rows, by)
 
     def reload(self, table: str, rows: DataFrame) -> None:
+        self._finish_replacing(table)
         if self.note(table, "definition") or self.exists(table):
             rows = fit_definition(rows, self.schema(table))
         self.replace(table, rows, self._partition_column(table))
 
-    def append(self, table: str, rows: DataFrame) -> None:
+    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Add rows. ``partition_by`` gives the layout only if the table is new."""
+        self.recover(table)
         if not files.exists(self.spark, self.path(table)):
-            self._define(table, rows, None)
+            self.save_note(table, "definition", _definition(rows, partition_by))
         else:
             rows = fit_definition(rows, self.schema(table))
         _writer(rows, self._partition_column(table)).mode("append").save(self.path(table))
 
+    def append_batch(self, table: str, rows: DataFrame, partition_by: str, batch_id: int) -> None:
+        """Add rows under a ``batch_id`` inside each partition. The same batch again replaces them."""
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if not self._holds_partitions(table, partition_by):
+            self._create(table, rows.limit(0), partition_by)
+        writer = _writer(fit_definition(rows, self.schema(table)), partition_by, mode="dynamic")
+        writer.partitionBy(partition_by, "batch_id").save(self.path(table))
+
     def stream_into(self, table: str, stream: DataFrame) -> DataStreamWriter:
         """An output that appends a stream's rows to the table, each batch exactly once."""
-        self._define(table, stream, None)
+        self.save_note(table, "definition", _definition(stream, None))
         return stream.writeStream.format("parquet").option("path", self.path(table))
 
     def replace_partition(self, table: str, rows: DataFrame, by: str, value: date | int) -> None:
@@ -114,38 +146,34 @@ class FolderStore(Store):
         Null keys match each other. A change whose boolean ``delete_flag`` column is true removes
         its key and adds nothing. A key must always fall in the same partition.
 
-        The merged partitions are written aside in full and noted before the table is touched. If
-        the job stops while they are being copied in, :meth:`recover` finishes the copy, so no row
-        is lost. Merging the same changes again gives the same table.
+        Each row of the touched partitions is written once, and Spark swaps the partitions in when
+        all are written. After a stop, merge the same changes again: that loses no row and gives
+        the same table.
         """
+        self.recover(table)
         if not self._holds_partitions(table, partition_by):
             first_rows = _additions(changes, delete_flag).hint("rebalance", partition_by)
             self._create(table, first_rows, partition_by)
             return
-        self.recover(table)
         with spilled(changes) as pinned:
-            self._prepare_merge(table, pinned, keys, partition_by, delete_flag)
-        if self.note(table, "merge"):
-            self.recover(table)
-            # The rows that were written aside above have served their purpose.
-            _writer(changes.limit(0), None).save(self._merge_path(table))
+            self._merge_pinned(table, pinned, keys, partition_by, delete_flag)
 
     def recover(self, table: str) -> None:
-        """Finish a pending merge. Call this before deriving a table's changes from the table."""
-        merge = self.note(table, "merge")
-        if not merge.get("pending"):
+        """Make a table whole again after a stop. Call this before deriving changes from it."""
+        self._finish_replacing(table)
+        if not (merge := self.note(table, "pending")):
             return
-        column = self._partition_column(table)
-        merged = self.spark.read.schema(self.schema(table)).parquet(self._merge_path(table))
-        is_scattered = files.mean_size(self.spark, self._merge_path(table)) < _SMALL_FILE_BYTES
-        writer = _writer(merged.hint("rebalance", column) if is_scattered else merged, column)
-        writer.option("partitionOverwriteMode", "dynamic").save(self.path(table))
-        if merge["may_be_empty"]:
-            # Spark replaces only partitions that receive rows, so emptied ones get an empty file.
-            for value in set(merge["may_be_empty"]) - set(partition_values(merged, column)):
-                nothing = merged.drop(column).limit(0)
-                _writer(nothing, None).save(self._partition_path(table, column, value))
-        self.save_note(table, "merge", {})
+        column, path = self._partition_column(table), self.path(table)
+        for name in set(files.names_in(self.spark, path, _UNCOMMITTED)) - set(merge["leftovers"]):
+            waiting = f"{path}/{name}"
+            folders = [f"{waiting}/{part}" for part in files.names_in(self.spark, waiting, "*=*")]
+            # Spark starts to swap only after this mark, so without it the table is untouched.
+            if folders and files.exists(self.spark, f"{waiting}/_SUCCESS"):
+                reader = self.spark.read.schema(self.schema(table)).option("basePath", waiting)
+                _writer(reader.parquet(*folders), column, mode="dynamic").save(path)
+        if lost := sorted(set(merge["partitions"]) - set(self._partition_names(table))):
+            raise LoadError(f"the table {table} has lost {', '.join(lost)}; load it again in full")
+        self.save_note(table, "pending", {})
 
     def note(self, table: str, topic: str) -> dict:
         """What was last saved about a table under a topic; empty if nothing was."""
@@ -155,23 +183,50 @@ class FolderStore(Store):
         """Durably keep a small JSON document about a table."""
         files.write_note(self.spark, self._note_path(table, topic), note)
 
-    def _prepare_merge(
+    def _finish_replacing(self, table: str) -> None:
+        """If a table's new rows are all written, empty it and move their files in."""
+        pending = self.note(table, "pending")
+        if not (definition := pending.get("definition")):
+            return
+        incoming, emptied = self._incoming_path(table), {"load": pending["load"]}
+        if self.note(table, "emptied") != emptied:
+            no_rows = self.spark.read.schema(StructType.fromJson(definition["schema"])).parquet()
+            _writer(no_rows, definition["partition_by"]).save(self.path(table))
+            self.save_note(table, "emptied", emptied)
+        for name in set(files.names_in(self.spark, incoming)) - {"_SUCCESS"}:
+            files.move(self.spark, f"{incoming}/{name}", f"{self.path(table)}/{name}")
+        self.save_note(table, "definition", definition)
+        self.save_note(table, "pending", {})
+
+    def _merge_pinned(
         self, table: str, changes: DataFrame, keys: Sequence[str], column: str, flag: str | None
     ) -> None:
         partitions = changes.groupBy(F.col(column).cast("string")).agg(F.max(_is_addition(flag)))
+        present = self._partition_names(table)
         touched = {
             value: gains_rows
             for value, gains_rows in partitions.collect()
-            if gains_rows or files.exists(self.spark, self._partition_path(table, column, value))
+            if gains_rows or _partition_name(column, value) in present
         }
         if not touched:
             return
-        stored = self.read(table).where(in_partitions(column, list(touched)))
+        stored = self.read(table, list(touched))
         kept = join_nulls_equal(stored, changes.select(*keys).distinct(), keys, "anti")
-        merged = kept.unionByName(fit_definition(_additions(changes, flag), stored.schema))
-        _writer(merged, None).save(self._merge_path(table), maxRecordsPerFile=_ROWS_PER_MERGE_FILE)
-        may_be_empty = [value for value, gains_rows in touched.items() if not gains_rows]
-        self.save_note(table, "merge", {"pending": True, "may_be_empty": may_be_empty})
+        added = fit_definition(_additions(changes, flag), stored.schema).hint("rebalance", column)
+        if emptied := {value for value, gains_rows in touched.items() if not gains_rows}:
+            emptied -= set(partition_values(kept.where(in_partitions(column, [*emptied])), column))
+
+        leftovers = files.names_in(self.spark, self.path(table), _UNCOMMITTED)
+        staying = sorted(set(present) - {_partition_name(column, value) for value in emptied})
+        self.save_note(table, "pending", {"partitions": staying, "leftovers": leftovers})
+        try:
+            _writer(kept.unionByName(added), column, mode="dynamic").save(self.path(table))
+            # Spark replaces only partitions that receive rows, so emptied ones get an empty file.
+            for value in emptied:
+                nothing = added.drop(column).limit(0)
+                _writer(nothing, None).save(self._partition_path(table, column, value))
+        finally:
+            self.recover(table)
 
     def _create(self, table: str, rows: DataFrame, partition_by: str) -> None:
         """Start an absent table. Only an earlier attempt at this very step may be overwritten."""
@@ -181,11 +236,12 @@ class FolderStore(Store):
         self.replace(table, rows, partition_by)
         self.save_note(table, "creation", {})
 
-    def _define(self, table: str, rows: DataFrame, partition_by: str | None) -> None:
-        if self.note(table, "merge"):
-            self.save_note(table, "merge", {})
-        schema = rows.schema.toNullable().jsonValue()
-        self.save_note(table, "definition", {"schema": schema, "partition_by": partition_by})
+    def _is_complete(self, table: str) -> bool:
+        streamed = files.child(self.path(table), "_spark_metadata")
+        return self.exists(table) or files.exists(self.spark, streamed)
+
+    def _partition_names(self, table: str) -> list[str]:
+        return files.names_in(self.spark, self.path(table), "*=*")
 
     def _partition_column(self, table: str) -> str | None:
         return self.note(table, "definition").get("partition_by")
@@ -197,13 +253,13 @@ class FolderStore(Store):
         return exists
 
     def _partition_path(self, table: str, column: str, value: str | None) -> str:
-        return files.child(self.path(table), f"{column}={value or _NULL_PARTITION}")
+        return files.child(self.path(table), _partition_name(column, value))
 
     def _note_path(self, table: str, topic: str) -> str:
         return files.child(files.child(self.root, "_notes"), f"{table}.{topic}.json")
 
-    def _merge_path(self, table: str) -> str:
-        return files.child(files.child(self.root, "_merges"), table)
+    def _incoming_path(self, table: str) -> str:
+        return files.child(files.child(self.root, "_incoming"), table)
 
 
 def hash_bucket(key: str, buckets: int) -> Column:
@@ -230,11 +286,20 @@ def _additions(changes: DataFrame, delete_flag: str | None) -> DataFrame:
     return changes.where(_is_addition(delete_flag)).drop(delete_flag) if delete_flag else changes
 
 
-def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
+def _partition_name(column: str, value: str | None) -> str:
+    return f"{column}={value or _NULL_PARTITION}"
+
+
+def _definition(rows: DataFrame, partition_by: str | None) -> dict:
+    return {"schema": rows.schema.toNullable().jsonValue(), "partition_by": partition_by}
+
+
+def _writer(rows: DataFrame, partition_by: str | None, mode: str = "static") -> DataFrameWriter:
+    """Overwrites a whole folder or, in the mode ``dynamic``, the partitions that receive rows."""
     writer = (
         rows.write.format("parquet")
         .mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", mode)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     )
     return writer.partitionBy(partition_by) if partition_by else writer

@@ -17,27 +17,30 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the reports' standard columns, replacing any table of that name, rows and schema."""
+    """Stage the revision log, then replace it, rows and schema, by the reports' standard columns."""
     store = FolderStore.scratch(spark, "staging")
+    store.replace("staging", read_revisions(spark, data_dir))
     store.replace("staging", table_scan(spark, data_dir))
     return store.read("staging")
 
 
 def sink_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a dimension of sites and their districts, keeping any definition that it has."""
+    """Load a dimension of the sites that revised, then refill it with all sites that reported."""
     mart = FolderStore.scratch(spark, "mart")
     mapping = {"site_code": "site_code", "kode_kab": "district_id"}
-    mart.reload("dim_site", build_dimension(read_reports(spark, data_dir), mapping))
+    for read in (read_revisions, read_reports):
+        mart.reload("dim_site", build_dimension(read(spark, data_dir), mapping))
     return mart.read("dim_site")
 
 
 def sink_recreate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recreate a table of district populations whose declared types match those of the facts."""
-    mart = FolderStore.scratch(spark, "mart")
+    """Recreate a copy of the register with declared types that match those of the facts."""
+    mart, table = FolderStore.scratch(spark, "mart"), "district_population"
     mapping = {"kode_kab": "district_id", "kode_prov": "province_id", "population": "population"}
     declared = StructType.fromDDL("province_id string, district_id string, population double")
-    mart.recreate("district_population", project(read_register(spark, data_dir), mapping), declared)
-    return mart.read("district_population")
+    mart.replace(table, read_register(spark, data_dir))
+    mart.recreate(table, project(mart.read(table), mapping), declared)
+    return mart.read(table)
 
 
 def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,8 +44,13 @@ class Store(ABC):
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, matching columns as :meth:`reload` does, or create the table if absent."""
 
-    def recreate(self, table: str, rows: DataFrame, schema: StructType) -> None:
-        """Replace the table by one with the declared schema, whatever it looked like before."""
+    def recreate(
+        self, table: str, rows: DataFrame, schema: StructType, primary_key: str | None = None
+    ) -> None:
+        """Replace the table by one with the declared schema, whatever it looked like before.
+
+        Only a database can enforce a ``primary_key``; files have no constraints.
+        """
         self.replace(table, conform(rows, schema))
 
 

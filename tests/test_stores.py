@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.errors import LoadError, SchemaError
+from starmart.session import settings
+from starmart.sources import files, folder
 from starmart.sources.csv_files import read_csv, write_csv
 from starmart.sources.database import DatabaseStore
 from starmart.sources.folder import FolderStore
@@ -151,23 +153,104 @@ def test_deleting_from_a_partition_that_never_existed_writes_nothing(spark, stor
     assert data_files(store.path("t")) == before
 
 
-def test_a_merge_that_stops_while_replacing_a_partition_loses_nothing(spark, store, monkeypatch):
+@pytest.mark.parametrize("all_written", [False, True])
+def test_a_merge_that_stops_before_or_while_swapping_partitions_loses_nothing(
+    spark, store, tmp_path, all_written
+):
     store.replace("t", table(spark, KEYED, [("a", 1, "01"), ("b", 2, "01")]), partition_by="month")
+    # What a crash leaves behind: the merged rows beside the table, and perhaps no old partition.
+    merged = table(spark, KEYED, [("a", 9, "01"), ("b", 2, "01")]).write.partitionBy("month")
+    merged = merged.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", all_written)
+    merged.parquet(f"{store.path('t')}/.spark-staging-1")
+    store.save_note("t", "pending", {"partitions": ["month=01"], "leftovers": []})
+    if all_written:
+        Path(store.path("t"), "month=01").rename(tmp_path / "swapped out")
+    with pytest.raises(LoadError, match="did not finish"):
+        store.read("t")
+
+    for change in [("c", 3, "02"), ("b", 4, "01")]:
+        store.merge("t", table(spark, KEYED, [change]), ["k"], "month")
+    first = ("a", 9 if all_written else 1, "01")
+    assert bag(store.read("t")) == bag([first, ("b", 4, "01"), ("c", 3, "02")])
+
+
+def test_a_merge_writes_each_touched_row_once(spark, store, monkeypatch):
+    stored = [("a", 1, "01"), ("b", 2, "01"), ("c", 3, "02")]
+    store.replace("t", table(spark, KEYED, stored), partition_by="month")
+    written, writer = [], folder._writer
+
+    def counting(rows, *arguments, **options):
+        written.append(rows.count())
+        return writer(rows, *arguments, **options)
+
+    monkeypatch.setattr(folder, "_writer", counting)
+    store.merge("t", table(spark, KEYED, [("a", 9, "01")]), ["k"], "month")
+    assert written == [2]
+
+
+@pytest.mark.parametrize("load", ["replace", "reload"])
+def test_a_load_that_fails_keeps_the_old_rows(spark, store, database, name, load):
+    failing = table(spark, "n string", [("junk",)]).repartition(1).select(F.col("n").cast("bigint"))
+    for target in (store, database):
+        target.replace(name, table(spark, "n bigint", [(1,)]))
+        with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+            getattr(target, load)(name, failing)
+        assert bag(target.read(name)) == bag([(1,)])
+
+
+def test_a_replacement_that_stops_halfway_is_not_served_but_finished(spark, store, monkeypatch):
+    store.replace("t", table(spark, "old string", [("old",)]))
+    move = files.move
+
+    def move_one_and_stop(*arguments):
+        move(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+        stopping.setattr(files, "move", move_one_and_stop)
+        store.replace("t", spark.range(6, numPartitions=3))
+    with pytest.raises(LoadError):
+        store.read("t")
+    store.append("t", spark.range(6, 7))
+    assert bag(store.read("t")) == bag(spark.range(7))
+
 
-    def stop_with_the_partition_emptied(name):
-        if store.note(name, "merge"):
-            nothing = table(spark, "k string, n bigint", [])
-            nothing.write.mode("overwrite").parquet(f"{store.path(name)}/month=01")
-            raise InterruptedError
+def test_a_first_load_that_failed_is_not_served_as_an_empty_table(spark, store):
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        store.replace("t", spark.range(1).where(F.assert_true(F.rand() > 2).isNull()))
+    with pytest.raises(LoadError):
+        store.read("t")
+
+
+@pytest.mark.parametrize("bad_id", [1, None])
+def test_a_primary_key_refuses_a_repeated_or_null_id(spark, database, name, bad_id):
+    rows = table(spark, "id bigint", [(1,), (2,)])
+    database.recreate(name, rows, rows.schema, primary_key="id")
+    with pytest.raises(Py4JJavaError, match="duplicate key|NULL value"):
+        database.append(name, table(spark, "id bigint", [(bad_id,)]))
+    assert bag(database.read(name)) == bag(rows)
+
+
+@pytest.mark.parametrize("product, quote", [("mysql", "`"), ("postgresql", '"')])
+def test_statements_for_a_server_that_the_settings_name(spark, monkeypatch, product, quote):
+    named = {"url": f"jdbc:{product}://db.example/mart", "connections": "24"}
+    with settings(spark, {f"spark.starmart.jdbc.{key}": value for key, value in named.items()}):
+        server, statements = DatabaseStore.configured(spark), []
+    monkeypatch.setattr(server, "replace", lambda *_: None)
+    monkeypatch.setattr(server, "execute", statements.append)
+    server.recreate("fact", spark.range(1), spark.range(1).schema, primary_key="id")
+    server.add_index("staging", "slice")
+    assert server.connections == 24
+    assert [statement.replace(quote, "'") for statement in statements] == [
+        "ALTER TABLE 'fact' ADD PRIMARY KEY ('id')",
+        "CREATE INDEX 'staging_slice' ON 'staging' ('slice')",
+    ]
 
-    monkeypatch.setattr(store, "recover", stop_with_the_partition_emptied)
-    with pytest.raises(InterruptedError):
-        store.merge("t", table(spark, KEYED, [("a", 9, "01")]), ["k"], "month")
-    assert store.read("t").isEmpty()
 
-    restarted = FolderStore(spark, store.root)
-    restarted.merge("t", table(spark, KEYED, [("c", 3, "02")]), ["k"], "month")
-    assert bag(restarted.read("t")) == bag([("a", 9, "01"), ("b", 2, "01"), ("c", 3, "02")])
+def test_a_missing_privilege_is_not_taken_for_a_missing_table(database, monkeypatch):
+    monkeypatch.setattr(database, "_sql_state", lambda _: "42501")
+    with pytest.raises(Py4JJavaError):
+        database.exists("absent")
 
 
 def test_changes_never_take_the_place_of_a_table_that_is_not_marked_as_complete(spark, store):
