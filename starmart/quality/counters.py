@@ -1,15 +1,18 @@
 """Repairing case series with the sites' running counters, and removing negative days."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import period_label
 from starmart.functions.numbers import at_least_zero
 from starmart.schema import CASES
-from starmart.series import daily_totals, dated, in_day_order
+from starmart.series import EPIDEMIC_START, daily_totals, dated, in_day_order, is_plausible_day
 from starmart.sources.store import Store
 
 ADJUSTED_TABLE = "adjusted_cases"
+IMPLAUSIBLE_TABLE = "implausible_reports"
 
 _COUNTER = "confirmation_cumulative"
 
@@ -48,33 +51,51 @@ def counters_against_daily_counts(reports: DataFrame) -> DataFrame:
     return months.withColumn("month", period_label("month", "month"))
 
 
-def cases_of_skipped_days(reports: DataFrame, max_gap: int = 14) -> DataFrame:
-    """Per site and day that it skipped, that day's part of the cases that its counter reveals.
+def cases_of_skipped_days(reports: DataFrame, first_day: date = EPIDEMIC_START) -> DataFrame:
+    """Per site and day without a count, that day's part of the cases that its counter reveals.
 
-    A counter also covers unreported days. Whatever it gained across a gap of at most ``max_gap``
-    days, beyond the cases of the day after the gap, is spread evenly over the gap in whole cases,
-    the odd ones first. A gap across which the counter gained too little gives no rows.
+    A counter also covers unreported days. Whatever it gained from one reading to the next, beyond
+    the cases reported in between, is spread evenly over the other days in between, however many,
+    in whole cases and the odd ones first. A counter that gained too little reveals nothing. Days
+    before ``first_day`` or in the future are left out; :func:`implausible_reports` lists those.
     """
-    gap, missed = F.col("gap"), F.col("missed")
-    since = F.lag("report_date").over(in_day_order("site_code"))
-    gaps = _site_days(reports).withColumns(
+    by_day = in_day_order("site_code")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    since = F.lag("report_date").over(by_day)
+    days = _site_days(reports, is_plausible_day(first_day)).withColumns(
         {
             "since": since,
-            "gap": F.datediff("report_date", since) - 1,
-            "missed": F.col(_COUNTER) - F.col("previous") - F.col(CASES),
+            "blank": F.datediff("report_date", since) - F.isnotnull(CASES).cast("int"),
+            "span": F.count(_COUNTER).over(earlier),
+            "opening": F.last(_COUNTER, ignorenulls=True).over(earlier),
+        }
+    )
+    # A span runs from the day after one reading of the counter to the day of the next.
+    span = Window.partitionBy("site_code", "span")
+    gain = F.max(_COUNTER).over(span) - F.col("opening")
+    spans = days.withColumns(
+        {
+            "missed": gain - F.zeroifnull(F.sum(CASES).over(span)),
+            "blanks": F.sum("blank").over(span),
+            "before": F.sum("blank").over(span.orderBy("report_date")) - F.col("blank"),
         }
     )
     return (
-        gaps.where(gap.between(1, max_gap) & (missed >= 0))
-        .withColumn("offset", F.explode(F.sequence(F.lit(1), gap)))
+        spans.where("blank > 0 AND missed >= 0")
+        .withColumn("offset", F.explode(F.sequence(F.lit(1), "blank")))
         .select(
             "site_code",
             F.date_add("since", "offset").alias("report_date"),
-            F.expr("(missed + gap - offset) DIV gap AS cases"),
+            F.expr("(missed + blanks - before - offset) DIV blanks AS cases"),
         )
     )
 
 
+def implausible_reports(reports: DataFrame, first_day: date = EPIDEMIC_START) -> DataFrame:
+    """The sites' reports about a day before ``first_day`` or in the future."""
+    return dated(reports, "site_code").where(~is_plausible_day(first_day))
+
+
 def absorb_negatives(days: DataFrame, keep_total: bool = True) -> DataFrame:
     """Add ``adjusted``: a district's daily ``cases`` with negative days taken off earlier ones.
 
@@ -103,10 +124,11 @@ def store_adjusted_cases(reports: DataFrame, store: Store) -> None:
     store.replace(ADJUSTED_TABLE, absorb_negatives(days))
 
 
-def _site_days(reports: DataFrame) -> DataFrame:
+def _site_days(reports: DataFrame, is_wanted: Column | bool = True) -> DataFrame:
     """Each site's last report of each day, with the counter of its ``previous`` reported day."""
     return (
         dated(reports, "site_code")
+        .where(F.lit(is_wanted))
         .groupBy("site_code", "report_date")
         .agg(F.max(F.struct("received_at", _COUNTER, CASES)).alias("latest"))
         .select("site_code", "report_date", "latest.*")

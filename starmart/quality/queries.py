@@ -75,7 +75,9 @@ def cumulative_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_day_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the cases of days that a site skipped from the step of its running counter."""
-    return counters.cases_of_skipped_days(read_reports(spark, data_dir))
+    reports, store = read_reports(spark, data_dir), FolderStore.scratch(spark, "counters")
+    store.replace(counters.IMPLAUSIBLE_TABLE, counters.implausible_reports(reports))
+    return counters.cases_of_skipped_days(reports)
 
 
 def negative_count_absorb(spark: SparkSession, data_dir: str) -> DataFrame:

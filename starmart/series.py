@@ -7,6 +7,8 @@ Totalling per area and period comes before any window. However many reports an a
 series then has at most one row per calendar day, so windows over an area stay small.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from starmart.functions.dates import leading_date, week_start
 # A district's week is high from this many cases per 100,000 residents on.
 HIGH_INCIDENCE = 100
 
+# No report can be about an earlier day than this, or about a later one than tomorrow.
+EPIDEMIC_START = date(2019, 12, 1)
+
 _CODE_COLUMNS = {"district_id": "kode_kab", "province_id": "kode_prov", "site_code": "site_code"}
 
 
@@ -26,6 +31,11 @@ def dated(reports: DataFrame, area: str = "district_id") -> DataFrame:
     return placed.withColumn("report_date", day).where(F.isnotnull("report_date"))
 
 
+def is_plausible_day(first_day: date = EPIDEMIC_START) -> Column:
+    """Whether ``report_date`` can be true. A mistyped year such as 1970 or 2201 cannot."""
+    return F.col("report_date").between(F.lit(first_day), F.date_add(F.current_date(), 1))
+
+
 def daily_totals(reports: DataFrame, area: str = "district_id", **columns: str) -> DataFrame:
     """Per area and ``report_date``, the sum of each of the columns, named by its keyword."""
     return dated(reports, area).groupBy(area, "report_date").agg(*_sums(columns))

@@ -83,14 +83,35 @@ def test_a_counter_restarts_only_below_half_of_its_previous_value(spark):
     assert [step.restarted for step in steps] == [False, False, False, True, False]
 
 
-def test_a_counters_gain_is_spread_over_short_gaps_only_and_loses_no_case(spark):
-    counters_by_day = {1: 100, 5: 113, 7: 114, 9: None, 11: 200, 28: 900}
-    rows = [
-        report(f"2021-03-{day:02d}", site_code="S1", confirmation_new=2, confirmation_cumulative=n)
-        for day, n in counters_by_day.items()
-    ]
-    skipped = counters.cases_of_skipped_days(reports(spark, *rows))
-    assert bag(skipped.selectExpr("day(report_date)", "cases")) == bag([(2, 4), (3, 4), (4, 3)])
+def test_a_deficit_on_the_first_day_comes_off_the_following_ones(spark):
+    days = daily_totals(reports(spark, *series("A", "2021-03-01", [-9, 8, 20])), cases=CASES)
+    adjusted = counters.absorb_negatives(days).orderBy("report_date").collect()
+    assert [day.adjusted for day in adjusted] == [0, 0, 19]
+
+
+def test_a_counters_gain_is_spread_over_gaps_of_any_length_and_loses_no_case(spark):
+    readings = {
+        "1970-01-01": 0,
+        "2021-03-01": 100,
+        "2021-03-05": 113,
+        "2021-03-07": 114,
+        "2021-03-09": None,
+        "2021-03-11": 201,
+        "2021-04-11": 503,
+        "2201-01-01": 900,
+    }
+    rows = (
+        report(day, site_code="S1", confirmation_new=2, confirmation_cumulative=reading)
+        for day, reading in readings.items()
+    )
+    staged = reports(spark, *rows)
+    skipped = counters.cases_of_skipped_days(staged)
+    short_gaps = [(2, 4), (3, 4), (4, 3), (8, 42), (10, 41)]
+    assert bag(skipped.selectExpr("datediff(report_date, '2021-02-28')", "cases")) == bag(
+        [*short_gaps, *((day, 10) for day in range(12, 42))]
+    )
+    left_out = counters.implausible_reports(staged)
+    assert bag(left_out, "tanggal") == bag([("1970-01-01",), ("2201-01-01",)])
 
 
 def test_a_sites_record_counts_days_however_many_rows_they_have(spark):
