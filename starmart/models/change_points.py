@@ -6,6 +6,7 @@ differences of running sums, so the cost per day does not depend on their length
 """
 
 from datetime import date
+from statistics import median
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import ratio
 from starmart.models.daily import by_day_number, fill_calendar, mean_log_level, numbered_days
 from starmart.schema import CASES
-from starmart.series import dated
+from starmart.series import dated, is_plausible_day
 
 # A change must also matter: in daily growth of log cases, in a log count, or in a share of days.
 MIN_GROWTH_CHANGE, MIN_LEVEL_CHANGE, MIN_SHARE_CHANGE = 0.03, 0.4, 0.3
@@ -21,8 +22,12 @@ MIN_GROWTH_CHANGE, MIN_LEVEL_CHANGE, MIN_SHARE_CHANGE = 0.03, 0.4, 0.3
 # Keeps a score finite when a series has no noise at all.
 _MIN_VARIANCE = 1e-4
 
+# A longer gap is an outage. It says nothing about how regularly a district reports when it can.
+_LONGEST_HABITUAL_GAP = 7
+
 # What is summed over each side of a day. x is the day's number and y its log cases.
 _TERMS = {
+    "open": "is_open",
     "reported": "is_reported",
     "reports": "reports",
     "squared_reports": "reports * reports",
@@ -54,14 +59,14 @@ def change_points(
     - ``punctuality``: the share of reports that arrive on their own day changed.
     """
     days = 7 * weeks
-    sums = _sums_on_both_sides(_calendar(reports, as_of, max_gap=days // 4), days)
+    sums = _sums_on_both_sides(_calendar(reports, as_of), days)
     sides = _with_line(_with_line(sums, "past"), "future")
     tests = [
         _case_change(days),
         _sites_change(days),
         _silence(days),
-        _share_change("regularity", "reported", F.lit(days), F.lit(days)),
-        _share_change("punctuality", "punctual", F.col("past_timed"), F.col("future_timed")),
+        _share_change("regularity", "reported", "open", min_whole=days / 2),
+        _share_change("punctuality", "punctual", "timed", min_whole=days / 4),
     ]
     candidates = (
         _with_case_scores(sides)
@@ -79,11 +84,24 @@ def change_points(
     return changes.select("district_id", change_date, "kind", "before", "after", "score")
 
 
-def _calendar(reports: DataFrame, as_of: date | None, max_gap: int) -> DataFrame:
-    """Each district's days, with the unreported ones of short gaps, and what was seen on each."""
+def last_busy_day(reports: DataFrame) -> date | None:
+    """The last day on which reports arrived in numbers: several, and a tenth of the usual.
+
+    This tells how far the reports reach, and a stray arrival time cannot move it.
+    """
+    arrivals = reports.select(F.col("received_at").cast("date").alias("report_date"))
+    per_day = arrivals.where(is_plausible_day()).groupBy("report_date").count()
+    counts = dict(per_day.where(F.col("count") > 1).collect())
+    usual = median(counts.values()) if counts else 0
+    return max((day for day, count in counts.items() if count >= usual / 10), default=None)
+
+
+def _calendar(reports: DataFrame, as_of: date | None) -> DataFrame:
+    """Each district's days from its first report to its last, and what was seen on each."""
     is_on_time = F.col("received_at").cast("date") <= F.col("report_date")
     daily = (
         dated(reports)
+        .where(is_plausible_day())
         .groupBy("district_id", "report_date")
         .agg(
             mean_log_level(CASES).alias("level"),
@@ -91,14 +109,17 @@ def _calendar(reports: DataFrame, as_of: date | None, max_gap: int) -> DataFrame
             F.count("*").cast("double").alias("reports"),
         )
     )
-    next_news = F.least(F.lead("report_date").over(by_day_number()), F.lit(as_of).cast("date"))
-    daily = numbered_days(daily).withColumn("silent_days", F.datediff(next_news, "report_date") - 1)
-    return fill_calendar(daily, max_gap).selectExpr(
+    next_report = F.lead("report_date").over(by_day_number())
+    ends = {"gap": next_report, "silent_days": F.least(next_report, F.lit(as_of).cast("date"))}
+    daily = numbered_days(daily).withColumns(
+        {name: F.datediff(end, "report_date") - 1 for name, end in ends.items()}
+    )
+    return fill_calendar(daily).selectExpr(
         "district_id",
-        "stretch",
         "day",
         "is_reported",
-        "silent_days",
+        f"is_reported OR gap <= {_LONGEST_HABITUAL_GAP} AS is_open",
+        "CASE WHEN is_reported THEN silent_days END AS silent_days",
         "CASE WHEN is_reported THEN reports END AS reports",
         "CASE WHEN is_reported THEN on_time END AS on_time",
         "CASE WHEN is_reported THEN level END AS y",
@@ -111,7 +132,7 @@ def _sums_on_both_sides(calendar: DataFrame, days: int) -> DataFrame:
 
     Days with too short a past are left out. With too short a future, its sums are null.
     """
-    in_order = Window.partitionBy("district_id", "stretch").orderBy("day")
+    in_order = by_day_number()
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     running = [
         F.expr(f"sum(ifnull(double({term}), 0))").over(so_far).alias(name)
@@ -200,13 +221,16 @@ def _silence(days: int) -> Column:
     return F.when(F.col("silent_days") >= days, finding)
 
 
-def _share_change(kind: str, part: str, past_whole: Column, future_whole: Column) -> Column:
+def _share_change(kind: str, part: str, whole: str, min_whole: float) -> Column:
+    past_whole, future_whole = F.col(f"past_{whole}"), F.col(f"future_{whole}")
     past_part, future_part = F.col(f"past_{part}"), F.col(f"future_{part}")
     before, after = ratio(past_part, past_whole), ratio(future_part, future_whole)
     pooled = ratio(past_part + future_part, past_whole + future_whole)
     spread = ratio(past_whole + future_whole, past_whole * future_whole)
     score = F.try_divide(F.abs(after - before), F.sqrt(pooled * (1 - pooled) * spread))
-    return F.when(F.abs(after - before) >= MIN_SHARE_CHANGE, _finding(kind, before, after, score))
+    is_seen = F.least(past_whole, future_whole) >= min_whole
+    matters = F.abs(after - before) >= MIN_SHARE_CHANGE
+    return F.when(is_seen & matters, _finding(kind, before, after, score))
 
 
 def _finding(kind: str, before: Column, after: Column, score: Column) -> Column:

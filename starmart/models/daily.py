@@ -49,24 +49,16 @@ def without_weekly_rhythm(days: DataFrame) -> DataFrame:
     )
 
 
-def fill_calendar(days: DataFrame, max_gap: int) -> DataFrame:
-    """Give each day of a gap of at most ``max_gap`` days a row, so that rows count days.
+def fill_calendar(days: DataFrame) -> DataFrame:
+    """Give each day of every gap a row, so that rows count days. Pass plausible days only.
 
     On such a row ``is_reported`` is false, ``level`` is interpolated, and other columns repeat the
-    last reported day. ``stretch`` changes at each longer gap.
+    last reported day.
     """
-    in_order = by_day_number()
-    step = F.lead("day").over(in_order) - F.col("day")
-    marked = days.withColumns(
-        {
-            "_step": F.when(step <= max_gap + 1, step),
-            "_rise": F.lead("level").over(in_order) - F.col("level"),
-        }
-    )
-    breaks = F.count_if(F.isnull("_step")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    offset = F.col("_offset")
+    in_order, offset = by_day_number(), F.col("_offset")
     return (
-        marked.withColumn("stretch", breaks)
+        days.withColumn("_step", F.lead("day").over(in_order) - F.col("day"))
+        .withColumn("_rise", F.lead("level").over(in_order) - F.col("level"))
         .withColumn("_offset", F.expr("explode(sequence(0, ifnull(_step, 1) - 1))"))
         .withColumns(
             {

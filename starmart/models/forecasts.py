@@ -18,7 +18,7 @@ from starmart.models.weekly_features import FEATURE_COUNT
 # A week is a surge if it has this many cases, and this many times the cases of the week before.
 SURGE_CASES, SURGE_GROWTH = 20, 1.5
 
-# Deaths are never forecast to multiply by more than this, whatever a typing slip may suggest.
+# By default, deaths are not forecast to multiply by more than this, whatever a typing slip suggests.
 MAX_WEEKLY_GROWTH = 20
 
 
@@ -38,10 +38,12 @@ def train_death_model(weeks: DataFrame, until: date, path: str) -> None:
     learner.fit(_with_neutral_prior(examples, labels=[0.0])).save(path)
 
 
-def forecast_deaths(weeks: DataFrame, since: date, path: str) -> DataFrame:
+def forecast_deaths(
+    weeks: DataFrame, since: date, path: str, max_growth: float = MAX_WEEKLY_GROWTH
+) -> DataFrame:
     """The saved model's ``forecast`` for each week, beside its deaths and the previous week's."""
     rows = _death_rows(weeks).where(F.col("week_start") >= _monday(since))
-    change = F.least("prediction", F.log(F.lit(MAX_WEEKLY_GROWTH)))
+    change = F.least("prediction", F.log(F.lit(max_growth)))
     forecast = at_least_zero(F.expm1(_log_count("previous_deaths") + change)).alias("forecast")
     predicted = LinearRegressionModel.load(path).transform(rows)
     return predicted.select("district_id", "week_start", "previous_deaths", "deaths", forecast)

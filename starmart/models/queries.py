@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.models import clusters, forecasts
-from starmart.models.change_points import change_points
+from starmart.models.change_points import change_points, last_busy_day
 from starmart.models.imputation import impute_recoveries
 from starmart.models.nowcast import backtest_nowcast
 from starmart.models.reproduction import reproduction_numbers
@@ -59,8 +59,7 @@ def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
     return reproduction_numbers(read_reports(spark, data_dir))
 
 
-def trend_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_change_points(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Find the days on which a district's case trend or reporting habit changed for good."""
     reports = read_reports(spark, data_dir)
-    last_arrival = reports.agg(F.max("received_at").cast("date")).first()[0]
-    return change_points(reports, as_of=last_arrival)
+    return change_points(reports, as_of or last_busy_day(reports))

@@ -5,6 +5,7 @@ Reproduction Numbers During Epidemics" (2013), on series that are first repaired
 """
 
 import math
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import at_least_zero, ratio
 from starmart.models.daily import by_day_number, fill_calendar, numbered_days, without_weekly_rhythm
 from starmart.schema import CASES
-from starmart.series import dated
+from starmart.series import dated, is_plausible_day
 
-# The estimate pools this many days, and gaps up to the second number of days are bridged.
-POOLED_DAYS, MAX_GAP_DAYS = 7, 14
+# The estimate pools this many days.
+POOLED_DAYS = 7
 
 # A day is a backlog if it has this many cases, and this many times those of any day close by.
 _BACKLOG_CASES, _BACKLOG_FACTOR = 10, 2.5
@@ -37,67 +38,74 @@ def serial_interval(mean: float = 4.7, deviation: float = 2.9, days: int = 14) -
 
 
 def repaired_cases(reports: DataFrame) -> DataFrame:
-    """Each district's daily ``cases`` as they would be with complete and steady reporting.
+    """Each district's days, from its first report to its last, as with steady reporting.
 
-    A day with fewer reports than usual, because some are late or lost, is scaled up, and one with
-    resent reports is scaled down. The weekly rhythm is removed.
+    A site's last received report of a day counts. A day with fewer reports than usual, because
+    some are late or lost, is scaled up, and ``observed`` is the share that did come. Days without
+    a count are interpolated. The result, without the weekly rhythm, is ``incidence``.
 
-    A negative correction or a dumped backlog concerns earlier days, but nobody knows which. Putting
-    it on the nearest ones would fake a sudden turn of the epidemic, so it counts as no observation.
-    Days without an observation are interpolated, and their ``is_reported`` is false.
+    A negative correction or a dumped backlog concerns earlier days, but nobody knows which. It is
+    spread over all of them in proportion, so their cases are ``incidence`` times ``restated``.
     """
-    days = (
-        dated(reports.where(F.col(CASES) >= 0))
-        .groupBy("district_id", "report_date")
-        .agg(F.avg(CASES).alias("per_report"), F.count("*").alias("reports"))
+    days = without_weekly_rhythm(_district_days(reports)).drop("rhythm")
+    calendar = fill_calendar(_with_restatements(days))
+    return calendar.select(
+        "district_id",
+        "day",
+        "report_date",
+        at_least_zero(F.expm1("level")).alias("incidence"),
+        "restated",
+        F.when(F.col("is_reported"), F.col("observed")).otherwise(0.0).alias("observed"),
     )
-    usual_reports = F.rint(F.avg("reports").over(by_day_number().rangeBetween(-14, 0)))
-    level = F.log1p(F.col("per_report") * usual_reports).alias("level")
-    levels = numbered_days(days).select("district_id", "report_date", "day", level)
-    observed = _without_backlogs(without_weekly_rhythm(levels).drop("rhythm"))
-    calendar = fill_calendar(observed, MAX_GAP_DAYS)
-    return calendar.withColumn("cases", at_least_zero(F.expm1("level"))).drop("day", "level")
 
 
-def reproduction_numbers(reports: DataFrame, interval: list[float] | None = None) -> DataFrame:
-    """Per district and day: ``r_mean`` over the week that ends on it, with a 95% interval.
+def reproduction_numbers(
+    reports: DataFrame, interval: list[float] | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Per district and day: its ``cases``, and ``r_mean`` over the week up to it, with a 95% interval.
+
+    Every day from a district's first report to its last has a row. A day counts as evidence as far
+    as it, and the days of those who infected it, were observed, and noisy series count for less.
+    So late reports, gaps, noise and small numbers widen the interval, at most to that of the prior.
+    Restating earlier days changes their level but not their growth, so it fakes no turn.
 
-    Interpolated days help to tell how many people were infectious, but only the ``days_observed``
-    count as evidence, and noisy series count for less than their size suggests. So gaps, noise
-    and small numbers all widen the interval. A series needs one full serial interval of days
-    before its first estimate, and again after a long gap.
+    With ``as_of``, reports that were received on a later day are not used.
     """
-    interval = interval or serial_interval()
-    in_order = Window.partitionBy("district_id", "stretch").orderBy("report_date")
-    cases, yesterday = F.col("cases"), F.lag("cases").over(in_order)
-    infectious = sum(
-        chance * F.lag(cases, days).over(in_order) for days, chance in enumerate(interval, start=1)
-    )
-    # For Poisson counts this has a mean of one; more than that is noise from reporting.
-    jumpiness = F.when(F.col("is_reported"), ratio(F.pow(cases - yesterday, 2), cases + yesterday))
-    days = repaired_cases(reports).withColumns({"infectious": infectious, "jumpiness": jumpiness})
+    if as_of:
+        reports = reports.where(F.coalesce(F.col("received_at").cast("date") <= as_of, F.lit(True)))
+    chances, in_order = interval or serial_interval(), by_day_number()
+    incidence, observed = F.col("incidence"), F.col("observed")
+
+    def among_infectors(value: Column) -> Column:
+        lagged = (F.lag(value, days, 0.0).over(in_order) for days in range(1, len(chances) + 1))
+        return sum(chance * earlier for chance, earlier in zip(chances, lagged))
 
     def pooled(value: Column) -> Column:
-        observed = F.when(F.col("is_reported") & F.isnotnull("infectious"), value)
-        return F.sum(observed).over(in_order.rowsBetween(1 - POOLED_DAYS, 0))
-
-    noise = F.avg("jumpiness").over(in_order.rowsBetween(1 - 3 * POOLED_DAYS, 0))
-    evidence = {
-        "days_observed": pooled(F.lit(1)).cast("int"),
-        "infections": pooled(cases),
-        "exposure": pooled(F.col("infectious")),
-        "dispersion": F.greatest(noise, F.lit(1.0)),
-    }
-    posteriors = days.withColumns(evidence).withColumns(
+        return F.zeroifnull(F.sum(value).over(in_order.rowsBetween(1 - POOLED_DAYS, 0)))
+
+    yesterday = F.lag(incidence).over(in_order)
+    days = repaired_cases(reports).withColumns(
         {
-            "shape": _PRIOR_SHAPE + F.col("infections") / F.col("dispersion"),
-            "rate": _PRIOR_RATE + F.col("exposure") / F.col("dispersion"),
+            "infectious": ratio(among_infectors(incidence), among_infectors(F.lit(1.0))),
+            "weight": observed * among_infectors(observed) * F.least("restated", F.lit(1.0)),
+            # For Poisson counts this has a mean of one; more than that is noise from reporting.
+            "jumpiness": ratio(F.pow(incidence - yesterday, 2), incidence + yesterday),
         }
     )
-    return posteriors.where(F.col("exposure") > 0).select(
+    weight = F.when(F.col("infectious") > 0, F.col("weight"))
+    noise = F.avg(F.when(observed > 0, F.col("jumpiness")))
+    dispersion = F.greatest(noise.over(in_order.rowsBetween(1 - 3 * POOLED_DAYS, 0)), F.lit(1.0))
+    posteriors = days.withColumns(
+        {
+            "days_observed": pooled((observed > 0).cast("int")).cast("int"),
+            "shape": _PRIOR_SHAPE + pooled(weight * incidence) / dispersion,
+            "rate": _PRIOR_RATE + pooled(weight * F.col("infectious")) / dispersion,
+        }
+    )
+    return posteriors.select(
         "district_id",
         "report_date",
-        "cases",
+        (incidence * F.col("restated")).alias("cases"),
         "days_observed",
         (F.col("shape") / F.col("rate")).alias("r_mean"),
         _gamma_quantile(-_Z_95).alias("r_low"),
@@ -105,13 +113,60 @@ def reproduction_numbers(reports: DataFrame, interval: list[float] | None = None
     )
 
 
-def _without_backlogs(days: DataFrame) -> DataFrame:
-    """Leave out lone peaks. An outbreak is not one, because the days after it are high as well."""
-    sides = (F.max("level").over(by_day_number().rangeBetween(*r)) for r in ((-3, -1), (1, 3)))
-    level = F.col("level")
-    stands_out = level > F.greatest(*sides) + math.log(_BACKLOG_FACTOR)
-    is_backlog = stands_out.eqNullSafe(True) & (level >= math.log1p(_BACKLOG_CASES))
-    return days.withColumn("is_backlog", is_backlog).where("NOT is_backlog").drop("is_backlog")
+def _district_days(reports: DataFrame) -> DataFrame:
+    """Per district and day: the log ``level`` of its counts, and the sum of its ``corrections``."""
+    # Reports that name no site cannot be told from resent ones, so each counts as a site's.
+    has_site, count, copies = F.isnotnull("site_code"), F.col("latest")[CASES], F.col("copies")
+    sites = (
+        dated(reports)
+        .where(is_plausible_day())
+        .groupBy("district_id", "report_date", "site_code", F.when(~has_site, F.col(CASES)))
+        .agg(
+            F.max(F.struct(F.isnotnull(CASES), "received_at", CASES)).alias("latest"),
+            F.when(has_site, 1).otherwise(F.count("*")).cast("double").alias("copies"),
+        )
+    )
+    days = sites.groupBy("district_id", "report_date").agg(
+        F.sum(F.when(count >= 0, count * copies)).alias("total"),
+        F.sum(F.when(count >= 0, copies)).alias("reports"),
+        F.sum(F.when(count < 0, count * copies)).alias("corrections"),
+    )
+    usual = F.rint(F.avg("reports").over(by_day_number().rangeBetween(-14, 0)))
+    share = F.col("reports") / usual
+    return numbered_days(days).withColumns(
+        {"level": F.log1p(F.col("total") / share), "observed": F.least(share, F.lit(1.0))}
+    )
+
+
+def _with_restatements(days: DataFrame) -> DataFrame:
+    """Level out backlogs, and add the factor by which later days have ``restated`` each day.
+
+    A backlog is a lone peak. An outbreak is none, as the days after it are high as well, and
+    neither is a jump on the newest day, which nothing follows yet.
+    """
+    in_order, level = by_day_number(), F.col("level")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    before, after = (F.max(level).over(in_order.rangeBetween(*side)) for side in ((-3, -1), (1, 3)))
+    floor = level - math.log(_BACKLOG_FACTOR)
+    is_backlog = (floor > before) & (floor > after) & (level >= math.log1p(_BACKLOG_CASES))
+    days = days.withColumn("own", F.when(~is_backlog.eqNullSafe(True), level))
+
+    around = F.avg("own").over(in_order.rangeBetween(-3, 3))
+    steady = F.coalesce("own", around, F.last("own", ignorenulls=True).over(earlier), F.lit(0.0))
+    days = days.withColumn("steady", steady).withColumns(
+        {
+            "moved": F.zeroifnull(F.exp(level) - F.exp("steady")) + F.zeroifnull("corrections"),
+            "level": F.col("steady"),
+            "observed": F.when(F.isnotnull("own"), F.col("observed")).otherwise(0.0),
+        }
+    )
+    so_far = F.sum(F.expm1(level) + F.col("moved")).over(earlier)
+    growth = F.greatest(1 + F.zeroifnull(ratio("moved", so_far)), F.lit(1e-9))
+    days = days.withColumn("step", F.log(growth))
+    up_to_now = F.sum("step").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    in_all = F.sum("step").over(Window.partitionBy("district_id"))
+    restated = F.exp(in_all - up_to_now).alias("restated")
+    return days.select("district_id", "day", "report_date", "level", "observed", restated)
 
 
 def _gamma_quantile(z: float) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.models import clusters, forecasts, queries
-from starmart.models.change_points import change_points
+from starmart.models.change_points import change_points, last_busy_day
 from starmart.models.imputation import impute_recoveries
 from starmart.models.nowcast import nowcast_cases
 from starmart.models.reproduction import reproduction_numbers, serial_interval
@@ -176,7 +176,7 @@ def test_reproduction_numbers_recover_a_known_value_from_damaged_series(spark):
 
     found = reproduction_numbers(reports(spark, *rows)).toPandas()
     true = found.district_id.map(truth)
-    assert len(found) == 3 * (120 - 14)
+    assert len(found) == 3 * 120
     assert (found.r_mean / true).groupby(found.district_id).median().between(0.97, 1.03).all()
     assert true.between(found.r_low, found.r_high).mean() >= 0.9
     steady = found[found.district_id == "steady"]
@@ -196,6 +196,45 @@ def test_a_large_correction_or_backlog_is_no_turn_of_the_epidemic_but_an_outbrea
     assert found.loc[["corrected", "backlog"]].r_mean.between(0.9, 1.1).all()
     assert found.loc["outbreak"].r_low.max() > 1.3
     assert (found.loc["outbreak"].days_observed.iloc[6:] == 7).all()
+    # The day of the correction has no count of its own and is given the usual twenty.
+    totals = found.groupby("district_id").cases.sum()
+    assert totals.corrected == pytest.approx(sum(courses["corrected"]) + 20)
+    assert totals.backlog == pytest.approx(sum(courses["backlog"]), rel=0.04)
+
+
+def test_the_newest_day_and_the_days_after_a_long_gap_have_estimates(spark):
+    rows = [
+        *series("jump", "2021-03-01", [*[20] * 40, 80]),
+        *series("gap", "2021-03-01", [50] * 30),
+        *series("gap", "2021-05-10", [50] * 30),
+        *series("gap", "1970-01-01", [50]),
+    ]
+    found = reproduction_numbers(reports(spark, *rows)).withColumn("width", F.expr("r_high - r_low"))
+    means, widths = by_key(found, "r_mean"), by_key(found, "width")
+    assert len(means) == 41 + 100 and means["jump", date(2021, 4, 10)] > 1.3
+    assert means["gap", date(2021, 5, 11)] == pytest.approx(1)
+    assert widths["gap", date(2021, 5, 11)] > 3 * widths["gap", date(2021, 6, 8)]
+
+
+def test_a_resent_report_counts_from_the_day_it_was_received(spark):
+    rows = [{**row, "site_code": "S1"} for row in series("A", "2021-03-01", [20] * 30)]
+    resent = {**rows[-1], "confirmation_new": 40, "received_at": datetime(2021, 4, 5)}
+    for as_of, cases in ((date(2021, 4, 4), 20), (None, 40)):
+        found = by_key(reproduction_numbers(reports(spark, *rows, resent), as_of=as_of), "cases")
+        assert found["A", date(2021, 3, 30)] == pytest.approx(cases, rel=0.1)
+
+
+def test_a_step_beside_a_gap_is_found_on_its_day(spark):
+    cases = np.random.default_rng(3).poisson(np.where(np.arange(140) >= 70, 500, 100))
+    rows = series("A", "2021-03-01", cases.tolist())
+    found = change_points(reports(spark, *rows[:80], *rows[88:]))
+    assert bag(found, "change_date", "kind") == bag([(date(2021, 5, 10), "level")])
+
+
+def test_one_stray_arrival_time_does_not_move_the_end_of_the_reports(spark, sample_dir):
+    staged = read_reports(spark, sample_dir)
+    stray = staged.limit(1).withColumn("received_at", F.expr("TIMESTAMP_NTZ '2022-12-01'"))
+    assert last_busy_day(staged.unionByName(stray)) == last_busy_day(staged) < date(2022, 1, 1)
 
 
 def test_sites_that_join_and_districts_that_fall_silent_are_found_but_outages_are_not(spark):
