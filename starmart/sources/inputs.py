@@ -5,9 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.sources import files
 
 
+def input_path(data_dir: str, table: str) -> str:
+    """The file, or folder of files, that holds an input table."""
+    return files.child(data_dir, f"{table}.parquet")
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One input table, with the columns that its files really have."""
-    return spark.read.parquet(files.child(data_dir, f"{table}.parquet"))
+    return spark.read.parquet(input_path(data_dir, table))
 
 
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:

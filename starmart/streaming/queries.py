@@ -9,40 +9,40 @@ from starmart.plans.model import DIM_DISTRICT, DISTRICT_MONTHLY, PROVINCE_DAILY
 from starmart.plans.totals import outcome_sums
 from starmart.schema import MEASURES, REPORT_KEY
 from starmart.sources.folder import FolderStore
-from starmart.sources.inputs import read_register, read_reports, read_responses, read_revisions
+from starmart.sources.inputs import input_path, read_register
 from starmart.streaming import reports, responses
 from starmart.streaming.runner import StreamJob
 
 
 def stream_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep staging and the district monthly fact current as responses arrive; return the fact."""
-    job, rows = responses.mart_refresh_job(), read_responses(spark, data_dir)
-    return _backfilled(job, rows, DISTRICT_MONTHLY.table).select(*DISTRICT_MONTHLY.schema.names[1:])
+    store = _backfilled(responses.mart_refresh_job(), spark, data_dir, "api_responses")
+    return store.read(DISTRICT_MONTHLY.table).select(*DISTRICT_MONTHLY.schema.names[1:])
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the share of failed fetches per host in windows of 15 minutes, every 5 minutes."""
-    job, rows = responses.fetch_health_job(), read_responses(spark, data_dir)
-    return _backfilled(job, rows, responses.FETCH_HEALTH_TABLE).drop("day")
+    store = _backfilled(responses.fetch_health_job(), spark, data_dir, "api_responses")
+    return store.read(responses.FETCH_HEALTH_TABLE).drop("day")
 
 
 def stream_province_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the province daily fact as reports arrive, however late."""
-    job, rows = reports.province_daily_job(), read_reports(spark, data_dir)
-    return _backfilled(job, rows, PROVINCE_DAILY.table).select(*PROVINCE_DAILY.schema.names[1:])
+    store = _backfilled(reports.province_daily_job(), spark, data_dir, "case_reports")
+    return store.read(PROVINCE_DAILY.table).select(*PROVINCE_DAILY.schema.names[1:])
 
 
 def stream_dim_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the district dimension from the reports, with first and last sightings."""
-    job, rows = reports.district_dimension_job(), read_reports(spark, data_dir)
-    return _backfilled(job, rows, DIM_DISTRICT.table).drop("bucket")
+    store = _backfilled(reports.district_dimension_job(), spark, data_dir, "case_reports")
+    return store.read(DIM_DISTRICT.table).drop("bucket")
 
 
 def stream_report_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each distinct report once, and total the stored table per district and month."""
-    job, rows = reports.distinct_reports_job(), read_reports(spark, data_dir)
     return (
-        _backfilled(job, rows, reports.DISTINCT_REPORTS_TABLE)
+        _backfilled(reports.distinct_reports_job(), spark, data_dir, "case_reports")
+        .read(reports.DISTINCT_REPORTS_TABLE)
         .groupBy(F.col("kode_kab").alias("district_id"), month_of("tanggal").alias("month"))
         .agg(F.count("*").alias("row_count"), *outcome_sums())
     )
@@ -51,18 +51,19 @@ def stream_report_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_incidence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise and withdraw weekly high-incidence alerts, and return those that stand at the end."""
     job = reports.incidence_alerts_job(read_register(spark, data_dir))
-    return _backfilled(job, read_reports(spark, data_dir), reports.ALERTS_TABLE).drop("month")
+    store = _backfilled(job, spark, data_dir, "case_reports")
+    return store.read(reports.ALERTS_TABLE).drop("month")
 
 
 def stream_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current version of every revised report, starting from an empty table."""
-    current = _backfilled(reports.revisions_job(), read_revisions(spark, data_dir), REPORTS_TABLE)
-    return current.select(
+    store = _backfilled(reports.revisions_job(), spark, data_dir, "report_revisions")
+    return store.read(REPORTS_TABLE).select(
         *REPORT_KEY, "revision_id", "issued_at", "kode_prov", "kode_kab", *MEASURES
     )
 
 
-def _backfilled(job: StreamJob, rows: DataFrame, table: str) -> DataFrame:
-    store = FolderStore.scratch(rows.sparkSession, "stream")
-    job.backfill(rows, store)
-    return store.read(table)
+def _backfilled(job: StreamJob, spark: SparkSession, data_dir: str, table: str) -> FolderStore:
+    store = FolderStore.scratch(spark, "stream")
+    job.backfill(input_path(data_dir, table), store)
+    return store

@@ -17,12 +17,15 @@ from starmart.operators.star import FACT_TOTAL
 from starmart.plans.model import DIM_DISTRICT, PROVINCE_DAILY
 from starmart.schema import CASE_REPORTS, CASES, MEASURES, REPORT_REVISIONS, only
 from starmart.series import HIGH_INCIDENCE, is_high_incidence, weekly_totals, with_population
-from starmart.sources.folder import FolderStore, hash_bucket
+from starmart.sources.folder import FolderStore, hash_bucket, partition_values
 from starmart.streaming.runner import StreamJob, on_each_batch
+from starmart.workspace import spilled
 
 DISTINCT_REPORTS_TABLE = "distinct_reports"
 ALERTS_TABLE = "incidence_alerts"
 
+_ARRIVAL_DAY = "arrival_day"
+
 Outputs = dict[str, DataStreamWriter]
 
 
@@ -89,25 +92,27 @@ def distinct_reports_job() -> StreamJob:
 
 
 def append_unseen(batch: DataFrame, batch_id: int, store: FolderStore) -> None:
-    """Store the batch's rows that no earlier batch had, as a partition that a repeat replaces."""
+    """Store the batch's rows that no earlier batch had, in folders that a repeat replaces.
+
+    A repeat has the same arrival time, so the table has a folder per day of arrival and only the
+    batch's days are read. Of those, whole rows are compared only where the stored hash matches.
+    """
+    keyed = batch.withColumns(
+        {"row_hash": F.xxhash64(*batch.columns), _ARRIVAL_DAY: F.col("received_at").cast("date")}
+    )
 
-    def whole_rows(rows: DataFrame) -> DataFrame:
-        # Sorting by the hash first is quick; the struct then makes the comparison exact.
-        row = F.struct(*batch.columns)
-        return rows.select(F.xxhash64(row).alias("hash"), row.alias("row"))
+    def whole(rows: DataFrame) -> DataFrame:
+        return rows.select("row_hash", _ARRIVAL_DAY, F.struct(*batch.columns).alias("row"))
 
-    unseen = whole_rows(batch).distinct()
+    earlier = keyed.limit(0)
     if store.exists(DISTINCT_REPORTS_TABLE):
-        # A repeat has the same arrival time, so Parquet statistics rule out most stored files.
-        arrival = F.col("received_at")
-        first, last, has_untimed = batch.agg(
-            F.min(arrival).cast("string"), F.max(arrival).cast("string"), F.max(arrival.isNull())
-        ).first()
-        in_span = arrival.between(*(F.lit(end).cast("timestamp_ntz") for end in (first, last)))
-        earlier = store.read(DISTINCT_REPORTS_TABLE).where(F.col("batch_id") < batch_id)
-        earlier = earlier.where(in_span | arrival.isNull() if has_untimed else in_span)
-        unseen = unseen.join(whole_rows(earlier), ["hash", "row"], "anti")
-    store.replace_partition(DISTINCT_REPORTS_TABLE, unseen.select("row.*"), "batch_id", batch_id)
+        same_days = store.read(DISTINCT_REPORTS_TABLE, partition_values(keyed, _ARRIVAL_DAY))
+        earlier = same_days.where(F.col("batch_id") < batch_id)
+    with spilled(earlier.select("row_hash").join(keyed, "row_hash", "semi")) as hits:
+        suspects = whole(earlier.join(hits, "row_hash", "semi"))
+        unseen = whole(keyed).distinct().join(suspects, ["row_hash", "row"], "anti")
+        rows = unseen.select("row.*", "row_hash", _ARRIVAL_DAY).hint("rebalance", _ARRIVAL_DAY)
+        store.append_batch(DISTINCT_REPORTS_TABLE, rows, _ARRIVAL_DAY, batch_id)
 
 
 def incidence_alerts_job(register: DataFrame, threshold: int = HIGH_INCIDENCE) -> StreamJob:

@@ -4,25 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmart.feed.records import standard_records
-from starmart.feed.responses import RESPONSE_ORDER, triage, unusable, usable
+from starmart.feed.responses import triage, unusable, usable
 from starmart.feed.staging import REJECTED_TABLE, STAGING_TABLE
-from starmart.functions.dates import month_of
 from starmart.functions.text import url_host
-from starmart.operators.reshape import sum_measures, unpivot_by_catalog
-from starmart.operators.star import FACT_TOTAL
-from starmart.plans.model import DISTRICT_MONTHLY
-from starmart.schema import API_RESPONSES, MEASURES, only
+from starmart.schema import API_RESPONSES, only
 from starmart.session import concurrently
-from starmart.sources.folder import FolderStore, hash_bucket
+from starmart.sources.folder import FolderStore
 from starmart.streaming.runner import StreamJob, on_each_batch
+from starmart.streaming.snapshots import apply_snapshots, compact_snapshots
 from starmart.workspace import spilled
 
 FETCH_HEALTH_TABLE = "fetch_health"
-# What each url's standing snapshot adds to each district month, and which response that is.
-SNAPSHOT_TOTALS_TABLE = "snapshot_totals"
-
-_GROUP = ["district_id", "month"]
 
 
 def fetch_health_job(length: str = "15 minutes", slide: str = "5 minutes") -> StreamJob:
@@ -56,79 +48,25 @@ def fetch_health_job(length: str = "15 minutes", slide: str = "5 minutes") -> St
     return StreamJob(only(API_RESPONSES, "url", "attempt", "fetched_at", "status_code"), outputs)
 
 
-def mart_refresh_job(buckets: int = 8) -> StreamJob:
+def mart_refresh_job(compact_every: int = 10) -> StreamJob:
     """Keep staging and the district monthly fact on each url's latest usable response.
 
-    Staging is kept in ``buckets`` by url, and a batch rewrites only those that it touches. Choose
-    their number for the size of the feed, and keep it once the job has run.
+    Unusable responses are quarantined. Superseded records are cleared out of staging after every
+    so many batches; :func:`starmart.streaming.snapshots.current_staging` never shows them.
     """
 
     def outputs(responses: DataFrame, store: FolderStore) -> dict[str, DataStreamWriter]:
         def apply(batch: DataFrame, batch_id: int) -> None:
-            apply_responses(batch, batch_id, store, buckets)
+            with spilled(triage(batch)) as triaged:
+                rejected = unusable(triaged)
+                concurrently(
+                    store.spark,
+                    lambda: apply_snapshots(usable(triaged), batch_id, store),
+                    lambda: store.replace_partition(REJECTED_TABLE, rejected, "batch_id", batch_id),
+                )
+            if (batch_id + 1) % compact_every == 0:
+                compact_snapshots(store)
 
         return {STAGING_TABLE: responses.writeStream.foreachBatch(apply)}
 
     return StreamJob(API_RESPONSES, outputs)
-
-
-def apply_responses(batch: DataFrame, batch_id: int, store: FolderStore, buckets: int) -> None:
-    """Apply a batch's usable responses, and quarantine the others in a partition of their own."""
-    with spilled(triage(batch)) as triaged:
-        rejected = unusable(triaged)
-        concurrently(
-            store.spark,
-            lambda: apply_snapshots(usable(triaged), store, buckets),
-            lambda: store.replace_partition(REJECTED_TABLE, rejected, "batch_id", batch_id),
-        )
-
-
-def apply_snapshots(snapshots: DataFrame, store: FolderStore, buckets: int) -> None:
-    """Let usable responses, at most one per url, replace the older snapshots of their urls.
-
-    The snapshot totals decide what is newer, and they are written last. A batch that stopped
-    before that is therefore redone in full, and one that stopped after it changes nothing.
-    """
-    store.recover(SNAPSHOT_TOTALS_TABLE)
-    standing = store.read(SNAPSHOT_TOTALS_TABLE) if store.exists(SNAPSHOT_TOTALS_TABLE) else None
-    if standing is not None:
-        snapshots = _newer_than(standing, snapshots)
-
-    source = ["url", *RESPONSE_ORDER, "bucket"]
-    group = [F.col("kode_kab").alias("district_id"), month_of("tanggal").alias("month")]
-    bucketed = snapshots.withColumn("bucket", hash_bucket("url", buckets))
-    with spilled(standard_records(bucketed, source)) as records:
-        arriving = sum_measures(records, [*source, *group], MEASURES)
-        changes = _fact_changes(arriving.limit(0) if standing is None else standing, arriving)
-        concurrently(
-            store.spark,
-            lambda: store.merge(STAGING_TABLE, records, ["url"], "bucket"),
-            lambda: store.merge(DISTRICT_MONTHLY.table, changes, _GROUP, "month", "is_emptied"),
-        )
-        store.merge(SNAPSHOT_TOTALS_TABLE, arriving, ["url"], "bucket")
-
-
-def _newer_than(standing: DataFrame, snapshots: DataFrame) -> DataFrame:
-    order = F.struct(*RESPONSE_ORDER)
-    versions = standing.select("url", order.alias("standing")).distinct()
-    is_newer = F.isnull("standing") | (order > F.col("standing"))
-    return snapshots.join(versions, "url", "left").where(is_newer).drop("standing")
-
-
-def _fact_changes(standing: DataFrame, arriving: DataFrame) -> DataFrame:
-    """New totals of the district months that an arriving or a superseded snapshot has a part in."""
-    replaced = arriving.select("url", F.lit(True).alias("replaced")).distinct()
-    stays = F.isnull("replaced")
-    earlier = standing.join(replaced, "url", "left").select(
-        *_GROUP,
-        *(F.when(stays, F.col(measure)).alias(measure) for measure in MEASURES),
-        stays.cast("int").alias("parts"),
-        (~stays).cast("int").alias("touches"),
-    )
-    new = arriving.select(*_GROUP, *MEASURES, F.lit(1).alias("parts"), F.lit(1).alias("touches"))
-    totals = sum_measures(earlier.unionByName(new), _GROUP, [*MEASURES, "parts", "touches"])
-    return unpivot_by_catalog(
-        totals.where(F.col("touches") > 0),
-        [*_GROUP, (F.col("parts") == 0).alias("is_emptied")],
-        total=FACT_TOTAL,
-    )

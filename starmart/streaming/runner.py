@@ -1,11 +1,11 @@
 """Starting stream jobs, and feeding them a stored table as a backfill."""
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -13,8 +13,13 @@ from starmart.operators.reshape import conform
 from starmart.session import settings
 from starmart.sources import files
 from starmart.sources.folder import FolderStore
+from starmart.workspace import scratch_folder
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_PARTITION = 16 << 20
+
+# However small a table is, a backfill saves its progress at least this often.
+_MIN_BATCHES = 3
 
 # Reports come months late and must still count, so no job has a watermark and state never expires.
 # RocksDB keeps that state on disk instead of on the heap, and saves only each batch's changes.
@@ -49,18 +54,19 @@ class StreamJob:
         landing: str,
         store: FolderStore,
         interval: str | None = None,
-        files_per_batch: int | None = None,
+        **source_options: str | int,
     ) -> list[StreamingQuery]:
-        """Process the Parquet files of the deliveries, which are the subfolders of ``landing``.
+        """Process the Parquet files below ``landing``, where they lie.
 
         With an ``interval`` such as ``"1 minute"`` the job keeps running; without one it stops
         when it has caught up. Progress is saved in ``store``, and the next start goes on from
-        there with no row lost or counted twice.
+        there with no row lost or counted twice. The options are those of Spark's file source,
+        such as ``maxBytesPerTrigger`` to bound a batch.
         """
         spark = store.spark
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # By default Spark would skip a file that is a week older than the newest that it has seen.
+        options = {"recursiveFileLookup": True, "maxFileAge": "36500d", **source_options}
+        reader = spark.readStream.schema(self.schema).options(**options)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         progress = files.child(store.root, "_progress")
         for_folder = _PLAIN_FOLDER_SETTINGS if files.is_plain(spark, progress) else {}
@@ -70,42 +76,34 @@ class StreamJob:
                 for name, writer in self.outputs(reader.parquet(landing), store).items()
             ]
 
-    def catch_up(
-        self, landing: str, store: FolderStore, files_per_batch: int | None = None
-    ) -> None:
+    def catch_up(self, landing: str, store: FolderStore, **source_options: str | int) -> None:
         """Process whatever has been delivered since the last run, then stop."""
-        wait_for(self.start(landing, store, files_per_batch=files_per_batch))
-
-    def backfill(self, rows: DataFrame, store: FolderStore, runs: Sequence[int] = (2, 1)) -> None:
-        """Build the job's tables from a stored table, in batches of bounded size.
+        wait_for(self.start(landing, store, **source_options))
 
-        The rows are dealt evenly into deliveries, and ``runs`` tells how many each run of the job
-        takes. Between runs the job stops, and it starts again from its saved progress.
+    def backfill(self, table: str, store: FolderStore, batch_bytes: int = 64 << 30) -> None:
+        """Build the job's tables from a stored Parquet table, in batches of up to ``batch_bytes``.
 
-        Dealing copies the columns that the job reads. A table that already lies in many files
-        needs no copy: hand its folder to :meth:`catch_up`, with a number of files per batch.
+        A trial run takes one file, so that a mistake shows early, and a second run goes on from
+        its saved progress. The files are read where they lie. Only a table that is a single file
+        is first cut into consecutive runs of rows, because a batch cannot be less than a file.
         """
-        spark, scratch = store.spark, FolderStore.scratch(store.spark, "backfill")
-        rows = conform(rows, self.schema)
-        dealt = F.pmod(F.monotonically_increasing_id(), F.lit(sum(runs)))
-        scratch.split("waiting", rows.withColumn("delivery", dealt), by="delivery")
-
-        def deliver(number: int) -> int:
-            source, target = (
-                files.child(scratch.path(place), f"delivery={number}")
-                for place in ("waiting", "landing")
-            )
-            if files.exists(spark, source):
-                files.move(spark, source, target)
-            else:
-                rows.limit(0).write.parquet(target)
-            return files.count(spark, target)
-
-        numbers = iter(range(sum(runs)))
-        for deliveries in runs:
-            batch_files = max(deliver(number) for number in islice(numbers, deliveries))
-            with settings(spark, {_PARTITIONS: str(_partitions_for(spark, batch_files))}):
-                self.catch_up(scratch.path("landing"), store, batch_files)
+        spark = store.spark
+        if len(spark.read.parquet(table).inputFiles()) == 1:
+            table = self._cut_into_files(spark, table, batch_bytes)
+        first = unquote(min(spark.read.schema(self.schema).parquet(table).inputFiles()))
+        only_first = re.sub(r"[^\w.-]", "?", first.rpartition("/")[2])
+        size = files.size(spark, table)
+        with settings(spark, {_PARTITIONS: str(_partitions_for(spark, size))}):
+            limit = min(batch_bytes, size // _MIN_BATCHES)
+            self.catch_up(table, store, maxBytesPerTrigger=limit, pathGlobFilter=only_first)
+            self.catch_up(table, store, maxBytesPerTrigger=limit)
+
+    def _cut_into_files(self, spark: SparkSession, file: str, file_bytes: int) -> str:
+        rows = conform(spark.read.parquet(file), self.schema)
+        pieces = max(files.size(spark, file) // file_bytes + 1, _MIN_BATCHES)
+        folder = files.child(scratch_folder(spark, "backfill"), "rows")
+        rows.write.option("maxRecordsPerFile", rows.count() // pieces + 1).parquet(folder)
+        return folder
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
@@ -127,7 +125,7 @@ def on_each_batch(changes: DataFrame, apply: Callable[[DataFrame], None]) -> Dat
     return changes.writeStream.outputMode("update").foreachBatch(lambda rows, _: apply(rows))
 
 
-def _partitions_for(spark: SparkSession, batch_files: int) -> int:
+def _partitions_for(spark: SparkSession, table_bytes: int) -> int:
     """Spark never merges small partitions of state, so a job gets no more than it can keep busy."""
-    useful = max(batch_files, spark.sparkContext.defaultParallelism)
+    useful = max(table_bytes // _INPUT_BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
     return min(useful, int(spark.conf.get(_PARTITIONS)))
