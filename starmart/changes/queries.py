@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.changes import fact_merge, feed_merge, over_time, revisions
+from starmart.changes import curation, fact_merge, feed_merge, over_time, revisions
 from starmart.plans.model import DISTRICT_MONTHLY
 from starmart.plans.totals import outcome_sums
 from starmart.schema import STANDARD_COLUMNS
 from starmart.sources.folder import FolderStore
-from starmart.sources.inputs import read_reports, read_responses, read_revisions
+from starmart.sources.inputs import read_register, read_reports, read_responses, read_revisions
 
 
 def staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +54,10 @@ def dim_district_history(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = FolderStore.scratch(spark, "mart")
     over_time.load_district_history(read_reports(spark, data_dir), mart)
     return mart.read(over_time.DISTRICT_HISTORY_TABLE)
+
+
+def curated_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a mart of deduplicated, revised and valid reports, and account for each difference."""
+    inputs = (read(spark, data_dir) for read in (read_reports, read_revisions, read_register))
+    store, mart = FolderStore.scratch(spark, "curated"), FolderStore.scratch(spark, "mart")
+    return curation.curate_mart(*inputs, store, mart)

@@ -8,14 +8,19 @@ removes them.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import month_of
+from starmart.functions.dates import month_of, period_label
 from starmart.operators.picks import latest_per_key
 from starmart.schema import REPORT_KEY
 from starmart.session import concurrently
-from starmart.sources.folder import FolderStore
+from starmart.sources.folder import FolderStore, partition_values
+from starmart.workspace import spilled
 
 REPORTS_TABLE = "reports"
 IGNORED_TABLE = "ignored_revisions"
+# Each revised report's latest revision so far. Unlike the reports, it remembers withdrawals.
+LATEST_TABLE = "latest_revisions"
+
+_REVISION_ORDER = ("issued_at", "revision_id")
 
 
 def revision_problem() -> Column:
@@ -37,7 +42,7 @@ def ignored(revisions: DataFrame) -> DataFrame:
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
     """Each report's latest applicable revision, whatever the order or repeats of the rows."""
-    return latest_per_key(applicable(revisions), REPORT_KEY, ["issued_at", "revision_id"])
+    return latest_per_key(applicable(revisions), REPORT_KEY, _REVISION_ORDER)
 
 
 def store_reports(reports: DataFrame, store: FolderStore) -> None:
@@ -47,20 +52,26 @@ def store_reports(reports: DataFrame, store: FolderStore) -> None:
         "issued_at": F.lit(None).cast("timestamp_ntz"),
         "month": month_of("tanggal"),
     }
+    for table in filter(store.exists, (LATEST_TABLE, IGNORED_TABLE)):
+        store.reload(table, store.spark.createDataFrame([], store.schema(table)))
     store.replace(REPORTS_TABLE, reports.withColumns(unrevised), partition_by="month")
 
 
 def merge_revisions(revisions: DataFrame, store: FolderStore) -> None:
     """Apply a log to the stored reports, and quarantine the revisions that cannot be applied.
 
-    The log has the last word on the reports that it mentions. Merging it again, also after a
-    stop, gives the same table.
+    A revision never overrules a later one that was merged before it, so logs give the same tables
+    in any order. Merging a log again, also after a stop, changes nothing.
     """
-    concurrently(
-        store.spark,
-        lambda: apply_winners(winning_revisions(revisions), store),
-        lambda: store.replace(IGNORED_TABLE, ignored(revisions)),
-    )
+    set_aside = ignored(revisions).distinct().withColumn("month", period_label("issued_at", "month"))
+    with spilled(_not_overruled(revisions, store)) as winners:
+        latest = winners.select(*REPORT_KEY, *_REVISION_ORDER, "month")
+        concurrently(
+            store.spark,
+            lambda: apply_winners(winners, store),
+            lambda: store.merge(LATEST_TABLE, latest, REPORT_KEY, "month"),
+            lambda: store.merge(IGNORED_TABLE, set_aside, ["revision_id"], "month"),
+        )
 
 
 def apply_winners(winners: DataFrame, store: FolderStore) -> None:
@@ -69,3 +80,15 @@ def apply_winners(winners: DataFrame, store: FolderStore) -> None:
         {"month": month_of("tanggal"), "withdrawn": F.col("change_type") == "delete"}
     )
     store.merge(REPORTS_TABLE, changes.drop("change_type"), REPORT_KEY, "month", "withdrawn")
+
+
+def _not_overruled(revisions: DataFrame, store: FolderStore) -> DataFrame:
+    """The log's winners, with their ``month``, unless a later revision has already been merged."""
+    revisions = revisions.withColumn("month", month_of("tanggal"))
+    winners, order = winning_revisions(revisions), F.struct(*_REVISION_ORDER)
+    store.recover(LATEST_TABLE)
+    if not store.exists(LATEST_TABLE):
+        return winners
+    merged = store.read(LATEST_TABLE, partition_values(revisions, "month"))
+    compared = winners.join(merged.select(*REPORT_KEY, order.alias("merged")), [*REPORT_KEY], "left")
+    return compared.where(F.isnull("merged") | (order >= F.col("merged"))).drop("merged")

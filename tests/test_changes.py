@@ -1,6 +1,10 @@
-from starmart.changes import fact_merge, feed_merge
+import pytest
+
+from starmart.changes import curation, fact_merge, feed_merge
 from starmart.changes.revisions import IGNORED_TABLE, REPORTS_TABLE, merge_revisions, store_reports
+from starmart.errors import AuditError
 from tests.support import (
+    REGISTER,
     bag,
     body_of,
     data_files,
@@ -10,6 +14,7 @@ from tests.support import (
     responses,
     revision,
     revisions,
+    table,
 )
 
 STAGED = [
@@ -43,6 +48,44 @@ def test_merging_a_log_twice_changes_only_the_revised_reports_and_months(spark,
     assert data_files(store.path(REPORTS_TABLE))["month=2021-01"] == january
 
 
+def test_logs_give_the_same_table_and_quarantine_in_either_order(spark, store):
+    def change(number: int, kind: str | None, site: str, month: int) -> dict:
+        return revision(number, kind, site, tanggal=f"2021-0{month}-01", base=100 * number)
+
+    older = [change(1, "upsert", "S1", 2), change(2, "upsert", "S2", 3), change(3, None, "S1", 1)]
+    newer = [change(9, "upsert", "S1", 2), change(8, "delete", "S2", 3), change(7, None, "S1", 1)]
+    for logs in ((older, newer), (newer, older)):
+        store_reports(reports(spark, *STAGED), store)
+        for log in logs:
+            merge_revisions(revisions(spark, *log), store)
+        stored = store.read(REPORTS_TABLE)
+        assert bag(stored, "closecontact_dikarantina") == bag([(1,), (8,), (900,)])
+        assert bag(store.read(IGNORED_TABLE), "revision_id") == bag([(3,), (7,)])
+
+
+def test_curation_gives_every_row_one_outcome_and_accounts_for_each_stage(spark, store, mart):
+    rejects = [report("junk", "A", 64), report("2021-02-09", "unlisted", 128)]
+    staged, register = reports(spark, *STAGED, STAGED[2], *rejects), table(spark, REGISTER, [("A",)])
+    for _ in range(2):
+        account = curation.curate_mart(staged, revisions(spark, *LOG), register, store, mart)
+    assert bag(account.where("case_id = 1").drop("province_id", "case_id")) == bag(
+        [
+            ("2021-01", 1, 0, 0, 0, 1),
+            ("2021-02", 146, -6, 28, -128, 40),
+            ("2021-03", 16, 0, -16, 0, 0),
+            (None, 64, 0, 0, -64, 0),
+        ]
+    )
+    outcomes = store.read(curation.OUTCOMES_TABLE).groupBy("outcome").count()
+    assert dict(outcomes.collect()) == {
+        "curated": 3, "repeated": 2, "revised": 2, "no_month": 1, "unknown_district": 1
+    }
+    assert bag(store.read(IGNORED_TABLE), "revision_id") == bag([(4,), (5,)])
+    mart.replace("province_monthly", mart.read("province_monthly").where("id > 1"))
+    with pytest.raises(AuditError, match="in 1 totals"):
+        curation.check_against_fact(account, mart)
+
+
 def test_fact_ids_survive_merges_and_are_never_given_twice(spark, mart):
     staged = reports(spark, *STAGED)
 
