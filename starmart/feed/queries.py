@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
-from starmart.feed import flatten, history, monitors
+from starmart.feed import flatten, history, monitors, retention
 from starmart.feed.records import extract_records
 from starmart.feed.rejects import quarantine_values
-from starmart.feed.responses import split_responses
+from starmart.feed.responses import RESPONSES_TABLE, split_responses
 from starmart.feed.staging import STAGING_TABLE, load_staging
 from starmart.schema import STANDARD_COLUMNS
 from starmart.sources.folder import FolderStore
@@ -76,3 +76,18 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which district counts each new snapshot added, withdrew or restated."""
     return monitors.snapshot_changes(read_responses(spark, data_dir))
+
+
+def response_retention(spark: SparkSession, data_dir: str, nights: int = 2) -> DataFrame:
+    """Expire the saved responses that no recent night depends on, and list what became of each."""
+    archive = FolderStore.scratch(spark, "archive")
+    retention.store_archive(read_responses(spark, data_dir), archive)
+    first_kept = retention.expire_responses(archive, nights)
+    named = "response_id", "url", "run_date"
+    kept = archive.read(RESPONSES_TABLE).select(
+        *named,
+        F.when(F.col("run_date") >= first_kept, "recent").otherwise("carried").alias("action"),
+        F.octet_length("body").cast("bigint").alias("stored_bytes"),
+    )
+    expired = archive.read(retention.EXPIRED_TABLE).select(*named, F.lit("expired").alias("action"))
+    return kept.unionByName(expired, allowMissingColumns=True)

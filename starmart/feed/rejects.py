@@ -19,7 +19,8 @@ def quarantine_values(responses: DataFrame, store: Store) -> DataFrame:
     """Store and return one row per offending date or measure of a record.
 
     The ``reason`` is ``missing`` for an absent key, ``bad_date`` or ``not_whole_number``. An
-    explicit JSON null is no offence. ``raw_value`` is the value as it was sent.
+    explicit JSON null is no offence. ``raw_value`` is a number or text as it was sent, and an
+    object or array as equivalent JSON.
     """
     with json_key_rules(responses.sparkSession):
         store.replace(REJECTED_VALUES_TABLE, _offending_values(responses))

@@ -15,7 +15,6 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, Stru
 from starmart.operators.picks import latest_per_key
 from starmart.sources.folder import FolderStore
 from starmart.sources.http import FetchPolicy, read_api
-from starmart.sources.store import Store
 
 RESPONSES_TABLE = "api_responses"
 SORTED_TABLE = "sorted_responses"
@@ -37,14 +36,22 @@ _END_MARK = f'{{"{_END_FIELD}":true}}'
 
 
 def fetch_responses(
-    addresses: DataFrame, store: Store, run_date: date, policy: FetchPolicy = FetchPolicy()
+    addresses: DataFrame, store: FolderStore, run_date: date, policy: FetchPolicy = FetchPolicy()
 ) -> DataFrame:
-    """Fetch the addresses once, add every attempt to the stored responses and return those."""
-    last_id = None
+    """Fetch the addresses once, add every attempt to its night's folder, and return all nights."""
+    attempts = read_api(addresses, run_date, policy, last_response_id(store) + 1)
+    store.append(RESPONSES_TABLE, attempts, partition_by="run_date")
+    return store.read(RESPONSES_TABLE).select(*attempts.columns)
+
+
+def last_response_id(store: FolderStore) -> int:
+    """The highest id given so far. It is noted, so that an expired response's is not given again."""
+    store.recover(RESPONSES_TABLE)
+    last_id = store.note(RESPONSES_TABLE, "ids").get("last_id", 0)
     if store.exists(RESPONSES_TABLE):
-        last_id = store.read(RESPONSES_TABLE).agg(F.max("response_id")).first()[0]
-    store.append(RESPONSES_TABLE, read_api(addresses, run_date, policy, (last_id or 0) + 1))
-    return store.read(RESPONSES_TABLE)
+        last_id = max(last_id, store.read(RESPONSES_TABLE).agg(F.max("response_id")).first()[0] or 0)
+        store.save_note(RESPONSES_TABLE, "ids", {"last_id": last_id})
+    return last_id
 
 
 def content_of(body: Column, record_type: DataType) -> Column:
@@ -99,12 +106,14 @@ def split_responses(responses: DataFrame, store: FolderStore) -> DataFrame:
     return store.read(SORTED_TABLE)
 
 
-def triage(responses: DataFrame) -> DataFrame:
+def triage(responses: DataFrame, standing: DataFrame | None = None) -> DataFrame:
     """Each url's latest usable response, and all unusable ones with their bodies removed.
 
-    Pin the result before taking it apart, and each body is read and judged only once.
+    The ``standing`` responses, the usable ones of an earlier triage, compete without being judged
+    again. Pin the result before taking it apart, and each body is read and judged only once.
     """
-    keyed = classify_responses(responses).withColumns(
+    judged = classify_responses(responses)
+    keyed = (judged if standing is None else judged.unionByName(standing)).withColumns(
         {
             "body": F.when(is_usable(), F.col("body")),
             "_failure": F.when(~is_usable(), F.col("response_id")),

@@ -17,7 +17,7 @@ def whole_number(text: Column | str) -> Column:
     text = as_column(text)
     exact = text.try_cast("decimal(38, 19)")
     # The second test rejects values so tiny that the decimal rounded them to zero.
-    is_whole = (exact == F.floor(exact)) & (exact.cast("double") == text.try_cast("double"))
+    is_whole = (exact == F.floor(exact)) & ((exact != 0) | text.rlike("^-?[0.]+[eE]"))
     return F.when(
         text.rlike(r"^-?\d+(?:\.0+)?\z"), F.substring_index(text, ".", 1).try_cast("bigint")
     ).when(

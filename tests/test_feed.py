@@ -1,14 +1,16 @@
 """Judging, reading and staging responses. The broken documents here are made up for the tests."""
 
+import json
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.errors import FeedError, SchemaError
-from starmart.feed import flatten, history, monitors
+from starmart.feed import flatten, history, monitors, retention
 from starmart.feed.records import standard_records
 from starmart.feed.rejects import quarantine_values
-from starmart.feed.responses import SORTED_TABLE, split_responses
+from starmart.feed.responses import RESPONSES_TABLE, SORTED_TABLE, split_responses
 from starmart.feed.staging import CATALOG_TABLE, REJECTED_TABLE, STAGING_TABLE, load_staging
 from starmart.schema import STANDARD_COLUMNS
 from tests.support import FIRST_NIGHT, bag, body_of, data_files, report, response, responses
@@ -97,6 +99,20 @@ def test_numbers_keep_their_written_form_and_all_their_digits(spark):
     )
 
 
+@pytest.mark.parametrize(
+    "record, expected",
+    [
+        ('{"kode_kab"' + " " * 40 + ": 32.10}", ("32.10", None)),
+        ('{"kode\\u005Fk\\u0061b": 32.10}', ("32.10", None)),
+        ('{"suspect_meninggal": 5.00000000000000001}', (None, None)),
+        ('{"suspect_meninggal": 1e-400}', (None, None)),
+    ],
+)
+def test_no_spelling_of_a_key_or_number_loses_digits(spark, record, expected):
+    records = standard_records(with_records(spark, record))
+    assert bag(records, "kode_kab", "suspect_meninggal") == bag([expected])
+
+
 def test_rejected_values_are_shown_as_they_were_sent(spark, store):
     values = ["1.50", '" 5"', '""', "false", '{"a":1,"a":2}', "1e30", "null", '"-5"', "5.0"]
     sent = with_records(spark, *(f'{{"suspect_meninggal":{value}}}' for value in values), "{}")
@@ -167,6 +183,53 @@ def test_staging_holds_each_urls_latest_usable_snapshot_with_all_its_fields(spar
     assert REJECTED_TABLE in caplog.text
 
 
+def test_clashing_fields_are_all_staged_and_the_commonest_keeps_its_name(spark, store, caplog):
+    usual = report(site_code="real", meta={"v": 1})
+    stray = report(**{"Site_Code": "stray", "meta.v": 2, "site_code_": "another"})
+    load_staging(responses(spark, response(1, body_of(usual, usual, stray))), store)
+    shown = ["site_code", "site_code_", "Site_Code__", "`meta.v`", "`meta.v_`"]
+    assert bag(store.read(STAGING_TABLE), *shown) == bag(
+        [*[("real", None, None, 1, None)] * 2, (None, "another", "stray", None, 2)]
+    )
+    assert "stored as Site_Code__" in caplog.text and "stored as meta.v_" in caplog.text
+
+
+def test_endless_fields_are_staged_in_one_column_and_none_is_lost(spark, store, monkeypatch):
+    monkeypatch.setattr(flatten, "MAX_STAGED_COLUMNS", 20)
+    by_id = {f"id{number}": number for number in range(10_001)}
+    usual = report(site_code="S1")
+    sent = body_of(usual, usual, report(by_id=by_id), report(**by_id))
+    load_staging(responses(spark, response(1, sent)), store)
+    staged = store.read(STAGING_TABLE)
+    assert bag(staged, "site_code", "suspect_meninggal") == bag([("S1", 11), (None, 11)] * 2)
+    nested, flat = staged.where("site_code IS NULL").orderBy(F.size("other_fields")).collect()
+    assert json.loads(nested.other_fields["by_id"]) == by_id
+    in_columns = {name: flat[name] for name in staged.columns if name in by_id}
+    assert in_columns | {key: int(value) for key, value in flat.other_fields.items()} == by_id
+
+
+def test_expiry_keeps_what_recent_nights_depend_on_and_can_be_repeated(spark, store, monkeypatch):
+    nights = [GOOD, GOOD, "<html>", "<html>", GOOD]
+    saved = responses(spark, *(response(n, body, night=n) for n, body in enumerate(nights)))
+    retention.store_archive(saved, store)
+    before, merge = data_files(store.path(RESPONSES_TABLE)), store.merge
+
+    def log_and_stop(name, *arguments, **options):
+        merge(name, *arguments, **options)
+        raise InterruptedError
+
+    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+        stopping.setattr(store, "merge", log_and_stop)
+        retention.expire_responses(store, nights=2)
+    for _ in range(2):
+        retention.expire_responses(store, nights=2)
+        kept = saved.where("response_id IN (1, 3, 4)")
+        assert bag(store.read(RESPONSES_TABLE), *saved.columns) == bag(kept)
+        assert bag(store.read(retention.EXPIRED_TABLE), "response_id") == bag([(0,), (2,)])
+    after = data_files(store.path(RESPONSES_TABLE))
+    assert sum(after[night] == before[night] for night in before) == 3
+
+
 def test_a_feed_that_cannot_be_published_leaves_staging_untouched(spark, store):
     load_staging(responses(spark, response(1, body_of(report()))), store)
     before = store.read(STAGING_TABLE).inputFiles()
