@@ -12,15 +12,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from starmart.changes.curation import curate_mart
 from starmart.changes.revisions import REPORTS_TABLE, merge_revisions, store_reports
 from starmart.errors import AuditError, StarmartError
-from starmart.feed.responses import RESPONSES_TABLE, fetch_responses
+from starmart.feed.responses import fetch_responses
+from starmart.feed.retention import expire_responses
 from starmart.feed.staging import CATALOG_TABLE, STAGING_TABLE
 from starmart.plans.audit import audit_mart
 from starmart.plans.export import export_district_months
 from starmart.plans.mart import resume_mart
 from starmart.plans.publish import publish_mart
-from starmart.plans.refresh import refresh_mart
+from starmart.plans.refresh import refresh_from_archive, refresh_mart
 from starmart.quality.validation import validate_reports
 from starmart.registry import all_queries
 from starmart.session import create_session
@@ -76,8 +78,9 @@ def open_store(spark: SparkSession, location: str) -> Store:
 def _nightly(options: argparse.Namespace) -> None:
     """Do a whole night's work: fetch, refresh and audit."""
     _fetch(options)
-    options.responses = FolderStore(create_session(), options.store).path(RESPONSES_TABLE)
-    _refresh(options)
+    spark = create_session()
+    staging, mart = open_store(spark, options.staging), open_store(spark, options.mart)
+    refresh_from_archive(FolderStore(spark, options.store), staging, mart, options.date_formats)
     _audit(options)
 
 
@@ -86,18 +89,20 @@ def _fetch(options: argparse.Namespace) -> None:
     spark = create_session()
     lines = spark.read.text(options.addresses).select(F.trim("value").alias("url"))
     addresses = lines.where(F.col("url") != "")
-    store, policy = FolderStore(spark, options.store), FetchPolicy(tasks=options.tasks)
-    fetch_responses(addresses, store, options.run_date, policy)
+    policy = FetchPolicy(tasks=options.tasks, deadline_seconds=options.deadline)
+    fetch_responses(addresses, FolderStore(spark, options.store), options.run_date, policy)
+
+
+def _expire(options: argparse.Namespace) -> None:
+    """Take the responses that no recent night depends on out of the store's archive."""
+    expire_responses(FolderStore(create_session(), options.store), int(options.nights))
 
 
 def _refresh(options: argparse.Namespace) -> None:
     """Stage each url's latest usable response and rebuild the mart."""
     spark = create_session()
     staging, mart = open_store(spark, options.staging), open_store(spark, options.mart)
-    saved = spark.read.parquet(options.responses)
-    if options.since:
-        saved = saved.where(F.col("run_date") >= options.since)
-    refresh_mart(saved, staging, mart)
+    refresh_mart(spark.read.parquet(options.responses), staging, mart, options.date_formats)
 
 
 def _rebuild(options: argparse.Namespace) -> None:
@@ -105,7 +110,8 @@ def _rebuild(options: argparse.Namespace) -> None:
     spark = create_session()
     staging, mart = open_store(spark, options.staging), open_store(spark, options.mart)
     staged, catalog = staging.read(STAGING_TABLE), staging.read(CATALOG_TABLE)
-    built = resume_mart(staged, catalog, mart, FolderStore(spark, options.progress), options.run_id)
+    run = FolderStore(spark, options.progress), options.run_id
+    built = resume_mart(staged, catalog, mart, *run, date_formats=options.date_formats)
     print(f"built {', '.join(built) or 'nothing'}")
 
 
@@ -133,10 +139,7 @@ def _validate(options: argparse.Namespace) -> None:
 
 
 def _revise(options: argparse.Namespace) -> None:
-    """Merge a log of revisions into the store's reports, storing those first if it has none.
-
-    The log overrules what is stored. If revisions come out of order, pass all of them so far.
-    """
+    """Merge a log of revisions into the store's reports, storing those first if it has none."""
     spark = create_session()
     store = FolderStore(spark, options.store)
     if not store.exists(REPORTS_TABLE):
@@ -144,6 +147,13 @@ def _revise(options: argparse.Namespace) -> None:
     merge_revisions(spark.read.parquet(options.revisions), store)
 
 
+def _curate(options: argparse.Namespace) -> None:
+    """Build a mart that counts each report once, revised and validated."""
+    spark = create_session()
+    inputs = map(spark.read.parquet, (options.reports, options.revisions, options.register))
+    curate_mart(*inputs, FolderStore(spark, options.store), open_store(spark, options.mart))
+
+
 def _export(options: argparse.Namespace) -> None:
     """Write the district monthly totals of staging as CSV files."""
     staged = open_store(create_session(), options.staging).read(STAGING_TABLE)
@@ -158,10 +168,11 @@ def _stream(options: argparse.Namespace) -> None:
         if not options.register:
             raise StarmartError("incidence_alerts needs --register")
         inputs.append(spark.read.parquet(options.register))
-    elif options.buckets and options.job in ("mart_refresh", "dim_district"):
+    elif options.buckets and options.job == "dim_district":
         inputs.append(options.buckets)
     job, store = _STREAM_JOBS[options.job](*inputs), FolderStore(spark, options.store)
-    wait_for(job.start(options.landing, store, options.interval, options.files_per_batch))
+    limit = {"maxFilesPerTrigger": options.files_per_batch} if options.files_per_batch else {}
+    wait_for(job.start(options.landing, store, options.interval, **limit))
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -198,18 +209,25 @@ def _parser() -> argparse.ArgumentParser:
     for fetching in (nightly, command(_fetch, **feed)):
         fetching.add_argument("--run-date", type=date.fromisoformat, default=date.today())
         fetching.add_argument("--tasks", type=int, help="limits the load on the feed's hosts")
-    for refreshing in (nightly, command(_refresh, responses=_TABLE_HELP, **stores)):
-        refreshing.add_argument("--since", type=date.fromisoformat, help="skip earlier runs")
-    command(
+        fetching.add_argument("--deadline", type=float, default=300, help="seconds for one attempt")
+    refresh = command(_refresh, responses=_TABLE_HELP, **stores)
+    rebuild = command(
         _rebuild,
         **stores,
         progress="a folder for the record of finished tables",
         run_id="the same id resumes a run, a new one starts over",
     )
+    for building in (nightly, refresh, rebuild):
+        building.add_argument(
+            "--date-formats", nargs="+", default=(), help="beside yyyy-MM-dd, such as dd/MM/yyyy"
+        )
     command(_audit, **stores)
     command(_publish, mart=_STORE_HELP, to=_STORE_HELP)
     command(_validate, reports=_TABLE_HELP, register=_TABLE_HELP, store="a folder")
     command(_revise, reports=_TABLE_HELP, revisions=_TABLE_HELP, store="a folder")
+    tables = dict.fromkeys(("reports", "revisions", "register"), _TABLE_HELP)
+    command(_curate, **tables, store="a folder for every row's outcome", mart=_STORE_HELP)
+    command(_expire, store="the folder of the answers", nights="how many nights to keep whole")
     command(_export, staging=_STORE_HELP, to="a folder")
 
     stream = command(_stream, landing="where files arrive", store="a folder, also for progress")
@@ -217,7 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help='such as "1 minute"; without it, catch up and stop')
     stream.add_argument("--files-per-batch", type=int, help="bounds the size of a batch")
     stream.add_argument("--register", help="for incidence_alerts: the district register")
-    stream.add_argument("--buckets", type=int, help="for mart_refresh and dim_district: folders")
+    stream.add_argument("--buckets", type=int, help="for dim_district: the number of folders")
 
     query = command(_query, data="the folder of the input tables")
     query.add_argument("name", choices=all_queries(), metavar="NAME")

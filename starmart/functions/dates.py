@@ -20,9 +20,14 @@ _LEADING_DATE = """
 PERIOD_FORMATS = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}
 
 
-def leading_date(column: str) -> Column:
-    """The real ``yyyy-MM-dd`` date that a text column begins with, else null."""
-    return F.expr(_LEADING_DATE.format(text=quoted(column)))
+def leading_date(column: str, formats: Sequence[str] = ()) -> Column:
+    """The real ``yyyy-MM-dd`` date that a text column begins with, else null.
+
+    ``formats`` are further spellings to try, in their order; see :func:`parse_date`.
+    """
+    iso = F.expr(_LEADING_DATE.format(text=quoted(column)))
+    others = [parse_date(F.substring(named(column), 1, len(one)), [one]) for one in formats]
+    return F.coalesce(iso, *others) if others else iso
 
 
 def period_label(day: Column | str, grain: str) -> Column:
@@ -30,8 +35,10 @@ def period_label(day: Column | str, grain: str) -> Column:
     return F.date_format(as_column(day), PERIOD_FORMATS[grain])
 
 
-def month_of(column: str) -> Column:
+def month_of(column: str, formats: Sequence[str] = ()) -> Column:
     """The ``yyyy-MM`` of the real date that a text column begins with, else null."""
+    if formats:
+        return F.coalesce(month_of(column), period_label(leading_date(column, formats), "month"))
     return F.when(F.isnotnull(leading_date(column)), F.substring(named(column), 1, 7))
 
 

@@ -44,24 +44,36 @@ def build_dimension(rows: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
 
 def build_fact(
-    rows: DataFrame, catalog: Sequence[Measure], area: str, date: str, grain: str
+    rows: DataFrame,
+    catalog: Sequence[Measure],
+    area: str,
+    date: str,
+    grain: str,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """One numbered row per area, period and catalog entry, with the entry's total.
 
     ``grain`` is ``day``, ``month`` or ``year``. The table is scanned once, however many entries
-    the catalog has. The columns are those of :func:`fact_schema`.
+    the catalog has. The columns are those of :func:`fact_schema`. Text is placed in a month or year
+    if it begins with a real date, spelled as ``yyyy-MM-dd`` or in one of the ``date_formats``.
     """
     require_unique_ids(catalog)
-    return _numbered_cases(_period_totals(rows, catalog, area, date, grain), catalog)
+    totals = _period_totals(rows, catalog, area, date, grain, date_formats)
+    return _numbered_cases(totals, catalog)
 
 
 def _period_totals(
-    rows: DataFrame, catalog: Sequence[Measure], area: str, date: str, grain: str
+    rows: DataFrame,
+    catalog: Sequence[Measure],
+    area: str,
+    date: str,
+    grain: str,
+    date_formats: Sequence[str],
 ) -> DataFrame:
     """The catalog's columns totalled per area and period, still in wide form.
 
     ``date`` may hold dates, timestamps or text. Text stays unparsed at the grain ``day``; at the
-    other grains, text that does not begin with a real ISO date falls in the null period.
+    other grains, text that does not begin with a real date falls in the null period.
     """
     if grain not in PERIOD_FORMATS:
         raise ValueError(f"the grain must be one of {', '.join(PERIOD_FORMATS)}, not {grain!r}")
@@ -70,7 +82,7 @@ def _period_totals(
     is_text = isinstance(rows.schema[date].dataType, StringType)
     if is_text and grain == "day":
         return sum_measures(rows, [named(area).alias(_AREA), named(date).alias(_PERIOD)], columns)
-    day = leading_date(date) if is_text else named(date).cast("date")
+    day = leading_date(date, date_formats) if is_text else named(date).cast("date")
     first_day = day if grain == "day" else F.trunc(day, grain)
     totals = sum_measures(rows, [named(area).alias(_AREA), first_day.alias(_PERIOD)], columns)
     return totals.withColumn(_PERIOD, period_label(_PERIOD, grain))

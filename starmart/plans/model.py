@@ -54,14 +54,22 @@ class Fact:
         """The declared schema: id, area, case_id, period and total."""
         return fact_schema(self.area_id, self.period)
 
-    def build(self, staged: DataFrame, catalog: Sequence[Measure]) -> DataFrame:
+    def build(
+        self, staged: DataFrame, catalog: Sequence[Measure], date_formats: Sequence[str] = ()
+    ) -> DataFrame:
         """The fact's rows. Fails, naming the column, if ``staged`` lacks a measure."""
-        fact = build_fact(staged, catalog, self.area_code, "tanggal", self.grain)
+        fact = build_fact(staged, catalog, self.area_code, "tanggal", self.grain, date_formats)
         return fact.toDF(*self.schema.names)
 
-    def load(self, staged: DataFrame, catalog: Sequence[Measure], mart: Store) -> None:
+    def load(
+        self,
+        staged: DataFrame,
+        catalog: Sequence[Measure],
+        mart: Store,
+        date_formats: Sequence[str] = (),
+    ) -> None:
         """Recreate the fact with its declared schema and ids from 1. No other table is touched."""
-        mart.recreate(self.table, self.build(staged, catalog), self.schema)
+        mart.recreate(self.table, self.build(staged, catalog, date_formats), self.schema, "id")
 
 
 DIM_PROVINCE = Dimension("dim_province", {"kode_prov": "province_id", "nama_prov": "province_name"})

@@ -61,6 +61,7 @@ def test_a_night_on_which_the_feed_is_broken_leaves_the_last_good_mart(spark, tm
         assert run("nightly --addresses ~/urls --store ~/raw --staging ~/stage --mart ~/mart") == 0
         yearly = FolderStore(spark, tmp_path / "mart").read("province_yearly")
         assert bag(yearly.where("case_id = 1"), "total") == bag([(3,)])
+    assert run("expire --store ~/raw --nights 7") == 0
 
 
 def test_reports_can_be_validated_and_revised_log_by_log(spark, tmp_path, run):
@@ -79,12 +80,13 @@ def test_reports_can_be_validated_and_revised_log_by_log(spark, tmp_path, run):
     for log in ("first", "second"):
         assert run(f"revise --reports ~/reports --revisions ~/{log} --store ~/store") == 0
     assert bag(store.read("reports"), "site_code") == bag([("S2",), ("S3",)])
+    tables = "--reports ~/reports --revisions ~/second --register ~/register"
+    assert run(f"curate {tables} --store ~/curated --mart ~/mart") == 0
 
 
 def test_an_unusable_feed_ends_with_a_message_and_a_failure_status(spark, tmp_path, run, capsys):
-    too_old = response(1, body_of(report()), night=-1)
-    responses(spark, too_old, response(2, "<html>")).write.parquet(str(tmp_path / "raw"))
-    assert run("refresh --responses ~/raw --since 2022-01-03 --staging ~/stage --mart ~/mart") == 1
+    responses(spark, response(2, "<html>")).write.parquet(str(tmp_path / "raw"))
+    assert run("refresh --responses ~/raw --staging ~/stage --mart ~/mart") == 1
     assert "no response is usable: {'malformed': 1}" in capsys.readouterr().err
 
 

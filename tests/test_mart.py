@@ -6,13 +6,20 @@ from pyspark.sql import functions as F
 
 from starmart.catalog import STATUS_CATALOG, status_catalog
 from starmart.errors import FeedError, SchemaError
-from starmart.feed.staging import STAGING_TABLE
+from starmart.feed.responses import RESPONSES_TABLE
+from starmart.feed.staging import REJECTED_TABLE, STAGING_TABLE
 from starmart.plans import export, model, totals
 from starmart.plans.audit import audit_mart
 from starmart.plans.calendar import date_dimension
+from starmart.plans.end_to_end import publish_feed
 from starmart.plans.mart import build_mart, resume_mart
 from starmart.plans.publish import publish_mart
-from starmart.plans.refresh import STALE_URLS_TABLE, refresh_mart, refresh_night_by_night
+from starmart.plans.refresh import (
+    STALE_URLS_TABLE,
+    refresh_from_archive,
+    refresh_mart,
+    refresh_night_by_night,
+)
 from starmart.sources.database import DatabaseStore
 from starmart.sources.folder import FolderStore
 from starmart.sources.namespace import NamespaceStore
@@ -181,6 +188,45 @@ def test_each_night_replaces_staging_and_keeps_the_snapshots_of_failed_urls(spar
     ]
 
 
+def test_a_night_judges_only_its_own_responses_and_keeps_a_url_that_fails(spark, store, mart, tmp_path):
+    archive = FolderStore(spark, tmp_path / "archive")
+    nights = [
+        [response(1, body_of(report(base=1)), "a"), response(2, body_of(report(base=2)), "b")],
+        [response(2 + night, "<html>", "b", night) for night in range(1, 8)],
+        [response(10, body_of(report(base=4)), "a", 8), response(11, "<html>", "b", 8)],
+    ]
+    for fetched in nights:
+        archive.append(RESPONSES_TABLE, responses(spark, *fetched), partition_by="run_date")
+        refresh_from_archive(archive, store, mart)
+    assert bag(mart.read("province_yearly").where("case_id = 1"), "total") == bag([(6,)])
+    assert bag(store.read(REJECTED_TABLE), "response_id") == bag([(11,)])
+    assert bag(store.read(STALE_URLS_TABLE), "url", "served_from") == bag([("b", FIRST_NIGHT)])
+
+
+def test_other_spellings_of_a_date_fall_in_their_month_only_on_request(spark):
+    staged = reports(spark, report("2020/08/05"), report("2020-08-06 10:00", base=2))
+    for formats, months in [((), [("2020-08", 2), (None, 1)]), (["yyyy/MM/dd"], [("2020-08", 3)])]:
+        fact = model.DISTRICT_MONTHLY.build(staged, STATUS_CATALOG, formats)
+        assert bag(fact.where("case_id = 1"), "month", "total") == bag(months)
+
+
+def test_a_feed_is_published_with_keys_and_an_empty_one_changes_nothing(spark, store, tmp_path):
+    feed, database = tmp_path / "feed.json", DatabaseStore.embedded(spark)
+    addresses = table(spark, "url string", [(feed.as_uri(),)])
+    feed.write_text(body_of(report("05/08/2020"), report("2020-08-06", base=2)))
+    for _ in range(2):
+        publish_feed(addresses, store, database, ["dd/MM/yyyy"])
+    feed.write_text(body_of())
+    with pytest.raises(FeedError):
+        publish_feed(addresses, store, database)
+
+    totals = {fact.table: database.read(fact.table).where("case_id = 1") for fact in model.FACTS}
+    assert bag(totals.pop("province_daily"), "date") == bag([("05/08/2020",), ("2020-08-06",)])
+    assert all(bag(rows, "total") == bag([(3,)]) for rows in totals.values())
+    with pytest.raises(Exception, match="duplicate key"):
+        database.append("district_yearly", totals["district_yearly"])
+
+
 def test_a_restart_builds_only_the_half_written_table_and_a_new_run_builds_all(spark, store, mart):
     inputs = reports(spark, *WORKED_EXAMPLE), status_catalog(spark)
     broken = FlakyStore(mart, "district_monthly", failures=99)
