@@ -59,7 +59,8 @@ def train_quality_model(
     shared.unpersist()
     matrix = np.frombuffer(b"".join(as_bytes(examples["features"].combine_chunks())), np.float32)
     matrix = matrix.reshape(-1, vectors.pooled_size)
-    return QualityModel(vectors, fit_network(matrix, examples["quality"].to_numpy(), seed=space.seed))
+    network = fit_network(matrix, examples["quality"].to_numpy(), seed=space.seed)
+    return QualityModel(vectors, network)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

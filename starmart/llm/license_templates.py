@@ -1,7 +1,8 @@
 """The wordings by which common licences are recognised, under their SPDX identifiers.
 
 A template is a notice, a title or a telling paragraph of a public licence. It can also be a whole
-licence text: :func:`read_templates` loads a folder of them, such as the SPDX License List.
+licence text: :func:`read_templates` loads a folder of them, such as the SPDX License List. A
+licence without a template can pass for a similar one, so load them all where that matters.
 """
 
 from collections.abc import Iterator
@@ -58,8 +59,10 @@ _NOTICES = ("Licensed under {}.", "Released under {}.", "This work is licensed u
 # The name, version and date of each GNU licence, and the notice that they all recommend.
 _GNU_LICENSES = {
     "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
     "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
 }
@@ -94,8 +97,8 @@ _PARAGRAPHS = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
-        "to whom the Software is furnished to do so, subject to the following conditions:"
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions:"
     ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "

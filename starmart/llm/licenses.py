@@ -105,7 +105,8 @@ def _nearest_ancestors(folders: DataFrame, licensed: DataFrame) -> DataFrame:
     """For each ``folder``, what is stated ``above`` in the deepest licensed folder on its path."""
 
     def ancestors(steps: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(steps)), lambda depth: F.slice(steps, 1, depth))
+        depths = F.sequence(F.lit(0), F.size(steps))
+        return F.transform(depths, lambda depth: F.slice(steps, 1, depth))
 
     climbs = folders.dropna().select(
         "folder", F.posexplode(let(F.col("folder"), ancestors)).alias("depth", "ancestor")

@@ -3,7 +3,7 @@
 Baruah et al., "Proportionate Progress: A Notion of Fairness in Resource Allocation" (1996). Each
 source is a *lane* of shuffled documents, cut into blocks of equal size, and the mix is a row of
 slots that hold one block each. Block k of a lane with weight w is released at slot floor(k / w) and
-is due before slot ceil((k + 1) / w). Every slot takes the released block with the earliest deadline.
+is due before slot ceil((k + 1) / w). Each slot takes the released block with the earliest deadline.
 After any number t of slots, each lane has then had w * t blocks, to less than one block.
 
 With weights that are whole shares of a period, the schedule repeats after that period. It is worked
@@ -46,7 +46,7 @@ class Targets:
 
 
 def document_sizes(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``: the bytes of the text, and one that ends the document."""
+    """``doc_id``, ``source`` and ``size``: the bytes of the text, and one more that ends it."""
     size = byte_length(F.col("text")) + 1
     return spill(documents.select("doc_id", "source", size.alias("size")))
 
@@ -135,7 +135,7 @@ def whole_shares(weights: Sequence[float]) -> list[int]:
 
 
 def one_period(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
-    """Earliest deadline first for one period: each ``phase`` with its ``lane``, ``turn``, ``share``."""
+    """Earliest deadline first for one period: each ``phase``, ``lane``, ``turn`` and ``share``."""
     period, all_shares = sum(shares), F.lit(list(shares))
 
     def fill_slot(state: Column, phase: Column) -> Column:
@@ -150,7 +150,8 @@ def one_period(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
                 return turn + (lane == best["lane"]).cast("int")
 
             served = F.array_append(state["served"], best)
-            return F.struct(F.transform(state["next"], advance).alias("next"), served.alias("served"))
+            turns = F.transform(state["next"], advance)
+            return F.struct(turns.alias("next"), served.alias("served"))
 
         return let(F.array_min(F.transform(state["next"], offer)), serve)
 

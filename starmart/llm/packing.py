@@ -8,6 +8,7 @@ At the end, each sequence shrinks to the cheapest length that holds its contents
 
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -109,7 +110,7 @@ def best_fit(
             room, chosen = rooms.pop(tightest)
         else:
             fitting = (length for length in costs if length >= size)
-            room = min(fitting, key=lambda length: cost_per_token(length, size, len(sizes) - placed))
+            room = min(fitting, key=partial(cost_per_token, size=size, waiting=len(sizes) - placed))
             chosen = len(loads)
             loads.append(0)
             open_room += room
@@ -120,5 +121,5 @@ def best_fit(
         if room > size:
             insort(rooms, (room - size, chosen))
 
-    downsized = [min((length for length in costs if length >= load), key=costs.get) for load in loads]
+    downsized = [min((fit for fit in costs if fit >= load), key=costs.get) for load in loads]
     return bins, offsets, downsized

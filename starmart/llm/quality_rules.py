@@ -1,7 +1,7 @@
 """Quality rules whose cutoffs come with a guarantee on how many good documents they reject.
 
-The method is Learn then Test (Angelopoulos et al., 2021), in DataFrame functions only. Each rule has
-a fixed ladder of cutoffs, from loose to strict. For each stratum:
+The method is Learn then Test (Angelopoulos et al., 2021), in DataFrame functions only. Each rule
+has a fixed ladder of cutoffs, from loose to strict. For each stratum:
 
 1. Rung by rung, count the good holdout documents that any rule would reject. An exact binomial test
    certifies the rung if so few are unlikely at a false rejection rate of ``max_false_rejection``.

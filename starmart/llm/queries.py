@@ -37,7 +37,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to repeats of 20 words, with a digest of those it keeps."""
+    """How many words each document loses to repeats of 20 words, and a digest of the rest."""
     rest = remove_repeats(_documents(spark, data_dir).select("doc_id", "text"), min_words=20)
     digest = F.sha2(F.concat_ws(" ", words_of(F.col("text"))), 256)
     return rest.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))

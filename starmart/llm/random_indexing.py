@@ -50,7 +50,8 @@ class IndexSpace:
     def slots_of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each word's own slot and the slot of its shape."""
         hashes = words.hashed(_word_and_shape_hash).view(np.int64)
-        return (hashes >> 32) % self.word_slots, self.word_slots + hashes % (1 << 32) % self.shape_slots
+        own, shapes = hashes >> 32, hashes & 0xFFFFFFFF
+        return own % self.word_slots, self.word_slots + shapes % self.shape_slots
 
 
 @dataclass(frozen=True)

@@ -49,7 +49,8 @@ class FrameWriter:
     def finish(self) -> None:
         """Append the contents and the seek table. Without them, no reader accepts the file."""
         contents = np.array([self._id_bytes, *self._doc_ids], "<i8").tobytes()
-        self._write_frame(_skippable(_CONTENTS_MAGIC, contents + xxhash.xxh64_digest(contents)), b"")
+        contents += xxhash.xxh64_digest(contents)
+        self._write_frame(_skippable(_CONTENTS_MAGIC, contents), b"")
         footer = struct.pack(_FOOTER, len(self._doc_ids) + 1, _HAS_CHECKSUMS, _FOOTER_MAGIC)
         self._stream.write(_skippable(_SEEK_TABLE_MAGIC, bytes(self._entries) + footer))
 

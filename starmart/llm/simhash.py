@@ -1,9 +1,9 @@
 """Near-duplicate detection with SimHash fingerprints and multi-index hashing.
 
-If two fingerprints differ in few bits, one of their segments differs in fewer still (Norouzi et al.,
-"Fast Search in Hamming Space with Multi-Index Hashing", 2012). So each segment keys a table, each
-fingerprint looks up the small Hamming ball around its own segment, and what it finds is verified on
-all 64 bits. No link can be missed.
+If two fingerprints differ in few bits, one of their segments differs in fewer still (Norouzi et
+al., "Fast Search in Hamming Space with Multi-Index Hashing", 2012). So each segment keys a table,
+each fingerprint looks up the small Hamming ball around its own segment, and what it finds is
+verified on all 64 bits. No link can be missed.
 
 The balls are enumerated inside tasks rather than shuffled. A ball of radius r flips bits in at most
 r of a segment's 2r pieces and leaves the other r as they are, so those pieces can route both ends
@@ -72,7 +72,10 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def hamming_links(
-    fingerprints: DataFrame, max_distance: int, segments: int | None = None, slice_rows: int = 50_000
+    fingerprints: DataFrame,
+    max_distance: int,
+    segments: int | None = None,
+    slice_rows: int = 50_000,
 ) -> DataFrame:
     """Links ``(a, b)`` that connect distinct fingerprints just as all close pairs would.
 
@@ -90,10 +93,8 @@ def hamming_links(
     cells = max(math.ceil(2 * fingerprints.count() / slice_rows), 1)
     value = F.col("fingerprint")
     keys = (value.bitwiseAND(F.lit(_signed(route.fixed))) for route in routes)
-    placed = fingerprints.select(
-        value,
-        F.posexplode(F.array(*(F.pmod(F.xxhash64(key), cells) for key in keys))).alias("route", "cell"),
-    )
+    cell_by_route = F.array(*(F.pmod(F.xxhash64(key), cells) for key in keys))
+    placed = fingerprints.select(value, F.posexplode(cell_by_route).alias("route", "cell"))
     sizes = placed.groupBy("route", "cell").agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
     paired = (
         join_hot_keys(placed, sizes, ["route", "cell"])

@@ -10,8 +10,8 @@
 4. *Chain.* Extensions that continue each other in both texts join into maximal exact repeats.
 
 The corpus is dealt into chunks of bounded size and the keys into as many buckets. A chunk sends a
-key at most twice, so a passage that fills a third of the corpus crowds no bucket. Texts are shuffled
-once, and that shuffle is read by three steps.
+key at most twice, so a passage that fills a third of the corpus crowds no bucket. Texts are
+shuffled once, and that shuffle is read by three steps.
 """
 
 import math
@@ -35,7 +35,9 @@ from starmart.session import task_count
 _ANCHORS = "bucket int, tag array<int>, n_blocks int, chunk int"
 _HITS = "chunk int, tag array<int>, bucket int"
 _EXTENSIONS = "bucket int, fingerprint array<long>, doc_id array<long>, start array<int>, chunk int"
-_MATCHES = "chunk int, doc_id array<long>, start array<int>, source_id array<long>, shift array<int>"
+_MATCHES = (
+    "chunk int, doc_id array<long>, start array<int>, source_id array<long>, shift array<int>"
+)
 _FINDINGS = (
     "n_words long, n_removed long, "
     "repeats array<struct<start: int, length: int, source_id: long, source_start: int>>"
@@ -69,12 +71,14 @@ def remove_repeats(
     findings = StructType.fromDDL(_FINDINGS)
     carried = [name for name in documents.columns if name.lower() not in findings.names]
     others = [name for name in carried if name not in ("doc_id", "text")]
-    parts = max(math.ceil(corpus_bytes(documents) / chunk_bytes), task_count(documents.sparkSession))
+    needed = math.ceil(corpus_bytes(documents) / chunk_bytes)
+    parts = max(needed, task_count(documents.sparkSession))
     search = _Search(min_words, parts)
 
     doc_id = F.col("doc_id").cast("long")
+    scattered = F.xxhash64(F.coalesce(doc_id, F.xxhash64("text")))
     rows = documents.select(
-        F.pmod(F.xxhash64(F.coalesce(doc_id, F.xxhash64("text"))), parts).cast("int").alias("chunk"),
+        F.pmod(scattered, parts).cast("int").alias("chunk"),
         doc_id.alias("doc_id"),
         F.col("text").cast("string").alias("text"),
         *(named(name).alias(f"other_{index}") for index, name in enumerate(others)),
@@ -175,7 +179,8 @@ class _Search:
         positions = np.sort(positions[_among_first_two(fingerprints[positions])])
         buckets = self._bucket(chunk.rolling_hash(self.min_words, _BASES[1])[positions])
         ids, starts = chunk.address(positions)
-        dealt = _deal("bucket", buckets, fingerprint=fingerprints[positions], doc_id=ids, start=starts)
+        fingerprints = fingerprints[positions]
+        dealt = _deal("bucket", buckets, fingerprint=fingerprints, doc_id=ids, start=starts)
         return _with_constant(dealt, "chunk", chunk.number)
 
     def cut(self, rows: pa.Table, matches: pa.Table) -> pa.Table:
@@ -212,13 +217,15 @@ class _Search:
         starts = _flat(matches, "start")
         fingerprints = self._fingerprints(chunk)
         # A match also holds for the equal extensions that the chunk did not send.
-        match = _index_in(fingerprints, fingerprints[chunk.locate(_flat(matches, "doc_id"), starts)])
+        sent = chunk.locate(_flat(matches, "doc_id"), starts)
+        match = _index_in(fingerprints, fingerprints[sent])
         positions = np.flatnonzero((match >= 0) & chunk.fits(self.min_words))
         source_ids = _flat(matches, "source_id")[match[positions]]
         source_starts = (starts + _flat(matches, "shift"))[match[positions]]
         own_ids, own_starts = chunk.address(positions)
         later = (own_ids != source_ids) | (own_starts != source_starts)
-        positions, source_ids, source_starts = positions[later], source_ids[later], source_starts[later]
+        positions = positions[later]
+        source_ids, source_starts = source_ids[later], source_starts[later]
 
         steps = np.arange(len(positions))
         chains = run_bounds(
@@ -302,7 +309,7 @@ def _deal(name: str, targets: np.ndarray, **columns: np.ndarray) -> pa.Table:
     order = np.argsort(targets, kind="stable")
     bounds = run_bounds(targets[order])
     offsets = pa.array(bounds, pa.int32())
-    lists = {key: pa.ListArray.from_arrays(offsets, column[order]) for key, column in columns.items()}
+    lists = {key: pa.ListArray.from_arrays(offsets, items[order]) for key, items in columns.items()}
     return pa.table({name: targets[order[bounds[:-1]]].astype(np.int32), **lists})
 
 

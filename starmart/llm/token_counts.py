@@ -70,7 +70,8 @@ class TokenCounter:
 
     def _count_each(self, units: Sequence[bytes]) -> pa.Array:
         library, whole_tokens = self._tokenizer.library, self._whole_tokens
-        normalizer, splitter, merge = library.normalizer, library.pre_tokenizer, library.model.tokenize
+        normalizer, splitter = library.normalizer, library.pre_tokenizer
+        merge = library.model.tokenize
 
         def count(unit: str) -> int:
             if self._added.search(unit):

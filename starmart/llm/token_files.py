@@ -91,7 +91,9 @@ def write_token_files(
     _manifest(_read_index(spark, folder)).write.parquet(files.child(folder, "manifest"))
 
 
-def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None
+) -> DataFrame:
     """Read all documents of a token folder, or decompress only those whose ``doc_id`` is wanted.
 
     Returns ``doc_id``, ``start`` (the number of ids of all earlier documents), ``n_tokens`` and
@@ -132,7 +134,8 @@ def _read_frames(
             for first, stop in zip(neighbours, neighbours[1:])
             for document in reader.read(frames[first], frames[stop - 1] + 1)
         ]
-        columns = [reader.doc_ids[frames], file_start + reader.starts[frames], n_tokens[frames], ids]
+        starts = file_start + reader.starts[frames]
+        columns = [reader.doc_ids[frames], starts, n_tokens[frames], ids]
         yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 
 

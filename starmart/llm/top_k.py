@@ -78,7 +78,7 @@ def top_k(
 
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.map_filter(F.col("vector").cast("map<long, long>"), lambda _, weight: weight != 0)
-    rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector")).dropna()
+    rows = rows.select(F.col("vec_id").cast("long"), vector.alias("vector")).dropna()
     return rows.select(
         "vec_id", F.map_keys("vector").alias("terms"), F.map_values("vector").alias("weights")
     ).withColumn("version", F.xxhash64("terms", "weights"))
@@ -109,7 +109,8 @@ class Vectors(NamedTuple):
     def each(self) -> Iterator[tuple[int, dict[int, int]]]:
         bounds = bounds_of(self.sizes)
         for vec_id, begin, end in zip(self.ids.tolist(), bounds, bounds[1:]):
-            yield vec_id, dict(zip(self.terms[begin:end].tolist(), self.weights[begin:end].tolist()))
+            own = slice(begin, end)
+            yield vec_id, dict(zip(self.terms[own].tolist(), self.weights[own].tolist()))
 
 
 class Postings:
@@ -188,7 +189,7 @@ class ShardIndex:
 
     def _postings(self, term: int) -> Postings | None:
         if term not in self._opened:
-            first, stop = np.searchsorted(self._terms, term), np.searchsorted(self._terms, term, "right")
+            first, stop = (np.searchsorted(self._terms, term, side) for side in ("left", "right"))
             span = slice(self._bounds[first], self._bounds[stop])
             found = Postings(self._rows[span], self._weights[span]) if stop > first else None
             self._opened[term] = found

@@ -35,7 +35,8 @@ def test_context_vectors_sum_the_rotated_index_vectors_of_neighbours(spark):
 def test_pooling_covers_a_very_long_text_to_its_end():
     table_of_slots = np.random.default_rng(0).random((SPACE.slots, SPACE.dimensions), np.float32)
     texts = pa.array([prose(0, 20_000) + " ###" * 5000, None])
-    vectors = sum(table_of_slots[slots].astype(float) for slots in SPACE.slots_of(split_words(texts)))
+    own, shapes = SPACE.slots_of(split_words(texts))
+    vectors = table_of_slots[own].astype(float) + table_of_slots[shapes]
     means = (part.mean(axis=0) for part in (vectors, vectors**2, vectors[1:] * vectors[:-1]))
     long, null = WordVectors(SPACE, table_of_slots).pool(texts)
     assert long == pytest.approx(np.hstack([*means, np.log(25_001)]), rel=1e-3)
@@ -70,7 +71,8 @@ def test_held_out_documents_are_judged_well(spark, data_root):
 
 def test_held_out_labels_and_other_columns_change_no_score(spark, sample_dir, tmp_path):
     flipped = F.when(is_held_out(F.col("doc_id")), 1 - F.col("quality")).otherwise(F.col("quality"))
-    changes = {"labels": {"quality": flipped}, "documents": {"lang": F.lit(""), "source": F.lit("")}}
+    blanked = {"lang": F.lit(""), "source": F.lit("")}
+    changes = {"labels": {"quality": flipped}, "documents": blanked}
     for name, columns in changes.items():
         rows = spark.read.parquet(f"{sample_dir}/{name}.parquet").withColumns(columns)
         rows.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))

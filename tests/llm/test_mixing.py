@@ -60,7 +60,8 @@ def test_blocks_are_full_and_documents_whole_however_the_rows_are_split(spark):
     assert not re.search("Python|Arrow|Pandas", executed_plan(parts))
     in_lane, in_document = Counter(), Counter()
     for part in parts.orderBy("slot", "offset").collect():
-        assert part.block * 64 + part.offset == in_lane[part.lane] and part.offset + part.length <= 64
+        assert part.block * 64 + part.offset == in_lane[part.lane]
+        assert part.offset + part.length <= 64
         assert part.start == in_document[part.doc_id]
         in_lane[part.lane] += part.length
         in_document[part.doc_id] += part.length
@@ -70,7 +71,8 @@ def test_blocks_are_full_and_documents_whole_however_the_rows_are_split(spark):
 def test_nulls_repeated_rows_and_sources_without_weight_or_documents(spark):
     rows = [(1, None, "a"), (1, None, "a"), (None, "", None), (2, "", None), (3, "é", "unlisted")]
     docs = table(spark, "doc_id long, text string, source string", rows)
-    sizes = with_clashing_columns(document_sizes(with_clashing_columns(docs, "size")), "lane", "slot")
+    sizes = document_sizes(with_clashing_columns(docs, "size"))
+    sizes = with_clashing_columns(sizes, "lane", "slot")
     parts = mix_sources(sizes, Targets({"a": 1, None: 1, "absent": 5}), block_size=1)
     assert bag(parts, "source", "slot", "in_mix") == bag(
         [("a", 0, True), (None, 1, True), ("a", 2, True), (None, 3, True)]

@@ -65,7 +65,8 @@ def test_sequences_follow_a_planned_order(spark):
 def test_nulls_repeated_rows_and_clashing_columns(spark):
     rows = table(spark, LENGTHS, [(1, 4), (1, 4), (None, 2), (2, None), (3, 0), (4, -1)])
     packed = pack_sequences(with_clashing_columns(rows, "piece", "order", "shard"), {10: 1})
-    assert bag(packed, "doc_id", "offset", "sequence_id") == bag([(1, 0, 1), (1, 4, 1), (None, 8, 1)])
+    assert bag(packed, "doc_id", "offset") == bag([(1, 0), (1, 4), (None, 8)])
+    assert set(bag(packed, "sequence_id")) == {(1,)}
 
 
 def test_an_empty_table_and_no_lengths(spark):

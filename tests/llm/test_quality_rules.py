@@ -85,7 +85,8 @@ def test_each_stratum_gets_a_cutoff_that_spares_its_own_unseen_good_documents(sp
     measured, labels = with_symbols(spark, cases)
     cutoffs = calibrate(measured, labels.where("doc_id % 2 = 0"))
     unseen = apply_cutoffs(measured, cutoffs).where("doc_id % 2 = 1")
-    rejected = unseen.join(labels.select("doc_id", "quality"), "doc_id").groupBy("stratum", "quality")
+    labelled = unseen.join(labels.select("doc_id", "quality"), "doc_id")
+    rejected = labelled.groupBy("stratum", "quality")
     rates = rejected.agg(F.avg((~F.col("kept")).cast("int"))).collect()
     assert len(rates) == 6
     assert all(rate <= 0.03 if quality else rate > 0.3 for _, quality, rate in rates)
@@ -96,7 +97,8 @@ def test_nulls_repeated_rows_doubtful_labels_and_clashing_columns(spark):
     rows = [(at, prose(at, 60, 999), None) for at in range(1, 30)] + [(0, junk, None)] * 2
     rows += [(None, prose(0, 60, 999), None), (40, None, "en"), (41, junk, "unlabelled")]
     labels = [(at, 1) for at in range(1, 30)] + [(0, 0), (0, 0), (0, None), (1, 0), (None, 1)]
-    docs = with_clashing_columns(table(spark, DOCUMENTS, rows), "kept", "quality", "stratum", "words")
+    clashing = "kept", "quality", "stratum", "words"
+    docs = with_clashing_columns(table(spark, DOCUMENTS, rows), *clashing)
     policy = QualityPolicy(max_false_rejection=0.2)
     judged = judge_quality(docs, table(spark, LABELS, labels), policy=policy)
     assert judged.count() == len(rows)

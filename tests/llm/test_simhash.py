@@ -42,7 +42,8 @@ def test_groups_are_those_of_all_close_pairs(spark):
             texts.append(" ".join(words))
     texts += [texts[-1].upper(), texts[-1].replace(" ", "\n\t")]
     expected = dict(enumerate(map(plain_fingerprint, texts)))
-    close = [(a, b) for a, b in combinations(expected, 2) if distance(expected[a], expected[b]) <= 4]
+    pairs = combinations(expected, 2)
+    close = [(a, b) for a, b in pairs if distance(expected[a], expected[b]) <= 4]
     rows = simhash_components(documents(spark, texts)).collect()
     assert {row.doc_id: row.fingerprint & ALL_BITS for row in rows} == expected
     assert {row.doc_id: row.component_id for row in rows} == smallest_reachable(expected, close)

@@ -91,7 +91,8 @@ def test_repeated_rows_are_repeats_and_rows_without_id_are_left_alone(spark):
 
 
 def test_other_columns_are_carried_along(spark):
-    rows = with_clashing_columns(documents(spark, [prose(1, 25)] * 2), "chunk", "other_0", "n_words")
+    twins = documents(spark, [prose(1, 25)] * 2)
+    rows = with_clashing_columns(twins, "chunk", "other_0", "n_words")
     assert bag(remove_repeats(rows), "chunk", "other_0", "`a.b`", "n_words", "n_removed") == bag(
         [("extra", "extra", "extra", 25, 0), ("extra", "extra", "extra", 25, 25)]
     )

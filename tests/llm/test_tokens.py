@@ -78,7 +78,8 @@ def test_a_vocabulary_string_that_the_merges_miss_gets_no_shortcut(tmp_path):
 
 
 def test_counting_keeps_every_row_and_replaces_a_clashing_column(spark):
-    rows = with_clashing_columns(identified(spark, [(1, "a b"), (1, "a b"), (None, "a")]), "n_tokens")
+    rows = identified(spark, [(1, "a b"), (1, "a b"), (None, "a")])
+    rows = with_clashing_columns(rows, "n_tokens")
     assert bag(count_tokens(rows, tokenizer_path()), "doc_id", "n_tokens", "`a.b`") == bag(
         [(1, 2, "extra"), (1, 2, "extra"), (None, 1, "extra")]
     )

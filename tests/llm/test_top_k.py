@@ -33,7 +33,10 @@ def brute_force(queries, candidates, k: int, exclude_own: bool) -> list[tuple]:
 )
 def test_results_are_exact_across_shards_and_blocks(spark, terms, filled, weights, k):
     draw = random.Random(terms)
-    vectors = [{t: draw.randint(*weights) for t in draw.sample(range(terms), filled)} for _ in range(300)]
+    vectors = [
+        {term: draw.randint(*weights) for term in draw.sample(range(terms), filled)}
+        for _ in range(300)
+    ]
     candidates = list(enumerate([*vectors, {}, *[vectors[0]] * 150]))
     queries = candidates[::20]
     found = top_k(table(spark, SCHEMA, queries), table(spark, SCHEMA, candidates), k, True, 150, 10)
@@ -45,7 +48,12 @@ def test_a_weak_common_term_is_only_probed_for_competitive_rows(monkeypatch):
     entries = np.array([entry for row in rows for entry in row.items()])
     index = ShardIndex(Vectors(np.arange(5000), np.array(list(map(len, rows))), *entries.T))
     probed, probe = [], Postings.probe
-    monkeypatch.setattr(Postings, "probe", lambda self, at: probed.append(len(at)) or probe(self, at))
+
+    def counting(postings: Postings, rows: np.ndarray) -> np.ndarray:
+        probed.append(len(rows))
+        return probe(postings, rows)
+
+    monkeypatch.setattr(Postings, "probe", counting)
     ids, scores = index.search({0: 1, 1: 1}, k=3)
     assert (ids.tolist(), scores.tolist()) == ([4900, 4800, 4700], [5001, 4901, 4801])
     assert probed[-1] == 3 and max(probed) <= 8
