@@ -8,6 +8,8 @@ share an id, the one whose text sorts first stands for all. Null and empty texts
 rules, a null language or source is one of its own, and no documents give no sequences.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from starmart.llm.simhash import simhash_components
 from starmart.llm.substrings import remove_repeats
 from starmart.llm.token_counts import count_tokens
 from starmart.llm.tokenizer import tokenizer_path
+from starmart.session import create_session
 from starmart.sources.inputs import read_input
 from starmart.workspace import spill
 
@@ -38,8 +41,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeats of 20 words or more, drop the texts that lose every word, and mend ``n_chars``."""
-    packed = one_per_id(docs).select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
+    """Cut repeats of 20 words or more, drop texts that lose every word, and mend ``n_chars``."""
+    others = F.struct("*").dropFields("text").alias("row")
+    packed = one_per_id(docs).select("doc_id", "text", others)
     lost = F.col("n_removed")
     rest = remove_repeats(packed, min_words=20).where((lost == 0) | (lost < F.col("n_words")))
     columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}
@@ -49,7 +53,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that begin within the mix, in its order. Large sources give up the most."""
+    """Keep the documents that begin within the mix, in its order. Large sources lose the most."""
     docs = one_per_id(docs)
     sizes = document_sizes(docs)
     schedule = mix_sources(sizes, temperature_targets(sizes))
@@ -79,3 +83,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = spill(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the packed sequences")
+    options = parser.parse_args()
+    run(create_session(), options.data).write.parquet(options.output)
