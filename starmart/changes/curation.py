@@ -44,8 +44,8 @@ def curate_mart(
     and the final ``total``. The job fails if the stored fact disagrees with that. Running it again
     replaces every table.
     """
-    with spilled(_preferred(reports)) as preferred, spilled(winning_revisions(revisions)) as winners:
-        outcomes = _validated(_revised(_marked(reports, preferred), winners), register)
+    with spilled(_preferred(reports)) as best, spilled(winning_revisions(revisions)) as winners:
+        outcomes = _validated(_revised(_marked(reports, best), winners), register)
         store.split(OUTCOMES_TABLE, outcomes, by="outcome")
     concurrently(
         store.spark,
@@ -81,13 +81,15 @@ def _marked(reports: DataFrame, preferred: DataFrame) -> DataFrame:
     """The reports with ``is_repeat``. Equal rows are counted rather than gathered in one task."""
     versions = (
         reports.join(preferred, _KEY)
-        .groupBy(*_COLUMNS, F.struct(*_PREFERENCE).eqNullSafe(F.col("preferred")).alias("is_preferred"))
+        .withColumn("is_preferred", F.struct(*_PREFERENCE).eqNullSafe(F.col("preferred")))
+        .groupBy(*_COLUMNS, "is_preferred")
         .count()
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
     )
     is_repeat = ~F.col("is_preferred") | (F.col("copy") > 1)
-    single = reports.join(preferred, _KEY, "anti").select(*_COLUMNS, F.lit(False).alias("is_repeat"))
-    return single.unionByName(versions.select(*_COLUMNS, is_repeat.alias("is_repeat")))
+    single = reports.join(preferred, _KEY, "anti").select(*_COLUMNS)
+    several = versions.select(*_COLUMNS, is_repeat.alias("is_repeat"))
+    return single.withColumn("is_repeat", F.lit(False)).unionByName(several)
 
 
 def _revised(marked: DataFrame, winners: DataFrame) -> DataFrame:
@@ -111,8 +113,8 @@ def _validated(rows: DataFrame, register: DataFrame) -> DataFrame:
 
 def _account(outcomes: DataFrame) -> DataFrame:
     placed = outcomes.withColumns(
-        {"province_id": F.col("kode_prov"), "month": month_of("tanggal"), "is_raw": F.isnull("revision_id")}
-    )
+        {"province_id": F.col("kode_prov"), "month": month_of("tanggal")}
+    ).withColumn("is_raw", F.isnull("revision_id"))
     keys, outcome = ["province_id", "month", "is_raw", "outcome"], F.col("outcome")
 
     def total(condition: Column) -> Column:

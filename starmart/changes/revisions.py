@@ -63,7 +63,8 @@ def merge_revisions(revisions: DataFrame, store: FolderStore) -> None:
     A revision never overrules a later one that was merged before it, so logs give the same tables
     in any order. Merging a log again, also after a stop, changes nothing.
     """
-    set_aside = ignored(revisions).distinct().withColumn("month", period_label("issued_at", "month"))
+    month_of_issue = period_label("issued_at", "month")
+    set_aside = ignored(revisions).distinct().withColumn("month", month_of_issue)
     with spilled(_not_overruled(revisions, store)) as winners:
         latest = winners.select(*REPORT_KEY, *_REVISION_ORDER, "month")
         concurrently(
@@ -90,5 +91,6 @@ def _not_overruled(revisions: DataFrame, store: FolderStore) -> DataFrame:
     if not store.exists(LATEST_TABLE):
         return winners
     merged = store.read(LATEST_TABLE, partition_values(revisions, "month"))
-    compared = winners.join(merged.select(*REPORT_KEY, order.alias("merged")), [*REPORT_KEY], "left")
+    merged = merged.select(*REPORT_KEY, order.alias("merged"))
+    compared = winners.join(merged, list(REPORT_KEY), "left")
     return compared.where(F.isnull("merged") | (order >= F.col("merged"))).drop("merged")

@@ -45,11 +45,12 @@ def fetch_responses(
 
 
 def last_response_id(store: FolderStore) -> int:
-    """The highest id given so far. It is noted, so that an expired response's is not given again."""
+    """The highest id given so far. It is noted, so that no expired id is given again."""
     store.recover(RESPONSES_TABLE)
     last_id = store.note(RESPONSES_TABLE, "ids").get("last_id", 0)
     if store.exists(RESPONSES_TABLE):
-        last_id = max(last_id, store.read(RESPONSES_TABLE).agg(F.max("response_id")).first()[0] or 0)
+        stored = store.read(RESPONSES_TABLE).agg(F.max("response_id")).first()[0]
+        last_id = max(last_id, stored or 0)
         store.save_note(RESPONSES_TABLE, "ids", {"last_id": last_id})
     return last_id
 

@@ -39,7 +39,8 @@ def expire_responses(archive: FolderStore, nights: int) -> date:
     first_kept = (saved.agg(F.max("run_date")).first()[0] or date.max) - timedelta(days=nights - 1)
     earlier = saved.where(F.col("run_date") < first_kept)
     with spilled(classify_responses(earlier).drop("body")) as judged:
-        carried = latest_per_key(usable(judged).select("url", *RESPONSE_ORDER), ["url"], RESPONSE_ORDER)
+        snapshots = usable(judged).select("url", *RESPONSE_ORDER)
+        carried = latest_per_key(snapshots, ["url"], RESPONSE_ORDER)
         expired = judged.join(carried, "response_id", "anti")
         archive.merge(EXPIRED_TABLE, expired, ["response_id"], "run_date")
         gone = expired.select("response_id", "run_date", F.lit(True).alias("gone"))

@@ -18,7 +18,7 @@ from starmart.models.weekly_features import FEATURE_COUNT
 # A week is a surge if it has this many cases, and this many times the cases of the week before.
 SURGE_CASES, SURGE_GROWTH = 20, 1.5
 
-# By default, deaths are not forecast to multiply by more than this, whatever a typing slip suggests.
+# By default, no typing slip can make the forecast multiply deaths by more than this.
 MAX_WEEKLY_GROWTH = 20
 
 

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.models import clusters, forecasts
 from starmart.models.change_points import change_points, last_busy_day

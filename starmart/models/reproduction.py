@@ -62,7 +62,7 @@ def repaired_cases(reports: DataFrame) -> DataFrame:
 def reproduction_numbers(
     reports: DataFrame, interval: list[float] | None = None, as_of: date | None = None
 ) -> DataFrame:
-    """Per district and day: its ``cases``, and ``r_mean`` over the week up to it, with a 95% interval.
+    """Per district and day: ``cases``, and ``r_mean`` over the week up to it, with a 95% interval.
 
     Every day from a district's first report to its last has a row. A day counts as evidence as far
     as it, and the days of those who infected it, were observed, and noisy series count for less.

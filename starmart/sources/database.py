@@ -27,7 +27,7 @@ _BULK_OPTIONS = {
     "postgresql": {"reWriteBatchedInserts": "true"},
 }
 
-# The SQL states for a missing table or schema: Derby's two, then MySQL, PostgreSQL, SQL Server, Db2.
+# The SQL states for a missing table or schema: Derby's two, MySQL, PostgreSQL, SQL Server and Db2.
 _MISSING_TABLE_STATES = ("42X05", "42Y07", "42S02", "42P01", "S0002", "42704")
 
 # Session settings below this name are JDBC options, apart from the number of ``connections``.
@@ -182,7 +182,7 @@ class DatabaseStore(Store):
     def _load(
         self, table: str, rows: DataFrame, mode: str, truncate: bool = False, kept: int = 0
     ) -> None:
-        """Pinning the rows computes them once, and lets bad ones fail before the table is touched."""
+        """Pinned rows are computed once, and bad ones fail before the table is touched."""
         with spilled(rows) as pinned:
             self._write(table, pinned, mode, truncate)
             expected = kept + pinned.count()

@@ -110,7 +110,7 @@ class FolderStore(Store):
         _writer(rows, self._partition_column(table)).mode("append").save(self.path(table))
 
     def append_batch(self, table: str, rows: DataFrame, partition_by: str, batch_id: int) -> None:
-        """Add rows under a ``batch_id`` inside each partition. The same batch again replaces them."""
+        """Add rows under a ``batch_id`` inside each partition. A repeated batch replaces them."""
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if not self._holds_partitions(table, partition_by):
             self._create(table, rows.limit(0), partition_by)

@@ -17,7 +17,7 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the revision log, then replace it, rows and schema, by the reports' standard columns."""
+    """Stage the revision log, then replace it, rows and schema, by the staged reports."""
     store = FolderStore.scratch(spark, "staging")
     store.replace("staging", read_revisions(spark, data_dir))
     store.replace("staging", table_scan(spark, data_dir))

@@ -87,7 +87,7 @@ def _newer_than(standing: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def _fact_changes(totals: DataFrame, changed: DataFrame, standing: DataFrame) -> DataFrame:
-    """New totals of just the district months that an arriving or superseded response has part in."""
+    """New totals of just the district months of the arriving and superseded responses."""
     touched = totals.join(changed, "response_id", "semi").select(*_GROUP).distinct()
     parts = join_nulls_equal(totals, touched, _GROUP, "semi").join(standing, "response_id", "semi")
     together = parts.unionByName(touched, allowMissingColumns=True)

@@ -65,7 +65,8 @@ def test_logs_give_the_same_table_and_quarantine_in_either_order(spark, store):
 
 def test_curation_gives_every_row_one_outcome_and_accounts_for_each_stage(spark, store, mart):
     rejects = [report("junk", "A", 64), report("2021-02-09", "unlisted", 128)]
-    staged, register = reports(spark, *STAGED, STAGED[2], *rejects), table(spark, REGISTER, [("A",)])
+    staged = reports(spark, *STAGED, STAGED[2], *rejects)
+    register = table(spark, REGISTER, [("A",)])
     for _ in range(2):
         account = curation.curate_mart(staged, revisions(spark, *LOG), register, store, mart)
     assert bag(account.where("case_id = 1").drop("province_id", "case_id")) == bag(

@@ -188,7 +188,9 @@ def test_each_night_replaces_staging_and_keeps_the_snapshots_of_failed_urls(spar
     ]
 
 
-def test_a_night_judges_only_its_own_responses_and_keeps_a_url_that_fails(spark, store, mart, tmp_path):
+def test_a_night_judges_only_its_own_responses_and_keeps_a_url_that_fails(
+    spark, store, mart, tmp_path
+):
     archive = FolderStore(spark, tmp_path / "archive")
     nights = [
         [response(1, body_of(report(base=1)), "a"), response(2, body_of(report(base=2)), "b")],

@@ -209,7 +209,7 @@ def test_the_newest_day_and_the_days_after_a_long_gap_have_estimates(spark):
         *series("gap", "2021-05-10", [50] * 30),
         *series("gap", "1970-01-01", [50]),
     ]
-    found = reproduction_numbers(reports(spark, *rows)).withColumn("width", F.expr("r_high - r_low"))
+    found = reproduction_numbers(reports(spark, *rows)).selectExpr("*", "r_high - r_low AS width")
     means, widths = by_key(found, "r_mean"), by_key(found, "width")
     assert len(means) == 41 + 100 and means["jump", date(2021, 4, 10)] > 1.3
     assert means["gap", date(2021, 5, 11)] == pytest.approx(1)

@@ -12,7 +12,6 @@ from starmart.session import settings
 from starmart.sources import files, folder
 from starmart.sources.csv_files import read_csv, write_csv
 from starmart.sources.database import DatabaseStore
-from starmart.sources.folder import FolderStore
 from starmart.sources.namespace import NamespaceStore
 from tests.support import bag, data_files, table
 

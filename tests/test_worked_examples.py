@@ -8,7 +8,17 @@ from starmart.analytics import trends
 from starmart.changes.over_time import monthly_vintages
 from starmart.feed.monitors import snapshot_changes
 from starmart.quality.validation import province_discrepancies
-from tests.support import REGISTER, bag, body_of, report, reports, response, responses, series, table
+from tests.support import (
+    REGISTER,
+    bag,
+    body_of,
+    report,
+    reports,
+    response,
+    responses,
+    series,
+    table,
+)
 
 
 def test_running_totals_start_each_year_anew_and_carry_over_null_days(spark):
@@ -73,7 +83,8 @@ def test_a_snapshot_is_compared_with_the_last_usable_one(spark):
         return body_of(*(report(kode_kab=district, base=base) for district, base in bases.items()))
 
     bodies = [snapshot(same=1, changed=2, gone=3), "<html>", snapshot(same=1, changed=5, new=7)]
-    found = snapshot_changes(responses(spark, *map(response, range(3), bodies))).where("case_id = 1")
+    fetched = responses(spark, *map(response, range(3), bodies))
+    found = snapshot_changes(fetched).where("case_id = 1")
     assert bag(found.drop("date", "case_id")) == bag(
         [
             (2, "changed", "restated", 2, 5),
