@@ -8,6 +8,7 @@ DuckDB's dialect, written for clarity rather than speed; the tests hold the two
 import inspect
 from collections.abc import Callable
 from importlib import import_module, resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,8 +41,7 @@ def all_queries() -> dict[str, Query]:
 
 def plain_sql(query: Query) -> str | None:
     """One SQL statement over the input tables that gives the query's result, if there is one."""
-    package = query.__module__.rpartition(".")[0]
-    source = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    source = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     if not source.is_file():
         return None
     shared = (resources.files("starmart") / "shared_definitions.sql").read_text()

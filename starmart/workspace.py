@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise StarmartError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="starmart-")
+        folder = files.make_temporary_folder(spark, f"file:{tempfile.gettempdir()}", "shared")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
