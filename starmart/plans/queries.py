@@ -11,7 +11,7 @@ from starmart.feed.staging import CATALOG_TABLE, stage_catalog
 from starmart.functions.dates import month_of
 from starmart.operators.reshape import require_columns
 from starmart.operators.star import build_fact
-from starmart.plans import calendar, export, model, publish, totals, views
+from starmart.plans import calendar, export, model, offices, publish, totals, views
 from starmart.plans.audit import audit_mart
 from starmart.plans.mart import build_mart, resume_mart
 from starmart.plans.refresh import refresh_mart, refresh_night_by_night
@@ -58,6 +58,18 @@ def mart_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_mart(reports, status_catalog(spark), mart)
 
 
+def office_mart_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which facts of the regional offices' marts are sound, and what is wrong with others."""
+    tables = ("office_staging", "office_dimensions", "office_facts")
+    return offices.audit_offices(*(read_input(spark, data_dir, table) for table in tables))
+
+
+def office_fact_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each row of the offices' facts that is missing, unexpected, repeated or wrong."""
+    tables = (read_input(spark, data_dir, table) for table in ("office_staging", "office_facts"))
+    return offices.compare_facts(*tables).where(F.isnotnull("problem"))
+
+
 def dim_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the province dimension: every code with every name that it was reported under."""
     return _loaded_dimension(spark, data_dir, model.DIM_PROVINCE)

@@ -107,6 +107,39 @@ date_spellings AS (
     FROM (SELECT DISTINCT tanggal, regexp_extract(tanggal, '^[^ T]*') AS spelled FROM case_reports)
 ),
 
+-- Each row that an office's fact has or should have, and what is wrong with it.
+office_rows AS (
+    WITH expected AS (
+        SELECT (mart_id, fact, area_id, case_id, period) AS key, mart_id, fact, area_id, case_id,
+               period, CAST(sum(value) AS DOUBLE) AS total
+        FROM (SELECT mart_id, case_id, value,
+                     unnest(['province_daily', 'province_monthly', 'province_yearly',
+                             'district_monthly', 'district_yearly']) AS fact,
+                     unnest([kode_prov, kode_prov, kode_prov, kode_kab, kode_kab]) AS area_id,
+                     unnest([tanggal, month, month[:4], month, month[:4]]) AS period
+              FROM (SELECT *, strftime(TRY_CAST(regexp_extract(tanggal, '^\d{4}-\d\d-\d\d') AS DATE),
+                                       '%Y-%m') AS month
+                    FROM office_staging)
+              UNPIVOT INCLUDE NULLS (value FOR status_detail IN (COLUMNS('^(clo|con|pro|sus)')))
+              JOIN catalog_entries USING (status_detail))
+        GROUP BY ALL
+    ), stored AS (
+        SELECT (mart_id, fact, area_id, case_id, period) AS key, mart_id, fact, area_id, case_id,
+               period, count(*) AS copies, max(total) AS total
+        FROM office_facts
+        GROUP BY ALL
+    )
+    SELECT coalesce(e.mart_id, s.mart_id) AS mart_id, coalesce(e.fact, s.fact) AS fact,
+           coalesce(e.area_id, s.area_id) AS area_id, coalesce(e.case_id, s.case_id) AS case_id,
+           coalesce(e.period, s.period) AS period, coalesce(s.copies, 0) AS copies,
+           e.total AS expected_total, s.total AS stored_total,
+           CASE WHEN s.copies IS NULL THEN 'missing'
+                WHEN e.fact IS NULL THEN 'unexpected'
+                WHEN s.copies > 1 THEN 'repeated'
+                WHEN e.total IS DISTINCT FROM s.total THEN 'wrong_total' END AS problem
+    FROM expected e FULL JOIN stored s ON e.key IS NOT DISTINCT FROM s.key
+),
+
 district_days AS (
     SELECT kode_kab AS district_id, day AS report_date,
            CAST(sum(confirmation_new) AS BIGINT) AS cases,

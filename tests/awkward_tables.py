@@ -14,6 +14,7 @@ from starmart.schema import (
     CASE_REPORTS,
     MEASURES,
     REPORT_REVISIONS,
+    STAGING,
     STANDARD_COLUMNS,
 )
 
@@ -34,6 +35,14 @@ NAMES = [
     "",
     None,
 ]
+_FACT_VALUES = (
+    ["district_yearly", "province_daily"],
+    [1, 2, 3, 1 << 40, None],
+    DISTRICTS,
+    [1, 2, 99, None],
+    ["2020", "2021", None],
+    [0.0, 3.0, float("nan"), None],
+)
 ODD_DATES = [
     "2021-02-30",
     "2021-03",
@@ -94,6 +103,21 @@ SCHEMAS = {
     "measure_catalog": pa.schema(
         {"id": "int64", "status_name": "string", "status_detail": "string"}
     ),
+    "office_staging": to_arrow_schema(STAGING).insert(0, pa.field("mart_id", "int64")),
+    "office_dimensions": pa.schema(
+        {"mart_id": "int64", "dimension": "string", "area_id": "string", "case_id": "int32"}
+    ),
+    "office_facts": pa.schema(
+        {
+            "mart_id": "int64",
+            "fact": "string",
+            "id": "int64",
+            "area_id": "string",
+            "case_id": "int32",
+            "period": "string",
+            "total": "double",
+        }
+    ),
     "lineitem": pa.schema(
         {
             "l_suppkey": "int64",
@@ -153,6 +177,12 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
             (chance.choice([2, 10, None]), chance.choice(ship_dates), *chance.choices(amounts, k=4))
             for _ in range(30)
         ],
+        office_staging=[{"mart_id": at % 3, **row} for at, row in enumerate(reports[:60])],
+        office_dimensions=[
+            (at % 4, *map(chance.choice, (["dim_case", "dim_district"], DISTRICTS, [1, 2, None])))
+            for at in range(40)
+        ],
+        office_facts=[(1 + at % 3, *map(chance.choice, _FACT_VALUES)) for at in range(600)],
     )
 
 

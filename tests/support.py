@@ -132,6 +132,8 @@ def _sorted_rows(rows: pa.Table) -> Iterable[tuple]:
 
 def _close(ours, theirs) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
+        if math.isnan(ours) and math.isnan(theirs):
+            return True
         are_whole = ours.is_integer() and theirs.is_integer()
         return math.isclose(ours, theirs, rel_tol=1e-15 if are_whole else 1e-9, abs_tol=1e-9)
     return ours == theirs

@@ -8,7 +8,7 @@ from starmart.catalog import STATUS_CATALOG, status_catalog
 from starmart.errors import FeedError, SchemaError
 from starmart.feed.responses import RESPONSES_TABLE
 from starmart.feed.staging import REJECTED_TABLE, STAGING_TABLE
-from starmart.plans import export, model, totals
+from starmart.plans import export, model, offices, totals, views
 from starmart.plans.audit import audit_mart
 from starmart.plans.calendar import date_dimension
 from starmart.plans.end_to_end import publish_feed
@@ -278,6 +278,26 @@ def test_the_audit_names_each_kind_of_damage_and_nothing_else(spark, mart):
     )
 
 
+def test_offices_are_audited_side_by_side_and_swapped_totals_are_found(spark, mart):
+    staged = reports(spark, *WORKED_EXAMPLE)
+    build_mart(staged, status_catalog(spark), mart)
+    in_both = F.explode(F.lit([1, 2]))
+    swapped = "IF(mart_id = 2 AND fact = 'province_yearly' AND id < 3, 55 - total, total)"
+    facts = views.all_facts(mart).withColumn("mart_id", in_both)
+    facts = facts.withColumn("total", F.expr(swapped))
+    facts = facts.where("NOT (mart_id = 2 AND fact = 'district_yearly' AND id = 5)")
+    members = [("dim_case", None, case_id) for case_id in range(1, 12)]
+    members += [("dim_province", area, None) for area in BASE_TOTALS["province_yearly"]]
+    members += [("dim_district", area, None) for area in BASE_TOTALS["district_yearly"]]
+    dimensions = table(spark, "dimension string, area_id string, case_id int", members)
+    inputs = (rows.withColumn("mart_id", in_both) for rows in (staged, dimensions))
+    found = offices.audit_offices(*inputs, facts).collect()
+    assert len(found) == 10
+    assert bag(row[:-1] for row in found if not row.is_sound) == bag(
+        [(2, "province_yearly", 55, 0, 0, 0, 2, 0, 0), (2, "district_yearly", 76, 1, 0, 0, 0, 1, 0)]
+    )
+
+
 def test_the_date_dimension_has_one_row_for_each_spelling(spark):
     spellings = ["2021-01-03", "2021-01-03", "03/01/2021", "2021-02-30", None]
     sunday = (date(2021, 1, 3), 7, date(2020, 12, 28), "2020-W53", "2021-01", "2021-Q1", "2021")
