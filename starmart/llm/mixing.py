@@ -48,7 +48,7 @@ class Targets:
 def document_sizes(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and ``size``: the bytes of the text, and one more that ends it."""
     size = byte_length(F.col("text")) + 1
-    return spill(documents.select("doc_id", "source", size.alias("size")))
+    return spill(documents.select("doc_id", F.col("source").cast("string"), size.alias("size")))
 
 
 def temperature_targets(sizes: DataFrame, exponent: float = 0.5) -> Targets:

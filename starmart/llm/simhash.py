@@ -12,7 +12,7 @@ of a link to the same task. Four bits over two segments take eight such routes.
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import chain, combinations, repeat
+from itertools import chain, combinations, islice, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,7 @@ from starmart.operators.joins import join_hot_keys
 from starmart.workspace import spill
 
 _SEED = 42
+_HASHES_AT_ONCE = 1 << 16
 _PAIRS_AT_ONCE = 1 << 20
 
 
@@ -43,6 +44,8 @@ def simhash_components(
     rows, so a repeated or null id changes no link; a group without any id has a null label. An
     empty table gives an empty one. Copies share a fingerprint and are searched for only once.
     """
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be at least 1")
 
     def simhash(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text, shingle_words) for text in as_bytes(texts)], pa.int64())
@@ -64,11 +67,14 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     A text with fewer words than a shingle is one shingle.
     """
     words = text.lower().split()
-    shingles = zip(*(words[offset:] for offset in range(min(shingle_words, len(words)))))
-    hashes = b"".join(map(xxhash.xxh64_digest, map(b" ".join, shingles), repeat(_SEED)))
-    bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64)
-    majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
-    return int.from_bytes(np.packbits(majority).tobytes(), "big", signed=True)
+    offsets = range(min(shingle_words, len(words)))
+    shingles = map(b" ".join, zip(*(islice(words, offset, None) for offset in offsets)))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
+    ones = np.zeros(64, np.uint32)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
+        ones += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    return int.from_bytes(np.packbits(ones > len(hashes) // 2).tobytes(), "little", signed=True)
 
 
 def hamming_links(

@@ -34,7 +34,8 @@ def count_tokens(documents: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     def token_count(texts: pa.Array) -> pa.Array:
         return pa.array(counter.value.count(texts))
 
-    return documents.withColumn("n_tokens", text_udf(token_count, "long")(F.col("text")))
+    counts = text_udf(token_count, "long")(F.col("text").cast("string"))
+    return documents.withColumn("n_tokens", counts)
 
 
 def prove_whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
