@@ -12,7 +12,7 @@ has a fixed ladder of cutoffs, from loose to strict. For each stratum:
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -106,10 +106,31 @@ def judge_quality(
     return apply_cutoffs(measured, spill(calibrate(measured, labels, policy)), policy)
 
 
+def filter_by_quality(
+    documents: DataFrame,
+    labels: DataFrame,
+    stratum: str = "lang",
+    policy: QualityPolicy = QualityPolicy(),
+) -> DataFrame:
+    """The rows that :func:`judge_quality` keeps, with all of their own columns and no others.
+
+    Each row is stored beside its measures, so no text is measured twice. Nor is any shuffled, as
+    long as the cutoffs, one row per stratum, are small enough for Spark to broadcast them.
+    """
+    row = F.struct("*").alias("row")
+    whole = documents.select("doc_id", "text", named(stratum).alias("stratum"), row)
+    measured = spill(measure_quality(whole, "stratum", policy, carry=["row"]))
+    judged = apply_cutoffs(measured, spill(calibrate(measured, labels, policy)), policy)
+    return judged.where("kept").select("row.*")
+
+
 def measure_quality(
-    documents: DataFrame, stratum: str = "lang", policy: QualityPolicy = QualityPolicy()
+    documents: DataFrame,
+    stratum: str = "lang",
+    policy: QualityPolicy = QualityPolicy(),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``stratum``, ``base_failed`` and measures, without any shuffle.
+    """Each row's ``doc_id``, ``stratum``, ``carry`` columns, ``base_failed`` and these measures:
 
     - ``n_words``, and ``word_chars``: the code points in them;
     - ``n_symbols``: the characters out of ``#*$%&|<>``;
@@ -120,6 +141,7 @@ def measure_quality(
     parts = documents.select(
         "doc_id",
         named(stratum).alias("stratum"),
+        *carry,
         words_of(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN)).alias("lines"),
         F.regexp_count(text, F.lit(_SYMBOLS)).alias("symbols"),
@@ -132,9 +154,8 @@ def measure_quality(
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("words")),
     }
-    measured = parts.select(
-        "doc_id", "stratum", *(value.cast("long").alias(name) for name, value in measures.items())
-    )
+    counts = (value.cast("long").alias(name) for name, value in measures.items())
+    measured = parts.select("doc_id", "stratum", *carry, *counts)
     n_words = F.col("n_words")
     repeats_too_much = 100 * F.col("n_repeat_words") > policy.max_repeat_percent * n_words
     return measured.withColumn("base_failed", (n_words < policy.min_words) | repeats_too_much)

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.workspace import spill
-
 
 def one_per_id(documents: DataFrame) -> DataFrame:
     """The rows that have a ``doc_id``; of those that share one, that whose text sorts first.
@@ -22,17 +20,14 @@ def one_per_id(documents: DataFrame) -> DataFrame:
 
 
 def keep_listed(documents: DataFrame, listed: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``listed``.
-
-    The ids are stored first, so Spark knows their size and broadcasts them only if they are few.
-    """
-    ids = spill(listed.select("doc_id"))
-    return documents.join(ids, documents["doc_id"] == ids["doc_id"], "semi")
+    """The documents whose ``doc_id`` is in ``listed``, which is too long to broadcast."""
+    ids = listed.select(F.col("doc_id").alias("listed_id")).hint("merge")
+    return documents.join(ids, documents["doc_id"] == ids["listed_id"], "semi")
 
 
 def in_order_of(documents: DataFrame, listed: DataFrame, order: Sequence[str]) -> DataFrame:
     """The document of each row of ``listed``, sorted by the ``order`` columns of that table."""
-    places = spill(listed.select("doc_id", F.struct(*order).alias("place")))
+    places = listed.select("doc_id", F.struct(*order).alias("place")).hint("merge")
     rows = documents.select("doc_id", F.struct("*").alias("row"))
     return rows.join(places, "doc_id").orderBy("place").select("row.*")
 

@@ -14,6 +14,7 @@ from starmart.llm.quality_rules import (
     apply_cutoffs,
     binomial_cdf,
     calibrate,
+    filter_by_quality,
     judge_quality,
     measure_quality,
 )
@@ -104,6 +105,9 @@ def test_nulls_repeated_rows_doubtful_labels_and_clashing_columns(spark):
     assert judged.count() == len(rows)
     dropped = judged.where("NOT kept").select("doc_id", F.concat_ws(",", "failed_rules"))
     assert bag(dropped) == bag([(0, "symbols"), (0, "symbols"), (40, "")])
+    kept = filter_by_quality(docs, table(spark, LABELS, labels), policy=policy)
+    assert bag(kept) == bag(docs.where("doc_id IS NULL OR doc_id NOT IN (0, 40)"))
+    assert "Exchange hashpartitioning" not in executed_plan(kept)
 
 
 def test_empty_tables(spark):
