@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.mixing import document_sizes, mix_sources, temperature_targets
 from starmart.llm.packing import pack_sequences, transformer_costs
-from starmart.llm.quality_rules import judge_quality
+from starmart.llm.quality_rules import filter_by_quality
 from starmart.llm.queries import SEQUENCE_LENGTHS
 from starmart.llm.selection import in_order_of, keep_listed, one_per_id, stored_order
 from starmart.llm.simhash import simhash_components
@@ -29,8 +29,7 @@ from starmart.workspace import spill
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules, as calibrated on the ``labels`` table."""
-    docs = one_per_id(docs)
-    return keep_listed(docs, judge_quality(docs, read_input(spark, sf_dir, "labels")).where("kept"))
+    return filter_by_quality(one_per_id(docs), read_input(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
