@@ -105,5 +105,6 @@ def read_note(spark: SparkSession, path: str) -> dict:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    # By its full name, a class takes one call to the JVM instead of one per package.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -77,7 +77,7 @@ class FolderStore(Store):
         """
         self._finish_replacing(table)
         definition = _definition(rows, partition_by)
-        if not self.exists(table):
+        if not (self.exists(table) or self.note(table, "pending")):
             self.save_note(table, "definition", definition)
             _writer(rows, partition_by).save(self.path(table))
             return
@@ -189,11 +189,12 @@ class FolderStore(Store):
         if not (definition := pending.get("definition")):
             return
         incoming, emptied = self._incoming_path(table), {"load": pending["load"]}
+        waiting = set(files.names_in(self.spark, incoming)) - {"_SUCCESS"}
         if self.note(table, "emptied") != emptied:
             no_rows = self.spark.read.schema(StructType.fromJson(definition["schema"])).parquet()
             _writer(no_rows, definition["partition_by"]).save(self.path(table))
             self.save_note(table, "emptied", emptied)
-        for name in set(files.names_in(self.spark, incoming)) - {"_SUCCESS"}:
+        for name in waiting:
             files.move(self.spark, f"{incoming}/{name}", f"{self.path(table)}/{name}")
         self.save_note(table, "definition", definition)
         self.save_note(table, "pending", {})
@@ -225,8 +226,10 @@ class FolderStore(Store):
             for value in emptied:
                 nothing = added.drop(column).limit(0)
                 _writer(nothing, None).save(self._partition_path(table, column, value))
-        finally:
+        except Exception:
             self.recover(table)
+            raise
+        self.save_note(table, "pending", {})
 
     def _create(self, table: str, rows: DataFrame, partition_by: str) -> None:
         """Start an absent table. Only an earlier attempt at this very step may be overwritten."""
