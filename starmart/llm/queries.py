@@ -53,7 +53,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint in hex, and its group at four differing bits."""
     groups = simhash_components(_documents(spark, data_dir), shingle_words=4, max_distance=4)
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", in_hex.alias("fingerprint"), "component_id")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
