@@ -81,11 +81,15 @@ def split_words(texts: pa.Array) -> Words:
 
 
 class WordMemo:
-    """Remembers what a costly function gave for each word, in a bounded amount of memory."""
+    """Remembers what a costly function gave for each word, in a bounded amount of memory.
+
+    When it is full, it keeps the words that were asked for again since it was last full.
+    """
 
     def __init__(self, function: Callable[[Sequence[bytes]], pa.Array], max_bytes: int = 48 << 20):
         self._function, self._max_bytes = function, max_bytes
         self._words, self._results = pa.array([], pa.large_binary()), function([])
+        self._is_reused = np.zeros(0, bool)
 
     def __call__(self, words: pa.Array) -> pa.Array:
         """The result for each word. The function only sees distinct words that are new."""
@@ -100,7 +104,9 @@ class WordMemo:
         known = pa.concat_arrays([self._words, new_words])
         results = pa.concat_arrays([self._results, self._function(as_bytes(new_words))])
         at_hand = results.take(slots)
+        is_reused = np.pad(self._is_reused | (codes >= 0), (0, len(new)))
         if known.nbytes + results.nbytes > self._max_bytes:
-            known, results = coded.dictionary, at_hand
-        self._words, self._results = known, results
+            known, results = known.filter(is_reused), results.filter(is_reused)
+            is_reused = np.zeros(len(known), bool)
+        self._words, self._results, self._is_reused = known, results, is_reused
         return at_hand.take(coded.indices)

@@ -86,7 +86,7 @@ def test_counting_keeps_every_row_and_replaces_a_clashing_column(spark):
     assert count_tokens(documents(spark, []), tokenizer_path()).collect() == []
 
 
-def test_the_memo_forgets_when_it_is_full_and_stays_right():
+def test_a_full_memo_forgets_the_words_that_were_not_reused():
     asked = []
 
     def lengths(words) -> pa.Array:
@@ -94,7 +94,7 @@ def test_the_memo_forgets_when_it_is_full_and_stays_right():
         return pa.array(map(len, words), pa.int32())
 
     memo = WordMemo(lengths, max_bytes=50)
-    for words in ([b"a", b"bb", b"a"], [b"bb", b"ccc"], [b"dddd", b"ccc"], [b"a", b"ccc"], []):
+    for words in ([b"a", b"bb", b"a"], [b"bb", b"ccc"], [b"dddd", b"ccc"], [b"a", b"bb"], []):
         assert memo(pa.array(words, pa.large_binary())).to_pylist() == list(map(len, words))
     assert asked == [b"a", b"bb", b"ccc", b"dddd", b"a"]
 
