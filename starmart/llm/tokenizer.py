@@ -1,8 +1,9 @@
 """Bringing a file of the ``tokenizers`` library to the executors, and encoding texts with it."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,8 @@ from starmart.llm.words import WordMemo, Words, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
+_MARKER, _WORDS_PER_CALL = b" ~ ", 32
+
 # Every kind of white space, between the kinds of characters that tokenizers treat differently.
 _SPACED_SAMPLE = " It 's  the\tend .\n\n42 7\r\nÉté ́a\x0b中 文\x0c! ? ΟΔΟΣ Σ of the "
 
@@ -60,11 +63,33 @@ class PortableTokenizer:
     @cached_property
     def _unit_ids(self) -> WordMemo:
         def encode_each(units: Sequence[bytes]) -> pa.Array:
-            ids = (self._ids(unit.decode(errors="replace")) for unit in units)
+            starts = range(0, len(units), _WORDS_PER_CALL)
+            groups = (units[start : start + _WORDS_PER_CALL] for start in starts)
+            ids = chain.from_iterable(map(self._ids_of_each, groups))
             return pa.array(ids, pa.list_(pa.uint32()), size=len(units))
 
         return WordMemo(encode_each)
 
+    def _ids_of_each(self, units: Sequence[bytes]) -> Iterator[list[int]]:
+        """A call costs about as much as a word, so words share one, with a marker after each.
+
+        If a word has the marker's token itself, their count is off and each is encoded alone.
+        """
+        if len(marker := self._marker_ids) == 1:
+            text = (_MARKER.join(units) + _MARKER).decode(errors="replace")
+            ids = self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            if ids.count(marker[0]) == len(units):
+                end = -1
+                for _ in units:
+                    begin, end = end + 1, ids.index(marker[0], end + 1)
+                    yield ids[begin:end]
+                return
+        yield from (self._ids(unit.decode(errors="replace")) for unit in units)
+
+    @cached_property
+    def _marker_ids(self) -> list[int]:
+        return self._ids(_MARKER.decode()) if self._drops_white_space else []
+
     @cached_property
     def _drops_white_space(self) -> bool:
         added = self.library.get_added_tokens_decoder().values()

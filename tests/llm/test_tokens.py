@@ -59,6 +59,7 @@ def test_random_mixtures_of_tricky_characters(name):
     draw = random.Random(0)
     pieces = [*" \t\n\x0b\x1c\x85  'sTdΣİß1٣.́가中😀", "<|endoftext|>", "'ll"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(3000)]
+    texts += ["~ a~b ~~ c~"]
     expected = library_ids(texts, name)
     ids, bounds = PortableTokenizer(tokenizer_path(name)).encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
