@@ -1,0 +1,98 @@
+"""Steps in which each part of a corpus sends rows to all other parts.
+
+A shuffle costs some tens of bytes per row. Among thousands of parts that hardly counts, because a
+part packs hundreds of values for another into one row. Among millions, it has about one value for
+each. The parts are then laid out as a square, and rows take two hops in compressed parcels: first
+to a relay, which serves one line of senders and one line of receivers, and from there to their
+part. A task then sends only the square root of as many rows, and a relay holds one part's worth.
+"""
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from starmart.llm.arrays import run_bounds
+
+Step = Callable[..., pa.Table]
+
+
+class Parts(NamedTuple):
+    """Rows grouped by the number of their part, and how a task gets at those of its own."""
+
+    groups: GroupedData
+    unpack: Callable[[pa.Table], pa.Table] = lambda rows: rows
+
+
+def apply_to_parts(step: Step, schema: StructType | str, *inputs: Parts) -> DataFrame:
+    """Call ``step`` with each part's number and its rows from each of one or two inputs."""
+    unpackers = [side.unpack for side in inputs]
+
+    def run(key: tuple, *tables: pa.Table) -> pa.Table:
+        return step(key[0].as_py(), *(unpack(rows) for unpack, rows in zip(unpackers, tables)))
+
+    if len(inputs) == 1:
+        return inputs[0].groups.applyInArrow(lambda key, rows: run(key, rows), schema)
+    both = inputs[0].groups.cogroup(inputs[1].groups)
+    return both.applyInArrow(lambda key, left, right: run(key, left, right), schema)
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """Delivers rows among so many ``parts``, through relays if there are over ``max_direct``."""
+
+    parts: int
+    max_direct: int
+
+    def send(self, step: Step, schema: str, *inputs: Parts) -> Parts:
+        """Like :func:`apply_to_parts`, and each row goes to the part in its first column."""
+        layout = to_arrow_schema(StructType.fromDDL(schema))
+        target = layout.names[0]
+        if self.parts <= self.max_direct:
+            return Parts(apply_to_parts(step, schema, *inputs).groupBy(target))
+        side, unpack = math.isqrt(self.parts - 1) + 1, partial(_unpack, layout)
+
+        def to_relays(sender: int, *tables: pa.Table) -> pa.Table:
+            rows = step(sender, *tables).select(layout.names).cast(layout)
+            return _pack(rows, "relay", sender // side * side + rows[target].to_numpy() // side)
+
+        def to_receivers(parcels: pa.Table) -> pa.Table:
+            rows = unpack(parcels)
+            return _pack(rows, target, rows[target].to_numpy())
+
+        relays = apply_to_parts(to_relays, "relay int, parcel binary", *inputs).groupBy("relay")
+        relayed = relays.applyInArrow(to_receivers, f"{target} int, parcel binary")
+        return Parts(relayed.groupBy(target), unpack)
+
+
+def _pack(rows: pa.Table, name: str, addresses: np.ndarray) -> pa.Table:
+    """One parcel for each distinct address, with the rows that have it."""
+    order = np.argsort(addresses, kind="stable")
+    bounds = run_bounds(addresses[order])
+    compress = zstandard.ZstdCompressor(level=1).compress
+    parcels = [
+        compress(_transposed(batch[begin:end].serialize(), (-1, 4)))
+        for batch in rows.take(order).combine_chunks().to_batches()
+        for begin, end in zip(bounds.tolist(), bounds[1:].tolist())
+    ]
+    distinct = addresses[order[bounds[:-1]]].astype(np.int32)
+    return pa.table({name: distinct, "parcel": pa.array(parcels, pa.binary())})
+
+
+def _unpack(layout: pa.Schema, parcels: pa.Table) -> pa.Table:
+    contents = map(zstandard.ZstdDecompressor().decompress, parcels["parcel"].to_pylist())
+    batches = [pa.ipc.read_record_batch(_transposed(data, (4, -1)), layout) for data in contents]
+    return pa.Table.from_batches(batches, layout).combine_chunks()
+
+
+def _transposed(data: pa.Buffer | bytes, shape: tuple[int, int]) -> pa.Buffer:
+    """Numbers that are close share their high bytes, which compress well once they lie together."""
+    return pa.py_buffer(np.frombuffer(data, np.uint8).reshape(shape).T.tobytes())

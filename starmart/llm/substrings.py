@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 
 from starmart.functions.columns import named
 from starmart.llm.arrays import begins_run, bounds_of, run_bounds
+from starmart.llm.exchange import Exchange, Parts, apply_to_parts
 from starmart.llm.words import as_bytes, corpus_bytes, split_words, text_slices
 from starmart.session import task_count
 
@@ -49,7 +50,10 @@ _SPACE_AND_WORD = re.compile(rb"\s*\S+")
 
 
 def remove_repeats(
-    documents: DataFrame, min_words: int = 20, chunk_bytes: int = 8 << 20
+    documents: DataFrame,
+    min_words: int = 20,
+    chunk_bytes: int = 8 << 20,
+    max_direct_chunks: int = 1 << 18,
 ) -> DataFrame:
     """Cut out every word within ``min_words`` consecutive words that also start earlier.
 
@@ -64,7 +68,8 @@ def remove_repeats(
     neither searched nor changed. An empty table gives an empty one.
 
     Words are compared by 64-bit hashes within buckets of bounded size. A task needs about 25 times
-    ``chunk_bytes``, or 25 times the longest text if that is more.
+    ``chunk_bytes``, or 25 times the longest text if that is more. Beyond ``max_direct_chunks``,
+    keys travel through relays, which keeps the shuffles small and changes no result.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
@@ -73,7 +78,7 @@ def remove_repeats(
     others = [name for name in carried if name not in ("doc_id", "text")]
     needed = math.ceil(corpus_bytes(documents) / chunk_bytes)
     parts = max(needed, task_count(documents.sparkSession))
-    search = _Search(min_words, parts)
+    search, exchange = _Search(min_words, parts), Exchange(parts, max_direct_chunks)
 
     doc_id = F.col("doc_id").cast("long")
     scattered = F.xxhash64(F.coalesce(doc_id, F.xxhash64("text")))
@@ -83,17 +88,13 @@ def remove_repeats(
         F.col("text").cast("string").alias("text"),
         *(named(name).alias(f"other_{index}") for index, name in enumerate(others)),
     )
-    chunks = rows.groupBy("chunk")
-    anchors = chunks.applyInArrow(lambda texts: search.anchors(texts), _ANCHORS)
-    hits = anchors.groupBy("bucket").applyInArrow(_probe, _HITS)
-    extensions = chunks.cogroup(hits.groupBy("chunk")).applyInArrow(
-        lambda texts, found: search.extend(texts, found), _EXTENSIONS
-    )
-    matches = extensions.groupBy("bucket").applyInArrow(_match_earliest, _MATCHES)
-    result = chunks.cogroup(matches.groupBy("chunk")).applyInArrow(
-        lambda texts, found: search.cut(texts, found),
-        StructType(rows.drop("chunk").schema.toNullable().fields + findings.fields),
-    )
+    chunks = Parts(rows.groupBy("chunk"))
+    anchors = exchange.send(search.anchors, _ANCHORS, chunks)
+    hits = exchange.send(_probe, _HITS, anchors)
+    extensions = exchange.send(search.extend, _EXTENSIONS, chunks, hits)
+    matches = exchange.send(_match_earliest, _MATCHES, extensions)
+    schema = StructType(rows.drop("chunk").schema.toNullable().fields + findings.fields)
+    result = apply_to_parts(search.cut, schema, chunks, matches)
     result = result.toDF("doc_id", "text", *others, *findings.names)
     return result.select(*map(named, carried), *findings.names)
 
@@ -102,7 +103,6 @@ class _Chunk:
     """The rows of one chunk in order, with their words laid end to end."""
 
     def __init__(self, rows: pa.Table, min_words: int):
-        self.number = rows["chunk"][0].as_py()
         order = [("doc_id", "ascending"), ("text", "ascending")]
         self.rows = rows.drop_columns("chunk").sort_by(order)
         self._hashes, self.sizes = _hash_words(self.rows["text"].combine_chunks())
@@ -150,7 +150,7 @@ class _Search:
     def block_words(self) -> int:
         return (self.min_words + 1) // 2
 
-    def anchors(self, rows: pa.Table) -> pa.Table:
+    def anchors(self, number: int, rows: pa.Table) -> pa.Table:
         """For each bucket, the tags of the chunk's blocks and then those of its other windows."""
         chunk = _Chunk(rows, self.min_words)
         offsets = np.arange(chunk.bounds[-1]) - np.repeat(chunk.bounds[:-1], chunk.sizes)
@@ -162,9 +162,9 @@ class _Search:
         firsts = dealt["bucket"].to_numpy().astype(np.int64) << 33
         n_blocks = np.searchsorted(keys, firsts | 1 << 32) - np.searchsorted(keys, firsts)
         dealt = dealt.append_column("n_blocks", pa.array(n_blocks, pa.int32()))
-        return _with_constant(dealt, "chunk", chunk.number)
+        return _with_constant(dealt, "chunk", number)
 
-    def extend(self, rows: pa.Table, hits: pa.Table) -> pa.Table:
+    def extend(self, number: int, rows: pa.Table, hits: pa.Table) -> pa.Table:
         """Fingerprint each way to extend a hit to ``min_words``, by less than a block leftwards."""
         chunk = _Chunk(rows, self.min_words)
         hit_keys = _spread(hits, "bucket", "tag") << 33 | _flat(hits, "tag").view(np.uint32)
@@ -181,9 +181,9 @@ class _Search:
         ids, starts = chunk.address(positions)
         fingerprints = fingerprints[positions]
         dealt = _deal("bucket", buckets, fingerprint=fingerprints, doc_id=ids, start=starts)
-        return _with_constant(dealt, "chunk", chunk.number)
+        return _with_constant(dealt, "chunk", number)
 
-    def cut(self, rows: pa.Table, matches: pa.Table) -> pa.Table:
+    def cut(self, _: int, rows: pa.Table, matches: pa.Table) -> pa.Table:
         """Chain the matched extensions into repeats, and take their words out of the texts."""
         chunk = _Chunk(rows, self.min_words)
         begins, lengths, source_ids, source_starts = self._chain(chunk, matches)
@@ -246,7 +246,7 @@ class _Search:
         return (hashes >> np.uint64(32)).view(np.int64) * self.buckets >> 32
 
 
-def _probe(anchors: pa.Table) -> pa.Table:
+def _probe(bucket: int, anchors: pa.Table) -> pa.Table:
     """Index a bucket's blocks, probe them, and tell each chunk which of its tags met another."""
     tags = _flat(anchors, "tag")
     sizes = pc.list_value_length(anchors["tag"]).to_numpy()
@@ -257,10 +257,10 @@ def _probe(anchors: pa.Table) -> pa.Table:
     # Every block finds itself, so it takes a second find to make a hit.
     hits = found[np.bincount(entries[found])[entries[found]] > 1]
     dealt = _deal("chunk", _spread(anchors, "chunk", "tag")[hits], tag=tags[hits])
-    return _with_constant(dealt, "bucket", anchors["bucket"][0].as_py())
+    return _with_constant(dealt, "bucket", bucket)
 
 
-def _match_earliest(extensions: pa.Table) -> pa.Table:
+def _match_earliest(_: int, extensions: pa.Table) -> pa.Table:
     """Point each extension of a bucket at the earliest equal one, unless it is that itself."""
     fingerprints, ids, starts = (_flat(extensions, c) for c in ("fingerprint", "doc_id", "start"))
     order = np.lexsort((starts, ids))

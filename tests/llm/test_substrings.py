@@ -82,6 +82,16 @@ def test_the_result_does_not_depend_on_the_chunks(spark):
     assert few == many
 
 
+@pytest.mark.parametrize("chunk_bytes", [300, 1 << 20])
+def test_keys_that_travel_through_relays_find_the_same_repeats(spark, chunk_bytes):
+    texts = [f"{prose(at, at % 31)} {prose(at % 7, 15 + at % 40)}" for at in range(150)]
+    check(spark, texts + ODD_TEXTS, chunk_bytes=chunk_bytes, max_direct_chunks=1)
+
+
+def test_relays_with_nothing_to_deliver(spark):
+    check(spark, [None, "short", prose(1, 40)], max_direct_chunks=1)
+
+
 def test_repeated_rows_are_repeats_and_rows_without_id_are_left_alone(spark):
     text = prose(3, 30)
     rows = identified(spark, [(-5, text), (-5, text), (None, text), (2**62, text), (None, None)])
