@@ -15,7 +15,7 @@ from starmart.catalog import status_catalog
 from starmart.changes.revisions import IGNORED_TABLE, ignored, winning_revisions
 from starmart.errors import AuditError
 from starmart.functions.dates import month_of
-from starmart.operators.joins import join_nulls_equal
+from starmart.operators.joins import join_hot_keys, join_nulls_equal
 from starmart.operators.reshape import sum_measures, unpivot_by_catalog
 from starmart.plans.mart import build_mart
 from starmart.plans.model import PROVINCE_MONTHLY
@@ -44,9 +44,14 @@ def curate_mart(
     and the final ``total``. The job fails if the stored fact disagrees with that. Running it again
     replaces every table.
     """
-    with spilled(_preferred(reports)) as best, spilled(winning_revisions(revisions)) as winners:
-        outcomes = _validated(_revised(_marked(reports, best), winners), register)
-        store.split(OUTCOMES_TABLE, outcomes, by="outcome")
+    with (
+        spilled(_repeated_keys(reports)) as repeated,
+        spilled(_versions(reports, repeated)) as versions,
+        spilled(winning_revisions(revisions)) as winners,
+    ):
+        single = reports.join(repeated, _KEY, "anti").select(*_COLUMNS)
+        marked = single.withColumn("is_repeat", F.lit(False)).unionByName(mark_repeats(versions))
+        store.split(OUTCOMES_TABLE, _validated(_revised(marked, winners), register), by="outcome")
     concurrently(
         store.spark,
         lambda: build_mart(curated_reports(store), status_catalog(store.spark), mart),
@@ -70,26 +75,26 @@ def check_against_fact(account: DataFrame, mart: Store) -> None:
         raise AuditError(f"{PROVINCE_MONTHLY.table} differs from the account in {wrong} totals")
 
 
-def _preferred(reports: DataFrame) -> DataFrame:
-    """The preferred version of each report that has several rows. Only those rows are compared."""
-    repeated = reports.dropna(subset=_KEY).groupBy(*_KEY).count().where(F.col("count") > 1)
-    versions = join_nulls_equal(reports, repeated, _KEY, "semi")
-    return versions.groupBy(*_KEY).agg(F.max(F.struct(*_PREFERENCE)).alias("preferred"))
+def _repeated_keys(reports: DataFrame) -> DataFrame:
+    """The reports that have several rows, found from the key columns alone."""
+    sizes = reports.dropna(subset=_KEY).groupBy(*_KEY).count()
+    return sizes.where(F.col("count") > 1).select(*_KEY)
 
 
-def _marked(reports: DataFrame, preferred: DataFrame) -> DataFrame:
-    """The reports with ``is_repeat``. Equal rows are counted rather than gathered in one task."""
-    versions = (
-        reports.join(preferred, _KEY)
-        .withColumn("is_preferred", F.struct(*_PREFERENCE).eqNullSafe(F.col("preferred")))
-        .groupBy(*_COLUMNS, "is_preferred")
-        .count()
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
-    )
-    is_repeat = ~F.col("is_preferred") | (F.col("copy") > 1)
-    single = reports.join(preferred, _KEY, "anti").select(*_COLUMNS)
-    several = versions.select(*_COLUMNS, is_repeat.alias("is_repeat"))
-    return single.withColumn("is_repeat", F.lit(False)).unionByName(several)
+def _versions(reports: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The rows of the repeated reports, with a number that tells equal ones apart once pinned."""
+    rows = reports.select(*_COLUMNS, "received_at").join(repeated, _KEY, "semi")
+    return rows.withColumn("copy", F.monotonically_increasing_id())
+
+
+def mark_repeats(versions: DataFrame) -> DataFrame:
+    """Set ``is_repeat`` on all but the preferred row of each report, given a unique ``copy``.
+
+    Only one row per task and report is compared further, so no report's rows meet in one task.
+    """
+    best = F.max(F.struct(*_PREFERENCE, "copy"))["copy"].alias("preferred")
+    compared = join_hot_keys(versions, versions.groupBy(*_KEY).agg(best), _KEY)
+    return compared.select(*_COLUMNS, (F.col("copy") != F.col("preferred")).alias("is_repeat"))
 
 
 def _revised(marked: DataFrame, winners: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.analytics import queries as analytics
 from starmart.catalog import STATUS_CATALOG
+from starmart.changes.curation import mark_repeats
 from starmart.feed.monitors import freshness
 from starmart.feed.records import standard_records
 from starmart.feed.responses import classify_responses
@@ -16,6 +17,7 @@ from starmart.quality.validation import with_reasons
 from starmart.registry import all_queries
 from starmart.session import settings
 from starmart.sources.inputs import read_input, read_register, read_reports
+from starmart.workspace import spill
 from tests.support import executed_plan
 
 # Thresholds so low that the sample tables count as too large to broadcast and as skewed.
@@ -94,6 +96,18 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
         assert "skew=true" in executed_plan(join_hot_keys(rows, sizes, ["key"]))
 
 
+def test_the_copies_of_a_report_that_fills_most_of_the_table_are_split(spark, data_root):
+    staged = read_reports(spark, str(data_root / "sf0.001")).dropna(subset=["site_code", "tanggal"])
+    copies = staged.limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100_000))))
+    rows = staged.unionByName(copies.drop("copy")).repartition(8)
+    versions = spill(rows.withColumn("copy", F.monotonically_increasing_id()))
+    with settings(spark, AS_IF_HUGE):
+        marked = mark_repeats(versions).select("is_repeat")
+        assert "skew=true" in executed_plan(marked)
+    keys = staged.select("site_code", "tanggal").distinct()
+    assert marked.where("NOT is_repeat").count() == keys.count()
+
+
 def test_the_responses_of_a_url_that_is_fetched_all_the_time_are_split(spark, data_root):
     saved = read_input(spark, str(data_root / "sf0.1"), "api_responses").repartition(8)
     with settings(spark, AS_IF_HUGE):
