@@ -3,7 +3,6 @@
 import os
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +14,7 @@ from starmart.llm.words import WordMemo, Words, split_words
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _MARKER, _WORDS_PER_CALL = b" ~ ", 32
+_END = -1
 
 # Every kind of white space, between the kinds of characters that tokenizers treat differently.
 _SPACED_SAMPLE = " It 's  the\tend .\n\n42 7\r\nÉté ́a\x0b中 文\x0c! ? ΟΔΟΣ Σ of the "
@@ -65,37 +65,38 @@ class PortableTokenizer:
         def encode_each(units: Sequence[bytes]) -> pa.Array:
             starts = range(0, len(units), _WORDS_PER_CALL)
             groups = (units[start : start + _WORDS_PER_CALL] for start in starts)
-            ids = chain.from_iterable(map(self._ids_of_each, groups))
-            return pa.array(ids, pa.list_(pa.uint32()), size=len(units))
+            ended = np.concatenate([[_END], *map(self._ended_ids, groups)])
+            ends = np.flatnonzero(ended == _END)
+            offsets = (ends - np.arange(len(ends))).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, ended[ended != _END].astype(np.uint32))
 
         return WordMemo(encode_each)
 
-    def _ids_of_each(self, units: Sequence[bytes]) -> Iterator[list[int]]:
-        """A call costs about as much as a word, so words share one, with a marker after each.
+    def _ended_ids(self, units: Sequence[bytes]) -> np.ndarray:
+        """The ids of each unit, followed by ``_END``.
 
-        If a word has the marker's token itself, their count is off and each is encoded alone.
+        A call costs about as much as a word, so words share one, with a marker after each. If a
+        word has the marker's token itself, their count is off and each is encoded alone.
         """
         if len(marker := self._marker_ids) == 1:
-            text = (_MARKER.join(units) + _MARKER).decode(errors="replace")
-            ids = self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids
-            if ids.count(marker[0]) == len(units):
-                end = -1
-                for _ in units:
-                    begin, end = end + 1, ids.index(marker[0], end + 1)
-                    yield ids[begin:end]
-                return
-        yield from (self._ids(unit.decode(errors="replace")) for unit in units)
+            ids = np.array(self._ids(_MARKER.join(units) + _MARKER), np.int64)
+            if np.count_nonzero(is_marker := ids == marker[0]) == len(units):
+                ids[is_marker] = _END
+                return ids
+        return np.concatenate([[*self._ids(unit), _END] for unit in units])
 
     @cached_property
     def _marker_ids(self) -> list[int]:
-        return self._ids(_MARKER.decode()) if self._drops_white_space else []
+        return self._ids(_MARKER) if self._drops_white_space else []
 
     @cached_property
     def _drops_white_space(self) -> bool:
         added = self.library.get_added_tokens_decoder().values()
-        by_word = [token for word in _SPACED_SAMPLE.split() for token in self._ids(word)]
+        sample = _SPACED_SAMPLE.encode()
+        by_word = [token for word in sample.split() for token in self._ids(word)]
         are_single_words = all(token.content.split() == [token.content] for token in added)
-        return are_single_words and by_word == self._ids(_SPACED_SAMPLE)
+        return are_single_words and by_word == self._ids(sample)
 
-    def _ids(self, text: str) -> list[int]:
-        return self.library.encode(text, add_special_tokens=False).ids
+    def _ids(self, text: bytes) -> list[int]:
+        texts = [text.decode(errors="replace")]
+        return self.library.encode_batch_fast(texts, add_special_tokens=False)[0].ids
