@@ -17,19 +17,23 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from starmart.llm.arrays import bounds_of
+from starmart.llm.pieces import PieceCounter, is_piece_model
 from starmart.llm.sharing import share
 from starmart.llm.tokenizer import PortableTokenizer
 from starmart.llm.words import WordMemo, text_udf
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str | Path) -> DataFrame:
-    """Add ``n_tokens``, the length of each whole ``text`` as the ``tokenizers`` library encodes it.
+    """Add ``n_tokens``, the length of each whole ``text`` as the tokenizer's library encodes it.
+
+    That is ``sentencepiece`` for a ``.model`` file, and ``tokenizers`` for any other.
 
     No begin or end token is counted, but a special string inside a text is one token. Null and
     empty texts have 0. Every row is kept as it is, repeated ones too, and an existing ``n_tokens``
     is replaced. Nothing is shuffled; only the tokenizer, whose size is fixed, is broadcast.
     """
-    counter = share(documents.sparkSession, TokenCounter(tokenizer_file))
+    kind = PieceCounter if is_piece_model(tokenizer_file) else TokenCounter
+    counter = share(documents.sparkSession, kind(tokenizer_file))
 
     def token_count(texts: pa.Array) -> pa.Array:
         return pa.array(counter.value.count(texts))

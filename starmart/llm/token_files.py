@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import bounded_slices, run_bounds
+from starmart.llm.pieces import PieceTokenizer, is_piece_model
 from starmart.llm.seekable import FrameReader, FrameWriter
 from starmart.llm.sharing import share
 from starmart.llm.tokenizer import PortableTokenizer
@@ -59,8 +60,9 @@ def write_token_files(
         raise ValueError("end_id must be an unsigned 32-bit integer")
     if files.exists(spark, frames := _frames_folder(spark, folder)):
         raise FileExistsError(f"{folder} already holds token files")
-    portable = PortableTokenizer(tokenizer_file)
-    id_bytes = 2 if max(end_id, *portable.build().get_vocab().values()) < 1 << 16 else 4
+    kind = PieceTokenizer if is_piece_model(tokenizer_file) else PortableTokenizer
+    portable = kind(tokenizer_file)
+    id_bytes = 2 if max(end_id, portable.largest_id()) < 1 << 16 else 4
     tokenizer = share(spark, portable)
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,6 +44,9 @@ class PortableTokenizer:
     def library(self) -> Tokenizer:
         return self.build()
 
+    def largest_id(self) -> int:
+        return max(self.build().get_vocab().values())
+
     def units(self, texts: pa.Array) -> Words:
         """Cut texts into the smallest parts that encode alone as they do in place.
 
