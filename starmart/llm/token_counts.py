@@ -71,15 +71,12 @@ class TokenCounter:
 
     @cached_property
     def _unit_counts(self) -> WordMemo:
-        return WordMemo(self._count_each)
-
-    def _count_each(self, units: Sequence[bytes]) -> pa.Array:
-        library, whole_tokens = self._tokenizer.library, self._whole_tokens
+        library, whole_tokens, added = self._tokenizer.library, self._whole_tokens, self._added
         normalizer, splitter = library.normalizer, library.pre_tokenizer
         merge = library.model.tokenize
 
         def count(unit: str) -> int:
-            if self._added.search(unit):
+            if added.search(unit):
                 return len(library.encode(unit, add_special_tokens=False))
             if normalizer:
                 unit = normalizer.normalize_str(unit)
@@ -88,4 +85,7 @@ class TokenCounter:
                 total += 1 if pre_token in whole_tokens else len(merge(pre_token))
             return total
 
-        return pa.array([count(unit.decode(errors="replace")) for unit in units], pa.int32())
+        def count_each(units: Sequence[bytes]) -> pa.Array:
+            return pa.array([count(unit.decode(errors="replace")) for unit in units], pa.int32())
+
+        return WordMemo(count_each)

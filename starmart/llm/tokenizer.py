@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -65,41 +65,39 @@ class PortableTokenizer:
 
     @cached_property
     def _unit_ids(self) -> WordMemo:
-        def encode_each(units: Sequence[bytes]) -> pa.Array:
-            starts = range(0, len(units), _WORDS_PER_CALL)
-            groups = (units[start : start + _WORDS_PER_CALL] for start in starts)
-            ended = np.concatenate([[_END], *map(self._ended_ids, groups)])
-            ends = np.flatnonzero(ended == _END)
-            offsets = (ends - np.arange(len(ends))).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, ended[ended != _END].astype(np.uint32))
+        marker = _ids(self.library, _MARKER) if self._drops_white_space else []
+        return WordMemo(partial(_ids_of_each, self.library, marker))
 
-        return WordMemo(encode_each)
+    @cached_property
+    def _drops_white_space(self) -> bool:
+        added, sample = self.library.get_added_tokens_decoder().values(), _SPACED_SAMPLE.encode()
+        by_word = [token for word in sample.split() for token in _ids(self.library, word)]
+        are_single_words = all(token.content.split() == [token.content] for token in added)
+        return are_single_words and by_word == _ids(self.library, sample)
 
-    def _ended_ids(self, units: Sequence[bytes]) -> np.ndarray:
-        """The ids of each unit, followed by ``_END``.
 
-        A call costs about as much as a word, so words share one, with a marker after each. If a
-        word has the marker's token itself, their count is off and each is encoded alone.
-        """
-        if len(marker := self._marker_ids) == 1:
-            ids = np.array(self._ids(_MARKER.join(units) + _MARKER), np.int64)
-            if np.count_nonzero(is_marker := ids == marker[0]) == len(units):
-                ids[is_marker] = _END
-                return ids
-        return np.concatenate([[*self._ids(unit), _END] for unit in units])
+def _ids_of_each(library: Tokenizer, marker: list[int], units: Sequence[bytes]) -> pa.Array:
+    groups = (units[at : at + _WORDS_PER_CALL] for at in range(0, len(units), _WORDS_PER_CALL))
+    ended = np.concatenate([[_END], *(_ended_ids(library, marker, group) for group in groups)])
+    ends = np.flatnonzero(ended == _END)
+    offsets = (ends - np.arange(len(ends))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, ended[ended != _END].astype(np.uint32))
 
-    @cached_property
-    def _marker_ids(self) -> list[int]:
-        return self._ids(_MARKER) if self._drops_white_space else []
 
-    @cached_property
-    def _drops_white_space(self) -> bool:
-        added = self.library.get_added_tokens_decoder().values()
-        sample = _SPACED_SAMPLE.encode()
-        by_word = [token for word in sample.split() for token in self._ids(word)]
-        are_single_words = all(token.content.split() == [token.content] for token in added)
-        return are_single_words and by_word == self._ids(sample)
+def _ended_ids(library: Tokenizer, marker: list[int], units: Sequence[bytes]) -> np.ndarray:
+    """The ids of each unit, followed by ``_END``.
+
+    A call costs about as much as a word, so words share one, with a marker after each. If a word
+    has the marker's token itself, their count is off and each is encoded alone.
+    """
+    if len(marker) == 1:
+        ids = np.array(_ids(library, _MARKER.join(units) + _MARKER), np.int64)
+        if np.count_nonzero(is_marker := ids == marker[0]) == len(units):
+            ids[is_marker] = _END
+            return ids
+    return np.concatenate([[*_ids(library, unit), _END] for unit in units])
+
 
-    def _ids(self, text: bytes) -> list[int]:
-        texts = [text.decode(errors="replace")]
-        return self.library.encode_batch_fast(texts, add_special_tokens=False)[0].ids
+def _ids(library: Tokenizer, text: bytes) -> list[int]:
+    texts = [text.decode(errors="replace")]
+    return library.encode_batch_fast(texts, add_special_tokens=False)[0].ids

@@ -83,7 +83,9 @@ def split_words(texts: pa.Array) -> Words:
 class WordMemo:
     """Remembers what a costly function gave for each word, in a bounded amount of memory.
 
-    When it is full, it keeps the words that were asked for again since it was last full.
+    When it is full, it keeps the words that were asked for again since it was last full. The
+    function must not refer to the memo's owner: in such a cycle, a worker would hold on to both
+    long after their job has ended.
     """
 
     def __init__(self, function: Callable[[Sequence[bytes]], pa.Array], max_bytes: int = 48 << 20):

@@ -3,6 +3,7 @@
 import io
 import json
 import random
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +88,15 @@ def test_counting_keeps_every_row_and_replaces_a_clashing_column(spark):
     assert count_tokens(documents(spark, []), tokenizer_path()).collect() == []
 
 
+@pytest.mark.parametrize("kind, method", [(PortableTokenizer, "encode"), (TokenCounter, "count")])
+def test_a_used_tokenizer_is_freed_as_soon_as_it_is_let_go(kind, method):
+    used = kind(tokenizer_path())
+    getattr(used, method)(pa.array(["some words"]))
+    watched = weakref.ref(used)
+    del used
+    assert watched() is None
+
+
 def test_a_full_memo_forgets_the_words_that_were_not_reused():
     asked = []
 
