@@ -32,11 +32,14 @@ from starmart.llm.sharing import share
 from starmart.llm.tokenizer import PortableTokenizer
 from starmart.llm.words import corpus_bytes, text_slices
 from starmart.operators.numbering import with_running_weight
+from starmart.session import settings
 from starmart.sources import files
 
 _INDEX = "doc_id long, file string, frame long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _BATCH_IDS = 1 << 20
+# Spark holds each batch several times outside its heap, while the sort is filling the heap itself.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def write_token_files(
@@ -89,7 +92,8 @@ def write_token_files(
     rows = rows.where(F.col("doc_id").isNotNull())
     n_files = max(math.ceil(corpus_bytes(rows) / file_bytes), spark.sparkContext.defaultParallelism)
     ordered = rows.repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(write_file, _INDEX).write.parquet(files.child(folder, "index"))
+    with settings(spark, _SMALL_BATCHES):
+        ordered.mapInArrow(write_file, _INDEX).write.parquet(files.child(folder, "index"))
     _manifest(_read_index(spark, folder)).write.parquet(files.child(folder, "manifest"))
 
 
