@@ -6,8 +6,8 @@ slots that hold one block each. Block k of a lane with weight w is released at s
 is due before slot ceil((k + 1) / w). Each slot takes the released block with the earliest deadline.
 After any number t of slots, each lane has then had w * t blocks, to less than one block.
 
-With weights that are whole shares of a period, the schedule repeats after that period. It is worked
-out for one period, whatever the size of the corpus, and each block finds its slot by arithmetic.
+Every source has a lane of its own, however many there are and however small it is. Lanes and blocks
+are rows of tables, and only totals are collected.
 """
 
 import math
@@ -15,32 +15,33 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.expressions import let, quotient
+from starmart.llm.deadlines import earliest_deadline_first
+from starmart.llm.expressions import quotient
 from starmart.llm.words import byte_length
-from starmart.operators.numbering import with_running_weight
+from starmart.operators.joins import join_nulls_equal
+from starmart.operators.numbering import number_rows, with_running_weight
 from starmart.workspace import spill
 
-MAX_PERIOD = 4096
+MAX_PERIOD = 1 << 32
 
-_MIN_OWN_SHARES = 16
+# A block's number times the sum of all shares can exceed 64 bits.
+_WHOLE = "decimal(38, 0)"
 
 
 @dataclass(frozen=True)
 class Targets:
     """Relative weights by source, where ``None`` stands for the null source.
 
-    All sources that are not listed share one lane, which has the weight ``others``.
+    The sources that are not listed divide the weight ``others`` by their numbers of blocks.
     """
 
     weights: Mapping[str | None, float]
     others: float = 0.0
 
     def __post_init__(self):
-        if len(self.weights) >= MAX_PERIOD:
-            raise ValueError(f"list fewer than {MAX_PERIOD} sources and leave the rest to `others`")
         if not all(0 <= weight < math.inf for weight in (*self.weights.values(), self.others)):
             raise ValueError("weights must be finite and not negative")
 
@@ -51,29 +52,22 @@ def document_sizes(documents: DataFrame) -> DataFrame:
     return spill(documents.select("doc_id", F.col("source").cast("string"), size.alias("size")))
 
 
-def temperature_targets(sizes: DataFrame, exponent: float = 0.5) -> Targets:
-    """Weights that follow each source's total size to the power ``exponent``, without repeats.
+def temperature_targets(sizes: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """Each ``source`` and the ``amount`` to take, which follows its size to the power ``exponent``.
 
     Large sources are cut down to that share of the corpus, and no source is asked for more than it
-    has. The smallest sources share a lane, so at most 256 are collected, however many there are.
+    has, so nothing is repeated.
     """
     supply = F.col("supply")
-    totals = spill(_clean(sizes).groupBy("source").agg(F.sum("size").alias("supply")))
+    totals = spill(_supplies(_clean(sizes)))
     corpus, tempered = totals.agg(F.sum(supply), F.sum(supply**exponent)).first()
-    if not corpus:
-        return Targets({})
-    asked = F.least(supply, F.ceil(supply**exponent * (corpus / tempered)))
-    mix = totals.agg(F.sum(asked)).first()[0]
-    large = totals.select("source", asked.alias("asked"))
-    large = large.where(F.col("asked") >= mix * _MIN_OWN_SHARES / MAX_PERIOD)
-    # The last of them joins the shared lane, so that this is never too small to get a slot.
-    own = dict(large.orderBy(F.desc("asked"), "source").collect()[:-1])
-    shares = {source: size * MAX_PERIOD // mix for source, size in own.items()}
-    return Targets(shares, others=(mix - sum(own.values())) * MAX_PERIOD // mix)
+    scale = corpus / tempered if corpus else 0.0
+    amount = F.least(supply, F.ceil(supply**exponent * scale))
+    return totals.select("source", amount.alias("amount"))
 
 
 def mix_sources(
-    sizes: DataFrame, targets: Targets, block_size: int = 8192, seed: int = 0
+    sizes: DataFrame, targets: Targets | DataFrame, block_size: int = 8192, seed: int = 0
 ) -> DataFrame:
     """Schedule documents with a ``doc_id``, a ``source`` and a ``size`` in any unit.
 
@@ -83,41 +77,46 @@ def mix_sources(
     slot and offset gives the mix. It ends at the first slot whose lane has run out, because the
     weights cannot be met beyond it; ``in_mix`` tells the rows before that end from the rest.
 
-    Weights are kept exactly if they are ratios of whole numbers that add up to at most
-    ``MAX_PERIOD``, and are otherwise rounded to about that resolution. Those of lanes without
-    documents are ignored. A lane without weight has null slots and is not in the mix. Equal
-    deadlines go to the source that sorts first. A null or non-positive size counts as 1, null ids
-    and repeated rows are scheduled like any other, and further columns are ignored. An empty table
-    gives an empty one.
+    The targets are either weights, or a table with one row per ``source`` and the ``amount`` to
+    take from it. A source's weight then follows the number of blocks that hold its amount, so one
+    smaller than a block still gets a slot, and only the parts that begin within it are in the mix.
+
+    Given weights are kept exactly if they are ratios of small whole numbers, and are otherwise
+    rounded to about one part in ``MAX_PERIOD``. Those of sources without documents are ignored. A
+    lane without weight has null slots and is not in the mix. Equal deadlines go to the source that
+    sorts first. A null or non-positive size counts as 1, null ids and repeated rows are scheduled
+    like any other, and further columns are ignored. An empty table gives an empty one.
 
     A lane's running size is summed over sampled ranges, so a huge source spans many tasks.
     """
     if block_size < 1:
         raise ValueError("block_size must be at least 1")
-    names = sorted(name for name in targets.weights if name is not None)
-    weights = [*map(targets.weights.get, names), targets.weights.get(None, 0), targets.others]
-    rows = _clean(sizes).withColumn("lane", _lane(names, None in targets.weights))
-    supply = dict(rows.groupBy("lane").agg(F.sum("size")).collect())
-    blocks = [-(-supply.get(lane, 0) // block_size) for lane in range(len(weights))]
-    shares = whole_shares([weight if count else 0 for weight, count in zip(weights, blocks)])
-    period = sum(shares)
-
-    block, share, lane = F.col("block"), F.col("share"), F.col("lane")
-    slot = quotient(block, share) * period + F.col("phase")
-    turns = spill(one_period(sizes.sparkSession, shares))
-    lacking = turns.withColumn("block", F.lit(blocks).cast("array<long>")[lane])
-    end = lacking.where(block % share == F.col("turn")).agg(F.min(slot)).first()[0] or 0
-
-    parts = _cut_into_blocks(rows, block_size, seed)
-    parts = parts.withColumn("turn", F.try_mod(block, F.lit(shares)[lane]))
-    # One row per slot of a period, which has fewer than 2 * MAX_PERIOD.
-    return parts.join(F.broadcast(turns), ["lane", "turn"], "left").select(
-        *parts.drop("turn").columns,
-        F.try_divide(share, F.lit(period)).alias("weight"),
-        _release(block, share, period).alias("release"),
-        _deadline(block, share, period).alias("deadline"),
-        slot.alias("slot"),
-        F.coalesce(slot < end, F.lit(False)).alias("in_mix"),
+    block, share, slot = F.col("block"), F.col("share"), F.col("slot")
+    rows = _clean(sizes)
+    lanes = _lanes(rows, targets, block_size)
+    period = F.lit(lanes.agg(F.sum(share)).first()[0]).cast(_WHOLE)
+    parts = spill(_cut_into_blocks(rows, block_size, seed))
+    parts = join_nulls_equal(parts, lanes, ["source"])
+
+    # The first block that a lane lacks is scheduled too, because its slot would end the mix.
+    lacking = lanes.select("lane", "share", "blocks", F.col("blocks").alias("block"))
+    blocks = parts.where(F.col("offset") == 0).select(*lacking.columns).unionByName(lacking)
+    jobs = blocks.where(share > 0).select(
+        "lane",
+        "block",
+        (block == F.col("blocks")).alias("is_lacking"),
+        quotient(block * period, share).alias("release"),
+        _rounded_up((block + 1) * period, share).alias("deadline"),
+    )
+    schedule = spill(earliest_deadline_first(jobs, ["lane"]))
+    end = schedule.where("is_lacking").agg(F.min(slot)).first()[0] or 0
+
+    is_asked = F.coalesce(block * block_size + F.col("offset") < F.col("amount"), F.lit(True))
+    return parts.join(schedule, ["lane", "block"], "left").select(
+        *("doc_id", "source", "start", "length", "lane", "block", "offset"),
+        F.when(share > 0, share.cast("double") / period).alias("weight"),
+        *("release", "deadline", "slot"),
+        F.coalesce((slot < end) & is_asked, F.lit(False)).alias("in_mix"),
     )
 
 
@@ -134,41 +133,33 @@ def whole_shares(weights: Sequence[float]) -> list[int]:
     return [max(round(part * period), 1) if part else 0 for part in parts]
 
 
-def one_period(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
-    """Earliest deadline first for one period: each ``phase``, ``lane``, ``turn`` and ``share``."""
-    period, all_shares = sum(shares), F.lit(list(shares))
-
-    def fill_slot(state: Column, phase: Column) -> Column:
-        def offer(turn: Column, lane: Column) -> Column:
-            share = F.nullif(all_shares[lane], F.lit(0))
-            due = _deadline(turn, share, period).alias("deadline")
-            entry = F.struct(due, lane.alias("lane"), turn.alias("turn"), share.alias("share"))
-            return F.when(_release(turn, share, period) <= phase, entry)
+def _lanes(rows: DataFrame, targets: Targets | DataFrame, block_size: int) -> DataFrame:
+    """Each ``source`` with its ``lane``, its ``blocks``, its ``share`` and any ``amount``."""
+    blocks = _rounded_up(F.col("supply"), block_size)
+    sources = _supplies(rows).select("source", blocks.alias("blocks"))
+    if isinstance(targets, Targets):
+        shares = _with_shares(sources, targets).withColumn("amount", F.lit(None).cast("long"))
+    else:
+        amount = F.greatest(F.ceil("amount").cast("long"), F.lit(0))
+        amounts = targets.select(F.col("source").cast("string"), amount.alias("amount"))
+        share = _rounded_up(F.col("amount"), block_size).cast(_WHOLE)
+        shares = join_nulls_equal(sources, amounts, ["source"], "left").withColumn("share", share)
+    lanes, _ = number_rows(shares, ["source"], "lane")
+    return spill(lanes.withColumn("lane", (F.col("lane") - 1).cast("int")))
 
-        def serve(best: Column) -> Column:
-            def advance(turn: Column, lane: Column) -> Column:
-                return turn + (lane == best["lane"]).cast("int")
 
-            served = F.array_append(state["served"], best)
-            turns = F.transform(state["next"], advance)
-            return F.struct(turns.alias("next"), served.alias("served"))
+def _with_shares(sources: DataFrame, targets: Targets) -> DataFrame:
+    *own, others = whole_shares([*targets.weights.values(), targets.others])
+    listed = list(zip(targets.weights, own))
+    listed = sources.sparkSession.createDataFrame(listed, "source string, share long")
+    sources = join_nulls_equal(sources, listed, ["source"], "left")
+    share, blocks = F.col("share").cast(_WHOLE), F.col("blocks").cast(_WHOLE)
+    unlisted = sources.where(share.isNull()).agg(F.sum("blocks")).first()[0] or 1
+    return sources.withColumn("share", F.coalesce(share * unlisted, blocks * others))
 
-        return let(F.array_min(F.transform(state["next"], offer)), serve)
 
-    nothing = F.array().cast("array<struct<deadline: long, lane: int, turn: int, share: int>>")
-    start = F.struct(F.array_repeat(F.lit(0), len(shares)).alias("next"), nothing.alias("served"))
-    phases = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    served = F.aggregate(phases, start, fill_slot, lambda state: state["served"])
-    slots = spark.range(0, 1, 1, 1).select(F.posexplode_outer(served).alias("phase", "slot"))
-    return slots.select("phase", "slot.lane", "slot.turn", "slot.share").dropna()
-
-
-def _release(block: Column, share: Column, period: int) -> Column:
-    return quotient(block * period, share)
-
-
-def _deadline(block: Column, share: Column, period: int) -> Column:
-    return quotient((block + 1) * period + share - 1, share)
+def _rounded_up(dividend: Column, divisor: Column | int) -> Column:
+    return quotient(dividend + divisor - 1, divisor)
 
 
 def _clean(sizes: DataFrame) -> DataFrame:
@@ -176,17 +167,13 @@ def _clean(sizes: DataFrame) -> DataFrame:
     return sizes.select("doc_id", F.col("source").cast("string"), size.alias("size"))
 
 
-def _lane(names: Sequence[str], null_is_listed: bool) -> Column:
-    """The named sources come first, then the null source, then all others."""
-    place = F.array_position(F.lit(list(names)).cast("array<string>"), F.col("source"))
-    has_null_lane = F.col("source").isNull() & F.lit(null_is_listed)
-    lane = F.when(place > 0, place - 1).when(has_null_lane, len(names)).otherwise(len(names) + 1)
-    return lane.cast("int")
+def _supplies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("source").agg(F.sum("size").alias("supply"))
 
 
 def _cut_into_blocks(rows: DataFrame, block_size: int, seed: int) -> DataFrame:
     shuffled = F.struct(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "source", "size")
-    placed = with_running_weight(rows, ["lane"], shuffled, F.col("size"))
+    placed = with_running_weight(rows, ["source"], shuffled, F.col("size"))
     begin = F.col("weight_before")
     end = begin + F.col("size")
     blocks = F.sequence(quotient(begin, block_size), quotient(end - 1, block_size))
@@ -197,7 +184,6 @@ def _cut_into_blocks(rows: DataFrame, block_size: int, seed: int) -> DataFrame:
         "source",
         (part_begin - begin).alias("start"),
         (F.least(end, block_begin + block_size) - part_begin).alias("length"),
-        "lane",
         "block",
         (part_begin - block_begin).alias("offset"),
     )

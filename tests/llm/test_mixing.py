@@ -8,8 +8,8 @@ from fractions import Fraction
 
 import pytest
 
+from starmart.llm.deadlines import earliest_deadline_first
 from starmart.llm.mixing import (
-    MAX_PERIOD,
     Targets,
     document_sizes,
     mix_sources,
@@ -89,9 +89,52 @@ def test_temperature_shrinks_a_hot_source_and_a_stray_one_does_not_end_the_mix(s
     assert all(counts[f"s{at}"] > 990 for at in range(3))
 
 
-def test_very_many_sources_share_a_lane(spark):
-    sizes = table(spark, SIZES, [(at, f"host{at}", 5) for at in range(5000)])
-    assert temperature_targets(sizes) == Targets({}, others=MAX_PERIOD)
+def assert_never_a_block_off(parts: list, shares: dict[str, int]) -> None:
+    period, served = sum(shares.values()), Counter()
+    assert len({part.lane for part in parts}) == len(shares)
+    assert all(math.isclose(part.weight, shares[part.source] / period) for part in parts)
+    assert all(part.release <= part.slot < part.deadline for part in parts)
+    mix = sorted({(part.slot, part.source) for part in parts if part.in_mix})
+    assert [slot for slot, _ in mix] == list(range(len(mix))) and len(mix) >= period
+    # A source is furthest behind just before one of its slots, and furthest ahead just after it.
+    for slot, source in mix:
+        assert abs(served[source] * period - shares[source] * slot) < period
+        served[source] += 1
+        assert abs(served[source] * period - shares[source] * (slot + 1)) < period
+    assert all(abs(served[s] * period - share * len(mix)) < period for s, share in shares.items())
+
+
+def test_each_of_a_thousand_uneven_sources_gets_its_amount_and_is_never_a_block_off(spark):
+    counts = {f"s{at:03}": 1 + 3000 // (at + 1) + at % 7 for at in range(1000)}
+    sources = Counter(counts).elements()
+    sizes = table(spark, SIZES, [(at, source, 10) for at, source in enumerate(sources)])
+    parts = mix_sources(sizes, temperature_targets(sizes), block_size=30).collect()
+    scale = sum(counts.values()) / sum(map(math.sqrt, counts.values()))
+    asked = {s: min(count, math.ceil(math.sqrt(count) * scale)) for s, count in counts.items()}
+    assert Counter(part.source for part in parts if part.in_mix) == asked
+    assert_never_a_block_off(parts, {s: math.ceil(count / 3) for s, count in asked.items()})
+
+
+@pytest.mark.parametrize("listed", [None, 0, 5000])
+def test_very_many_sources_each_have_a_lane(spark, listed):
+    hosts = [f"host{at}" for at in range(5000)]
+    sizes = table(spark, SIZES, [(at, host, 5) for at, host in enumerate(hosts)])
+    weights = dict.fromkeys(hosts[:listed], 1)
+    targets = temperature_targets(sizes) if listed is None else Targets(weights, others=1)
+    assert_never_a_block_off(mix_sources(sizes, targets).collect(), dict.fromkeys(hosts, 1))
+
+
+def test_narrow_bands_and_short_pieces_give_the_slots_of_serving_one_by_one(spark):
+    draw = random.Random(1)
+    releases = [draw.choice([0, 700, draw.randrange(900), draw.randrange(400)]) for _ in range(600)]
+    jobs = [(at + draw.randint(1, 300), job, at) for job, at in enumerate(releases)]
+    waiting, expected = sorted(jobs), []
+    for slot in range(1500):
+        if first := next((job for job in waiting if job[2] <= slot), None):
+            waiting.remove(first)
+            expected.append((*first, slot))
+    rows = table(spark, "deadline long, job long, release long", jobs)
+    assert bag(earliest_deadline_first(rows, ["job"], band_jobs=3, span=7)) == bag(expected)
 
 
 def test_an_empty_table(spark):
@@ -101,6 +144,6 @@ def test_an_empty_table(spark):
 
 def test_weights_become_whole_shares():
     assert whole_shares([0.2, 0.0, 0.7, 0.1]) == [2, 0, 7, 1]
-    assert whole_shares([math.pi, 1, 1e-9]) == [3107, 989, 1]
+    assert whole_shares([math.pi, 1, 1e-9]) == [3257934527, 1037032768, 1]
     with pytest.raises(ValueError):
         Targets({"a": math.nan})
