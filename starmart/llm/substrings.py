@@ -16,6 +16,7 @@ shuffled once, and that shuffle is read by three steps.
 
 import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import compress
 
@@ -23,13 +24,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.functions.columns import named
 from starmart.llm.arrays import begins_run, bounds_of, run_bounds
-from starmart.llm.exchange import Exchange, Parts, apply_to_parts
 from starmart.llm.words import as_bytes, corpus_bytes, split_words, text_slices
 from starmart.session import task_count
 
@@ -50,10 +50,7 @@ _SPACE_AND_WORD = re.compile(rb"\s*\S+")
 
 
 def remove_repeats(
-    documents: DataFrame,
-    min_words: int = 20,
-    chunk_bytes: int = 8 << 20,
-    max_direct_chunks: int = 1 << 18,
+    documents: DataFrame, min_words: int = 20, chunk_bytes: int = 8 << 20
 ) -> DataFrame:
     """Cut out every word within ``min_words`` consecutive words that also start earlier.
 
@@ -68,8 +65,7 @@ def remove_repeats(
     neither searched nor changed. An empty table gives an empty one.
 
     Words are compared by 64-bit hashes within buckets of bounded size. A task needs about 25 times
-    ``chunk_bytes``, or 25 times the longest text if that is more. Beyond ``max_direct_chunks``,
-    keys travel through relays, which keeps the shuffles small and changes no result.
+    ``chunk_bytes``, or 25 times the longest text if that is more.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
@@ -78,7 +74,7 @@ def remove_repeats(
     others = [name for name in carried if name not in ("doc_id", "text")]
     needed = math.ceil(corpus_bytes(documents) / chunk_bytes)
     parts = max(needed, task_count(documents.sparkSession))
-    search, exchange = _Search(min_words, parts), Exchange(parts, max_direct_chunks)
+    search = _Search(min_words, parts)
 
     doc_id = F.col("doc_id").cast("long")
     scattered = F.xxhash64(F.coalesce(doc_id, F.xxhash64("text")))
@@ -88,17 +84,30 @@ def remove_repeats(
         F.col("text").cast("string").alias("text"),
         *(named(name).alias(f"other_{index}") for index, name in enumerate(others)),
     )
-    chunks = Parts(rows.groupBy("chunk"))
-    anchors = exchange.send(search.anchors, _ANCHORS, chunks)
-    hits = exchange.send(_probe, _HITS, anchors)
-    extensions = exchange.send(search.extend, _EXTENSIONS, chunks, hits)
-    matches = exchange.send(_match_earliest, _MATCHES, extensions)
+    chunks = rows.groupBy("chunk")
+    anchors = _per_group(search.anchors, _ANCHORS, chunks)
+    hits = _per_group(_probe, _HITS, anchors.groupBy("bucket"))
+    extensions = _per_chunk(search.extend, _EXTENSIONS, chunks, hits)
+    matches = _per_group(_match_earliest, _MATCHES, extensions.groupBy("bucket"))
     schema = StructType(rows.drop("chunk").schema.toNullable().fields + findings.fields)
-    result = apply_to_parts(search.cut, schema, chunks, matches)
+    result = _per_chunk(search.cut, schema, chunks, matches)
     result = result.toDF("doc_id", "text", *others, *findings.names)
     return result.select(*map(named, carried), *findings.names)
 
 
+def _per_group(step: Callable[..., pa.Table], schema: str, groups: GroupedData) -> DataFrame:
+    """Call ``step`` with each group's number and rows."""
+    return groups.applyInArrow(lambda key, rows: step(key[0].as_py(), rows), schema)
+
+
+def _per_chunk(
+    step: Callable[..., pa.Table], schema: StructType | str, chunks: GroupedData, replies: DataFrame
+) -> DataFrame:
+    """Call ``step`` with each chunk's number, its rows and the buckets' replies to it."""
+    both = chunks.cogroup(replies.groupBy("chunk"))
+    return both.applyInArrow(lambda key, rows, own: step(key[0].as_py(), rows, own), schema)
+
+
 class _Chunk:
     """The rows of one chunk in order, with their words laid end to end."""
 

@@ -83,13 +83,21 @@ def test_the_result_does_not_depend_on_the_chunks(spark):
 
 
 @pytest.mark.parametrize("chunk_bytes", [300, 1 << 20])
-def test_keys_that_travel_through_relays_find_the_same_repeats(spark, chunk_bytes):
+def test_small_and_large_chunks_find_the_same_repeats(spark, chunk_bytes):
     texts = [f"{prose(at, at % 31)} {prose(at % 7, 15 + at % 40)}" for at in range(150)]
-    check(spark, texts + ODD_TEXTS, chunk_bytes=chunk_bytes, max_direct_chunks=1)
+    check(spark, texts + ODD_TEXTS, chunk_bytes=chunk_bytes)
 
 
-def test_relays_with_nothing_to_deliver(spark):
-    check(spark, [None, "short", prose(1, 40)], max_direct_chunks=1)
+def test_texts_without_any_hit(spark):
+    check(spark, [None, "short", prose(1, 40)])
+
+
+def test_very_many_chunks_take_no_more_shuffles_than_a_few(spark):
+    texts = ["x" * 300_000, prose(1, 40), f"{prose(2, 7)} {prose(1, 40)}"]
+    rows = documents(spark, texts)
+    few, many = (executed_plan(remove_repeats(rows, 20, size)) for size in (1 << 20, 1))
+    assert many.count("Exchange") == few.count("Exchange")
+    assert [row.n_removed for row in check(spark, texts, chunk_bytes=1)] == [0, 0, 40]
 
 
 def test_repeated_rows_are_repeats_and_rows_without_id_are_left_alone(spark):
