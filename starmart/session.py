@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting: its original value, then those of the open blocks from old to new.
+_borrowed: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_borrowing = Lock()
+
 
 def create_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -35,18 +40,14 @@ def create_session(
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings inside a ``with`` block and restore the earlier ones after it."""
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    try:
+    """Apply session settings inside a ``with`` block and restore the earlier ones after it.
+
+    Blocks of several threads may overlap. The newest one that is still open then holds.
+    """
+    with ExitStack() as stack:
         for key, value in values.items():
-            spark.conf.set(key, value)
+            stack.enter_context(_setting(spark, key, value))
         yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -63,3 +64,25 @@ def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    block = object()
+    with _borrowing:
+        values = _borrowed.get((spark, key)) or {None: spark.conf.get(key, None)}
+        spark.conf.set(key, value)
+        _borrowed[spark, key] = values | {block: value}
+    try:
+        yield
+    finally:
+        with _borrowing:
+            values = _borrowed.pop((spark, key))
+            del values[block]
+            *earlier, newest = values.values()
+            if earlier:
+                _borrowed[spark, key] = values
+            if newest is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, newest)

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -11,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from starmart.errors import LoadError, SchemaError
 from starmart.operators.joins import join_nulls_equal
-from starmart.session import settings
+from starmart.operators.sieve import sift
+from starmart.session import RECOMMENDED_SETTINGS, settings
 from starmart.sources import files
 from starmart.sources.store import Store, fit_definition
 from starmart.workspace import scratch_folder, spilled
@@ -22,6 +24,11 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Where Spark keeps new partitions inside a table until it has written all of them.
 _UNCOMMITTED = ".spark-staging-*"
 
+# The keys of up to this many changes are few enough for Spark to broadcast them as they are.
+_FEW_CHANGES = 50_000
+
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 class FolderStore(Store):
     """One subfolder of ``root`` per table, readable by any Parquet tool.
@@ -79,9 +86,9 @@ class FolderStore(Store):
         definition = _definition(rows, partition_by)
         if not (self.exists(table) or self.note(table, "pending")):
             self.save_note(table, "definition", definition)
-            _writer(rows, partition_by).save(self.path(table))
+            _save(rows, partition_by, self.path(table))
             return
-        _writer(rows, partition_by).save(self._incoming_path(table))
+        _save(rows, partition_by, self._incoming_path(table))
         self.save_note(table, "pending", {"definition": definition, "load": uuid.uuid4().hex})
         self._finish_replacing(table)
 
@@ -91,7 +98,7 @@ class FolderStore(Store):
         This is for a handful of outputs, such as passed and quarantined rows: they are written
         in one pass without a shuffle or a sort, and together they hold every row exactly once.
         """
-        with settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
+        with settings(self.spark, {_OPEN_FILES: "8"}):
             self.replace(table, rows, by)
 
     def reload(self, table: str, rows: DataFrame) -> None:
@@ -115,7 +122,8 @@ class FolderStore(Store):
         if not self._holds_partitions(table, partition_by):
             self._create(table, rows.limit(0), partition_by)
         writer = _writer(fit_definition(rows, self.schema(table)), partition_by, mode="dynamic")
-        writer.partitionBy(partition_by, "batch_id").save(self.path(table))
+        with _without_sorting(rows):
+            writer.partitionBy(partition_by, "batch_id").save(self.path(table))
 
     def stream_into(self, table: str, stream: DataFrame) -> DataStreamWriter:
         """An output that appends a stream's rows to the table, each batch exactly once."""
@@ -148,7 +156,7 @@ class FolderStore(Store):
 
         Each row of the touched partitions is written once, and Spark swaps the partitions in when
         all are written. After a stop, merge the same changes again: that loses no row and gives
-        the same table.
+        the same table. Stored rows that surely have no change are copied without a shuffle.
         """
         self.recover(table)
         if not self._holds_partitions(table, partition_by):
@@ -170,7 +178,7 @@ class FolderStore(Store):
             # Spark starts to swap only after this mark, so without it the table is untouched.
             if folders and files.exists(self.spark, f"{waiting}/_SUCCESS"):
                 reader = self.spark.read.schema(self.schema(table)).option("basePath", waiting)
-                _writer(reader.parquet(*folders), column, mode="dynamic").save(path)
+                _save(reader.parquet(*folders), column, path, mode="dynamic")
         if lost := sorted(set(merge["partitions"]) - set(self._partition_names(table))):
             raise LoadError(f"the table {table} has lost {', '.join(lost)}; load it again in full")
         self.save_note(table, "pending", {})
@@ -202,17 +210,18 @@ class FolderStore(Store):
     def _merge_pinned(
         self, table: str, changes: DataFrame, keys: Sequence[str], column: str, flag: str | None
     ) -> None:
-        partitions = changes.groupBy(F.col(column).cast("string")).agg(F.max(_is_addition(flag)))
+        by_partition = changes.groupBy(F.col(column).cast("string"))
+        partitions = by_partition.agg(F.max(_is_addition(flag)), F.count("*")).collect()
         present = self._partition_names(table)
         touched = {
             value: gains_rows
-            for value, gains_rows in partitions.collect()
+            for value, gains_rows, _ in partitions
             if gains_rows or _partition_name(column, value) in present
         }
         if not touched:
             return
         stored = self.read(table, list(touched))
-        kept = join_nulls_equal(stored, changes.select(*keys).distinct(), keys, "anti")
+        kept = _unchanged(stored, changes.select(*keys), sum(size for *_, size in partitions))
         added = fit_definition(_additions(changes, flag), stored.schema).hint("rebalance", column)
         if emptied := {value for value, gains_rows in touched.items() if not gains_rows}:
             emptied -= set(partition_values(kept.where(in_partitions(column, [*emptied])), column))
@@ -221,7 +230,7 @@ class FolderStore(Store):
         staying = sorted(set(present) - {_partition_name(column, value) for value in emptied})
         self.save_note(table, "pending", {"partitions": staying, "leftovers": leftovers})
         try:
-            _writer(kept.unionByName(added), column, mode="dynamic").save(self.path(table))
+            _save(kept.unionByName(added), column, self.path(table), mode="dynamic")
             # Spark replaces only partitions that receive rows, so emptied ones get an empty file.
             for value in emptied:
                 nothing = added.drop(column).limit(0)
@@ -289,6 +298,14 @@ def _additions(changes: DataFrame, delete_flag: str | None) -> DataFrame:
     return changes.where(_is_addition(delete_flag)).drop(delete_flag) if delete_flag else changes
 
 
+def _unchanged(stored: DataFrame, changed_keys: DataFrame, changes: int) -> DataFrame:
+    keys = changed_keys.columns
+    if changes <= _FEW_CHANGES:
+        return join_nulls_equal(stored, changed_keys.distinct(), keys, "anti")
+    untouched, suspects = sift(stored, changed_keys, keys)
+    return untouched.unionByName(join_nulls_equal(suspects, changed_keys.distinct(), keys, "anti"))
+
+
 def _partition_name(column: str, value: str | None) -> str:
     return f"{column}={value or _NULL_PARTITION}"
 
@@ -297,6 +314,17 @@ def _definition(rows: DataFrame, partition_by: str | None) -> dict:
     return {"schema": rows.schema.toNullable().jsonValue(), "partition_by": partition_by}
 
 
+def _without_sorting(rows: DataFrame) -> AbstractContextManager:
+    """Let a task keep a file open per partition. By default it would sort all of its rows first."""
+    limit = rows.sparkSession.conf.get(_OPEN_FILES, RECOMMENDED_SETTINGS[_OPEN_FILES])
+    return settings(rows.sparkSession, {_OPEN_FILES: limit})
+
+
+def _save(rows: DataFrame, partition_by: str | None, path: str, mode: str = "static") -> None:
+    with _without_sorting(rows):
+        _writer(rows, partition_by, mode).save(path)
+
+
 def _writer(rows: DataFrame, partition_by: str | None, mode: str = "static") -> DataFrameWriter:
     """Overwrites a whole folder or, in the mode ``dynamic``, the partitions that receive rows."""
     writer = (
