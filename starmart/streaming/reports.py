@@ -13,6 +13,7 @@ from starmart.changes import revisions
 from starmart.functions.dates import month_of, period_label
 from starmart.functions.numbers import per_100k
 from starmart.operators.reshape import sum_measures, unpivot_by_catalog
+from starmart.operators.sieve import sift
 from starmart.operators.star import FACT_TOTAL
 from starmart.plans.model import DIM_DISTRICT, PROVINCE_DAILY
 from starmart.schema import CASE_REPORTS, CASES, MEASURES, REPORT_REVISIONS, only
@@ -95,11 +96,11 @@ def append_unseen(batch: DataFrame, batch_id: int, store: FolderStore) -> None:
     """Store the batch's rows that no earlier batch had, in folders that a repeat replaces.
 
     A repeat has the same arrival time, so the table has a folder per day of arrival and only the
-    batch's days are read. Of those, whole rows are compared only where the stored hash matches.
+    batch's days are read. Repeats are sought among the rows' hashes first. Whole rows are compared
+    only where a hash may occur twice, and all others go straight to the folder of their day.
     """
-    keyed = batch.withColumns(
-        {"row_hash": F.xxhash64(*batch.columns), _ARRIVAL_DAY: F.col("received_at").cast("date")}
-    )
+    row_hash, day = F.xxhash64(*batch.columns), F.col("received_at").cast("date")
+    keyed = batch.withColumns({"row_hash": row_hash, _ARRIVAL_DAY: day})
 
     def whole(rows: DataFrame) -> DataFrame:
         return rows.select("row_hash", _ARRIVAL_DAY, F.struct(*batch.columns).alias("row"))
@@ -108,13 +109,26 @@ def append_unseen(batch: DataFrame, batch_id: int, store: FolderStore) -> None:
     if store.exists(DISTINCT_REPORTS_TABLE):
         same_days = store.read(DISTINCT_REPORTS_TABLE, partition_values(keyed, _ARRIVAL_DAY))
         earlier = same_days.where(F.col("batch_id") < batch_id)
-    with spilled(earlier.select("row_hash").join(keyed, "row_hash", "semi")) as hits:
-        suspects = whole(earlier.join(hits, "row_hash", "semi"))
-        unseen = whole(keyed).distinct().join(suspects, ["row_hash", "row"], "anti")
-        rows = unseen.select("row.*", "row_hash", _ARRIVAL_DAY).hint("rebalance", _ARRIVAL_DAY)
+    with spilled(_repeated_hashes(keyed, earlier)) as repeated:
+        single, doubtful = sift(keyed, repeated, ["row_hash"])
+        _, suspects = sift(earlier, repeated, ["row_hash"])
+        unseen = whole(doubtful).distinct().join(whole(suspects), ["row_hash", "row"], "anti")
+        # Hashes do not compress, so computing them again is cheaper than shuffling them.
+        rows = single.drop("row_hash").unionByName(unseen.select("row.*", _ARRIVAL_DAY))
+        rows = rows.hint("rebalance", _ARRIVAL_DAY).withColumn("row_hash", row_hash)
+        rows = rows.select(*keyed.columns)
         store.append_batch(DISTINCT_REPORTS_TABLE, rows, _ARRIVAL_DAY, batch_id)
 
 
+def _repeated_hashes(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each ``row_hash`` of the batch that occurs again, in the batch itself or earlier."""
+    new = batch.select("row_hash", F.lit(True).alias("is_new"))
+    old = earlier.select("row_hash", F.lit(False).alias("is_new"))
+    is_repeated = (F.max("is_new") & (F.count("*") > 1)).alias("is_repeated")
+    hashes = new.unionByName(old).groupBy("row_hash").agg(is_repeated)
+    return hashes.where("is_repeated").select("row_hash")
+
+
 def incidence_alerts_job(register: DataFrame, threshold: int = HIGH_INCIDENCE) -> StreamJob:
     """Keep an alert for each district week with ``threshold`` cases per 100,000 residents or more.
 
