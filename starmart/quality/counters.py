@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import period_label
 from starmart.functions.numbers import at_least_zero
 from starmart.schema import CASES
-from starmart.series import EPIDEMIC_START, daily_totals, dated, in_day_order, is_plausible_day
+from starmart.series import (
+    EPIDEMIC_START,
+    daily_totals,
+    dated,
+    in_day_order,
+    is_plausible_day,
+    spread_series,
+)
 from starmart.sources.store import Store
 
 ADJUSTED_TABLE = "adjusted_cases"
@@ -132,5 +139,6 @@ def _site_days(reports: DataFrame, is_wanted: Column | bool = True) -> DataFrame
         .groupBy("site_code", "report_date")
         .agg(F.max(F.struct("received_at", _COUNTER, CASES)).alias("latest"))
         .select("site_code", "report_date", "latest.*")
+        .transform(spread_series, reports, "site_code")
         .withColumn("previous", F.lag(_COUNTER).over(in_day_order("site_code")))
     )

@@ -20,6 +20,9 @@ HIGH_INCIDENCE = 100
 # No report can be about an earlier day than this, or about a later one than tomorrow.
 EPIDEMIC_START = date(2019, 12, 1)
 
+# Windows sort all the series of a task at once, in about 400 bytes of memory per day.
+_REPORTS_PER_TASK = 400_000
+
 _CODE_COLUMNS = {"district_id": "kode_kab", "province_id": "kode_prov", "site_code": "site_code"}
 
 
@@ -47,6 +50,16 @@ def weekly_totals(reports: DataFrame, **columns: str) -> DataFrame:
     return dated(reports).groupBy("district_id", week).agg(*_sums(columns))
 
 
+def spread_series(days: DataFrame, reports: DataFrame, area: str = "district_id") -> DataFrame:
+    """Deal whole series out to a number of tasks that grows with the ``reports`` behind them.
+
+    This takes the place of the shuffle that windows over the area need anyway. Spark would size
+    that by compressed bytes, and so give a task millions of days to hold in each of its sorts.
+    """
+    cores = days.sparkSession.sparkContext.defaultParallelism
+    return days.repartition(max(cores, reports.count() // _REPORTS_PER_TASK + 1), area)
+
+
 def in_day_order(area: str = "district_id") -> WindowSpec:
     """An area's days in order. Ranges over this window count calendar days, not rows."""
     return Window.partitionBy(area).orderBy(F.unix_date("report_date"))
