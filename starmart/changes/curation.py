@@ -17,13 +17,14 @@ from starmart.errors import AuditError
 from starmart.functions.dates import month_of
 from starmart.operators.joins import join_hot_keys, join_nulls_equal
 from starmart.operators.reshape import sum_measures, unpivot_by_catalog
+from starmart.operators.sieve import sift
 from starmart.plans.mart import build_mart
 from starmart.plans.model import PROVINCE_MONTHLY
 from starmart.schema import MEASURES, REPORT_KEY, STANDARD_COLUMNS
 from starmart.session import concurrently
 from starmart.sources.folder import FolderStore
 from starmart.sources.store import Store
-from starmart.workspace import spilled
+from starmart.workspace import spilled, spilled_in_small_tasks
 
 OUTCOMES_TABLE = "report_outcomes"
 ACCOUNT_TABLE = "curation_account"
@@ -45,13 +46,10 @@ def curate_mart(
     replaces every table.
     """
     with (
-        spilled(_repeated_keys(reports)) as repeated,
-        spilled(_versions(reports, repeated)) as versions,
+        spilled_in_small_tasks(_repeated_keys(reports)) as repeated,
         spilled(winning_revisions(revisions)) as winners,
     ):
-        single = reports.join(repeated, _KEY, "anti").select(*_COLUMNS)
-        marked = single.withColumn("is_repeat", F.lit(False)).unionByName(mark_repeats(versions))
-        store.split(OUTCOMES_TABLE, _validated(_revised(marked, winners), register), by="outcome")
+        _store_outcomes(reports, repeated, winners, register, store)
     concurrently(
         store.spark,
         lambda: build_mart(curated_reports(store), status_catalog(store.spark), mart),
@@ -75,6 +73,24 @@ def check_against_fact(account: DataFrame, mart: Store) -> None:
         raise AuditError(f"{PROVINCE_MONTHLY.table} differs from the account in {wrong} totals")
 
 
+def _store_outcomes(
+    reports: DataFrame,
+    repeated: DataFrame,
+    winners: DataFrame,
+    register: DataFrame,
+    store: FolderStore,
+) -> None:
+    """Most reports are neither repeated nor revised, and pass both stages without a shuffle."""
+    touched = repeated.unionByName(winners.select(*_KEY))
+    untouched, others = sift(reports.select(*_COLUMNS, "received_at"), touched, _KEY)
+    with spilled(others) as suspects, spilled(_versions(suspects, repeated)) as versions:
+        single = suspects.join(repeated, _KEY, "anti").select(*_COLUMNS)
+        marked = single.withColumn("is_repeat", F.lit(False)).unionByName(mark_repeats(versions))
+        revised = _revised(marked, winners)
+        rows = untouched.select(*_COLUMNS).unionByName(revised, allowMissingColumns=True)
+        store.split(OUTCOMES_TABLE, _validated(rows, register), by="outcome")
+
+
 def _repeated_keys(reports: DataFrame) -> DataFrame:
     """The reports that have several rows, found from the key columns alone."""
     sizes = reports.dropna(subset=_KEY).groupBy(*_KEY).count()

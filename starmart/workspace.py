@@ -6,13 +6,20 @@ Whatever is kept here can be read by every executor and outlives the loss of any
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.errors import StarmartError
+from starmart.session import settings
 from starmart.sources import files
 
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+_SMALL_TASK_BYTES = 16 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a one-machine session may go without naming one."""
@@ -55,6 +62,30 @@ def spilled(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, folder)
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Settings for a step that holds about all that a task reads, in a sort or a hash table.
+
+    Spark sizes tasks by compressed bytes, and rows take up to twenty times as much in memory. The
+    ``with`` block has to include the action. A session that asks for still less keeps its sizes.
+    """
+    too_large = [key for key in _TASK_SIZES if _bytes(spark.conf.get(key)) > _SMALL_TASK_BYTES]
+    return settings(spark, dict.fromkeys(too_large, str(_SMALL_TASK_BYTES)))
+
+
+@contextmanager
+def spilled_in_small_tasks(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`spilled`, with :func:`small_tasks` for the rows but not for the block."""
+    with ExitStack() as stack:
+        with small_tasks(rows.sparkSession):
+            pinned = stack.enter_context(spilled(rows))
+        yield pinned
+
+
+def _bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     path = files.child(folder, "rows")
     rows.write.parquet(path)
