@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import ratio
 from starmart.models.daily import by_day_number, fill_calendar, mean_log_level, numbered_days
 from starmart.schema import CASES
-from starmart.series import dated, is_plausible_day
+from starmart.series import dated, is_plausible_day, spread_series
 
 # A change must also matter: in daily growth of log cases, in a log count, or in a share of days.
 MIN_GROWTH_CHANGE, MIN_LEVEL_CHANGE, MIN_SHARE_CHANGE = 0.03, 0.4, 0.3
@@ -108,6 +108,7 @@ def _calendar(reports: DataFrame, as_of: date | None) -> DataFrame:
             F.avg(is_on_time.cast("int")).alias("on_time"),
             F.count("*").cast("double").alias("reports"),
         )
+        .transform(spread_series, reports)
     )
     next_report = F.lead("report_date").over(by_day_number())
     ends = {"gap": next_report, "silent_days": F.least(next_report, F.lit(as_of).cast("date"))}

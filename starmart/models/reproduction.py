@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import at_least_zero, ratio
 from starmart.models.daily import by_day_number, fill_calendar, numbered_days, without_weekly_rhythm
 from starmart.schema import CASES
-from starmart.series import dated, is_plausible_day
+from starmart.series import dated, is_plausible_day, spread_series
 
 # The estimate pools this many days.
 POOLED_DAYS = 7
@@ -133,7 +133,7 @@ def _district_days(reports: DataFrame) -> DataFrame:
     )
     usual = F.rint(F.avg("reports").over(by_day_number().rangeBetween(-14, 0)))
     share = F.col("reports") / usual
-    return numbered_days(days).withColumns(
+    return numbered_days(spread_series(days, reports)).withColumns(
         {"level": F.log1p(F.col("total") / share), "observed": F.least(share, F.lit(1.0))}
     )
 

@@ -2,12 +2,16 @@ import re
 
 import pytest
 
+from starmart.models.change_points import change_points
+from starmart.models.reproduction import reproduction_numbers
 from starmart.quality.counters import cases_of_skipped_days, counter_increments
 from tests.costs.measuring import many_reports
 
 JOBS = [
     (cases_of_skipped_days, "site_code"),
     (counter_increments, "site_code"),
+    (change_points, "district_id"),
+    (reproduction_numbers, "district_id"),
 ]
 
 
