@@ -10,7 +10,7 @@ from starmart.operators.reshape import conform
 from starmart.schema import STAGING
 from starmart.session import concurrently
 from starmart.sources.folder import FolderStore
-from starmart.workspace import spilled
+from starmart.workspace import spilled_in_small_tasks
 
 HISTORY_TABLE = "staging_history"
 SKIPPED_TABLE = "skipped_records"
@@ -30,7 +30,7 @@ def merge_feed(responses: DataFrame, store: FolderStore) -> None:
     are quarantined. Merging the same feed again, also after a stop, gives the same rows.
     """
     is_placed = F.isnotnull("kode_kab") & F.isnotnull("tanggal")
-    with spilled(standard_records(triage(responses))) as records:
+    with spilled_in_small_tasks(standard_records(triage(responses))) as records:
         placed = _as_history(records.where(is_placed), from_feed=True)
         concurrently(
             store.spark,
