@@ -9,6 +9,7 @@ from starmart.functions.dates import month_of
 from starmart.operators.joins import join_nulls_equal
 from starmart.operators.numbering import number_rows
 from starmart.operators.reshape import sum_measures, unpivot_by_catalog
+from starmart.operators.sieve import sift
 from starmart.operators.star import FACT_TOTAL
 from starmart.plans.model import DISTRICT_MONTHLY
 from starmart.schema import MEASURES, REPORT_KEY
@@ -60,11 +61,14 @@ def _differences(reports: DataFrame, revisions: DataFrame, fact: DataFrame) -> D
     in_revised_months = in_partitions("month", partition_values(winners, "month"))
 
     revised_keys = winners.select(*REPORT_KEY, F.lit(True).alias("revised"))
-    earlier = grouped(reports).where(in_revised_months).join(revised_keys, list(REPORT_KEY), "left")
+    # Reports that are surely not revised are totalled by the tasks that read them.
+    unrevised, suspects = sift(grouped(reports).where(in_revised_months), winners, REPORT_KEY)
+    earlier = suspects.join(revised_keys, list(REPORT_KEY), "left")
     # An upsert that has since been overruled may have been applied by an earlier merge.
     once_upserted = grouped(applicable(revisions)).where(is_upsert)
     rows = (
         _contributions(earlier, counts=F.isnull("revised"), touches=F.isnotnull("revised"))
+        .unionByName(_contributions(unrevised, F.lit(True), F.lit(False)))
         .unionByName(_contributions(winners.where(is_upsert), F.lit(True), F.lit(True)))
         .unionByName(_contributions(once_upserted, F.lit(False), F.lit(True)))
     )
