@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import WIDE_INTEGER, ratio
 from starmart.operators.numbering import with_running_weight
 from starmart.operators.reshape import unpivot_by_catalog
+from starmart.schema import MEASURES
+from starmart.workspace import small_tasks, spill
 
 _GROUP = ["province_id", "case_id"]
 
+# With up to this many provinces, every task has room to count the values of all of them.
+_FEW_PROVINCES = 256
+
 
 def profile_measures(reports: DataFrame) -> DataFrame:
     """Per province and case: missing, zero and negative values, range, mean and exact median.
@@ -16,10 +21,27 @@ def profile_measures(reports: DataFrame) -> DataFrame:
     Counts take few different values, so everything is derived from how often each value occurs.
     No task ever holds or sorts all the values of a province.
     """
+    with small_tasks(reports.sparkSession):
+        return spill(_summarised(_histogram(reports)))
+
+
+def _histogram(reports: DataFrame) -> DataFrame:
+    """The ``count`` of each ``value`` per province and case.
+
+    Many provinces are dealt out to the tasks first, so that no task keeps counts for all of them.
+    """
+    if reports.agg(F.approx_count_distinct("kode_prov")).first()[0] > _FEW_PROVINCES:
+        # Dealt by the grouping column itself, a large province would have to stay in one task.
+        placed = reports.select("kode_prov", *MEASURES, F.hash("kode_prov").alias("place"))
+        reports = placed.hint("rebalance", "place")
     province = F.col("kode_prov").alias("province_id")
     values = unpivot_by_catalog(reports, [province], value="{column}")
+    return values.groupBy(*_GROUP, "value").count()
+
+
+def _summarised(histogram: DataFrame) -> DataFrame:
     value, times = F.col("value"), F.col("count")
-    histogram = values.groupBy(*_GROUP, value).count().withColumn("is_null", value.isNull())
+    histogram = histogram.withColumn("is_null", value.isNull())
     ranked = with_running_weight(histogram, [*_GROUP, "is_null"], value, times)
 
     def rows_where(condition: Column) -> Column:
