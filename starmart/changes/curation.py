curated_mart: share scans instead of reading the reports again

Symptom: Building the curated mart read six times as many rows as there are reports.
Evidence: On 4,533,094 reports it read 27,734,270 rows in 30 scans: the reports three times, their stored outcomes twice, and both summaries for each of seven mart tables.
Fix: One scan now settles the untouched reports and sets the others aside in a draft table; the account reuses the mart's summaries, and each table reads only its own summary.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1928 -> 1808 s, shuffle 2.43 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.41 GB, longest task 37 -> 42 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 8554 -> 7956 s, shuffle 28.22 -> 28.54 GB, spill 2.82 -> 1.85 GB, read 25.39 -> 17.22 GB, longest task 45 -> 39 s, peak JVM execution memory of a task 840 -> 906 MB; with hot keys, at 1 GB of input CPU 2172 -> 1813 s, shuffle 2.99 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.59 GB, longest task 39 -> 36 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -17,14 +17,14 @@ from starmart.errors import AuditError
 from starmart.functions.dates import month_of
 from starmart.operators.joins import join_hot_keys, join_nulls_equal
 from starmart.operators.reshape import sum_measures, unpivot_by_catalog
-from starmart.operators.sieve import sift
+from starmart.operators.sieve import MAY_MATCH, sift
 from starmart.plans.mart import build_mart
 from starmart.plans.model import PROVINCE_MONTHLY
 from starmart.schema import MEASURES, REPORT_KEY, STANDARD_COLUMNS
 from starmart.session import concurrently
 from starmart.sources.folder import FolderStore
 from starmart.sources.store import Store
-from starmart.workspace import spilled, spilled_in_small_tasks
+from starmart.workspace import small_tasks, spilled, spilled_in_small_tasks
 
 OUTCOMES_TABLE = "report_outcomes"
 ACCOUNT_TABLE = "curation_account"
@@ -34,6 +34,9 @@ _KEY = list(REPORT_KEY)
 # Of a report's rows, the one that is greatest in these columns is preferred; nulls are lowest.
 _PREFERENCE = ("received_at", *MEASURES, "kode_kab", "kode_prov", "nama_kab", "nama_prov")
 _ACCOUNT_KEY = ["province_id", "month", "case_id"]
+_QUARANTINED = ("repeated", "revised", "no_month", "unknown_district")
+# The outcome, only in the draft, of a row that may be repeated or revised.
+_UNDECIDED = "undecided"
 
 
 def curate_mart(
@@ -45,15 +48,19 @@ def curate_mart(
     and the final ``total``. The job fails if the stored fact disagrees with that. Running it again
     replaces every table.
     """
+
+    def store_account(summaries: DataFrame) -> None:
+        store.replace(ACCOUNT_TABLE, _account(_ledger(summaries, store)))
+
     with (
         spilled_in_small_tasks(_repeated_keys(reports)) as repeated,
         spilled(winning_revisions(revisions)) as winners,
     ):
         _store_outcomes(reports, repeated, winners, register, store)
+    catalog = status_catalog(store.spark)
     concurrently(
         store.spark,
-        lambda: build_mart(curated_reports(store), status_catalog(store.spark), mart),
-        lambda: store.replace(ACCOUNT_TABLE, _account(store.read(OUTCOMES_TABLE))),
+        lambda: build_mart(curated_reports(store), catalog, mart, extra_loads=[store_account]),
         lambda: store.replace(IGNORED_TABLE, ignored(revisions)),
     )
     check_against_fact(store.read(ACCOUNT_TABLE), mart)
@@ -80,15 +87,18 @@ def _store_outcomes(
     register: DataFrame,
     store: FolderStore,
 ) -> None:
-    """Most reports are neither repeated nor revised, and pass both stages without a shuffle."""
+    """Most reports are neither repeated nor revised, and get their outcome as they are read.
+
+    The same scan leaves the others in a folder of their own, and only that is read again.
+    """
     touched = repeated.unionByName(winners.select(*_KEY))
-    untouched, others = sift(reports.select(*_COLUMNS, "received_at"), touched, _KEY)
-    with spilled(others) as suspects, spilled(_versions(suspects, repeated)) as versions:
-        single = suspects.join(repeated, _KEY, "anti").select(*_COLUMNS)
-        marked = single.withColumn("is_repeat", F.lit(False)).unionByName(mark_repeats(versions))
-        revised = _revised(marked, winners)
-        rows = untouched.select(*_COLUMNS).unionByName(revised, allowMissingColumns=True)
-        store.split(OUTCOMES_TABLE, _validated(rows, register), by="outcome")
+    with store.draft() as draft:
+        draft.split(OUTCOMES_TABLE, _first_outcomes(reports, touched, register), by="outcome")
+        revised = _revised(mark_repeats(draft.read(OUTCOMES_TABLE, [_UNDECIDED])), winners)
+        with small_tasks(store.spark):
+            draft.append(OUTCOMES_TABLE, _validated(revised, register))
+        columns = [*_COLUMNS, "revision_id", "outcome"]
+        store.adopt(OUTCOMES_TABLE, draft, ["curated", *_QUARANTINED], columns)
 
 
 def _repeated_keys(reports: DataFrame) -> DataFrame:
@@ -97,10 +107,22 @@ def _repeated_keys(reports: DataFrame) -> DataFrame:
     return sizes.where(F.col("count") > 1).select(*_KEY)
 
 
-def _versions(reports: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The rows of the repeated reports, with a number that tells equal ones apart once pinned."""
-    rows = reports.select(*_COLUMNS, "received_at").join(repeated, _KEY, "semi")
-    return rows.withColumn("copy", F.monotonically_increasing_id())
+def _first_outcomes(reports: DataFrame, touched: DataFrame, register: DataFrame) -> DataFrame:
+    """Each report's outcome, which is undecided if its key may be among the ``touched`` ones.
+
+    Only undecided rows keep ``received_at``, and get a ``copy`` that tells equal ones apart once
+    they are written.
+    """
+    sifted = sift(reports.select(*_COLUMNS, "received_at"), touched, _KEY).marked
+    is_undecided = F.col(MAY_MATCH) & F.isnotnull("site_code") & F.isnotnull("tanggal")
+    rows = sifted.select(
+        *_COLUMNS,
+        F.lit(None).cast("bigint").alias("revision_id"),
+        F.when(is_undecided, F.col("received_at")).alias("received_at"),
+        F.when(is_undecided, _UNDECIDED).alias("outcome"),
+    )
+    copy = F.when(F.col("outcome") == _UNDECIDED, F.monotonically_increasing_id())
+    return _validated(rows, register).withColumn("copy", copy)
 
 
 def mark_repeats(versions: DataFrame) -> DataFrame:
@@ -122,21 +144,36 @@ def _revised(marked: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def _validated(rows: DataFrame, register: DataFrame) -> DataFrame:
-    listed = register.select("kode_kab", F.lit(True).alias("is_listed"))
+    listed = register.select(F.col("kode_kab").alias("listed"))
+    is_listed = (F.col("kode_kab") == F.col("listed")) & ~F.col("outcome").eqNullSafe(_UNDECIDED)
     verdict = (
         F.when(month_of("tanggal").isNull(), "no_month")
-        .when(F.isnull("is_listed"), "unknown_district")
+        .when(F.isnull("listed"), "unknown_district")
         .otherwise("curated")
     )
-    outcome = F.coalesce("outcome", verdict).alias("outcome")
-    return rows.join(listed, "kode_kab", "left").select(*_COLUMNS, "revision_id", outcome)
+    outcome = F.coalesce("outcome", verdict)
+    return rows.join(listed, is_listed, "left").withColumn("outcome", outcome).drop("listed")
+
+
+def _ledger(summaries: DataFrame, store: FolderStore) -> DataFrame:
+    """What the account adds up: the curated totals, the upserts among them, and the quarantine.
+
+    The province facts come from the province summaries. The account takes those of the districts,
+    so that the final check compares totals that were grouped separately.
+    """
+    curated = summaries.where(F.col("level") == "district").withColumn("outcome", F.lit("curated"))
+    # Parquet's statistics let this skip the files that hold only staged rows.
+    upserts = store.read(OUTCOMES_TABLE, ["curated"]).where(F.isnotnull("revision_id"))
+    quarantined = store.read(OUTCOMES_TABLE, _QUARANTINED)
+    rows = quarantined.unionByName(upserts.withColumn("outcome", F.lit("upserted")))
+    return rows.unionByName(curated, allowMissingColumns=True)
 
 
-def _account(outcomes: DataFrame) -> DataFrame:
-    placed = outcomes.withColumns(
+def _account(ledger: DataFrame) -> DataFrame:
+    placed = ledger.withColumns(
         {"province_id": F.col("kode_prov"), "month": month_of("tanggal")}
-    ).withColumn("is_raw", F.isnull("revision_id"))
-    keys, outcome = ["province_id", "month", "is_raw", "outcome"], F.col("outcome")
+    ).withColumn("is_upsert", F.isnotnull("revision_id"))
+    keys, outcome = ["province_id", "month", "is_upsert", "outcome"], F.col("outcome")
 
     def total(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, F.col("total"))))
@@ -145,9 +182,9 @@ def _account(outcomes: DataFrame) -> DataFrame:
         unpivot_by_catalog(sum_measures(placed, keys, MEASURES), keys)
         .groupBy(*_ACCOUNT_KEY)
         .agg(
-            total(F.col("is_raw")).alias("raw_total"),
+            (total(~F.col("is_upsert")) - total(outcome == "upserted")).alias("raw_total"),
             (-total(outcome == "repeated")).alias("from_repeats"),
-            (total(~F.col("is_raw")) - total(outcome == "revised")).alias("from_revisions"),
+            (total(F.col("is_upsert")) - total(outcome == "revised")).alias("from_revisions"),
             (-total(outcome.isin("no_month", "unknown_district"))).alias("from_rejects"),
             total(outcome == "curated").alias("total"),
         )

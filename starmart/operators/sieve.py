@@ -6,17 +6,29 @@ misses a key. Of the other keys it lets under 1% through when it holds two milli
 tenth at thirteen million; far beyond that, the join just gets all rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAY_MATCH = "_may_match"
+
 _WORDS = 1 << 20
 
 
-def sift(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = _WORDS
-) -> tuple[DataFrame, DataFrame]:
+@dataclass(frozen=True)
+class Sifted:
+    """All rows, ``marked`` with the column ``MAY_MATCH``. Unpacks into the false and true parts."""
+
+    marked: DataFrame
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        may_match = F.col(MAY_MATCH)
+        return (self.marked.where(part).drop(MAY_MATCH) for part in (~may_match, may_match))
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = _WORDS) -> Sifted:
     """Split ``rows`` into those whose key is surely not in ``wanted``, and all others.
 
     Each row is in exactly one part, and null keys match each other. The second part still needs
@@ -36,7 +48,4 @@ def sift(
     sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     probed = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
     may_match = F.zeroifnull("_bits").bitwiseAND(bits) == bits
-    return (
-        probed.where(~may_match).drop("_word", "_bits"),
-        probed.where(may_match).drop("_word", "_bits"),
-    )
+    return Sifted(probed.withColumn(MAY_MATCH, may_match).drop("_word", "_bits"))

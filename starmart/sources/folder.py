@@ -1,8 +1,8 @@
 """Parquet tables in a shared folder, with merges that rewrite only the partitions they touch."""
 
 import uuid
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -101,6 +101,34 @@ class FolderStore(Store):
         with settings(self.spark, {_OPEN_FILES: "8"}):
             self.replace(table, rows, by)
 
+    @contextmanager
+    def draft(self) -> Iterator["FolderStore"]:
+        """An empty store for one ``with`` block, in which to build a split table in several steps.
+
+        Like :meth:`split`, the steps write without a sort. Readers see nothing of them until the
+        block calls :meth:`adopt`.
+        """
+        with (
+            files.temporary_folder(self.spark, files.child(self.root, "_incoming")) as folder,
+            settings(self.spark, {_OPEN_FILES: "8"}),
+        ):
+            yield FolderStore(self.spark, folder)
+
+    def adopt(
+        self, table: str, draft: "FolderStore", partitions: Sequence[str], columns: Sequence[str]
+    ) -> None:
+        """Replace the table by these partitions and columns of its draft, by moving the folders."""
+        self._finish_replacing(table)
+        by, incoming = draft._partition_column(table), self._incoming_path(table)
+        no_rows = draft.read(table, []).select(*columns)
+        _save(no_rows, by, incoming)
+        wanted = {_partition_name(by, value) for value in partitions}
+        for name in wanted.intersection(draft._partition_names(table)):
+            files.move(self.spark, f"{draft.path(table)}/{name}", f"{incoming}/{name}")
+        definition = _definition(no_rows, by)
+        self.save_note(table, "pending", {"definition": definition, "load": uuid.uuid4().hex})
+        self._finish_replacing(table)
+
     def reload(self, table: str, rows: DataFrame) -> None:
         self._finish_replacing(table)
         if self.note(table, "definition") or self.exists(table):

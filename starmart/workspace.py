@@ -19,6 +19,7 @@ _TASK_SIZES = (
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
 )
 _SMALL_TASK_BYTES = 16 << 20
+_FEW_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,11 +56,14 @@ def spill(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def spilled(rows: DataFrame) -> Iterator[DataFrame]:
-    """A :func:`spill` that lasts for one ``with`` block, so that a stream does not pile them up."""
+def spilled(rows: DataFrame, by: str | None = None) -> Iterator[DataFrame]:
+    """A :func:`spill` that lasts for one ``with`` block, so that a stream does not pile them up.
+
+    Each of a handful of values of ``by`` gets a folder, which is all that a filter on it reads.
+    """
     spark = rows.sparkSession
     with files.temporary_folder(spark, shared_folder(spark)) as folder:
-        yield _written(rows, folder)
+        yield _written_by(rows, folder, by) if by else _written(rows, folder)
 
 
 def small_tasks(spark: SparkSession) -> AbstractContextManager:
@@ -90,3 +94,11 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
     path = files.child(folder, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _written_by(rows: DataFrame, folder: str, by: str) -> DataFrame:
+    """With a file open for each value, a task need not sort its rows."""
+    path = files.child(folder, "rows")
+    with settings(rows.sparkSession, _FEW_OPEN_FILES):
+        rows.write.parquet(path, partitionBy=by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

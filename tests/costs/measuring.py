@@ -1,7 +1,7 @@
-"""What a job's shuffles really carry."""
+"""What a job's scans really read, and what its shuffles carry."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
 import pytest
@@ -18,16 +18,30 @@ class Shuffle(NamedTuple):
     senders: int
 
 
-@contextmanager
-def shuffles(spark: SparkSession) -> Iterator[list[Shuffle]]:
+class Scan(NamedTuple):
+    folders: str
+    rows: int
+
+
+def shuffles(spark: SparkSession) -> AbstractContextManager[list[Shuffle]]:
     """The shuffles behind all that the block stores, with every table too large to broadcast."""
+    return _measured(spark, _shuffles_below)
+
+
+def scans(spark: SparkSession) -> AbstractContextManager[list[Scan]]:
+    """Like :func:`shuffles`, for the scans of files."""
+    return _measured(spark, _scans_below)
+
+
+@contextmanager
+def _measured(spark: SparkSession, measure: Callable) -> Iterator[list]:
     found, frame = [], type(spark.range(0))
     start_writing, checkpoint = DataFrameWriter.__init__, frame.checkpoint
 
     def run(rows: DataFrame) -> DataFrame:
         plan = rows.select("*")._jdf.queryExecution().executedPlan()
         plan.execute().count()
-        found.extend(_shuffles_below(plan))
+        found.extend(measure(plan))
         return rows
 
     with (
@@ -44,6 +58,11 @@ def rows_with(field: str, found: list[Shuffle]) -> int:
     return sum(shuffle.rows for shuffle in found if f"{field}:" in shuffle.fields)
 
 
+def rows_from(folder: str, found: list[Scan]) -> int:
+    """How many rows were read from the folder."""
+    return sum(scan.rows for scan in found if folder in scan.folders)
+
+
 def many_reports(spark: SparkSession, count: int, **columns: str) -> DataFrame:
     """Made-up reports of one day, each from its own site. ``columns`` are SQL over their ``id``."""
     values = {
@@ -70,14 +89,25 @@ def withdrawals(reports: DataFrame) -> DataFrame:
     return reports.withColumns(about).select(*REPORT_REVISIONS.names)
 
 
-def _shuffles_below(node) -> Iterator[Shuffle]:
-    kind = node.getClass().getSimpleName()
-    if kind == "ShuffleExchangeExec":
+def _shuffles_below(plan) -> Iterator[Shuffle]:
+    for node in _nodes_below(plan, "ShuffleExchangeExec"):
         rows = node.metrics().apply("shuffleRecordsWritten").value()
         yield Shuffle(node.schema().catalogString(), rows, node.numMappers())
+
+
+def _scans_below(plan) -> Iterator[Scan]:
+    for node in _nodes_below(plan, "FileSourceScanExec"):
+        folders = node.relation().location().rootPaths().mkString(" ")
+        yield Scan(folders, node.metrics().apply("numOutputRows").value())
+
+
+def _nodes_below(node, wanted: str) -> Iterator:
+    kind = node.getClass().getSimpleName()
+    if kind == wanted:
+        yield node
     elif kind == "AdaptiveSparkPlanExec":
-        yield from _shuffles_below(node.executedPlan())
+        yield from _nodes_below(node.executedPlan(), wanted)
     elif kind.endswith("QueryStageExec"):
-        yield from _shuffles_below(node.plan())
+        yield from _nodes_below(node.plan(), wanted)
     for index in range(node.children().size()):
-        yield from _shuffles_below(node.children().apply(index))
+        yield from _nodes_below(node.children().apply(index), wanted)

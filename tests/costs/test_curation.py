@@ -1,8 +1,8 @@
 from starmart.changes import curation
 from starmart.session import settings
-from starmart.workspace import small_tasks
-from tests.costs.measuring import many_reports, shuffles, withdrawals
-from tests.support import REGISTER, table
+from starmart.workspace import small_tasks, spilled
+from tests.costs.measuring import many_reports, rows_from, scans, shuffles, withdrawals
+from tests.support import REGISTER, bag, table
 
 
 def test_reports_that_are_neither_repeated_nor_revised_only_meet_the_register(spark, store, mart):
@@ -18,6 +18,23 @@ def test_reports_that_are_neither_repeated_nor_revised_only_meet_the_register(sp
     }
 
 
+def test_the_reports_are_read_twice_and_their_outcomes_once(spark, store, mart):
+    store.replace("staged", many_reports(spark, 1000).unionByName(many_reports(spark, 50)))
+    log, register = withdrawals(many_reports(spark, 100)), table(spark, REGISTER, [("0",), ("1",)])
+    with scans(spark) as found:
+        curation.curate_mart(store.read("staged"), log, register, store, mart)
+    assert rows_from(store.path("staged"), found) == 2 * 1050
+    assert rows_from(store.path(curation.OUTCOMES_TABLE), found) == 1050
+
+
+def test_a_filter_reads_only_its_part_of_a_spill(spark, store):
+    rows = table(spark, "n bigint, level string", [(1, "a"), (2, "b"), (2, "b"), (3, None)])
+    with spilled(rows.coalesce(1), by="level") as pinned, scans(spark) as found:
+        store.replace("part", pinned.where("level = 'b'"))
+        assert bag(pinned) == bag(rows)
+    assert [scan.rows for scan in found] == [2]
+
+
 def test_small_tasks_never_raise_the_sizes_of_a_session(spark):
     read = "spark.sql.files.maxPartitionBytes"
     shuffled = "spark.sql.adaptive.advisoryPartitionSizeInBytes"

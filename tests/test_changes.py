@@ -1,8 +1,12 @@
+from functools import partial
+
 import pytest
 
 from starmart.changes import curation, fact_merge, feed_merge
 from starmart.changes.revisions import IGNORED_TABLE, REPORTS_TABLE, merge_revisions, store_reports
 from starmart.errors import AuditError
+from starmart.operators.sieve import sift
+from starmart.schema import STANDARD_COLUMNS
 from tests.support import (
     REGISTER,
     bag,
@@ -87,6 +91,44 @@ def test_curation_gives_every_row_one_outcome_and_accounts_for_each_stage(spark,
         curation.check_against_fact(account, mart)
 
 
+def test_curation_keeps_odd_rows_even_if_the_sieve_rules_nothing_out(
+    spark, store, mart, monkeypatch
+):
+    monkeypatch.setattr(curation, "sift", partial(sift, words=1))
+    no_date = report(None, "A", 64, site_code="S1")
+    staged = reports(spark, *STAGED[:4], STAGED[3], no_date, no_date, {})
+    log = revisions(spark, *LOG, *LOG, *(revision(n, "delete", str(n)) for n in range(10, 400)))
+    # A district that is listed twice has all its rows twice.
+    register = table(spark, REGISTER, [("A",), ("A",), (None,)])
+    account = curation.curate_mart(staged, log, register, store, mart)
+    assert bag(account.where("case_id = 1").drop("case_id")) == bag(
+        [
+            ("32", "2021-01", 2, 0, 0, 0, 2),
+            ("32", "2021-02", 44, -4, 56, 0, 96),
+            ("32", None, 256, 0, 0, -256, 0),
+            (None, None, 0, 0, 0, 0, 0),
+        ]
+    )
+    assert curation.curate_mart(reports(spark), revisions(spark), register, store, mart).isEmpty()
+    outcomes = store.read(curation.OUTCOMES_TABLE)
+    assert outcomes.columns == ["site_code", *STANDARD_COLUMNS, "revision_id", "outcome"]
+    assert outcomes.isEmpty()
+
+
+def test_curation_that_fails_among_the_repeats_keeps_the_old_outcomes(
+    spark, store, mart, monkeypatch
+):
+    def stop(_):
+        raise InterruptedError
+
+    store.replace(curation.OUTCOMES_TABLE, spark.range(1))
+    monkeypatch.setattr(curation, "mark_repeats", stop)
+    inputs = reports(spark, *STAGED), revisions(spark, *LOG), table(spark, REGISTER, [("A",)])
+    with pytest.raises(InterruptedError):
+        curation.curate_mart(*inputs, store, mart)
+    assert bag(store.read(curation.OUTCOMES_TABLE)) == bag([(0,)])
+
+
 def test_fact_ids_survive_merges_and_are_never_given_twice(spark, mart):
     staged = reports(spark, *STAGED)
 
