@@ -5,6 +5,9 @@ the groups that a batch changed. Merging those into a table twice does no harm,
 a restart safe.
 """
 
+from contextlib import ExitStack
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -105,11 +108,15 @@ def append_unseen(batch: DataFrame, batch_id: int, store: FolderStore) -> None:
     def whole(rows: DataFrame) -> DataFrame:
         return rows.select("row_hash", _ARRIVAL_DAY, F.struct(*batch.columns).alias("row"))
 
-    earlier = keyed.limit(0)
-    if store.exists(DISTINCT_REPORTS_TABLE):
-        same_days = store.read(DISTINCT_REPORTS_TABLE, partition_values(keyed, _ARRIVAL_DAY))
-        earlier = same_days.where(F.col("batch_id") < batch_id)
-    with spilled(_repeated_hashes(keyed, earlier)) as repeated:
+    hashes, earlier = keyed.select("row_hash", _ARRIVAL_DAY), keyed.limit(0)
+    with ExitStack() as stack:
+        if store.exists(DISTINCT_REPORTS_TABLE):
+            # Spark reads all of a batch's columns for every use, so days and hashes share a scan.
+            hashes.persist(StorageLevel.DISK_ONLY)
+            stack.callback(hashes.unpersist)
+            same_days = store.read(DISTINCT_REPORTS_TABLE, partition_values(hashes, _ARRIVAL_DAY))
+            earlier = same_days.where(F.col("batch_id") < batch_id)
+        repeated = stack.enter_context(spilled(_repeated_hashes(hashes, earlier)))
         single, doubtful = sift(keyed, repeated, ["row_hash"])
         _, suspects = sift(earlier, repeated, ["row_hash"])
         unseen = whole(doubtful).distinct().join(whole(suspects), ["row_hash", "row"], "anti")

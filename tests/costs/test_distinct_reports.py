@@ -1,3 +1,5 @@
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from starmart.schema import CASE_REPORTS
@@ -17,6 +19,30 @@ def test_a_report_without_a_repeat_is_shuffled_once(spark, store):
     assert stored.where(F.col("row_hash") != F.xxhash64(*CASE_REPORTS.names)).isEmpty()
 
 
+def test_the_days_and_hashes_of_a_batch_share_a_scan(spark, store):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(pieces):
+        for piece in pieces:
+            rows_read.add(piece.num_rows)
+            yield piece
+
+    append_unseen(many_reports(spark, 10), 0, store)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    append_unseen(many_reports(spark, 100).mapInArrow(counting, CASE_REPORTS), 1, store)
+    assert rows_read.value == 3 * 100
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_empty_batches_and_rows_of_nulls_are_stored_at_most_once(spark, store):
+    dated, late = (report(received_at=datetime(year, 3, 1)) for year in (2021, 1999))
+    batches = [[], [{}, {}, dated], [], [{}, dated, {"note": ""}, late, late]]
+    for batch_id, rows in enumerate(batches):
+        append_unseen(reports(spark, *rows), batch_id, store)
+    stored = bag(store.read(DISTINCT_REPORTS_TABLE), *CASE_REPORTS.names)
+    assert stored == bag(reports(spark, {}, dated, {"note": ""}, late))
+
+
 def test_different_reports_with_the_same_hash_are_all_kept(spark, store):
     # A hash skips nulls, so it cannot tell which column holds the one count.
     columns = ("suspect_diisolasi", "suspect_discarded", "suspect_meninggal")
