@@ -69,18 +69,18 @@ def merge_revisions(revisions: DataFrame, store: FolderStore) -> None:
         latest = winners.select(*REPORT_KEY, *_REVISION_ORDER, "month")
         concurrently(
             store.spark,
-            lambda: apply_winners(winners, store),
-            lambda: store.merge(LATEST_TABLE, latest, REPORT_KEY, "month"),
+            lambda: apply_winners(winners, store, is_spilled=True),
+            lambda: store.merge(LATEST_TABLE, latest, REPORT_KEY, "month", is_spilled=True),
             lambda: store.merge(IGNORED_TABLE, set_aside, ["revision_id"], "month"),
         )
 
 
-def apply_winners(winners: DataFrame, store: FolderStore) -> None:
+def apply_winners(winners: DataFrame, store: FolderStore, is_spilled: bool = False) -> None:
     """Apply one revision per report. Only the months that they concern are rewritten."""
     changes = winners.withColumns(
         {"month": month_of("tanggal"), "withdrawn": F.col("change_type") == "delete"}
-    )
-    store.merge(REPORTS_TABLE, changes.drop("change_type"), REPORT_KEY, "month", "withdrawn")
+    ).drop("change_type")
+    store.merge(REPORTS_TABLE, changes, REPORT_KEY, "month", "withdrawn", is_spilled)
 
 
 def _not_overruled(revisions: DataFrame, store: FolderStore) -> DataFrame:

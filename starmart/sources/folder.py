@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -176,6 +176,7 @@ class FolderStore(Store):
         keys: Sequence[str],
         partition_by: str,
         delete_flag: str | None = None,
+        is_spilled: bool = False,
     ) -> None:
         """Replace all stored rows of each key in ``changes`` by that key's new rows.
 
@@ -185,13 +186,16 @@ class FolderStore(Store):
         Each row of the touched partitions is written once, and Spark swaps the partitions in when
         all are written. After a stop, merge the same changes again: that loses no row and gives
         the same table. Stored rows that surely have no change are copied without a shuffle.
+
+        The changes are read several times, so they are spilled first, unless ``is_spilled`` says
+        that they already come from a spill.
         """
         self.recover(table)
         if not self._holds_partitions(table, partition_by):
             first_rows = _additions(changes, delete_flag).hint("rebalance", partition_by)
             self._create(table, first_rows, partition_by)
             return
-        with spilled(changes) as pinned:
+        with nullcontext(changes) if is_spilled else spilled(changes) as pinned:
             self._merge_pinned(table, pinned, keys, partition_by, delete_flag)
 
     def recover(self, table: str) -> None:
@@ -251,15 +255,20 @@ class FolderStore(Store):
         stored = self.read(table, list(touched))
         kept = _unchanged(stored, changes.select(*keys), sum(size for *_, size in partitions))
         added = fit_definition(_additions(changes, flag), stored.schema).hint("rebalance", column)
-        if emptied := {value for value, gains_rows in touched.items() if not gains_rows}:
-            emptied -= set(partition_values(kept.where(in_partitions(column, [*emptied])), column))
 
+        def file_names(value: str | None) -> list[str]:
+            return files.names_in(self.spark, self._partition_path(table, column, value))
+
+        old_files = {value: file_names(value) for value, gains in touched.items() if not gains}
         leftovers = files.names_in(self.spark, self.path(table), _UNCOMMITTED)
-        staying = sorted(set(present) - {_partition_name(column, value) for value in emptied})
-        self.save_note(table, "pending", {"partitions": staying, "leftovers": leftovers})
+        self.save_note(table, "pending", {"partitions": present, "leftovers": leftovers})
         try:
             _save(kept.unionByName(added), column, self.path(table), mode="dynamic")
-            # Spark replaces only partitions that receive rows, so emptied ones get an empty file.
+            # Spark replaces only partitions that receive rows. One that still has its old files
+            # has lost all of its rows, and gets an empty file.
+            emptied = [value for value, names in old_files.items() if file_names(value) == names]
+            staying = sorted(set(present) - {_partition_name(column, value) for value in emptied})
+            self.save_note(table, "pending", {"partitions": staying, "leftovers": leftovers})
             for value in emptied:
                 nothing = added.drop(column).limit(0)
                 _writer(nothing, None).save(self._partition_path(table, column, value))
